@@ -82,6 +82,13 @@ def bank_postings(stored: DataFrame, accounts: DataFrame) -> DataFrame:
     return postings.replace(list(CHEQUE_TYPES), SOURCES["Purchase"], "txn_type")
 
 
+def with_activity_account(postings: DataFrame, explaining: DataFrame) -> DataFrame:
+    """Add ``activity_acc_id``: a transfer's other account, and else the account of the explaining document."""
+    matched = lookup(postings, explaining.selectExpr("txn_id", "txn_type", "acc_id AS activity_acc_id"), ["txn_id", "txn_type"])
+    other_side = F.when(F.col("txn_type") == TRANSFER, F.col("split_acc_id")).otherwise(F.col("activity_acc_id"))
+    return matched.withColumn("activity_acc_id", other_side)
+
+
 def explain_postings(
     postings: DataFrame, explaining: DataFrame, accounts: DataFrame, rules: Rules, since: date
 ) -> DataFrame:
@@ -93,11 +100,7 @@ def explain_postings(
         .when(mentions("split_acc", "due"), BANK_TRANSFER)
         .otherwise("Other Transfer")
     )
-    matched = lookup(
-        postings.where(F.col("txn_date") >= since),
-        explaining.selectExpr("txn_id", "txn_type", "acc_id AS explaining_acc_id"),
-        ["txn_id", "txn_type"],
-    ).select(
+    matched = with_activity_account(postings.where(F.col("txn_date") >= since), explaining).select(
         "row_id",
         "tenant",
         "txn_date",
@@ -109,7 +112,7 @@ def explain_postings(
         F.when(F.col("amount") >= 0, "Positive").otherwise("Negative").alias("amount_sign"),
         "memo",
         F.when(is_transfer, transfer_type).alias("transfer_type"),
-        F.when(is_transfer, F.col("split_acc_id")).otherwise(F.col("explaining_acc_id")).alias("activity_acc_id"),
+        "activity_acc_id",
     )
     details = by_account_id(accounts, "acc_num", "acc_name", "profit_type", "category").withColumnsRenamed(
         {name: f"activity_{name}" for name in ("acc_id", "acc_num", "acc_name")}

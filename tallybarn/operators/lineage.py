@@ -7,16 +7,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybarn.storage import Storage
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_dir(spark: SparkSession) -> str:
     """Make a new folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{_shared_root(spark)}/tallybarn-{uuid.uuid4().hex}")
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return path.toString()
+    folder = f"{_shared_root(spark)}/tallybarn-{uuid.uuid4().hex}"
+    Storage(spark, folder).make_temporary(folder)
+    return folder
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -32,26 +32,6 @@ def with_previous(
     return joined.withColumn(name, F.coalesce(inside, "_carried")).drop("_block", "_value", "_carried")
 
 
-def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, totals: dict[str, Column]
-) -> DataFrame:
-    """Add one column per entry of ``totals``: its sum over the key's rows up to and including this one.
-
-    ``block`` must not decrease along ``order``, and keys and summed values must not be null.
-    """
-    rows = rows.withColumns({"_block": block, **totals})
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        rows.groupBy(*keys, "_block")
-        .agg(*[F.sum(name).alias(name) for name in totals])
-        .select(*keys, "_block", F.struct(*[F.sum(name).over(earlier).alias(name) for name in totals]))
-        .toDF(*keys, "_block", "_carried")
-    )
-    inside = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {name: F.sum(name).over(inside) + F.coalesce(f"_carried.{name}", F.lit(0)) for name in totals}
-    return rows.join(carried, [*keys, "_block"]).withColumns(running).drop("_block", "_carried")
-
-
 def exact_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
     """Return ``keys``, ``median`` and ``observations`` of non-negative decimals that occur ``weight`` times.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybarn.accounting import aging, products, settlements, statistics
+from tallybarn.accounting import aging, firms, masters, products, settlements, statistics
 from tallybarn.plans.books import Books
 from tallybarn.settings import DEFAULTS, Settings
 from tallybarn.sources.tables import read_table
@@ -32,6 +32,16 @@ def settlement_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return settlements.group_by_payments(read_table(spark, source_dir, "txn_documents"))
 
 
+def vendor_resolution(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Recognise one firm behind differently spelled vendor records across tenants, and total the spend there.
+
+    Returns one row per vendor record, with its firm and the firm's group-wide totals.
+    """
+    books = Books(spark, source_dir, settings)
+    resolved = firms.resolve_firms(masters.vendors(books.landed("entity_pages")))
+    return firms.spend_by_firm(resolved, firms.vendor_spend(books.landed("txn_documents"), settings.fx_rate))
+
+
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate typical and large posting sizes per account and fiscal year, to set review thresholds."""
     return statistics.amount_quantiles(read_table(spark, source_dir, "ledger_postings"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallybarn.functions import ColumnOrName
 
-# A comma, leading spaces, and one cell: quoted, with doubled quotes inside, or running to the next comma.
-_CSV_CELL = r', *+("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+# A comma and one cell: quoted, with doubled quotes inside, or running to the next comma.
+_CSV_CELL = r',(?: ++(?="))?("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
 _QUOTED = r'(?s)\A"(.*)"'
 
 
@@ -24,28 +24,28 @@ def cell_under(name: Column | str) -> Column:
     return F.get("cells", (F.array_position("header", name) - 1).cast("int"))
 
 
-def csv_lines(files: DataFrame, body: str = "body") -> DataFrame:
-    """Replace CSV text by a row per non-empty line after the first: ``line_no``, ``header`` and ``cells``.
+def csv_lines(files: DataFrame, keep_spaces: bool = False) -> DataFrame:
+    """Replace ``body`` by a row per non-empty line after the first: ``line_no``, ``header`` and ``cells``.
 
     Spark's CSV reader binds columns by position and wants one header for all files, while these files
-    each have their own. Cells lose their quoting and their leading spaces.
+    each have their own. Cells lose their quoting and, unless ``keep_spaces``, their leading spaces.
     """
-    others = [name for name in files.columns if name != body]
-    lines = F.split(F.substring(body, F.instr(body, "\n"), F.length(body)), r"\r?\n")
-    first_line = F.regexp_extract(body, r"\A\ufeff?([^\r\n]*)", 1)
+    others = [name for name in files.columns if name != "body"]
+    lines = F.split(F.substr("body", F.instr("body", "\n")), r"\r?\n")
+    first_line = F.regexp_extract("body", r"\A\ufeff?([^\r\n]*)", 1)
     return (
-        files.where(F.col(body).contains("\n"))
-        .withColumn("header", _csv_cells(first_line))
-        .select(*others, "header", F.posexplode(F.array_remove(lines, "")).alias("position", "line"))
-        .select(
-            *others, (F.col("position") + 1).alias("line_no"), "header", _csv_cells("line").alias("cells")
-        )
+        files.where(F.col("body").contains("\n"))
+        .withColumn("header", _csv_cells(first_line, keep_spaces))
+        .select(*others, "header", F.posexplode(F.array_remove(lines, "")).alias("line_no", "line"))
+        .withColumns({"line_no": F.col("line_no") + 1, "cells": _csv_cells("line", keep_spaces)})
+        .drop("line")
     )
 
 
-def _csv_cells(line: ColumnOrName) -> Column:
-    def unquote(cell: Column) -> Column:
+def _csv_cells(line: ColumnOrName, keep_spaces: bool) -> Column:
+    def clean(cell: Column) -> Column:
         inner = F.replace(F.regexp_replace(cell, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
-        return F.when(cell.startswith('"'), F.ltrim(inner)).otherwise(cell)
+        text = F.when(cell.startswith('"'), inner).otherwise(cell)
+        return text if keep_spaces else F.ltrim(text)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_CELL), 1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_CELL), 1), clean)

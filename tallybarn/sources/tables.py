@@ -1,4 +1,8 @@
-"""The landed tables: one Parquet file or folder ``<name>.parquet`` each, in a source folder."""
+"""The landed tables of a source folder.
+
+A table is a Parquet file or folder ``<name>.parquet``. Where there is none, it is read from the raw files
+in folder ``<name>``; see :mod:`tallybarn.sources.files`.
+"""
 
 from __future__ import annotations
 
@@ -9,18 +13,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybarn.operators.schema import require_columns
+from tallybarn.sources.files import read_files
 from tallybarn.sources.schemas import TABLES
+from tallybarn.storage import Storage
+
+
+def _locate(spark: SparkSession, source_dir: str, name: str) -> str:
+    storage, raw = Storage(spark, source_dir), f"{source_dir}/{name}"
+    return raw if storage.exists(raw) and not storage.exists(f"{raw}.parquet") else f"{raw}.parquet"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Scan a landed table under its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{source_dir}/{name}.parquet")
+    path = _locate(spark, source_dir, name)
+    if path.endswith(".parquet"):
+        return spark.read.schema(TABLES[name]).parquet(path)
+    return read_files(spark, path, name)
 
 
 def stream_table(
     spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a landed table as files are added to it, at most ``files_per_batch`` at a time."""
+    """Follow a landed Parquet table as files are added to it, at most ``files_per_batch`` at a time."""
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -30,12 +44,13 @@ def stream_table(
 
 def check_columns(spark: SparkSession, source_dir: str, name: str) -> None:
     """Raise if the stored table lacks a declared column, which a scan would silently read as null."""
-    stored = spark.read.parquet(f"{source_dir}/{name}.parquet")
-    require_columns(stored, StructType.fromDDL(TABLES[name]).names, name)
+    path = _locate(spark, source_dir, name)
+    if path.endswith(".parquet"):
+        require_columns(spark.read.parquet(path), StructType.fromDDL(TABLES[name]).names, name)
 
 
 def fingerprint(spark: SparkSession, source_dir: str, names: Iterable[str]) -> str:
     """A digest of the tables' file names, sizes and times, which changes whenever their files do."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listing = files.load([f"{source_dir}/{name}.parquet" for name in names])
+    listing = files.load([_locate(spark, source_dir, name) for name in names])
     return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])

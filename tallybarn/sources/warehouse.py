@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from tallybarn.operators.joins import lookup
 from tallybarn.operators.lineage import materialize, scratch_dir
+from tallybarn.storage import Storage
 
 log = logging.getLogger(__name__)
 
@@ -46,8 +47,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/") if root else scratch_dir(spark)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._storage = Storage(spark, self.root)
 
     def exists(self, name: str) -> bool:
         """Whether the table has been published."""
@@ -123,7 +123,7 @@ class Warehouse:
         version = self._current(name)
         in_use = set(version.folders.values()) if version else set()
         data = f"{self.root}/{name}/data"
-        return [f"{data}/{write}" for write in self._list(data) if write not in in_use]
+        return [f"{data}/{write}" for write in self._storage.list(data) if write not in in_use]
 
     def _publish(
         self, name: str, rows: DataFrame, partition_by: Sequence[str], kept: dict[str, str], stamp: str | None
@@ -137,12 +137,12 @@ class Warehouse:
             partitions = [
                 f"{parent}{child}/"
                 for parent in partitions
-                for child in self._list(f"{folder}/{parent}")
+                for child in self._storage.list(f"{folder}/{parent}")
                 if child.startswith(f"{key}=")
             ]
         folders = {**kept, **dict.fromkeys(partitions, write)}
         version = _Version(previous.number + 1 if previous else 1, rows.schema.jsonValue(), folders, stamp)
-        self._commit(f"{self.root}/{name}/versions", version)
+        self._storage.create_text(f"{self.root}/{name}/versions/{version.number:08d}.json", json.dumps(asdict(version)))
         log.info("published version %d of %s", version.number, name)
         return self._scan(name, version)
 
@@ -153,33 +153,10 @@ class Warehouse:
         scan = self.spark.read.schema(schema).option("basePath", data).parquet(*folders)
         return scan.selectExpr(*[f"`{column}`" for column in schema.names])
 
-    def _commit(self, folder: str, version: _Version) -> None:
-        draft = self._path(f"{folder}/{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft)
-        try:
-            stream.write(json.dumps(asdict(version)).encode())
-        finally:
-            stream.close()
-        final = self._path(f"{folder}/{version.number:08d}.json")
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise RuntimeError(f"another run published {final} first")
-
     def _current(self, name: str) -> _Version | None:
         folder = f"{self.root}/{name}/versions"
-        newest = max((file for file in self._list(folder) if file.endswith(".json")), default=None)
-        if newest is None:
-            return None
-        stream = self._files.open(self._path(f"{folder}/{newest}"))
-        try:
-            return _Version(**json.loads(bytes(stream.readAllBytes())))
-        finally:
-            stream.close()
-
-    def _list(self, folder: str) -> list[str]:
-        path = self._path(folder)
-        if not self._files.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
+        files = [file for file in self._storage.list(folder) if file.endswith(".json")]
+        return _Version(**json.loads(self._storage.read_text(f"{folder}/{files[-1]}"))) if files else None
 
 
 def partition_values(rows: DataFrame, partition: str) -> list:
