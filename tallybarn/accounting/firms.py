@@ -52,35 +52,42 @@ def _contact_keys() -> dict[str, Column]:
     return {"street": _squeezed(street), "phone": blank_to_null(phone), "postal_code": _squeezed(F.lower("postal_code"))}
 
 
-def _evidence() -> Column:
-    """The keys that records of one firm share. Names a slip apart are equal with one letter left out."""
-    name = F.col("name_key")
-    spellings = F.array_distinct(
-        F.transform(F.sequence(F.lit(1), F.length(name) + 1), lambda at: F.overlay(name, F.lit(""), at, 1))
+def _contact_edges(nodes: DataFrame) -> DataFrame:
+    """Edges between nodes that share a contact detail and a name, or for street and phone nearly a name.
+
+    Names a slip apart are equal once at most one letter is left out of each. Those spellings are only
+    listed for the details that several nodes have, which are few.
+    """
+    details = F.create_map(*[part for field in CONTACT_FIELDS for part in (F.lit(field), field)])
+    shown = nodes.select("node", "name_key", F.explode(details).alias("field", "detail")).dropna()
+    shared = lookup(shown, _first_of_several(shown, ["field", "detail"]), ["field", "detail"], "left_semi")
+    past_end = F.length("name_key") + 1
+    left_out = F.sequence(F.when(F.col("field") == "postal_code", past_end).otherwise(1), past_end)
+    spelled = (
+        materialize(shared)
+        .withColumn("at", F.explode(left_out))
+        .withColumn("spelling", F.overlay("name_key", F.lit(""), "at", 1))
     )
+    keys = ["spelling", "field", "detail"]
+    return lookup(spelled, _first_of_several(spelled, keys), keys, "inner").selectExpr("node AS a", "first AS b")
 
-    def key(field: str, spelling: Column) -> Column:
-        return F.concat(F.lit(f"{field}:"), field, F.lit(":"), spelling)
 
-    return F.concat(
-        F.transform(spellings, lambda spelling: key("street", spelling)),
-        F.transform(spellings, lambda spelling: key("phone", spelling)),
-        F.array(key("postal_code", name)),
-    )
+def _first_of_several(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``first`` node of each key that more than one node has."""
+    return rows.groupBy(*keys).agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
 
 
 def resolve_firms(vendors: DataFrame) -> DataFrame:
     """Give each vendor's newest record a ``firm``, and say whether its name ``has_namesakes`` elsewhere."""
     newest = newest_records(vendors, "vendor_id", "vendor_name", "address_line", "phone", "postal_code")
-    records = materialize(newest.withColumns({"name_key": name_key("vendor_name"), **_contact_keys()}))
+    # Numbers make cheaper graph nodes than text. They are fixed by being written, and reach no result.
+    keyed = {"record_no": F.monotonically_increasing_id(), "name_key": name_key("vendor_name"), **_contact_keys()}
+    records = materialize(newest.withColumns(keyed))
     contradicted = F.greatest(*[F.min(field) != F.max(field) for field in CONTACT_FIELDS], F.lit(False))
-    names = records.groupBy("name_key").agg(F.min("vendor_id").alias("first_id"), contradicted.alias("has_namesakes"))
-    node = F.when(~F.col("has_namesakes"), F.col("first_id")).otherwise(F.col("vendor_id"))
+    names = records.groupBy("name_key").agg(F.min("record_no").alias("first_no"), contradicted.alias("has_namesakes"))
+    node = F.when(~F.col("has_namesakes"), F.col("first_no")).otherwise(F.col("record_no"))
     nodes = materialize(lookup(records, names, ["name_key"]).withColumn("node", node))
-
-    shown = nodes.select("node", F.explode(_evidence()).alias("evidence")).dropna()
-    shared = shown.groupBy("evidence").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b <> last")
-    components = connected_components(lookup(shown.withColumnRenamed("node", "a"), shared, ["evidence"], "inner"))
+    components = connected_components(_contact_edges(nodes))
     return lookup(nodes, components, ["node"]).selectExpr(
         "tenant", "vendor_id", "vendor_name", "coalesce(has_namesakes, false) AS has_namesakes",
         "coalesce(component, node) AS firm",

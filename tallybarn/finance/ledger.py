@@ -41,24 +41,27 @@ def located_postings(stored: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def curate(stored: DataFrame, accounts: DataFrame, rules: Rules, fx_rate: Decimal) -> DataFrame:
-    """Every profit-and-loss posting, with all its columns, as management reports it.
+def classify_postings(stored: DataFrame, chart: DataFrame, rules: Rules, fx_rate: Decimal) -> DataFrame:
+    """Every profit-and-loss posting, with all its columns, at the location, pillar and account it belongs to.
 
-    The order matters. ``amount_adj`` and ``amount_cad`` are signed by the type of the account that was
-    booked; ``amount_display`` by the profit type of the account that the posting is rerouted to. Nothing
-    here groups rows, so ``stored`` may be a stream.
+    ``amount_adj`` and ``amount_cad`` are signed by the type of the account that was booked, before any
+    reroute. Nothing here groups rows, so ``stored`` may be a stream.
     """
     rules = rules.scoped("tenant", "fiscal_year")
     placed = (
-        revalue(located_postings(stored, rules), accounts, fx_rate)
+        revalue(located_postings(stored, rules), chart, fx_rate)
         .withColumn("location_name", trim_white_space("location_name"))
         .withColumn("pillar", rules["pillar"].first("location_name", UNCLASSIFIED))
     )
     overridden = rules["ledger_override"].apply_in_order(placed, "location_name")
-    rerouted = overridden.withColumn("acc_id", rules["reroute_id"].map("acc_id"))
+    return overridden.withColumn("acc_id", rules["reroute_id"].map("acc_id"))
+
+
+def sign_for_display(classified: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add ``amount_display``, in which costs are positive, by the profit type of the rerouted account."""
     costs = accounts.where(F.col("profit_type").isin(*COST_PROFIT_TYPES))
     shown = {"amount_display": negate_if("amount_cad", F.col("is_cost")), "record_type": F.lit(ORIGINAL)}
-    return flag_accounts(rerouted, costs, "is_cost").withColumns(shown).drop("is_cost")
+    return flag_accounts(classified, costs, "is_cost").withColumns(shown).drop("is_cost")
 
 
 def unknown_locations(stored: DataFrame, rules: Rules) -> DataFrame:

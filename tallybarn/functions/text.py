@@ -18,8 +18,7 @@ _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
 def blank_to_null(text: ColumnOrName) -> Column:
     """Null for empty text; anything else, white space included, stays."""
-    text = column(text)
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))
 
 
 def trim_white_space(text: ColumnOrName) -> Column:

@@ -63,6 +63,9 @@ def predict(model: DataFrame, examples: DataFrame, keys: Sequence[str]) -> DataF
 
     ``keys`` identify an example. Both new columns are null in a scope that had no training examples.
     """
+    # Scoring multiplies the rows many times over. Partitioning by example first, into a number of parts
+    # that is not shrunk to fit the small input, lets the sums and the last join run without more shuffles.
+    examples = examples.repartition(int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
     evidence = examples.select(*keys, "scope", F.explode("features").alias("feature"))
     # One score per label of the scope, so this list is as short as a chart of accounts.
     ranked = F.sort_array(F.collect_list(F.struct(F.round("score", 9).alias("score"), "label")), asc=False)
@@ -76,7 +79,7 @@ def predict(model: DataFrame, examples: DataFrame, keys: Sequence[str]) -> DataF
         .agg(ranked.alias("ranked"))
         .select(*keys, best["label"].alias("predicted"), (1 / odds).alias("confidence"))
     )
-    return lookup(examples.drop("features"), predictions, keys)
+    return examples.drop("features").join(predictions, list(keys), "left")
 
 
 def accuracy(model: DataFrame, predicted: DataFrame) -> DataFrame:

@@ -1,36 +1,27 @@
-"""One row per key, chosen by an explicit order.
+"""One row per key, chosen by an explicit order in which nulls come lowest.
 
-These are aggregations and not windows, so each task reduces its own copies before the shuffle and a
-key with millions of copies sends one row per task. Nulls order lowest.
+Spark runs "row number equals one" as a two-phase top-1 (``WindowGroupLimit`` in the plan): every task
+keeps only its own best row per key before the shuffle, so a key with millions of copies sends one row
+per task. That is as safe from skew as ``max_by`` over a struct, measures faster, and unlike the struct
+lets columns that nobody reads be pruned from the scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybarn.functions import ColumnOrName
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The whole row that is highest by ``order`` within each key."""
-    return _keep(rows, keys, order, F.max_by)
-
-
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The whole row that is lowest by ``order`` within each key."""
-    return _keep(rows, keys, order, F.min_by)
-
-
-def _keep(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    pick: Callable[[Column, Column], Column],
-) -> DataFrame:
-    names = rows.columns
-    payload = F.struct(*[name for name in names if name not in keys])
-    kept = rows.groupBy(*keys).agg(pick(payload, F.struct(*order)).alias("_kept"))
-    return kept.selectExpr(*[f"`{name}`" if name in keys else f"_kept.`{name}`" for name in names])
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+
+
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The whole row that is highest by ``order`` within each key."""
+    return keep_first(rows, keys, [F.desc(each) for each in order])

@@ -1,4 +1,4 @@
-"""The finance team's rule table, applied as CASE expressions.
+"""The finance team's rule table, applied as column expressions.
 
 Rules are configuration: a few hundred hand-kept lines, read once behind a size check. Binding them
 into the plan means that classifying a posting costs no join and no shuffle, and works unchanged on a
@@ -11,9 +11,11 @@ and ``contains`` after lower-casing both texts. A null value fits only ``any``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -71,11 +73,11 @@ class Rules:
 
     def first(self, value: ColumnOrName, default: Column | str | None = None) -> Column:
         """The outcome of the first rule that fits, else ``default``."""
-        return self._case(self.lines, column(value), default)
+        return self._earliest(self.lines, column(value), default)
 
     def last(self, value: ColumnOrName, default: Column | str | None = None) -> Column:
         """The outcome of the last rule that fits, else ``default``."""
-        return self._case(self.lines[::-1], column(value), default)
+        return self._earliest(self.lines[::-1], column(value), default)
 
     def map(self, value: ColumnOrName) -> Column:
         """The value replaced once by the first rule that fits; chains of rules are not followed."""
@@ -93,51 +95,56 @@ class Rules:
         """
         names = rows.columns
         changed = {}
-        for rule in self.lines:
+        for rule in filter(self._can_fit, self.lines):
             field = rule.set_field or matched
-            fits = self._condition([rule], F.col(matched))
-            if field in names and fits is not None:
-                rows = rows.withColumn(field, F.when(fits, rule.outcome).otherwise(F.col(field)))
-                changed[field] = F.col(f"_settled.{field}")
+            if field in names:
+                rows = rows.withColumn(field, F.coalesce(self._outcome([rule], F.col(matched)), field))
+                changed[field] = f"_settled.{field}"
         if not changed:
             return rows
         # Pushing a later filter through the chain would double its size at every rule. Filters do not
         # pass a generator, so the results leave through one that yields exactly one row.
         settled = rows.withColumn("_settled", F.explode(F.array(F.struct(*changed))))
-        return settled.withColumns(changed).drop("_settled")
-
-    def _case(self, lines: Sequence[Rule], value: Column, default: Column | str | None) -> Column:
-        case = None
-        # Neighbouring rules that differ only in their text share a branch.
-        for shared, run in groupby(lines, key=lambda rule: rule._replace(rule_no=0, match_text="")):
-            fits = self._condition(list(run), value)
-            if fits is not None:
-                case = F.when(fits, shared.outcome) if case is None else case.when(fits, shared.outcome)
-        fallback = F.lit(default).cast("string")
-        return fallback if case is None else case.otherwise(fallback)
-
-    def _condition(self, run: Sequence[Rule], value: Column) -> Column | None:
-        """Whether one of several rules of the same kind and scope fits; ``None`` if none ever can."""
-        rule = run[0]
-        if (rule.tenant is not None and not self.tenant) or (rule.from_year is not None and not self.year):
-            return None
-        fits = _matches(value, rule.match_kind, [each.match_text for each in run])
-        if rule.tenant is not None:
-            fits = (F.col(self.tenant) == rule.tenant) & fits
-        if rule.from_year is not None:
-            fits = (F.col(self.year) >= rule.from_year) & fits
-        return fits
-
-
-def _matches(value: Column, match_kind: str, texts: Sequence[str]) -> Column:
-    if match_kind == "any":
-        return F.lit(True)
-    if match_kind == "equals":
-        return value.isin(*texts)
-    lowered = F.lower(value)
-    if match_kind == "caseless":
-        return lowered.isin(*[text.lower() for text in texts])
-    if match_kind == "contains":
-        found = [lowered.contains(text.lower()) for text in texts]
-        return found[0] if len(found) == 1 else F.greatest(*found)
-    raise ValueError(f"unknown match_kind {match_kind!r}")
+        return settled.withColumns({field: F.col(path) for field, path in changed.items()}).drop("_settled")
+
+    def _can_fit(self, rule: Rule) -> bool:
+        return (rule.tenant is None or bool(self.tenant)) and (rule.from_year is None or bool(self.year))
+
+    def _earliest(self, lines: Sequence[Rule], value: Column, default: Column | str | None) -> Column:
+        runs = groupby(filter(self._can_fit, lines), key=attrgetter("match_kind", "tenant", "from_year"))
+        return F.coalesce(*[self._outcome(list(run), value) for _, run in runs], F.lit(default).cast("string"))
+
+    def _outcome(self, run: Sequence[Rule], value: Column) -> Column:
+        """The first fitting outcome of neighbouring rules that share their kind, tenant and year."""
+        outcome = _matched_outcome(run, value)
+        if run[0].tenant is not None:
+            outcome = F.when(F.col(self.tenant) == run[0].tenant, outcome)
+        if run[0].from_year is not None:
+            outcome = F.when(F.col(self.year) >= run[0].from_year, outcome)
+        return outcome
+
+
+def _matched_outcome(run: Sequence[Rule], value: Column) -> Column:
+    match run[0].match_kind:
+        case "any":
+            return F.lit(run[0].outcome)
+        case "equals":
+            return _translate(value, {rule.match_text: rule.outcome for rule in reversed(run)})
+        case "caseless":
+            return _translate(F.lower(value), {rule.match_text.lower(): rule.outcome for rule in reversed(run)})
+        case "contains":
+            lowered = F.lower(value)
+            return F.coalesce(*[F.when(lowered.contains(rule.match_text.lower()), rule.outcome) for rule in run])
+    raise ValueError(f"rule {run[0].rule_no} has the unknown match_kind {run[0].match_kind!r}")
+
+
+def _translate(value: Column, outcomes: Mapping[str, str]) -> Column:
+    """Look the value up in a constant map.
+
+    A CASE with a branch per rule would soon make the stage's generated method too long for the JVM to
+    compile, and the whole stage would run interpreted.
+    """
+    if len(outcomes) == 1:
+        [(text, outcome)] = outcomes.items()
+        return F.when(value == text, outcome)
+    return F.from_json(F.lit(json.dumps(outcomes)), "map<string, string>")[value]

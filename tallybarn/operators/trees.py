@@ -18,26 +18,21 @@ from tallybarn.operators.joins import lookup
 from tallybarn.operators.lineage import materialize
 
 
-def root_paths(nodes: DataFrame, step: str, hops_per_pass: int = 3) -> DataFrame:
+def root_paths(nodes: DataFrame, step: str, hops_per_pass: int = 8) -> DataFrame:
     """Add ``path``: the values of column ``step`` from the node's root down to the node itself.
 
     The links must be free of cycles. Nodes below a parent that the table lacks are dropped. More
-    ``hops_per_pass`` mean more joins in fewer passes.
+    ``hops_per_pass`` mean more joins in fewer passes; by default a hand-kept hierarchy takes just one.
     """
-    paths = nodes.withColumns({"path": F.array(step), "_above": F.col("parent")})
+    names = nodes.columns
+    paths = nodes.selectExpr("*", f"array({step}) AS path", "parent AS _above")
     while True:
-        upper = paths.select(
-            F.col("node").alias("_above"), F.col("path").alias("_upper_path"), F.col("_above").alias("_next")
-        )
+        upper = paths.selectExpr("node AS _above", "path AS _upper_path", "_above AS _next")
         for _ in range(hops_per_pass):
-            paths = (
-                lookup(paths, upper, ["_above"])
-                .where("_above IS NULL OR _upper_path IS NOT NULL")
-                .selectExpr(
-                    *nodes.columns, "coalesce(concat(_upper_path, path), path) AS path", "_next AS _above"
-                )
+            paths = paths.join(upper, "_above", "left").selectExpr(
+                *names, "if(_above IS NULL, path, concat(_upper_path, path)) AS path", "_next AS _above"
             )
-        paths = materialize(paths)
+        paths = materialize(paths.where("path IS NOT NULL"))
         if paths.where("_above IS NOT NULL").isEmpty():
             return paths.drop("_above")
 

@@ -68,7 +68,7 @@ class Books:
 
     @shared_property
     def tree_nodes(self) -> DataFrame:
-        return materialize(hierarchy.tree_nodes(self.landed("account_tree")))
+        return hierarchy.tree_nodes(self.landed("account_tree"))
 
     @shared_property
     def account_paths(self) -> DataFrame:
@@ -104,9 +104,13 @@ class Books:
     def stored_postings(self) -> DataFrame:
         return self.landed("ledger_postings")
 
+    @shared_property
+    def classified_postings(self) -> DataFrame:
+        return ledger.classify_postings(self.stored_postings, self.chart, self.rules, self.settings.fx_rate)
+
     @shared_property
     def gold_ledger(self) -> DataFrame:
-        return ledger.curate(self.stored_postings, self.dim_account, self.rules, self.settings.fx_rate)
+        return ledger.sign_for_display(*self.tables("classified_postings", "dim_account"))
 
     @shared_property
     def monthly_actuals(self) -> DataFrame:
@@ -124,7 +128,7 @@ class Books:
 
     @shared_property
     def allocated_ledger(self) -> DataFrame:
-        return allocation.allocate(self.gold_ledger, self.herd_shares)
+        return allocation.allocate(*self.tables("gold_ledger", "herd_shares"))
 
     @shared_property
     def budget_lines(self) -> DataFrame:
@@ -132,7 +136,8 @@ class Books:
 
     @shared_property
     def budget_vs_actual(self) -> DataFrame:
-        return budget.with_actuals(self.budget_lines, self.monthly_actuals, self.rules, self.settings.fx_rate)
+        lines, actuals = self.tables("budget_lines", "monthly_actuals")
+        return budget.with_actuals(lines, actuals, self.rules, self.settings.fx_rate)
 
     @shared_property
     def income_statement(self) -> DataFrame:

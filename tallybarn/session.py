@@ -16,6 +16,8 @@ TUNING = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM interprets longer methods; beyond this size Spark's split code is the faster one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A refresh compiles far more than the default 100 stages, and many of them recur.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -79,7 +79,7 @@ def _descend(nodes: Column, label: Column, header_id: Column, levels: int) -> Co
     def entries_of(node: Column) -> Column:
         header = header_cell(node)
         inner_label = F.when(header.isNull(), label).otherwise(header["value"])
-        inner_id = F.coalesce(blank_to_null(header["id"]), header_id)
+        inner_id = F.when(header["id"] != "", header["id"]).otherwise(header_id)
         if levels > 1:
             below = _descend(node["Rows"]["Row"], inner_label, inner_id, levels - 1)
         else:

@@ -17,6 +17,11 @@ from tallybarn.sources.files import read_files
 from tallybarn.sources.schemas import TABLES
 from tallybarn.storage import Storage
 
+# The tables whose cost lies in parsing their bodies, and the unique key of each.
+_PARSED_TABLES = {"entity_pages": "page_id", "report_files": "file_id"}
+_BYTES_PER_PARSE_TASK = 1 << 20
+_BYTES_PER_SPLIT = 64 << 20
+
 
 def _locate(spark: SparkSession, source_dir: str, name: str) -> str:
     storage, raw = Storage(spark, source_dir), f"{source_dir}/{name}"
@@ -26,9 +31,22 @@ def _locate(spark: SparkSession, source_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Scan a landed table under its declared schema."""
     path = _locate(spark, source_dir, name)
-    if path.endswith(".parquet"):
-        return spark.read.schema(TABLES[name]).parquet(path)
-    return read_files(spark, path, name)
+    if not path.endswith(".parquet"):
+        return read_files(spark, path, name)
+    rows = spark.read.schema(TABLES[name]).parquet(path)
+    return _spread(rows, path, _PARSED_TABLES[name]) if name in _PARSED_TABLES else rows
+
+
+def _spread(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Deal a table's rows out to the cores if it is too small for its scan to occupy them.
+
+    JSON compresses so well that one row group can hold minutes of parsing. A large table has enough
+    splits as it is, and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = Storage(rows.sparkSession, path).size(path)
+    tasks = min(cores, size // _BYTES_PER_PARSE_TASK)
+    return rows.repartition(tasks, key) if tasks > 1 and size < cores * _BYTES_PER_SPLIT else rows
 
 
 def stream_table(

@@ -18,6 +18,10 @@ class Storage:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def list(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):

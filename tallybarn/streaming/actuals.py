@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybarn.finance.ledger import ACTUALS_KEY, curate, monthly_totals
+from tallybarn.finance.ledger import ACTUALS_KEY, classify_postings, monthly_totals, sign_for_display
 from tallybarn.operators.merge import upsert
 from tallybarn.plans.books import Books
 from tallybarn.settings import DEFAULTS, Settings
@@ -34,5 +34,5 @@ def stream_monthly_actuals(
         warehouse.merge("current_actuals", changed, partial(upsert, keys=ACTUALS_KEY), "fiscal_year")
 
     postings = stream_table(spark, source_dir, "ledger_postings", files_per_batch)
-    curated = curate(postings, books.dim_account, books.rules, settings.fx_rate)
+    curated = sign_for_display(classify_postings(postings, books.chart, books.rules, settings.fx_rate), books.dim_account)
     return apply_batches(monthly_totals(curated, settings.first_fiscal_year), apply, warehouse, "current_actuals")
