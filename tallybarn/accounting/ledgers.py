@@ -54,6 +54,8 @@ CELL_IDS = {
 BILL_PAYMENT_SPELLINGS = ("Bill Payment (Cheque)", "Bill Payment (Check)")
 OPENING_BALANCE = "Beginning Balance"
 ACCOUNT_NUMBER_LENGTH = 6
+# More postings than this do not fit in the 2 GB that one text value can have.
+MAX_LEAVES_PER_FILE = 1 << 26
 
 
 def report_rows(files: DataFrame, ledger: str, rules: Rules) -> DataFrame:
@@ -160,3 +162,10 @@ def as_batch_rows(fresh: DataFrame, ledger: str) -> DataFrame:
     """Postings fresh from reports under the merged ledger's key."""
     keyed = fresh.withColumnRenamed("file_id", "source_id")
     return keyed.withColumns({"origin": F.lit("batch"), "ledger": F.lit(ledger)})
+
+
+def as_landed_rows(merged: DataFrame) -> DataFrame:
+    """The merged ledger in the shape of the landed one. Postings from reports get a negative ``row_id``."""
+    from_report = -(F.col("source_id") * MAX_LEAVES_PER_FILE + F.col("leaf_no"))
+    row_id = F.when(F.col("origin") == "stored", F.col("source_id")).otherwise(from_report)
+    return merged.select(row_id.alias("row_id"), "*").drop("origin", "source_id", "leaf_no", "amount_adj", "amount_cad")

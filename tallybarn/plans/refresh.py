@@ -1,4 +1,4 @@
-"""The run that refreshes every dashboard ("gold") table."""
+"""The runs that refresh every dashboard ("gold") table."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tallybarn import __version__
 from tallybarn.accounting.fx import rates_in_use
+from tallybarn.accounting.ledgers import as_landed_rows
 from tallybarn.finance.allocation import conservation
 from tallybarn.functions.money import CONVERTED_TOTAL, total
 from tallybarn.operators.merge import stack
+from tallybarn.plans.accounting import refresh_ledgers
 from tallybarn.plans.quality import summary_grains
 from tallybarn.plans.run import Run
 from tallybarn.settings import DEFAULTS, Settings
@@ -49,6 +51,19 @@ def gold_refresh_run(
     return _refresh(Run(spark, source_dir, output_dir, settings, stamp=stamp))
 
 
+def daily_close_run(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Merge the day's reports into the ledgers, then refresh every dashboard table from the merged ledgers.
+
+    Returns what :func:`gold_refresh_run` returns, and resumes in the same way.
+    """
+    stamp = f"{__version__} {fingerprint(spark, source_dir, [*INPUTS, 'report_files'])} {settings} merged"
+    run = Run(spark, source_dir, output_dir, settings, stamp=stamp)
+    run.books.stored_postings = as_landed_rows(refresh_ledgers(spark, source_dir, output_dir, settings))
+    return _refresh(run)
+
+
 def _refresh(run: Run) -> DataFrame:
     books = run.books
 

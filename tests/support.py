@@ -6,7 +6,7 @@ import json
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
@@ -155,3 +155,41 @@ def page(entity: str, pulled_on: str, body: object, tenant: str = "T") -> dict:
 def sheet(name: str, *lines: Sequence[str]) -> list[dict]:
     """A hand-kept sheet; the first line is its header."""
     return [{"sheet": name, "line_no": number, "cells": list(cells)} for number, cells in enumerate(lines)]
+
+
+def tree(*links: tuple[str | None, str | None]) -> list[dict]:
+    """The account hierarchy, from pairs of child and parent name."""
+    return [{"row_no": n, "child_name": child, "parent_name": parent} for n, (child, parent) in enumerate(links, 1)]
+
+
+def timesheet(timesheet_id: str, pulled_on: str, work_date: str, **others: object) -> dict:
+    """One sighting of an hour's work at the tenant ``HighRange``."""
+    usual = {"tenant": "HighRange", "page_id": 1, "user_id": "1", "duration": 3600}
+    return {"timesheet_id": timesheet_id, "pulled_on": day(pulled_on), "work_date": day(work_date), **usual, **others}
+
+
+def export(file_name: str, landed_at: str, body: str) -> dict:
+    """A grain-load export that landed at a time in UTC."""
+    return {"file_name": file_name, "landed_at": datetime.fromisoformat(landed_at).replace(tzinfo=UTC), "body": body}
+
+
+# The accounts of the small books: their account type, profit type and category.
+SMALL_CHART = {
+    "sales": ("Income", "Sales Revenue", "General"),
+    "goods": ("Cost of Goods Sold", "Cost of Goods Sold", "General"),
+    "wages": ("Expense", "Direct Operating Expenses", "Wages and benefits - direct"),
+    "rent": ("Income", "Other Operating Revenue", "General"),
+    "office": ("Expense", "Operating Overheads", "General"),
+    "interest": ("Other Income", "Other Income", "General"),
+    "losses": ("Other Expense", "Other Expense", "General"),
+}
+
+
+def small_books(folder: Path, rules: Sequence[Mapping] = (), **tables: Sequence[Mapping]) -> str:
+    """A source folder in which tenant ``T`` has account ``Tbank`` and one account per profit type."""
+    accounts, links = [account("bank", "100000", "Bank")], [("Income Statement", "Account")]
+    for number, (name, (account_type, profit_type, category)) in enumerate(SMALL_CHART.items(), 400000):
+        accounts.append(account(name, str(number), account_type, short_name=name))
+        links += [(profit_type, "Income Statement"), (category, profit_type), (f"T {number} {name}", category)]
+    all_rules = [*rules, rule("country", "any", "", "Canada", tenant="T")]
+    return landing(folder, setup_lists=accounts, account_tree=tree(*links), business_rules=all_rules, **tables)
