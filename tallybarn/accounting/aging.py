@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tallybarn.accounting import tenants
 from tallybarn.functions.dates import iso_date
 from tallybarn.functions.keys import prefixed
-from tallybarn.functions.money import MONEY, rate, to_cad, total
+from tallybarn.functions.money import MONEY, MONEY_TOTAL, rate, to_cad, total
+from tallybarn.operators.joins import lookup
 from tallybarn.operators.rules import Rules
-from tallybarn.sources.reports import cell_id, cell_text, header_cell, name_cells, top_nodes
+from tallybarn.sources.reports import cell_id, cell_positions, cell_text, header_cell, name_cells, top_nodes
 
 AGING_REPORTS = ("AP", "AR")
 # The order of an open item's cells, with and without a location.
@@ -32,23 +33,23 @@ def open_items(
     files: DataFrame, rules: Rules, fx_rate: Decimal, reports: Sequence[str] = AGING_REPORTS
 ) -> DataFrame:
     """One row per open item and snapshot day. Only ``amount`` is converted, not ``open_balance``."""
+    layout = F.when(tenants.report_layout(rules) != "full", "no_location")
     items = (
         files.where(F.col("report").isin(*reports))
-        .select("*", F.posexplode(_bucketed_items()).alias("position", "item"))
-        .select("file_id", "report", "report_date", "tenant", "position", "item.*")
-        .withColumn("country", tenants.country(rules))
+        .withColumns({"country": tenants.country(rules), "positions": cell_positions(layout, LAYOUTS)})
+        .select("*", F.posexplode(_bucketed_items()).alias("item_index", "item"))
+        .select("*", "item.*")
     )
-    layout = F.when(tenants.report_layout(rules) != "full", "no_location")
     amount = _number("amount", MONEY)
-    return name_cells(items, layout, LAYOUTS).select(
+    return name_cells(items, LAYOUTS["full"]).select(
         "file_id",
-        (F.col("position") + 1).alias("item_no"),
+        (F.col("item_index") + 1).alias("item_no"),
         "report",
         "report_date",
         "tenant",
         "country",
         "age_bucket",
-        iso_date("cell.txn_date.value").alias("txn_date"),
+        iso_date("txn_date_cell.value").alias("txn_date"),
         cell_text("txn_type").alias("txn_type"),
         prefixed(cell_id("txn_type")).alias("txn_id"),
         F.concat("tenant", F.lit("-"), cell_text("doc_number")).alias("doc_number"),
@@ -56,7 +57,7 @@ def open_items(
         prefixed(cell_id("party_name")).alias("party_id"),
         cell_text("location_name").alias("location_name"),
         prefixed(cell_id("location_name")).alias("farm_id"),
-        iso_date("cell.due_date.value").alias("due_date"),
+        iso_date("due_date_cell.value").alias("due_date"),
         _number("past_due", "int").alias("past_due"),
         amount.alias("amount"),
         _number("open_balance", MONEY).alias("open_balance"),
@@ -80,7 +81,7 @@ def _bucketed_items() -> Column:
 
 def _number(name: str, data_type: str) -> Column:
     """A numeric cell: 0 if empty, null if absent or malformed."""
-    return F.when(F.isnotnull(f"cell.{name}"), F.coalesce(cell_text(name), F.lit("0"))).try_cast(data_type)
+    return F.when(F.isnotnull(f"{name}_cell"), F.coalesce(cell_text(name), F.lit("0"))).try_cast(data_type)
 
 
 def largest_balances(items: DataFrame, top: int = 10) -> DataFrame:
@@ -107,3 +108,32 @@ def largest_balances(items: DataFrame, top: int = 10) -> DataFrame:
             "open_items", "open_cad", "overdue_cad", "oldest_due",
         )
     )
+
+
+def movements(items: DataFrame) -> DataFrame:
+    """The transactions that were opened, closed or changed from each snapshot of a tenant to its next.
+
+    Each item is stated once under its own day, as the balance after, and once under the next snapshot
+    day, as the balance before. One grouping then compares all neighbouring days, with no self-join.
+    """
+    snapshot = ["report", "tenant", "report_date"]
+    in_order = Window.partitionBy("report", "tenant").orderBy("report_date")
+    days = items.select(*snapshot).distinct().withColumns(
+        {"day_before": F.lag("report_date").over(in_order), "day_after": F.lead("report_date").over(in_order)}
+    )
+    sides = lookup(items.where("txn_id IS NOT NULL"), days, snapshot, "inner").selectExpr(
+        "report", "tenant", "txn_id", "open_balance",
+        "stack(2, day_before, report_date, true, report_date, day_after, false) AS (from_date, to_date, is_after)",
+    )
+    is_after, balance = F.col("is_after"), F.col("open_balance")
+    movement = F.when(F.bool_and(is_after), "opened").when(~F.bool_or(is_after), "closed").otherwise("changed")
+    return (
+        sides.dropna(subset=["from_date", "to_date"])
+        .groupBy("report", "tenant", "from_date", "to_date", "txn_id")
+        .agg(
+            movement.alias("movement"),
+            total(F.when(~is_after, balance), MONEY_TOTAL).alias("balance_before"),
+            total(F.when(is_after, balance), MONEY_TOTAL).alias("balance_after"),
+        )
+        .where("movement <> 'changed' OR balance_before <> balance_after")
+    )

@@ -105,7 +105,7 @@ def restatements(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     Only the quarters that the fresh ledger covers for a tenant are compared.
     """
     quarter = F.trunc("txn_date", "quarter").alias("quarter")
-    covered = fresh.select("tenant", quarter).distinct()
+    covered = fresh.select("tenant", quarter)
     comparable = lookup(stored.select("*", quarter), covered, ["tenant", "quarter"], "left_semi")
     keys = ["tenant", "txn_id", "acc_id"]
     both = stack(

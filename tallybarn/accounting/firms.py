@@ -49,7 +49,7 @@ def _contact_keys() -> dict[str, Column]:
         street = F.regexp_replace(street, rf"\b{word}\b", short)
     # Ten digits are a North American number without its country code.
     phone = F.right(F.regexp_replace("phone", r"\D+", ""), F.lit(10))
-    return {"street": _squeezed(street), "phone": blank_to_null(phone), "postal_code": _squeezed(F.lower("postal_code"))}
+    return {"street": _squeezed(street), "phone": _squeezed(phone), "postal_code": _squeezed(F.lower("postal_code"))}
 
 
 def _contact_edges(nodes: DataFrame) -> DataFrame:

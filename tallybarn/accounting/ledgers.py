@@ -17,7 +17,7 @@ from tallybarn.functions.money import CONVERTED, MONEY, negate_if, or_zero, rate
 from tallybarn.functions.text import blank_to_null
 from tallybarn.operators.joins import lookup
 from tallybarn.operators.rules import Rules
-from tallybarn.sources.reports import cell_id, cell_text, name_cells, report_leaves
+from tallybarn.sources.reports import cell_id, cell_positions, cell_text, name_cells, report_leaves
 
 # The order of a posting's cells, per report and layout; the first layout is the default.
 LAYOUTS = {
@@ -63,18 +63,21 @@ def report_rows(files: DataFrame, ledger: str, rules: Rules) -> DataFrame:
 
     Opening balances are not postings and are left out.
     """
+    positions = cell_positions(tenants.report_layout(rules), LAYOUTS[ledger])
     leaves = (
         files.where(F.col("report") == ledger)
-        .select("file_id", "tenant", F.posexplode(report_leaves("body")).alias("position", "leaf"))
-        .select("file_id", "tenant", "position", "leaf.cells", "leaf.label", "leaf.header_id")
+        .withColumns({"country": tenants.country(rules), "positions": positions})
+        .select("*", F.posexplode(report_leaves("body")).alias("leaf_index", "leaf"))
+        .selectExpr("file_id", "leaf_index + 1 AS leaf_no", "tenant", "country", "positions", "leaf.*")
     )
+    names = LAYOUTS[ledger]["full"]
     fields = {}
-    for name in LAYOUTS[ledger]["full"][:-2]:
+    for name in names[: names.index("amount")]:
         fields[name] = cell_text(name)
         if name in CELL_IDS:
             fields[CELL_IDS[name]] = prefixed(cell_id(name))
     fields |= {
-        "txn_date": iso_date("cell.txn_date.value"),
+        "txn_date": iso_date("txn_date_cell.value"),
         "doc_number": F.concat("tenant", F.lit("-"), fields["doc_number"]),
         "acc_id": prefixed("header_id"),
         "acc_num": prefixed(blank_to_null(F.substring("label", 1, ACCOUNT_NUMBER_LENGTH))),
@@ -86,13 +89,13 @@ def report_rows(files: DataFrame, ledger: str, rules: Rules) -> DataFrame:
         fields["txn_date"].isNull(), F.concat_ws(": ", F.lit("invalid date"), cell_text("txn_date"))
     ).when(fields["amount"].isNull(), F.concat(F.lit("invalid amount: "), cell_text("amount")))
     rows = (
-        name_cells(leaves, tenants.report_layout(rules), LAYOUTS[ledger])
-        .where(~F.col("cell.txn_date.value").eqNullSafe(OPENING_BALANCE))
+        name_cells(leaves, names)
+        .where(~F.col("txn_date_cell.value").eqNullSafe(OPENING_BALANCE))
         .select(
             "file_id",
-            (F.col("position") + 1).alias("leaf_no"),
+            "leaf_no",
             "tenant",
-            tenants.country(rules).alias("country"),
+            "country",
             *[value.alias(name) for name, value in fields.items()],
             problem.alias("problem"),
         )

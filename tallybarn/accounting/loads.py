@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybarn.accounting.accounts import LIST_DIMENSIONS
 from tallybarn.accounting.aging import AGING_REPORTS
-from tallybarn.accounting.documents import DOCUMENT_ENTITIES, newest_copies
+from tallybarn.accounting.documents import CASH, DOCUMENT_ENTITIES, PAYABLES, SALES, is_real_line, newest_copies
 from tallybarn.accounting.ledgers import LEDGERS, in_light_load
 from tallybarn.functions.dates import utc_date
 from tallybarn.functions.json import is_valid_json
-from tallybarn.functions.money import or_zero
+from tallybarn.functions.money import CONVERTED_TOTAL, or_zero, rate
 from tallybarn.operators.joins import lookup
 from tallybarn.operators.merge import stack
 from tallybarn.settings import Settings
@@ -19,6 +22,25 @@ from tallybarn.sources.pages import LISTED_ENTITIES, page_records
 from tallybarn.sources.reports import report_leaves
 
 EXPECTED_SOURCES = (*DOCUMENT_ENTITIES, "Account", *LIST_DIMENSIONS, *LISTED_ENTITIES, *LEDGERS, *AGING_REPORTS)
+# For the tables that hold several kinds of source: the column that tells them apart, and its values.
+TABLE_KINDS = {
+    "dim_class_farm_term": ("dimension", tuple(LIST_DIMENSIONS.values())),
+    "fact_sales_lines": ("entity", SALES),
+    "fact_payable_lines": ("entity", PAYABLES),
+    "fact_cash_lines": ("entity", CASH),
+    "aging_snapshots": ("report", AGING_REPORTS),
+}
+# The fields of a document's header, and of its lines, that refer to each kind of master record.
+HEADER_REFERENCES = {
+    "Account": ("ap_account_ref", "bank_account_ref"),
+    "Customer": ("customer_ref",),
+    "Department": ("department_ref",),
+    "Vendor": ("vendor_ref",),
+}
+LINE_REFERENCES = {
+    "Account": ("account_expense.account_ref", "journal.account_ref", "deposit.account_ref"),
+    "Item": ("sales_item.item_ref", "item_expense.item_ref"),
+}
 
 
 def audit_landing(
@@ -60,14 +82,92 @@ def audit_landing(
     return audit.withColumn("is_missing", F.col("records") == 0)
 
 
+def _kinds(table: str) -> tuple[str, Sequence[str]]:
+    return TABLE_KINDS.get(table, ("table_name", (table,)))
+
+
+def written_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows and, where a table has that column, summed ``amount_cad``, per table, kind of source and tenant."""
+
+    def described(name: str, rows: DataFrame) -> DataFrame:
+        kind, _ = _kinds(name)
+        amount = "amount_cad" if "amount_cad" in rows.columns else f"cast(NULL AS {CONVERTED_TOTAL}) AS amount_cad"
+        return rows.withColumn("table_name", F.lit(name)).selectExpr("table_name", f"{kind} AS kind", "tenant", amount)
+
+    return (
+        stack(described(name, rows) for name, rows in tables.items())
+        .groupBy("table_name", "kind", "tenant")
+        .agg(F.count("*").alias("row_count"), F.sum("amount_cad").alias("amount_cad"))
+    )
+
+
+def missing_entities(tenants: DataFrame, written: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """The kinds of source that gave a tenant no rows in the named tables."""
+    expected = [
+        F.struct(F.lit(table).alias("table_name"), F.lit(kind).alias("kind"))
+        for table in tables
+        for kind in _kinds(table)[1]
+    ]
+    wanted = tenants.select("tenant", F.inline(F.array(*expected)))
+    return lookup(wanted, written, ["table_name", "kind", "tenant"], "left_anti")
+
+
+def totals_per_tenant(written: DataFrame, fx_rate: Decimal) -> DataFrame:
+    """:func:`written_rows` per table and tenant, with the rate that the load converted at."""
+    return written.groupBy("table_name", "tenant").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("amount_cad").cast(CONVERTED_TOTAL).alias("amount_cad"),
+        rate(fx_rate).alias("fx_rate"),
+    )
+
+
+def _record_ids(pages: DataFrame, entities: Sequence[str]) -> DataFrame:
+    return stack(
+        page_records(pages, entity).selectExpr(
+            "entity", "tenant", "pulled_on", f"record.{'Id' if entity in LISTED_ENTITIES else 'id'} AS record_id"
+        )
+        for entity in entities
+    )
+
+
+def _staff_references(timesheets: DataFrame, *carried: str) -> DataFrame:
+    references = "stack(2, 'users', user_id, 'jobcodes', jobcode_id) AS (entity, record_id)"
+    return timesheets.selectExpr("tenant", *carried, references)
+
+
+def unknown_references(documents: DataFrame, entries: DataFrame, pages: DataFrame, setup_lists: DataFrame) -> DataFrame:
+    """The ids that current documents and timesheet entries use, but that no landed master record has."""
+
+    def tagged(entity: str, ids: Column) -> Column:
+        return F.transform(ids, lambda each: F.struct(F.lit(entity).alias("entity"), each.alias("record_id")))
+
+    in_header = [tagged(entity, F.array_compact(F.array(*fields))) for entity, fields in HEADER_REFERENCES.items()]
+    in_lines = [
+        tagged(entity, F.array_compact(F.concat(*[f"real_lines.{field}" for field in fields])))
+        for entity, fields in LINE_REFERENCES.items()
+    ]
+    with_lines = documents.withColumn("real_lines", F.coalesce(F.filter("doc_lines", is_real_line), F.array()))
+    current = newest_copies(with_lines, "txn_date", F.concat(*in_header, *in_lines).alias("references"))
+    uses = stack(
+        [
+            current.selectExpr("tenant", "txn_date AS used_on", "inline(references)"),
+            _staff_references(entries, "work_date AS used_on"),
+        ]
+    )
+    keys = ["tenant", "entity", "record_id"]
+    used = uses.where("record_id IS NOT NULL").groupBy(*keys).agg(
+        F.count("*").alias("uses"), F.min("used_on").alias("first_used"), F.max("used_on").alias("last_used")
+    )
+    listed = setup_lists.selectExpr("tenant", "entity", "list_id AS record_id")
+    known = stack([listed, _record_ids(pages, ["Customer", "Vendor", "Item", "users", "jobcodes"])])
+    return lookup(used, known, keys, "left_anti")
+
+
 def lookup_fanout(pages: DataFrame, documents: DataFrame, timesheet_pulls: DataFrame) -> DataFrame:
     """Master records that one pull holds more than once, and the rows a plain join to them would add."""
-    records = stack(
-        page_records(pages, entity).selectExpr("entity", "tenant", "pulled_on", f"record.{field} AS record_id")
-        for entity, field in (("Item", "Id"), ("users", "id"), ("jobcodes", "id"))
-    )
     repeated = (
-        records.groupBy("entity", "tenant", "pulled_on", "record_id")
+        _record_ids(pages, ["Item", "users", "jobcodes"])
+        .groupBy("entity", "tenant", "pulled_on", "record_id")
         .agg(F.count("*").alias("records"))
         .where("records > 1")
     )
@@ -79,9 +179,7 @@ def lookup_fanout(pages: DataFrame, documents: DataFrame, timesheet_pulls: DataF
             documents.select("tenant", F.inline(item_refs)).selectExpr(
                 "tenant", "'Item' AS entity", "explode(array(sold, nullif(bought, sold))) AS record_id"
             ),
-            timesheet_pulls.selectExpr(
-                "tenant", "stack(2, 'users', user_id, 'jobcodes', jobcode_id) AS (entity, record_id)"
-            ),
+            _staff_references(timesheet_pulls),
         ]
     )
     used = uses.groupBy("entity", "tenant", "record_id").agg(F.count("*").alias("fact_rows"))

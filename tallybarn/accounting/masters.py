@@ -10,7 +10,7 @@ from tallybarn.functions.keys import prefixed
 from tallybarn.functions.text import blank_to_null
 from tallybarn.operators.dedupe import keep_last
 from tallybarn.operators.joins import lookup
-from tallybarn.operators.merge import stack
+from tallybarn.operators.merge import newest_groups, stack
 from tallybarn.sources.pages import RECORD_ORDER, page_records
 
 # The field that names a member, for each entity whose history is kept.
@@ -110,6 +110,12 @@ def newest_records(records: DataFrame, id_column: str, *attributes: str) -> Data
     return keep_last(identified, keys, RECORD_ORDER).drop(*RECORD_ORDER)
 
 
+def current_members(records: DataFrame, id_column: str) -> DataFrame:
+    """Each member of a tenant's latest readable pull, once."""
+    latest = newest_groups(records, ["tenant"], "pulled_on").where(F.isnotnull(id_column))
+    return keep_last(latest, ["tenant", id_column], RECORD_ORDER)
+
+
 def merge_history(pages: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Versions of customers, vendors and items: longest runs of pulls that hold equal tracked values.
 

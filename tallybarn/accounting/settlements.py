@@ -1,4 +1,4 @@
-"""Bills and invoices that shared payments tie together, and that must be reconciled as a whole."""
+"""How bills and invoices are settled: which ones shared payments tie together, and how long payment takes."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybarn.accounting.documents import DOCUMENT_KEY, newest_copies, of_kind
+from tallybarn.functions.keys import prefixed
 from tallybarn.functions.money import MONEY_TOTAL, or_zero, total
 from tallybarn.operators.components import connected_components
 from tallybarn.operators.joins import lookup
@@ -48,3 +49,37 @@ def group_by_payments(documents: DataFrame) -> DataFrame:
         total("total_amt", MONEY_TOTAL).alias("group_total"),
     )
     return lookup(members.select(*DOCUMENT_KEY, "component"), groups, ["component"], "inner").drop("component")
+
+
+def days_to_pay(documents: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per vendor and customer, how long its bills or invoices took until their last posted payment.
+
+    ``weighted_days`` weighs each document by its absolute total. ``late_documents`` were paid after their
+    due date. Documents none of whose payments the general ledger holds are left out.
+    """
+    party_ref = F.when(F.col("entity") == "Bill", F.col("vendor_ref")).otherwise(F.col("customer_ref"))
+    facts = ["txn_date", "due_date", "total_amt"]
+    current = newest_copies(
+        of_kind(documents, SETTLED_ENTITIES), *facts, prefixed(party_ref).alias("party_id"), payment_ids().alias("paid")
+    )
+    links = current.withColumn("txn_id", F.explode("paid")).withColumn("txn_id", prefixed("txn_id"))
+    payments = (
+        stored.where((F.col("ledger") == "GL") & F.col("txn_type").isin(*PAYMENT_TYPES))
+        .groupBy("txn_id")
+        .agg(F.max("txn_date").alias("paid_on"))
+    )
+    days, weight = F.datediff("paid_on", "txn_date"), F.abs("total_amt")
+    return (
+        lookup(links, payments, ["txn_id"], "inner")
+        .groupBy("doc_seq", "tenant", "entity", "party_id", *facts)
+        .agg(F.max("paid_on").alias("paid_on"))
+        .groupBy("tenant", "entity", "party_id")
+        .agg(
+            F.count("*").alias("documents"),
+            F.count_if(F.col("paid_on") > F.col("due_date")).alias("late_documents"),
+            total("total_amt", MONEY_TOTAL).alias("amount"),
+            F.avg(days).alias("mean_days"),
+            F.try_divide(F.sum(days * weight).cast("double"), F.sum(weight).cast("double")).alias("weighted_days"),
+            F.max(days).alias("longest_days"),
+        )
+    )

@@ -84,7 +84,8 @@ def bank_postings(stored: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def with_activity_account(postings: DataFrame, explaining: DataFrame) -> DataFrame:
     """Add ``activity_acc_id``: a transfer's other account, and else the account of the explaining document."""
-    matched = lookup(postings, explaining.selectExpr("txn_id", "txn_type", "acc_id AS activity_acc_id"), ["txn_id", "txn_type"])
+    keys = ["txn_id", "txn_type"]
+    matched = lookup(postings, explaining.selectExpr(*keys, "acc_id AS activity_acc_id"), keys)
     other_side = F.when(F.col("txn_type") == TRANSFER, F.col("split_acc_id")).otherwise(F.col("activity_acc_id"))
     return matched.withColumn("activity_acc_id", other_side)
 

@@ -24,19 +24,23 @@ from tallybarn.operators.merge import stack
 SELF_SETTLING = ("Purchase", "Deposit", "SalesReceipt")
 OUTGOING = ("Bill", "Purchase")
 # The ways of matching one document: what it must share with the posting, and how far that is trusted.
+# A part payment needs a document that is large enough; a payment on account takes the nearest of any size.
 SINGLE_METHODS = {
     "number_and_amount": (("doc_number", "size"), 1.0),
     "party_and_amount": (("party_id", "size"), 0.9),
     "party_and_number": (("party_id", "doc_number"), 0.7),
     "amount_only": (("size",), 0.3),
     "part_payment": (("party_id",), 0.2),
+    "on_account": (("party_id",), 0.18),
 }
 STATEMENT_TRUST = 0.8
 _PARTY = ("tenant", "is_outgoing", "party_id")
 _DOCUMENT = ("entity", "doc_txn_id", "doc_date", "open_amount")
 
 
-def open_documents(documents: DataFrame, bank_postings: DataFrame, unexplained: DataFrame, chart: DataFrame) -> DataFrame:
+def open_documents(
+    documents: DataFrame, bank_postings: DataFrame, unexplained: DataFrame, chart: DataFrame
+) -> DataFrame:
     """The current documents that no explained payment accounts for, with the ``size`` that is left to settle.
 
     A bill or invoice that is linked to such a payment is open only by its balance. Any other document is
@@ -125,7 +129,7 @@ def _payable_later(documents: DataFrame) -> DataFrame:
 
 
 def _single_documents(seeking: DataFrame, documents: DataFrame, in_reach: Column) -> DataFrame:
-    """Per posting and method the nearest document that is large enough; each document by its best method."""
+    """Per posting and method the nearest document that fits; each document by its best method."""
     methods = F.array(
         *[
             F.struct(
@@ -138,12 +142,13 @@ def _single_documents(seeking: DataFrame, documents: DataFrame, in_reach: Column
     )
     keys = ["tenant", "is_outgoing", "method", "shared", "month"]
     offered = documents.select("*", F.inline(methods)).where(
-        (F.col("method") != "part_payment") | F.col("entity").isin(*SETTLED_ENTITIES)
+        ~F.col("method").isin("part_payment", "on_account") | F.col("entity").isin(*SETTLED_ENTITIES)
     )
     per_day = keep_last(offered.select(*keys, *_DOCUMENT), [*keys, "doc_date"], ["open_amount", "doc_txn_id", "entity"])
     # An amount alone is a hint only where the posting names no party that could contradict it.
     asking = seeking.select("*", F.inline(methods)).where("method <> 'amount_only' OR party_id IS NULL")
-    met = lookup(asking, per_day, keys, "inner").where(in_reach & (F.col("open_amount") >= F.col("size")))
+    large_enough = F.expr("method <> 'part_payment' OR open_amount >= size")
+    met = lookup(asking, per_day, keys, "inner").where(in_reach & large_enough)
     nearest = keep_first(
         met.select("row_id", "txn_date", "method", "trust", *_DOCUMENT),
         ["row_id", "method"],

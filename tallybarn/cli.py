@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or look at a published table."""
+"""The command line: list the jobs, run one, and show or export a published table."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from decimal import Decimal
 from tallybarn.catalog import jobs
 from tallybarn.session import build_session
 from tallybarn.settings import DEFAULTS
+from tallybarn.sources.files import write_csv
 from tallybarn.sources.warehouse import Warehouse
 
 _SETTING_OPTIONS = ("as_of", "fx_rate")
@@ -38,11 +39,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--fiscal-year", type=int, help="the year to forecast")
 
     show = commands.add_parser("show", help="print a published table")
-    show.add_argument("table")
-    show.add_argument("--output", dest="output_dir", required=True, help="folder that the table was published to")
+    export = commands.add_parser("export", help="copy a published table to CSV files")
+    export.add_argument("--to", required=True, help="a new folder for the files")
+    for command in (show, export):
+        command.add_argument("table")
+        command.add_argument("--output", dest="output_dir", required=True, help="the folder it was published to")
     for command in (run, show):
-        command.add_argument("--master", default=None, help="Spark master, unless spark-submit sets it")
         command.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    for command in (run, show, export):
+        command.add_argument("--master", default=None, help="Spark master, unless spark-submit sets it")
     return parser
 
 
@@ -55,10 +60,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     if given["command"] == "list":
         for name, job in jobs().items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
-    elif given["command"] == "show":
-        Warehouse(build_session(given["master"]), given["output_dir"]).read(given["table"]).show(given["rows"])
-    else:
+    elif given["command"] == "run":
         _run(parser, given)
+    else:
+        table = Warehouse(build_session(given["master"]), given["output_dir"]).read(given["table"])
+        if given["command"] == "show":
+            table.show(given["rows"])
+        else:
+            write_csv(table, given["to"])
 
 
 def _run(parser: argparse.ArgumentParser, given: dict) -> None:

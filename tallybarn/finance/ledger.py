@@ -71,6 +71,30 @@ def unknown_locations(stored: DataFrame, rules: Rules) -> DataFrame:
     return used.groupBy("location_name").agg(F.bool_and(known).alias("known")).where("NOT known").drop("known")
 
 
+def rule_usage(stored: DataFrame, rules: Rules, rule_table: DataFrame) -> DataFrame:
+    """For each first-match rule of the ledger, the postings that it decides and the date of the latest."""
+    matched = {
+        "forced_location": F.col("tenant"),
+        "ledger_location": F.coalesce("location_raw", F.lit(MISSING)),
+        "known_location": F.col("location_name"),
+        "pillar": trim_white_space("location_name"),
+        "reroute_id": F.col("acc_id"),
+    }
+    numbered = rules.numbered().scoped("tenant", "fiscal_year")
+    deciding = F.array(*[numbered[name].first(value).cast("bigint") for name, value in matched.items()])
+    used = (
+        located_postings(stored, rules)
+        .groupBy(deciding.alias("rule_nos"))
+        .agg(F.count("*").alias("postings"), F.max("txn_date").alias("last_used"))
+        .withColumn("rule_no", F.explode("rule_nos"))
+        .groupBy("rule_no")
+        .agg(F.sum("postings").alias("postings"), F.max("last_used").alias("last_used"))
+    )
+    return lookup(rule_table.where(F.col("rule_set").isin(*matched)), used, ["rule_no"]).selectExpr(
+        "rule_no", "rule_set", "match_text", "outcome", "coalesce(postings, 0) AS postings", "last_used"
+    )
+
+
 def monthly_totals(ledger: DataFrame, first_fiscal_year: int) -> DataFrame:
     """Per location, account and fiscal month: ``amount_cad`` as displayed, ``postings``, ``last_txn_date``."""
     return (

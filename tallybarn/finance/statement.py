@@ -74,7 +74,6 @@ def variance_to_date(statement: DataFrame) -> DataFrame:
     """Twelve months of budget, actual and variance, monthly and to date, for the years that have a budget."""
     keys = ["fiscal_year", "location_name", "profit_type"]
     dated = statement.withColumn("month", fiscal_month("month_name")).where("month IS NOT NULL")
-    budgeted_years = dated.where("data_type = 'Budget'").select("fiscal_year").distinct()
     to_date = Window.partitionBy(*keys).orderBy("fiscal_month")
     in_month = F.col("month") == F.col("fiscal_month")
     monthly = [
@@ -82,7 +81,7 @@ def variance_to_date(statement: DataFrame) -> DataFrame:
         for data_type in ("Budget", "Actual")
     ]
     return (
-        lookup(dated, budgeted_years, ["fiscal_year"], "left_semi")
+        lookup(dated, dated.where("data_type = 'Budget'"), ["fiscal_year"], "left_semi")
         .withColumn("fiscal_month", F.explode(F.sequence(F.lit(1), F.lit(12))))
         .groupBy(*keys, "fiscal_month")
         .agg(*monthly)

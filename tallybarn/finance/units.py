@@ -20,7 +20,7 @@ def unit_lines(sheet: DataFrame, rules: Rules) -> DataFrame:
         sheet.withColumn("typed_name", blank_to_null(trim_white_space(cell_under("Location"))))
         .select(
             "line_no",
-            rules["unit_location"].map("typed_name").alias("location_name"),
+            F.when(F.isnotnull("typed_name"), rules["unit_location"].map("typed_name")).alias("location_name"),
             to_number(cell_under("Unit")).alias("unit"),
         )
         .withColumn("pillar", pillar(rules))

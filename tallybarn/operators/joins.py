@@ -19,6 +19,9 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     that was just grouped by the keys, or a grouping by them that follows, would share one. Joining on a
     hash of the keys as well keeps the shuffles private, and so keeps hot keys splittable.
     """
+    if how in ("left_semi", "left_anti"):
+        # Only the left side of such a join can be split, so the right must not repeat a hot key.
+        dimension = dimension.select(*keys).distinct()
     key_hash = F.xxhash64(*keys)
     joined = facts.withColumn(_KEY_HASH, key_hash).join(
         dimension.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -23,15 +24,20 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequ
     return keep_last(_both(stored, batch), keys, [*order, "_from_batch"]).drop("_from_batch")
 
 
-def replace_from_date(stored: DataFrame, batch: DataFrame, day: str, scope: Sequence[str]) -> DataFrame:
+def replace_from_date(
+    stored: DataFrame, batch: DataFrame, day: str, scope: Sequence[str] = (), since: date | None = None
+) -> DataFrame:
     """Replace the tail of history: within each scope, stored rows from the batch's first day on give way.
 
     This picks up late, edited and deleted rows of a table that has no key. A scope without batch rows
-    keeps everything, so a tenant whose pull failed loses nothing.
+    keeps everything, so a tenant whose pull failed loses nothing. If the batch is known to be complete
+    from an earlier day, ``since`` clears its scopes from then, which catches deletions before its first row.
     """
     require_same_columns(stored, batch)
-    cutoffs = batch.groupBy(*scope).agg(F.min(day).alias("_cutoff"))
-    kept = lookup(stored, cutoffs, scope).where(F.isnull("_cutoff") | (F.col(day) < F.col("_cutoff")))
+    first_day = F.min(day) if since is None else F.min(F.least(day, F.lit(since)))
+    cutoffs = batch.groupBy(*scope).agg(first_day.alias("_cutoff"))
+    dated = lookup(stored, cutoffs, scope) if scope else stored.withColumn("_cutoff", cutoffs.scalar())
+    kept = dated.where(F.isnull("_cutoff") | (F.col(day) < F.col("_cutoff")))
     return kept.select(*stored.columns).unionByName(batch)
 
 

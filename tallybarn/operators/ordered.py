@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallybarn.operators.joins import lookup
 
-# A median's blocks each span a factor of e^(1/256), about 0.4 percent of the value.
-_BLOCKS_PER_LOG_UNIT = 256
+# A median's blocks each span a factor of e^(1/16), about six percent of the value.
+_BLOCKS_PER_LOG_UNIT = 16
 
 
 def with_previous(
@@ -36,8 +36,9 @@ def exact_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str
     """Return ``keys``, ``median`` and ``observations`` of non-negative decimals that occur ``weight`` times.
 
     Spark's own exact percentile holds all values of a key in one task's memory. Here a histogram on a
-    logarithmic scale first finds the one or two blocks that hold the middle, and only those are sorted.
-    The median of an even count is the mean of the two middle values.
+    logarithmic scale first finds the one or two blocks that hold the middle, and only their distinct
+    values are sorted, of which there are no more than the block spans cents. The median of an even
+    count is the mean of the two middle values.
     """
     counts = counts.withColumn("_block", F.floor(F.log1p(value) * _BLOCKS_PER_LOG_UNIT))
     per_key = Window.partitionBy(*keys)

@@ -15,7 +15,6 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
-from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from tallybarn.functions import ColumnOrName, column
 
 MAX_RULES = 20_000
+_WHOLE_TENANT = "whole tenant"
 
 
 class Rule(NamedTuple):
@@ -71,6 +71,10 @@ class Rules:
         """The same rules, for rows that hold their tenant and fiscal year in the named columns."""
         return replace(self, tenant=tenant, year=year)
 
+    def numbered(self) -> Rules:
+        """The same rules with their own numbers as outcomes, to find out which rule decides a row."""
+        return replace(self, lines=tuple(rule._replace(outcome=str(rule.rule_no)) for rule in self.lines))
+
     def first(self, value: ColumnOrName, default: Column | str | None = None) -> Column:
         """The outcome of the first rule that fits, else ``default``."""
         return self._earliest(self.lines, column(value), default)
@@ -111,19 +115,30 @@ class Rules:
         return (rule.tenant is None or bool(self.tenant)) and (rule.from_year is None or bool(self.year))
 
     def _earliest(self, lines: Sequence[Rule], value: Column, default: Column | str | None) -> Column:
-        runs = groupby(filter(self._can_fit, lines), key=attrgetter("match_kind", "tenant", "from_year"))
+        runs = groupby(filter(self._can_fit, lines), key=_shape)
         return F.coalesce(*[self._outcome(list(run), value) for _, run in runs], F.lit(default).cast("string"))
 
     def _outcome(self, run: Sequence[Rule], value: Column) -> Column:
-        """The first fitting outcome of neighbouring rules that share their kind, tenant and year."""
-        outcome = _matched_outcome(run, value)
-        if run[0].tenant is not None:
-            outcome = F.when(F.col(self.tenant) == run[0].tenant, outcome)
-        if run[0].from_year is not None:
-            outcome = F.when(F.col(self.year) >= run[0].from_year, outcome)
+        """The first fitting outcome of neighbouring rules of one shape."""
+        kind, tenant, from_year = _shape(run[0])
+        if kind == _WHOLE_TENANT:
+            outcome = _translate(F.col(self.tenant), {rule.tenant: rule.outcome for rule in reversed(run)})
+        else:
+            outcome = _matched_outcome(run, value)
+        if tenant is not None:
+            outcome = F.when(F.col(self.tenant) == tenant, outcome)
+        if from_year is not None:
+            outcome = F.when(F.col(self.year) >= from_year, outcome)
         return outcome
 
 
+def _shape(rule: Rule) -> tuple[str, str | None, int | None]:
+    """The kind, tenant and year that neighbouring rules must share to be looked up together."""
+    if rule.match_kind == "any" and rule.tenant is not None:
+        return _WHOLE_TENANT, None, rule.from_year
+    return rule.match_kind, rule.tenant, rule.from_year
+
+
 def _matched_outcome(run: Sequence[Rule], value: Column) -> Column:
     match run[0].match_kind:
         case "any":

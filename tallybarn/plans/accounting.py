@@ -5,222 +5,15 @@ Every table can be refreshed on its own, and :func:`accounting_ingest_run` refre
 
 from __future__ import annotations
 
-import dataclasses
-import logging
-from collections.abc import Callable, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tallybarn.accounting import accounts, aging, documents, fx, hierarchy, ledgers, masters
-from tallybarn.functions.money import CONVERTED_TOTAL, rate
-from tallybarn.operators.concurrency import concurrently
-from tallybarn.operators.dedupe import keep_last
-from tallybarn.operators.joins import lookup
-from tallybarn.operators.lineage import materialize
-from tallybarn.operators.merge import newest_groups, replace_from_date, stack
-from tallybarn.plans.books import Books
+
+from tallybarn.accounting.masters import merge_history
+from tallybarn.plans.load import Load
 from tallybarn.settings import DEFAULTS, Settings
-from tallybarn.sources.pages import RECORD_ORDER, unreadable_pages
-from tallybarn.sources.reports import unreadable_files
-from tallybarn.sources.tables import check_columns
-from tallybarn.sources.warehouse import Warehouse, partition_values
-
-log = logging.getLogger(__name__)
-
-LEDGER_TABLES = {"PL": "silver_profit_loss", "GL": "silver_general_ledger"}
-# For the tables that hold several kinds of source: the column that tells them apart, and its values.
-TABLE_KINDS = {
-    "dim_class_farm_term": ("dimension", tuple(accounts.LIST_DIMENSIONS.values())),
-    "fact_sales_lines": ("entity", documents.SALES),
-    "fact_payable_lines": ("entity", documents.PAYABLES),
-    "fact_cash_lines": ("entity", documents.CASH),
-    "aging_snapshots": ("report", aging.AGING_REPORTS),
-}
-
-
-class _Load:
-    """The steps of an accounting load. Each publishes one table, and returns it as read back."""
-
-    def __init__(self, spark: SparkSession, source_dir: str, output_dir: str | None, settings: Settings) -> None:
-        self.spark = spark
-        self.books = Books(spark, source_dir, settings)
-        self.warehouse = Warehouse(spark, output_dir)
-
-    def fx_rates(self) -> DataFrame:
-        quotes = self.books.provider_quotes
-        return self._first_of(
-            lambda: self.warehouse.replace("fx_rates", self.books.fx_rates),
-            lambda: self.warehouse.replace("fx_last_good", fx.last_good_rates(quotes)),
-            lambda: self.warehouse.report("rejected_fx_quotes", fx.rejected_quotes(quotes)),
-        )
-
-    def adopt_spot_rate(self) -> None:
-        """Choose and store the as-of day's rate, and convert at it from here on."""
-        settings = self.books.settings
-        spot = self.warehouse.replace("fx_spot", fx.spot_rate(self.fx_rates(), settings.as_of, settings.fx_rate))
-        chosen = spot.first()
-        log.info("converting at %s, from %s", chosen.rate, chosen.rate_source)
-        self.books.settings = dataclasses.replace(settings, fx_rate=chosen.rate)
-
-    def account_classes(self) -> DataFrame:
-        classes = self.books.account_classes
-        self.books.account_classes = self._first_of(
-            lambda: self.warehouse.replace("account_classes", classes),
-            lambda: self.warehouse.replace("account_paths", self.books.account_paths),
-            lambda: self.warehouse.report("unknown_parents", hierarchy.unknown_parents(self.books.tree_nodes)),
-        )
-        return self.books.account_classes
-
-    def accounts(self, classes: DataFrame) -> DataFrame:
-        return self._list_dimension("dim_account", accounts.with_reporting_levels(self.books.chart, classes))
-
-    def classes_farms_terms(self) -> DataFrame:
-        members = accounts.classes_farms_terms(self.books.landed("setup_lists"))
-        return self._list_dimension("dim_class_farm_term", members, ["dimension"])
-
-    def items(self) -> DataFrame:
-        self.books.dim_item = self._page_dimension("dim_item", "Item", masters.items, "item_id")
-        return self.books.dim_item
-
-    def customers(self) -> DataFrame:
-        return self._page_dimension("dim_customer", "Customer", masters.customers, "customer_id")
-
-    def vendors(self) -> DataFrame:
-        return self._page_dimension("dim_vendor", "Vendor", masters.vendors, "vendor_id")
-
-    def sales_lines(self) -> DataFrame:
-        return self._per_document_kind("fact_sales_lines", documents.sales_lines, self.books.item_accounts)
-
-    def payable_lines(self) -> DataFrame:
-        return self._per_document_kind("fact_payable_lines", documents.payable_lines, self.books.item_accounts)
-
-    def cash_lines(self) -> DataFrame:
-        return self._per_document_kind("fact_cash_lines", documents.cash_lines)
-
-    def journal_lines(self) -> DataFrame:
-        return self._per_document_kind("fact_journal_lines", documents.journal_lines)
-
-    def links(self) -> DataFrame:
-        return self._per_document_kind("linked_transactions", documents.line_links, self.books.item_accounts)
-
-    def ledger(self, ledger: str, light: bool = False) -> DataFrame:
-        """Replace a ledger from all its reports, or with ``light`` merge the recent ones into it."""
-        table, settings = LEDGER_TABLES[ledger], self.books.settings
-        light = light and self.warehouse.exists(table)
-        files = self.recent_reports() if light else self.books.landed("report_files")
-        rows = materialize(ledgers.report_rows(files, ledger, self.books.rules))
-        fresh = ledgers.postings(rows, self.books.chart, settings.fx_rate)
-        return self._first_of(
-            lambda: self.merge_ledger(table, fresh, ["tenant"]) if light else self._replace_ledger(table, fresh),
-            lambda: self.warehouse.report(f"{table}_malformed", ledgers.malformed_postings(rows)),
-            lambda: self.warehouse.report(f"{table}_unreadable", unreadable_files(files, [ledger])),
-            lambda: self.warehouse.replace(f"log/{table}_files", ledgers.postings_per_file(files, ledger, rows)),
-        )
-
-    def recent_reports(self) -> DataFrame:
-        return self.books.landed("report_files").where(ledgers.in_light_load("report_date", self.books.settings.as_of))
-
-    def merge_ledger(
-        self, table: str, batch: DataFrame, scope: Sequence[str], seed: DataFrame | None = None
-    ) -> DataFrame:
-        """Let ``batch`` replace the tail of a published ledger, or of ``seed`` if there is none yet.
-
-        While the exchange rate is the one that the table was converted at, only the years that the
-        batch reaches are rewritten. A new rate restates every year, so light and full loads agree.
-        """
-        fx_rate = self.books.settings.fx_rate
-        if self.warehouse.stamp(table) != self._rate_stamp():
-            stored = self.warehouse.read(table).drop("txn_year") if self.warehouse.exists(table) else seed
-            restated = ledgers.revalue(stored, self.books.chart, fx_rate)
-            return self._replace_ledger(table, replace_from_date(restated, batch, "txn_date", scope))
-
-        stored = self.warehouse.read(table)
-        first_year = batch.agg(F.min(F.year("txn_date"))).first()[0]
-        tail = stored.where(F.col("txn_year") >= first_year)
-        merged = replace_from_date(tail, batch.withColumn("txn_year", F.year("txn_date")), "txn_date", scope)
-        cleared = partition_values(tail, "txn_year")
-        return self.warehouse.replace_partitions(table, merged, ["txn_year"], cleared, self._rate_stamp()).drop(
-            "txn_year"
-        )
-
-    def aging(self, reports: Sequence[str] = aging.AGING_REPORTS) -> DataFrame:
-        files = self.books.landed("report_files")
-        items = aging.open_items(files, self.books.rules, self.books.settings.fx_rate, reports)
-        return self._first_of(
-            lambda: self.warehouse.replace_partitions("aging_snapshots", items, ["report", "report_date"]),
-            lambda: self.warehouse.report("aging_snapshots_unreadable", unreadable_files(files, reports)),
-        )
-
-    def all_of(self, steps: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        """Run independent steps at once, and return their tables by name."""
-        return dict(zip(steps, concurrently(self.spark, *steps.values())))
-
-    def account_for(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """Log the rows per table and tenant, report what a tenant lacks, and return the totals."""
-        counted, expected = [], []
-        for name, rows in tables.items():
-            kind, kinds = TABLE_KINDS.get(name, ("table_name", (name,)))
-            amount = F.col("amount_cad") if "amount_cad" in rows.columns else F.lit(None).cast(CONVERTED_TOTAL)
-            named = rows.withColumn("table_name", F.lit(name))
-            counted.append(named.select("table_name", F.col(kind).alias("kind"), "tenant", amount.alias("amount_cad")))
-            expected += [F.struct(F.lit(name).alias("table_name"), F.lit(each).alias("kind")) for each in kinds]
-        keys = ["table_name", "kind", "tenant"]
-        counts = stack(counted).groupBy(*keys).agg(F.count("*").alias("row_count"), F.sum("amount_cad").alias("amount_cad"))
-        counts = self.warehouse.replace("log/accounting_rows", counts)
-        wanted = self.books.tenants.select("tenant", F.inline(F.array(*expected)))
-        self.warehouse.report("missing_entities", lookup(wanted, counts, keys, "left_anti"))
-        return counts.groupBy("table_name", "tenant").agg(
-            F.sum("row_count").alias("row_count"),
-            F.sum("amount_cad").cast(CONVERTED_TOTAL).alias("amount_cad"),
-            rate(self.books.settings.fx_rate).alias("fx_rate"),
-        )
-
-    def _list_dimension(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Publish a dimension that lands as a current list: the as-of month's snapshot, and the current copy."""
-        snapshot = rows.withColumn("snapshot_month", F.lit(self.books.settings.month_start))
-        month = [self.books.settings.month_start]
-        return self._first_of(
-            lambda: self.warehouse.replace(table, rows, partition_by),
-            lambda: self.warehouse.replace_partitions(
-                f"{table}_snapshots", snapshot, ["snapshot_month", *partition_by], cleared=month
-            ),
-        )
-
-    def _page_dimension(
-        self, table: str, entity: str, conform: Callable[[DataFrame], DataFrame], id_column: str
-    ) -> DataFrame:
-        """Publish a dimension that lands as monthly pulls, and return its snapshots.
-
-        The current copy holds each member of a tenant's latest readable pull once.
-        """
-        pages = self.books.landed("entity_pages")
-        records = conform(pages).withColumn("snapshot_month", F.trunc("pulled_on", "month"))
-
-        def publish() -> DataFrame:
-            snapshots = self.warehouse.replace_partitions(f"{table}_snapshots", records, ["snapshot_month"])
-            latest = newest_groups(snapshots, ["tenant"], "pulled_on").where(F.isnotnull(id_column))
-            self.warehouse.replace(table, keep_last(latest, ["tenant", id_column], RECORD_ORDER))
-            return snapshots.drop("snapshot_month")
-
-        return self._first_of(
-            publish, lambda: self.warehouse.report(f"{table}_unreadable", unreadable_pages(pages, entity))
-        )
-
-    def _per_document_kind(self, table: str, flatten: Callable[..., DataFrame], *lookups: DataFrame) -> DataFrame:
-        return self.warehouse.replace(table, flatten(self.books.landed("txn_documents"), *lookups), ["entity"])
-
-    def _replace_ledger(self, table: str, postings: DataFrame) -> DataFrame:
-        by_year = postings.withColumn("txn_year", F.year("txn_date"))
-        return self.warehouse.replace(table, by_year, ["txn_year"], self._rate_stamp()).drop("txn_year")
-
-    def _rate_stamp(self) -> str:
-        return f"fx_rate={self.books.settings.fx_rate.normalize()}"
-
-    def _first_of(self, *writes: Callable[[], DataFrame]) -> DataFrame:
-        """Run a main write and those that accompany it at once, and return the main table."""
-        return concurrently(self.spark, *writes)[0]
+from tallybarn.sources.tables import read_table
+from tallybarn.sources.warehouse import Warehouse
 
 
 def accounting_ingest_run(
@@ -243,12 +36,12 @@ def accounting_ingest_run(
     """
     if only not in (None, "profit_loss", "payables"):
         raise ValueError(f"unknown part {only!r}")
-    load = _Load(spark, source_dir, output_dir, settings)
+    load = Load(spark, source_dir, output_dir, settings)
     load.adopt_spot_rate()
     if only == "profit_loss":
-        return load.account_for({"silver_profit_loss": load.ledger("PL", light)})
+        return load.log_rows({"silver_profit_loss": load.ledger("PL", light)})
     if only == "payables":
-        return load.account_for({"aging_snapshots": load.aging(["AP"])})
+        return load.log_rows({"aging_snapshots": load.aging(["AP"])})
     dimensions = load.all_of(
         {
             "dim_account": lambda: load.accounts(load.account_classes()),
@@ -270,7 +63,7 @@ def accounting_ingest_run(
             "aging_snapshots": load.aging,
         }
     )
-    return load.account_for({**dimensions, **facts})
+    return load.log_rows({**dimensions, **facts})
 
 
 def fx_rate_selection(
@@ -280,7 +73,7 @@ def fx_rate_selection(
 
     Also stores the last good rate with its time and source, and reports the rejected quotes.
     """
-    return _Load(spark, source_dir, output_dir, settings).fx_rates()
+    return Load(spark, source_dir, output_dir, settings).fx_rates()
 
 
 def account_classes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -288,14 +81,14 @@ def account_classes(spark: SparkSession, source_dir: str, output_dir: str | None
 
     Also publishes every node's path, and reports the rows whose parent is unknown.
     """
-    return _Load(spark, source_dir, output_dir, DEFAULTS).account_classes()
+    return Load(spark, source_dir, output_dir).account_classes()
 
 
 def dim_account(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish all tenants' accounts with their reporting levels, as the month's snapshot and a current copy."""
-    load = _Load(spark, source_dir, output_dir, settings)
+    load = Load(spark, source_dir, output_dir, settings)
     return load.accounts(load.books.account_classes)
 
 
@@ -303,55 +96,55 @@ def dim_class_farm_term(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish classes, farms and payment terms, a folder each, as the month's snapshot and a current copy."""
-    return _Load(spark, source_dir, output_dir, settings).classes_farms_terms()
+    return Load(spark, source_dir, output_dir, settings).classes_farms_terms()
 
 
 def dim_item(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse product pages into monthly snapshots and a current copy, setting unreadable pages aside."""
-    return _Load(spark, source_dir, output_dir, DEFAULTS).items()
+    return Load(spark, source_dir, output_dir).items()
 
 
 def dim_customer(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse customer pages into monthly snapshots and a current copy, setting unreadable pages aside."""
-    return _Load(spark, source_dir, output_dir, DEFAULTS).customers()
+    return Load(spark, source_dir, output_dir).customers()
 
 
 def dim_vendor(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse vendor pages into monthly snapshots and a current copy, setting unreadable pages aside."""
-    return _Load(spark, source_dir, output_dir, DEFAULTS).vendors()
+    return Load(spark, source_dir, output_dir).vendors()
 
 
 def dimension_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new pulls of customers, vendors and items into their history of versions with validity ranges."""
     warehouse = Warehouse(spark, output_dir)
     stored = warehouse.read("dimension_history") if warehouse.exists("dimension_history") else None
-    pages = Books(spark, source_dir).landed("entity_pages")
-    return warehouse.replace("dimension_history", masters.merge_history(pages, stored))
+    pages = read_table(spark, source_dir, "entity_pages")
+    return warehouse.replace("dimension_history", merge_history(pages, stored))
 
 
 def fact_sales_lines(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the lines of invoices, sales receipts and credit memos, with each item's income account."""
-    return _Load(spark, source_dir, output_dir, DEFAULTS).sales_lines()
+    return Load(spark, source_dir, output_dir).sales_lines()
 
 
 def fact_payable_lines(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the lines of bills and vendor credits; a bill's item lines take the item's expense account."""
-    return _Load(spark, source_dir, output_dir, DEFAULTS).payable_lines()
+    return Load(spark, source_dir, output_dir).payable_lines()
 
 
 def fact_cash_lines(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the lines of purchases and deposits, with their bank account and the payee or payer by kind."""
-    return _Load(spark, source_dir, output_dir, DEFAULTS).cash_lines()
+    return Load(spark, source_dir, output_dir).cash_lines()
 
 
 def fact_journal_lines(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the debit and credit lines of journal entries, with account, farm, class and party."""
-    return _Load(spark, source_dir, output_dir, DEFAULTS).journal_lines()
+    return Load(spark, source_dir, output_dir).journal_lines()
 
 
 def linked_transactions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish which payments and other transactions touch which accounts through invoices, receipts and bills."""
-    return _Load(spark, source_dir, output_dir, DEFAULTS).links()
+    return Load(spark, source_dir, output_dir).links()
 
 
 def silver_profit_loss(
@@ -361,7 +154,7 @@ def silver_profit_loss(
 
     Unreadable files and malformed postings are set aside, and the postings of each file are logged.
     """
-    return _Load(spark, source_dir, output_dir, settings).ledger("PL")
+    return Load(spark, source_dir, output_dir, settings).ledger("PL")
 
 
 def silver_general_ledger(
@@ -371,17 +164,7 @@ def silver_general_ledger(
 
     Unreadable files and malformed postings are set aside, and the postings of each file are logged.
     """
-    return _Load(spark, source_dir, output_dir, settings).ledger("GL")
-
-
-def refresh_ledgers(spark: SparkSession, source_dir: str, output_dir: str | None, settings: Settings) -> DataFrame:
-    """Do the work of :func:`ledger_light_refresh`, and return the merged ledgers with all their columns."""
-    check_columns(spark, source_dir, "ledger_postings")
-    load = _Load(spark, source_dir, output_dir, settings)
-    files = load.recent_reports()
-    batch = stack(ledgers.as_batch_rows(load.books.fresh_ledger(name, files), name) for name in ledgers.LEDGERS)
-    seed = ledgers.as_stored_rows(load.books.stored_postings)
-    return load.merge_ledger("merged_ledgers", materialize(batch), ["ledger", "tenant"], seed)
+    return Load(spark, source_dir, output_dir, settings).ledger("GL")
 
 
 def ledger_light_refresh(
@@ -391,7 +174,7 @@ def ledger_light_refresh(
 
     The first run starts from the landed ledgers, later runs from the published result.
     """
-    return refresh_ledgers(spark, source_dir, output_dir, settings).select(
+    return Load(spark, source_dir, output_dir, settings).merged_ledgers().select(
         "origin", "source_id", "leaf_no", "ledger", "tenant", "txn_date", "txn_type", "txn_id", "acc_id",
         "location_name", "memo", "amount", "amount_adj", "amount_cad", "fx_rate",
     )
@@ -401,4 +184,4 @@ def aging_snapshots(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish open payables and receivables as one snapshot per report and day, setting unreadable files aside."""
-    return _Load(spark, source_dir, output_dir, settings).aging()
+    return Load(spark, source_dir, output_dir, settings).aging()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybarn.accounting import aging, firms, masters, products, settlements, statistics
+from tallybarn.operators.lineage import materialize
 from tallybarn.plans.books import Books
 from tallybarn.settings import DEFAULTS, Settings
 from tallybarn.sources.tables import read_table
@@ -17,8 +18,19 @@ def account_month_balances(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_open_balances(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List each tenant's ten largest creditors and debtors, with how much of their balance is overdue."""
-    books = Books(spark, source_dir, settings)
-    return aging.largest_balances(aging.open_items(books.landed("report_files"), books.rules, settings.fx_rate))
+    return aging.largest_balances(Books(spark, source_dir, settings).open_items)
+
+
+def aging_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show which payables and receivables were opened, closed or changed between neighbouring snapshots."""
+    items = Books(spark, source_dir).open_items.select("report", "tenant", "report_date", "txn_id", "open_balance")
+    return aging.movements(materialize(items))
+
+
+def payment_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measure how long each vendor waits for its money and each customer takes to pay."""
+    books = Books(spark, source_dir)
+    return settlements.days_to_pay(books.landed("txn_documents"), books.stored_postings)
 
 
 def item_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:

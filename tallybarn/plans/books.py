@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybarn.accounting import accounts, fx, hierarchy, ledgers, masters, tenants
+from tallybarn.accounting import accounts, aging, fx, hierarchy, ledgers, masters, tenants
 from tallybarn.banking import activity
 from tallybarn.finance import allocation, budget, commodities, ledger, statement, units
 from tallybarn.operators.concurrency import concurrently, shared_property
@@ -64,6 +64,10 @@ class Books:
     def fx_rates(self) -> DataFrame:
         return fx.daily_rates(self.provider_quotes, self.settings.fx_rate)
 
+    @shared_property
+    def open_items(self) -> DataFrame:
+        return aging.open_items(self.landed("report_files"), self.rules, self.settings.fx_rate)
+
     # Accounts and items
 
     @shared_property
@@ -201,7 +205,8 @@ class Books:
 
     @shared_property
     def workforce_summary(self) -> DataFrame:
-        return labour.three_levels({labour.PAYROLL: self.payroll_period_summary, labour.HOURS: self.hours_period_summary})
+        payroll, hours = self.tables("payroll_period_summary", "hours_period_summary")
+        return labour.three_levels({labour.PAYROLL: payroll, labour.HOURS: hours})
 
     # Banking
 
@@ -211,7 +216,6 @@ class Books:
 
     @shared_property
     def bank_activity(self) -> DataFrame:
-        postings = activity.bank_postings(self.stored_postings, self.dim_account)
-        return activity.explain_postings(
-            postings, self.activity_account_map, self.dim_account, self.rules, self.settings.trailing_year_start
-        )
+        explaining, described = self.tables("activity_account_map", "dim_account")
+        postings = activity.bank_postings(self.stored_postings, described)
+        return activity.explain_postings(postings, explaining, described, self.rules, self.settings.trailing_year_start)

@@ -41,7 +41,8 @@ def learn_cattle_class(
     It learns from the class-labelled postings before the trailing year, and is tested on those within it.
     """
     books, warehouse = Books(spark, source_dir, settings), Warehouse(spark, output_dir)
-    postings = materialize(examples.cattle_postings(books.classified_postings, books.mixed_sites, settings.trailing_year_start))
+    cutoff = settings.trailing_year_start
+    postings = materialize(examples.cattle_postings(books.classified_postings, books.mixed_sites, cutoff))
     model = bayes.train(postings.where("data_split = 'train'"))
     scored = warehouse.replace("scored_cattle_postings", bayes.predict(model, postings, ["row_id"]))
     _publish_metrics(warehouse, "cattle_class", bayes.accuracy(model, scored.where("data_split = 'test'")))

@@ -16,7 +16,7 @@ from tallybarn.plans.books import Books
 from tallybarn.settings import DEFAULTS, Settings
 from tallybarn.sources.tables import read_table
 from tallybarn.sources.warehouse import Warehouse, log_findings
-from tallybarn.workforce import staff
+from tallybarn.workforce import staff, timesheets
 from tallybarn.workforce.labour import SUMMARY_GRAINS
 
 
@@ -48,7 +48,8 @@ def check_grain(spark: SparkSession, source_dir: str, settings: Settings = DEFAU
 def summary_grains(books: Books) -> DataFrame:
     """The rows of :func:`check_grain` for the given books."""
     statement, payroll, hours = books.tables("income_statement", "payroll_period_summary", "hours_period_summary")
-    checks = {"statement": grain_summary(statement.where("NOT is_derived"), [*STATEMENT_KEY, "profit_type"], ["pillar"])}
+    base_lines = statement.where("NOT is_derived")
+    checks = {"statement": grain_summary(base_lines, [*STATEMENT_KEY, "profit_type"], ["pillar"])}
     for name, summary in (("payroll", payroll), ("hours", hours)):
         checks |= {f"{name}_{level}": grain_summary(summary, *grain) for level, grain in SUMMARY_GRAINS.items()}
     return stack(result.select(F.lit(name).alias("check_name"), "*") for name, result in checks.items())
@@ -60,6 +61,21 @@ def check_join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.lookup_fanout(*tables)
 
 
+def dangling_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the accounts, items, parties, farms, users and job codes that are used but were never landed."""
+    books = Books(spark, source_dir)
+    entries = timesheets.surviving(timesheets.sightings(books.landed("timesheet_pulls")))
+    return loads.unknown_references(
+        books.landed("txn_documents"), entries, books.landed("entity_pages"), books.landed("setup_lists")
+    )
+
+
+def ledger_rule_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the postings that each location, segment and reroute rule decides, to find dead and shadowed rules."""
+    books = Books(spark, source_dir)
+    return ledger.rule_usage(books.stored_postings, books.rules, books.landed("business_rules"))
+
+
 def check_allocation(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Prove per mixed cattle site that allocation conserved the total and emptied the source location."""
     books = Books(spark, source_dir, settings)

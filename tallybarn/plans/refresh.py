@@ -11,7 +11,7 @@ from tallybarn.accounting.ledgers import as_landed_rows
 from tallybarn.finance.allocation import conservation
 from tallybarn.functions.money import CONVERTED_TOTAL, total
 from tallybarn.operators.merge import stack
-from tallybarn.plans.accounting import refresh_ledgers
+from tallybarn.plans.load import Load
 from tallybarn.plans.quality import summary_grains
 from tallybarn.plans.run import Run
 from tallybarn.settings import DEFAULTS, Settings
@@ -60,7 +60,7 @@ def daily_close_run(
     """
     stamp = f"{__version__} {fingerprint(spark, source_dir, [*INPUTS, 'report_files'])} {settings} merged"
     run = Run(spark, source_dir, output_dir, settings, stamp=stamp)
-    run.books.stored_postings = as_landed_rows(refresh_ledgers(spark, source_dir, output_dir, settings))
+    run.books.stored_postings = as_landed_rows(Load(spark, source_dir, output_dir, settings).merged_ledgers())
     return _refresh(run)
 
 

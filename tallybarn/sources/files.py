@@ -126,3 +126,8 @@ def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     text = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
     require_columns(text, fields.names, path)
     return text.select(*[F.col(field.name).cast(field.dataType) for field in fields])
+
+
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write a flat table to a new folder as CSV that spreadsheets and :func:`read_typed_csv` read unchanged."""
+    rows.write.csv(folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

@@ -7,6 +7,7 @@ text is left. Any depth is read in one map stage, in text order, with no shuffle
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -90,32 +91,30 @@ def _descend(nodes: Column, label: Column, header_id: Column, levels: int) -> Co
     return F.flatten(F.transform(nodes, entries_of))
 
 
-def name_cells(rows: DataFrame, layout: Column, layouts: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Replace array ``cells`` by a struct ``cell`` of named cells, each with a ``value`` and an ``id``.
+def cell_positions(layout: Column, layouts: Mapping[str, Sequence[str]]) -> Column:
+    """Where a row of the given ``layout`` holds each cell of the first, default layout; null if it lacks it."""
+    default = next(iter(layouts.values()))
+    positions = {
+        name: [order.index(cell) if cell in order else None for cell in default] for name, order in layouts.items()
+    }
+    known = F.from_json(F.lit(json.dumps(positions)), "map<string, array<int>>")
+    return F.coalesce(known[layout], known[next(iter(layouts))])
 
-    ``layouts`` gives the cell order for each value of ``layout``. The first is the default and names
-    every cell; a cell that a row's layout lacks is null.
-    """
-    (_, default), *others = layouts.items()
-    named = []
-    for position, name in enumerate(default):
-        index = F.lit(position)
-        for other, order in others:
-            moved = order.index(name) if name in order else None
-            if moved != position:
-                index = F.when(F.col("_layout") == other, moved).otherwise(index)
-        named.append(F.get("cells", index).alias(name))
-    return rows.withColumn("_layout", layout).withColumn("cell", F.struct(*named)).drop("_layout", "cells")
+
+def name_cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn array ``cells``, by the row's ``positions``, into columns ``<name>_cell`` of ``value`` and ``id``."""
+    named = [f"get(cells, positions[{index}]) AS {name}_cell" for index, name in enumerate(names)]
+    return rows.selectExpr("*", *named).drop("cells", "positions")
 
 
 def cell_text(name: str) -> Column:
     """The value of a named cell, null if empty."""
-    return blank_to_null(f"cell.{name}.value")
+    return blank_to_null(f"{name}_cell.value")
 
 
 def cell_id(name: str) -> Column:
     """The id behind a named cell, null if empty."""
-    return blank_to_null(f"cell.{name}.id")
+    return blank_to_null(f"{name}_cell.id")
 
 
 def unreadable_files(files: DataFrame, reports: Sequence[str]) -> DataFrame:

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybarn.functions import ColumnOrName
-
 # A comma and one cell: quoted, with doubled quotes inside, or running to the next comma.
 _CSV_CELL = r',(?: ++(?="))?("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
 _QUOTED = r'(?s)\A"(.*)"'
@@ -33,19 +31,20 @@ def csv_lines(files: DataFrame, keep_spaces: bool = False) -> DataFrame:
     others = [name for name in files.columns if name != "body"]
     lines = F.split(F.substr("body", F.instr("body", "\n")), r"\r?\n")
     first_line = F.regexp_extract("body", r"\A\ufeff?([^\r\n]*)", 1)
+    cells = F.transform(F.array_remove(lines, ""), lambda line: _csv_cells(line, keep_spaces))
     return (
         files.where(F.col("body").contains("\n"))
         .withColumn("header", _csv_cells(first_line, keep_spaces))
-        .select(*others, "header", F.posexplode(F.array_remove(lines, "")).alias("line_no", "line"))
-        .withColumns({"line_no": F.col("line_no") + 1, "cells": _csv_cells("line", keep_spaces)})
-        .drop("line")
+        .select(*others, "header", F.posexplode(cells).alias("line_no", "cells"))
+        .withColumn("line_no", F.col("line_no") + 1)
     )
 
 
-def _csv_cells(line: ColumnOrName, keep_spaces: bool) -> Column:
+def _csv_cells(line: Column, keep_spaces: bool) -> Column:
     def clean(cell: Column) -> Column:
         inner = F.replace(F.regexp_replace(cell, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
         text = F.when(cell.startswith('"'), inner).otherwise(cell)
         return text if keep_spaces else F.ltrim(text)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_CELL), 1), clean)
+    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_CELL), 1)
+    return F.transform(F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ",")), clean)

@@ -34,5 +34,6 @@ def stream_monthly_actuals(
         warehouse.merge("current_actuals", changed, partial(upsert, keys=ACTUALS_KEY), "fiscal_year")
 
     postings = stream_table(spark, source_dir, "ledger_postings", files_per_batch)
-    curated = sign_for_display(classify_postings(postings, books.chart, books.rules, settings.fx_rate), books.dim_account)
-    return apply_batches(monthly_totals(curated, settings.first_fiscal_year), apply, warehouse, "current_actuals")
+    classified = classify_postings(postings, books.chart, books.rules, settings.fx_rate)
+    totals = monthly_totals(sign_for_display(classified, books.dim_account), settings.first_fiscal_year)
+    return apply_batches(totals, apply, warehouse, "current_actuals")

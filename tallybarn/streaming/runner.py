@@ -20,7 +20,7 @@ def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
         query.stop()
 
 
-def apply_batches(stream: DataFrame, apply: Callable[[DataFrame], object], warehouse: Warehouse, table: str) -> DataFrame:
+def apply_batches(stream: DataFrame, apply: Callable[[DataFrame], None], warehouse: Warehouse, table: str) -> DataFrame:
     """Pass each batch's new or changed rows to ``apply``, which maintains ``table``; return that table."""
     catch_up(stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)), warehouse, table)
     if not warehouse.exists(table):

@@ -45,7 +45,7 @@ HOURS = Measure("hours", "hours", "total_hours", "double", "hours_per_unit")
 def wage_postings(ledger: DataFrame, accounts: DataFrame, rules: Rules) -> DataFrame:
     """The postings that are pay: on wage accounts or listed ones, and not mere accruals."""
     listed = rules["payroll_account"].scoped("tenant").fits("acc_num")
-    wage_accounts = accounts.where(F.col("category").isin(*WAGE_CATEGORIES) | listed).select("acc_id")
+    wage_accounts = accounts.where(F.col("category").isin(*WAGE_CATEGORIES) | listed)
     return (
         lookup(ledger, wage_accounts, ["acc_id"], "left_semi")
         .where(~mentions("memo", "accrual"))

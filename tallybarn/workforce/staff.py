@@ -72,7 +72,8 @@ def locate_groups(groups: DataFrame, rules: Rules) -> DataFrame:
     rules = rules.scoped("tenant")
     detail = rules["group_location"].last("group_name").alias("location_detail")
     located = groups.select(*GROUP_KEY, "group_name", detail)
-    return located.withColumn("location_name", rules["ranch_parent"].map("location_detail"))
+    rolled_up = F.when(F.isnotnull("location_detail"), rules["ranch_parent"].map("location_detail"))
+    return located.withColumn("location_name", rolled_up)
 
 
 def unlocated_groups(located: DataFrame, hours: DataFrame) -> DataFrame:

@@ -98,7 +98,8 @@ def test_suggestions_find_single_documents_statements_and_part_payments(spark, t
     ]
     postings = [payment("single", 50), payment("statement", 60), payment("part", 100), payment("none", 9)]
     source = small_books(tmp_path, txn_documents=documents, ledger_postings=postings)
-    assert rows_of(banking.bank_match_suggestions(spark, source), "party_id", "suggestion_rank", "method", "doc_txn_id") == [
+    suggestions = banking.bank_match_suggestions(spark, source)
+    assert rows_of(suggestions, "party_id", "suggestion_rank", "method", "doc_txn_id") == [
         ("Tnone", None, None, None),
         ("Tpart", 1, "part_payment", "Tlarge"),
         ("Tsingle", 1, "party_and_amount", "Texact"),

@@ -94,7 +94,8 @@ def test_history_merged_pull_by_pull_equals_history_built_at_once(spark, tmp_pat
     }
     source, output = str(tmp_path), str(tmp_path / "out")
     for pulled_on, names in pulls.items():
-        land(tmp_path, "entity_pages", [page("Item", pulled_on, [{"Id": i, "Name": name} for i, name in names.items()])])
+        records = [{"Id": item_id, "Name": name} for item_id, name in names.items()]
+        land(tmp_path, "entity_pages", [page("Item", pulled_on, records)])
         history = accounting.dimension_history(spark, source, output)
         assert_matches_sql(history, "dimension_history", source)
     assert rows_of(history.where("member_id = 'T1'"), "version_no", "valid_from", "valid_to", "member_name") == [
@@ -110,7 +111,11 @@ def test_the_audit_and_the_fanout_check_see_repeats_and_gaps(spark, tmp_path):
     both_ways = line(1, sales_item={"item_ref": "1"}, item_expense={"item_ref": "1"})
     source = landing(
         tmp_path,
-        entity_pages=[page("Item", "2026-03-01", [{"Id": "1"}] * 3 + [{"Id": "2"}] * 2), page("Vendor", "2026-03-01", "[")],
+        entity_pages=[
+            page("Item", "2026-03-01", [{"Id": "1"}] * 3 + [{"Id": "2"}] * 2),
+            # Deliberately truncated, made up for the test.
+            page("Vendor", "2026-03-01", "["),
+        ],
         txn_documents=[document("Invoice", "1", both_ways, line(1, item_expense={"item_ref": "1"}))],
         business_rules=[rule("country", "any", "", "USA", tenant="T")],
     )

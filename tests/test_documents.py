@@ -120,7 +120,7 @@ def test_documents_reconcile_with_their_control_account_only(spark, tmp_path):
 
 
 def test_a_chain_of_payments_makes_one_group_within_a_tenant(spark, tmp_path):
-    chain = [document("Invoice", str(n), total_amt=money(1), linked_txn=paid_by(f"p{n}", f"p{n + 1}")) for n in range(30)]
+    chain = [document("Bill", str(n), total_amt=money(1), linked_txn=paid_by(f"p{n}", f"p{n + 1}")) for n in range(30)]
     others = [
         document("Invoice", "other tenant", tenant="U", linked_txn=paid_by("p1", "p1")),
         document("Bill", "only ordered", linked_txn=paid_by("p1", txn_type="PurchaseOrder")),

@@ -30,6 +30,10 @@ def write_csv(path: Path, rows) -> None:
         csv.writer(file).writerows(rows)
 
 
+def as_json(value):
+    return float(value) if isinstance(value, Decimal) else str(value)
+
+
 def grouped(table, *keys):
     groups = defaultdict(list)
     for row in supplied(table).to_pylist():
@@ -43,7 +47,7 @@ def raw(tmp_path_factory):
     root = tmp_path_factory.mktemp("raw")
     for (tenant, entity), documents in grouped("txn_documents", "tenant", "entity"):
         present = [{name: value for name, value in row.items() if value is not None} for row in documents]
-        text = json.dumps(present, indent=2, default=lambda value: float(value) if isinstance(value, Decimal) else str(value))
+        text = json.dumps(present, indent=2, default=as_json)
         write(root / f"txn_documents/tenant={tenant}/entity={entity}/all.json", text)
     write(root / "txn_documents/tenant=007/entity=Bill/none.json", "[]")
     write(root / "txn_documents/tenant=007/entity=Bill/blank.json", "")
@@ -58,7 +62,8 @@ def raw(tmp_path_factory):
         lines = [[row[name] for name in used] for row in rows]
         write_csv(root / "budget_rows" / file_name, [[files.BUDGET_HEADINGS[name] for name in used], *lines])
     for (sheet,), rows in grouped("input_sheets", "sheet"):
-        write_csv(root / f"input_sheets/{sheet}.csv", [row["cells"] for row in sorted(rows, key=lambda r: r["line_no"])])
+        rows.sort(key=lambda row: row["line_no"])
+        write_csv(root / f"input_sheets/{sheet}.csv", [row["cells"] for row in rows])
     for name in ("ledger_postings", "setup_lists", "account_tree", "business_rules", "fx_quotes"):
         rows = supplied(name).to_pylist()
         backwards = sorted(rows[0], reverse=True)
@@ -82,8 +87,8 @@ def test_a_job_runs_straight_from_files(spark, raw):
 
 def test_a_light_load_skips_the_folders_of_older_quarters(spark, raw):
     recent = read_table(spark, raw, "report_files").where(in_light_load("report_date", DEFAULTS.as_of))
-    [scan] = [line for line in recent._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
-    assert "report_date" in scan.partition("PartitionFilters: [")[2].partition("]")[0]
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "report_date" in plan.partition("PartitionFilters: [")[2].partition("]")[0]
 
 
 def test_export_names_and_line_ends_survive(spark, tmp_path):
@@ -104,8 +109,9 @@ def test_damaged_files_are_errors_and_not_gaps(spark, tmp_path):
 
 
 def test_responses_unpack_into_entries_and_master_pages(spark, tmp_path):
+    entry = {"id": 5, "user_id": 7, "date": "2026-03-02", "duration": 60, "state": "OPEN"}
     time_response = {
-        "results": {"timesheets": {"5": {"id": 5, "user_id": 7, "date": "2026-03-02", "duration": 60, "state": "OPEN"}}},
+        "results": {"timesheets": {"5": entry}},
         "supplemental_data": {"users": {"7": {"id": 7}}},
         "more": False,
     }

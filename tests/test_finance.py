@@ -109,7 +109,7 @@ def cattle_books(folder, postings, head, head_days):
 def test_postings_move_by_class_or_split_by_share(spark, tmp_path):
     postings = [
         posting("2025-01-01", "Tgoods", 200, row_id=1, location_name="Ranch", class_name="Feedlots", memo="hay"),
-        posting("2025-01-01", "Tgoods", 9, row_id=2, location_name="Ranch", class_name="Cow/Calf & Feedlot", memo="vet"),
+        posting("2025-01-01", "Tgoods", 9, row_id=2, location_name="Ranch", class_name="Cow/Calf:Feedlot", memo="vet"),
         posting("2025-01-01", "Tgoods", None, row_id=3, location_name="Uncounted", class_name="cow/calf"),
         posting("2025-01-01", "Tgoods", 5, row_id=4, location_name="Uncounted"),
         posting("2025-01-01", "Tgoods", 6, row_id=5, location_name="Elsewhere", class_name="Feedlot"),

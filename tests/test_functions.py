@@ -98,7 +98,8 @@ def test_a_party_goes_to_the_column_of_its_kind(applied):
 
 def test_conversion_does_not_round(applied):
     amount, rate = Decimal("999999999999.99"), Decimal("1.356701")
-    assert applied(lambda value: money.to_cad(value, F.lit(True), money.rate(rate)), [amount]) == {amount: amount * rate}
+    converted = applied(lambda value: money.to_cad(value, F.lit(True), money.rate(rate)), [amount])
+    assert converted == {amount: amount * rate}
 
 
 # Deliberately broken JSON, made up for the test.

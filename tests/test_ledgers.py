@@ -164,7 +164,8 @@ def test_aging_skips_the_total_and_a_rerun_replaces_only_its_own_day(spark, tmp_
     late = section({"value": "Late"}, item("5", "10"), section(None, item("nested", "1")), item("6", "#", due="soon"))
     short = section({"value": "Current"}, data("2025-12-01"))
     output = str(tmp_path / "out")
-    monday = landing(tmp_path / "a", report_files=[report("AP", "2026-03-09", late, short, TOTAL), report("AR", "2026-03-09")])
+    files = [report("AP", "2026-03-09", late, short, TOTAL), report("AR", "2026-03-09")]
+    monday = landing(tmp_path / "a", report_files=files)
     items = accounting.aging_snapshots(spark, monday, output)
     assert rows_of(items, "item_no", "age_bucket", "party_id", "due_date", "past_due", "open_balance") == [
         (1, "Late", "T5", day("2026-01-01"), 0, 10),

@@ -157,6 +157,14 @@ def test_merges_are_idempotent_and_refuse_other_columns(spark, merge, expected):
         merge(stored, batch.drop("side"))
 
 
+def test_the_replaced_tail_can_span_all_keys_or_start_on_a_given_day(spark):
+    stored = spark.sql("VALUES ('a', DATE '2025-01-05'), ('b', DATE '2025-03-05') AS t (key, day)")
+    batch = spark.sql("SELECT 'a' AS key, DATE '2025-02-01' AS day")
+    assert rows_of(replace_from_date(stored, batch, "day"), "key") == [("a",), ("a",)]
+    assert rows_of(replace_from_date(stored, batch, "day", ["key"], day("2025-01-01")), "key") == [("a",), ("b",)]
+    assert rows_of(replace_from_date(stored, batch.limit(0), "day", since=day("2025-01-01"))) == rows_of(stored)
+
+
 def test_tables_with_different_columns_stack_and_flatten(spark):
     nested = spark.sql("SELECT 1 AS id, named_struct('b', named_struct('c', 2), 'list', array(3)) AS a")
     flat = flatten_structs(stack([nested, spark.sql("SELECT 4 AS id")]))

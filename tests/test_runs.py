@@ -10,6 +10,7 @@ from tallybarn.cli import main
 from tallybarn.plans.accounting import accounting_ingest_run
 from tallybarn.plans.refresh import daily_close_run, gold_refresh_run
 from tallybarn.settings import DEFAULTS
+from tallybarn.sources.files import read_typed_csv
 from tallybarn.sources.schemas import TABLES
 from tallybarn.sources.tables import fingerprint
 from tallybarn.sources.warehouse import Warehouse
@@ -91,12 +92,15 @@ def test_the_daily_close_reports_on_the_merged_ledgers(spark, tmp_path):
     assert_matches_sql(closed, "gold_refresh_run", landing(tmp_path, **tables))
 
 
-def test_the_command_line_lists_runs_and_shows(spark, tmp_path, capsys):
+def test_the_command_line_lists_runs_shows_and_exports(spark, tmp_path, capsys):
     main(["list"])
     assert "income_statement" in capsys.readouterr().out
     main(["run", "ledger_revalue", "--source", data_dir("sf0.001"), "--output", str(tmp_path), "--fx-rate", "1.25"])
     capsys.readouterr()
     main(["show", "ledger_revalue", "--output", str(tmp_path), "--rows", "1"])
     assert "1.250000" in capsys.readouterr().out
+    main(["export", "ledger_revalue", "--output", str(tmp_path), "--to", str(tmp_path / "csv")])
+    table = Warehouse(spark, str(tmp_path)).read("ledger_revalue")
+    assert rows_of(read_typed_csv(spark, str(tmp_path / "csv"), table.schema.toDDL())) == rows_of(table)
     with pytest.raises(SystemExit):
         main(["run", "unit_rollup", "--source", data_dir("sf0.001"), "--light"])

@@ -136,7 +136,10 @@ def test_payroll_lands_in_the_period_of_its_shifted_date(spark, tmp_path):
         wage("2024-01-10", memo="Year-end ACCRUAL"),
         posting("2024-01-10", "Tgoods", 1),
     ]
-    rules = [rule("pay_shift", "equals", "Slow", "12"), rule("payroll_override", "equals", "Slow", "Office", set_field="location_name")]
+    rules = [
+        rule("pay_shift", "equals", "Slow", "12"),
+        rule("payroll_override", "equals", "Slow", "Office", set_field="location_name"),
+    ]
     units = sheet("units", ["Location", "Unit"], ["North", "1000"], ["Idle", "5"])
     source = small_books(tmp_path, rules, ledger_postings=postings, input_sheets=PAY_PERIODS + units)
     output = Warehouse(spark, str(tmp_path / "out"))
