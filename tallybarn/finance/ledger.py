@@ -86,7 +86,7 @@ def rule_usage(stored: DataFrame, rules: Rules, rule_table: DataFrame) -> DataFr
         located_postings(stored, rules)
         .groupBy(deciding.alias("rule_nos"))
         .agg(F.count("*").alias("postings"), F.max("txn_date").alias("last_used"))
-        .withColumn("rule_no", F.explode("rule_nos"))
+        .withColumn("rule_no", F.explode_outer("rule_nos"))
         .groupBy("rule_no")
         .agg(F.sum("postings").alias("postings"), F.max("last_used").alias("last_used"))
     )

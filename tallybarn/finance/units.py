@@ -10,21 +10,21 @@ from tallybarn.functions.money import or_zero
 from tallybarn.functions.text import blank_to_null, to_number, trim_white_space
 from tallybarn.operators.dedupe import keep_first
 from tallybarn.operators.joins import lookup
+from tallybarn.operators.pushdown import compute_once
 from tallybarn.operators.rules import Rules
 from tallybarn.sources.sheets import cell_under
 
 
 def unit_lines(sheet: DataFrame, rules: Rules) -> DataFrame:
     """Every line of the units sheet with its current location name, its size and its pillar."""
-    return (
-        sheet.withColumn("typed_name", blank_to_null(trim_white_space(cell_under("Location"))))
-        .select(
-            "line_no",
-            F.when(F.isnotnull("typed_name"), rules["unit_location"].map("typed_name")).alias("location_name"),
-            to_number(cell_under("Unit")).alias("unit"),
-        )
-        .withColumn("pillar", pillar(rules))
+    typed = sheet.select(
+        "line_no",
+        blank_to_null(trim_white_space(cell_under("Location"))).alias("location_name"),
+        to_number(cell_under("Unit")).alias("unit"),
     )
+    renamed = F.when(F.isnotnull("location_name"), rules["unit_location"].map("location_name"))
+    located = compute_once(typed.withColumn("location_name", renamed), ["location_name"])
+    return located.withColumn("pillar", pillar(rules))
 
 
 def divisors(lines: DataFrame, rules: Rules) -> DataFrame:

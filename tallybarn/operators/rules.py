@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybarn.functions import ColumnOrName, column
+from tallybarn.operators.pushdown import compute_once
 
 MAX_RULES = 20_000
 _WHOLE_TENANT = "whole tenant"
@@ -98,18 +99,13 @@ class Rules:
         A rule without a ``set_field`` sets the matched column; one whose field the rows lack is skipped.
         """
         names = rows.columns
-        changed = {}
+        changed = set()
         for rule in filter(self._can_fit, self.lines):
             field = rule.set_field or matched
             if field in names:
                 rows = rows.withColumn(field, F.coalesce(self._outcome([rule], F.col(matched)), field))
-                changed[field] = f"_settled.{field}"
-        if not changed:
-            return rows
-        # Pushing a later filter through the chain would double its size at every rule. Filters do not
-        # pass a generator, so the results leave through one that yields exactly one row.
-        settled = rows.withColumn("_settled", F.explode(F.array(F.struct(*changed))))
-        return settled.withColumns({field: F.col(path) for field, path in changed.items()}).drop("_settled")
+                changed.add(field)
+        return compute_once(rows, sorted(changed))
 
     def _can_fit(self, rule: Rule) -> bool:
         return (rule.tenant is None or bool(self.tenant)) and (rule.from_year is None or bool(self.year))

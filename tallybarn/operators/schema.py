@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 
@@ -12,6 +12,11 @@ class SchemaError(ValueError):
     """A table lacks the columns that a job needs."""
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows. It is a scan of no files, which unlike an empty Python list needs no Python worker."""
+    return spark.read.schema(schema).parquet()
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> DataFrame:
     """Return ``rows``, or raise naming every one of ``names`` that it lacks."""
     missing = sorted(set(names) - set(rows.columns))

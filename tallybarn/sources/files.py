@@ -21,10 +21,11 @@ from pyspark.sql.types import StructType
 
 from tallybarn.functions.dates import FISCAL_MONTHS
 from tallybarn.functions.text import blank_to_null
-from tallybarn.operators.schema import require_columns
+from tallybarn.operators.schema import empty_table, require_columns
 from tallybarn.sources.responses import timesheet_rows
 from tallybarn.sources.schemas import TABLES
 from tallybarn.sources.sheets import cell_under, csv_lines
+from tallybarn.storage import Storage
 
 # The heading of each budget column, in the yearly sheets and in the legacy long file.
 BUDGET_HEADINGS = {
@@ -81,6 +82,8 @@ def read_timesheet_pulls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _numbered_files(spark: SparkSession, folder: str, id_column: str, folder_columns: str) -> DataFrame:
+    if not Storage(spark, folder).has_files(folder):
+        return empty_table(spark, f"{id_column} bigint, {folder_columns}, body string")
     reader = spark.read.schema(f"body string, {folder_columns}")
     files = reader.text(folder, wholetext=True, pathGlobFilter="[0-9]*.json")
     number = F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
@@ -123,6 +126,8 @@ def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     A schema given to Spark's reader would bind by position. A cell that does not fit its type is an error.
     """
     fields = StructType.fromDDL(schema)
+    if not Storage(spark, path).has_files(path):
+        return empty_table(spark, fields)
     text = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
     require_columns(text, fields.names, path)
     return text.select(*[F.col(field.name).cast(field.dataType) for field in fields])

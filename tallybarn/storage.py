@@ -18,6 +18,10 @@ class Storage:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
 
+    def has_files(self, path: str) -> bool:
+        """Whether ``path`` is a file or has one anywhere below it."""
+        return self._files.listFiles(self._path(path), True).hasNext()
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()

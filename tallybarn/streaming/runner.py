@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallybarn.operators.schema import empty_table
 from tallybarn.sources.warehouse import Warehouse
 
 
@@ -25,5 +26,5 @@ def apply_batches(stream: DataFrame, apply: Callable[[DataFrame], None], warehou
     catch_up(stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)), warehouse, table)
     if not warehouse.exists(table):
         # No file has landed yet. An empty batch publishes the table, so that readers find it.
-        apply(warehouse.spark.read.schema(stream.schema).parquet())
+        apply(empty_table(warehouse.spark, stream.schema))
     return warehouse.read(table)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from itertools import count
@@ -14,6 +15,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -86,6 +88,17 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
 
+def started_ahead(request: pytest.FixtureRequest, check: Callable[[str], None]) -> Iterator[dict[str, Future]]:
+    """For a fixture: run ``check`` for the ``name`` of each selected test that uses it, a few at a time.
+
+    On small tables a job mostly waits for Spark to plan, so running them one by one wastes the cores.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(check, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def land(folder: Path, name: str, rows: Sequence[Mapping] | pa.Table) -> None:
     """Add one file to a landed table; columns that a row lacks are null."""
     if not isinstance(rows, pa.Table):
