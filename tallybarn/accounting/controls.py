@@ -20,7 +20,7 @@ from tallybarn.operators.merge import stack
 from tallybarn.operators.ordered import with_previous
 
 # Equal bills of one day are ordered in blocks of this many landing positions.
-_SEQUENCE_BLOCK_BITS = 22
+_SEQUENCE_BLOCK = 4096
 
 
 def failing_documents(documents: DataFrame) -> DataFrame:
@@ -55,10 +55,10 @@ def repeated_bills(documents: DataFrame, max_days_apart: int = 30) -> DataFrame:
         newest_copies(of_kind(documents, ["Bill"]), "vendor_ref", number_key, "txn_date", "total_amt")
         .where(~F.col("number_key").isin(*[text.upper() for text in NUMBER_PLACEHOLDERS]))
         .where("vendor_ref IS NOT NULL AND total_amt IS NOT NULL")
+        .withColumns({"block": F.expr(f"doc_seq div {_SEQUENCE_BLOCK}"), "bill": F.struct("doc_id", "txn_date")})
     )
-    block = F.struct("txn_date", F.shiftright("doc_seq", _SEQUENCE_BLOCK_BITS))
     return (
-        with_previous(bills, keys, ["txn_date", "doc_seq"], block, F.struct("doc_id", "txn_date"), "earlier")
+        with_previous(bills, keys, ["txn_date", "block", "doc_seq"], "bill", "earlier")
         .selectExpr(
             "tenant", "doc_id", "earlier.doc_id AS earlier_doc_id", "vendor_ref", "number_key", "txn_date",
             "total_amt", "datediff(txn_date, earlier.txn_date) AS days_apart",

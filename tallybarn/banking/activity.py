@@ -6,6 +6,7 @@ payment is linked to. A document with several lines is explained wholly by its f
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,11 +46,14 @@ SALES_TAX_VALUES = {
 }
 
 
-def explaining_accounts(documents: DataFrame, item_accounts: DataFrame, chart: DataFrame, rules: Rules) -> DataFrame:
+def explaining_accounts(
+    documents: DataFrame, item_accounts: DataFrame, chart: DataFrame, rules: Rules, keys: Sequence[str] = ("txn_id",)
+) -> DataFrame:
     """For each transaction that can reach a bank account, the one account that explains it.
 
     Only a document's first line can win, so the others are dropped before any join and links are not
-    multiplied by lines. Journals keep all lines until their bank legs are taken out.
+    multiplied by lines. Journals keep all lines until their bank legs are taken out. With ``txn_type``
+    among the ``keys``, a transaction that documents know under several types gets an account for each.
     """
     is_journal = F.col("entity") == "JournalEntry"
     ranked = of_kind(documents, SOURCES).withColumns(
@@ -72,7 +76,7 @@ def explaining_accounts(documents: DataFrame, item_accounts: DataFrame, chart: D
         .select(prefixed("link.txn_id").alias("txn_id"), "link.txn_type", "acc_id", *order)
         .where("txn_id IS NOT NULL")
     )
-    return keep_first(candidates, ["txn_id"], order).drop("link_pos")
+    return keep_first(candidates, keys, order).drop("link_pos")
 
 
 def bank_postings(stored: DataFrame, accounts: DataFrame) -> DataFrame:

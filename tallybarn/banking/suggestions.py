@@ -24,7 +24,8 @@ from tallybarn.operators.merge import stack
 SELF_SETTLING = ("Purchase", "Deposit", "SalesReceipt")
 OUTGOING = ("Bill", "Purchase")
 # The ways of matching one document: what it must share with the posting, and how far that is trusted.
-# A part payment needs a document that is large enough; a payment on account takes the nearest of any size.
+# A part payment needs a document that is large enough. A payment on account takes the nearest of any
+# size, and is suggested only when nothing scores better.
 SINGLE_METHODS = {
     "number_and_amount": (("doc_number", "size"), 1.0),
     "party_and_amount": (("party_id", "size"), 0.9),
@@ -104,9 +105,12 @@ def suggest_matches(postings: DataFrame, documents: DataFrame, look_back: int =
 
     # A posting has at most one suggestion per method, so this window is tiny.
     best_first = Window.partitionBy("row_id").orderBy(F.desc("score"), "method")
+    is_needless = (F.col("method") == "on_account") & (F.row_number().over(best_first) > 1)
     ranked = materialize(
         stack([_single_documents(seeking, documents, in_reach), _statements(seeking, documents, in_reach)])
         .withColumn("score", F.round(F.col("trust") * recency, 4))
+        .withColumn("needless", is_needless)
+        .where("NOT needless")
         .withColumn("suggestion_rank", F.row_number().over(best_first))
     )
     suggestion = ["row_id", "suggestion_rank", "method", "score"]

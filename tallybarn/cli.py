@@ -16,7 +16,7 @@ from tallybarn.settings import DEFAULTS
 from tallybarn.sources.files import write_csv
 from tallybarn.sources.warehouse import Warehouse
 
-_SETTING_OPTIONS = ("as_of", "fx_rate")
+_SETTING_OPTIONS = ("as_of", "fx_rate", "allocate_cattle")
 _JOB_OPTIONS = ("output_dir", "write", "light", "only", "force", "files_per_batch", "fiscal_year")
 
 
@@ -31,6 +31,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", dest="output_dir", help="folder to publish to; a report is saved under its name")
     run.add_argument("--as-of", type=date.fromisoformat, help=f"the day of the run (default {DEFAULTS.as_of})")
     run.add_argument("--fx-rate", type=Decimal, help=f"Canadian dollars per US dollar (default {DEFAULTS.fx_rate})")
+    run.add_argument("--allocate-cattle", action="store_true", help="report mixed sites as cow-calf and feedlot")
     run.add_argument("--no-write", dest="write", action="store_false", help="run the checks but publish nothing")
     run.add_argument("--light", action="store_true", help="merge only the recent quarters into the ledgers")
     run.add_argument("--only", choices=["profit_loss", "payables"], help="refresh one part of the accounting tables")

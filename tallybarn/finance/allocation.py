@@ -147,6 +147,7 @@ def allocate(ledger: DataFrame, shares: DataFrame) -> DataFrame:
         per_leg(location, location, per_business(_target(COW_CALF), _target(FEEDLOT))).alias("location_name"),
         per_leg(pillar, pillar, per_business(PILLARS[COW_CALF], PILLARS[FEEDLOT])).alias("pillar"),
         "acc_id",
+        "acc_num",
         F.concat(per_leg("", F.lit("Offset-"), reason), "memo").alias("memo"),
         *[leg_amount(name) for name in AMOUNTS],
     )

@@ -34,7 +34,7 @@ def magnitude(amount: ColumnOrName) -> Column:
     return F.floor(F.log10(F.abs(amount)) * 2)
 
 
-def train(examples: DataFrame, background: float = 0.1, damping: float = 2.0) -> DataFrame:
+def train(examples: DataFrame, background: float = 0.3, damping: float = 2.0) -> DataFrame:
     """The model: a log ``weight`` per ``scope``, ``feature`` and ``label`` that occur together.
 
     Args:

@@ -17,7 +17,7 @@ def expense_lines(documents: DataFrame) -> DataFrame:
     """The account-based lines of current bills and purchases, labelled with their account, a model per tenant."""
     party = F.coalesce("vendor_ref", "party_ref").alias("party")
     current = newest_copies(of_kind(documents, ["Bill", "Purchase"]), "txn_date", party, "doc_lines")
-    clues = features("line.description", party="party", size=magnitude("line.amount"), kind="entity")
+    clues = features("line.description", party="party", size=magnitude("line.amount"))
     return (
         document_lines(current)
         .where("acc_id IS NOT NULL")
@@ -54,7 +54,7 @@ def cattle_postings(ledger: DataFrame, sites: DataFrame, cutoff: date) -> DataFr
             "label",
             data_split.alias("data_split"),
             F.lit("cattle").alias("scope"),
-            features("memo", account="acc_id", site="location_name").alias("features"),
+            features("memo", site="location_name").alias("features"),
         )
     )
 

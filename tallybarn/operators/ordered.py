@@ -17,19 +17,20 @@ from tallybarn.operators.joins import lookup
 _BLOCKS_PER_LOG_UNIT = 16
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: Column, name: str
-) -> DataFrame:
-    """Add column ``name``: the non-null ``value`` of the key's previous row by ``order``, null for the first.
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add column ``name``: the ``value`` of the key's previous row by ``order``, null for its first row.
 
-    ``block`` must not decrease along ``order``.
+    The ``order`` columns go from coarse to fine, and all but the last form the blocks. A block's first row
+    takes the last value of the block before, which is the same problem one level up. So no window holds
+    more rows than one order column has values. Keys, order and value must not be null.
     """
-    rows = rows.withColumns({"_block": block, "_value": value})
-    tails = rows.groupBy(*keys, "_block").agg(F.max_by("_value", F.struct(*order)).alias("_carried"))
-    carried = tails.withColumn("_carried", F.lag("_carried").over(Window.partitionBy(*keys).orderBy("_block")))
-    inside = F.lag("_value").over(Window.partitionBy(*keys, "_block").orderBy(*order))
-    joined = rows.join(carried, [*keys, "_block"])
-    return joined.withColumn(name, F.coalesce(inside, "_carried")).drop("_block", "_value", "_carried")
+    *block, finest = order
+    inside = F.lag(value).over(Window.partitionBy(*keys, *block).orderBy(finest))
+    if not block:
+        return rows.withColumn(name, inside)
+    tails = rows.groupBy(*keys, *block).agg(F.max_by(value, finest).alias(value))
+    carried = with_previous(tails, keys, block, value, name).drop(value)
+    return rows.join(carried, [*keys, *block]).withColumn(name, F.coalesce(inside, name))
 
 
 def exact_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:

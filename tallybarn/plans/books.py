@@ -116,9 +116,13 @@ class Books:
     def gold_ledger(self) -> DataFrame:
         return ledger.sign_for_display(*self.tables("classified_postings", "dim_account"))
 
+    @shared_property
+    def reported_postings(self) -> DataFrame:
+        return self.allocated_ledger if self.settings.allocate_cattle else self.gold_ledger
+
     @shared_property
     def monthly_actuals(self) -> DataFrame:
-        return ledger.actuals(self.gold_ledger, self.settings.first_fiscal_year)
+        return ledger.actuals(self.reported_postings, self.settings.first_fiscal_year)
 
     @shared_property
     def mixed_sites(self) -> DataFrame:

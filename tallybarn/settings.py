@@ -16,6 +16,8 @@ class Settings:
         fx_rate: Canadian dollars per US dollar. It is the spot rate of the finance jobs, and the
             fallback of the jobs that choose a rate from quotes.
         first_fiscal_year: The first fiscal year that is reported against budgets.
+        allocate_cattle: Whether monthly actuals, and the statements built on them, show mixed cattle
+            sites separated into cow-calf and feedlot.
         payroll_start: The first day of the pay calendar; earlier payroll and hours are left out.
         default_pay_shift: Days from the work to its booking, where no ``pay_shift`` rule fits.
         history_start: The first quarter that a full pull asks the accounting system for.
@@ -27,6 +29,7 @@ class Settings:
     as_of: date = date(2026, 3, 10)
     fx_rate: Decimal = Decimal("1.3567")
     first_fiscal_year: int = 2021
+    allocate_cattle: bool = False
     payroll_start: date = date(2021, 12, 20)
     default_pay_shift: int = 5
     history_start: date = date(2018, 10, 1)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybarn.operators.pushdown import compute_once
+
 # A comma and one cell: quoted, with doubled quotes inside, or running to the next comma.
 _CSV_CELL = r',(?: ++(?="))?("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
 _QUOTED = r'(?s)\A"(.*)"'
@@ -31,13 +33,13 @@ def csv_lines(files: DataFrame, keep_spaces: bool = False) -> DataFrame:
     others = [name for name in files.columns if name != "body"]
     lines = F.split(F.substr("body", F.instr("body", "\n")), r"\r?\n")
     first_line = F.regexp_extract("body", r"\A\ufeff?([^\r\n]*)", 1)
-    cells = F.transform(F.array_remove(lines, ""), lambda line: _csv_cells(line, keep_spaces))
-    return (
+    split = (
         files.where(F.col("body").contains("\n"))
         .withColumn("header", _csv_cells(first_line, keep_spaces))
-        .select(*others, "header", F.posexplode(cells).alias("line_no", "cells"))
-        .withColumn("line_no", F.col("line_no") + 1)
+        .select(*others, "header", F.posexplode(F.array_remove(lines, "")).alias("line_no", "cells"))
+        .withColumns({"line_no": F.col("line_no") + 1, "cells": _csv_cells(F.col("cells"), keep_spaces)})
     )
+    return compute_once(split, ["cells"])
 
 
 def _csv_cells(line: Column, keep_spaces: bool) -> Column:

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybarn.finance.ledger import ACTUALS_KEY, classify_postings, monthly_totals, sign_for_display
+from tallybarn.finance.ledger import ACTUALS_KEY, monthly_totals
 from tallybarn.operators.merge import upsert
 from tallybarn.plans.books import Books
 from tallybarn.settings import DEFAULTS, Settings
@@ -33,7 +33,6 @@ def stream_monthly_actuals(
     def apply(changed: DataFrame) -> None:
         warehouse.merge("current_actuals", changed, partial(upsert, keys=ACTUALS_KEY), "fiscal_year")
 
-    postings = stream_table(spark, source_dir, "ledger_postings", files_per_batch)
-    classified = classify_postings(postings, books.chart, books.rules, settings.fx_rate)
-    totals = monthly_totals(sign_for_display(classified, books.dim_account), settings.first_fiscal_year)
+    books.stored_postings = stream_table(spark, source_dir, "ledger_postings", files_per_batch)
+    totals = monthly_totals(books.reported_postings, settings.first_fiscal_year)
     return apply_batches(totals, apply, warehouse, "current_actuals")

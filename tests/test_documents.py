@@ -1,7 +1,7 @@
 """Line facts, and the controls and analyses that read documents."""
 
 from tallybarn.plans import accounting, analysis, quality
-from tests.support import assert_matches_sql, day, document, landing, line, money, page, posting, rows_of
+from tests.support import assert_matches_sql, day, document, landing, line, money, page, posting, rows_of, rule
 
 
 def item(item_id, parent=None, **references):
@@ -153,3 +153,50 @@ def test_items_on_a_cycle_or_below_an_unknown_parent_are_roots(spark, tmp_path):
         ("Tf", "Tf", 0, 1, 0, 0),
     ]
     assert_matches_sql(rollup, "item_sales_rollup", source)
+
+
+def test_a_document_waits_until_its_last_posted_payment(spark, tmp_path):
+    def bill(doc_id, total, *payments):
+        named = {"vendor_ref": "5", "due_date": day("2025-06-15"), "total_amt": money(total)}
+        return document("Bill", doc_id, linked_txn=paid_by(*payments), **named)
+
+    paid = [("Tearly", "2025-06-11"), ("Tearly", "2025-06-11"), ("Tlate", "2025-07-01")]
+    source = landing(
+        tmp_path,
+        txn_documents=[bill("1", 300, "early"), bill("2", 100, "early", "late", "late"), bill("3", 9, "unposted")],
+        ledger_postings=[posting(on, "Tbank", 1, ledger="GL", txn_type="Payment", txn_id=txn) for txn, on in paid],
+    )
+    assert rows_of(analysis.payment_delays(spark, source)) == [("T", "Bill", "T5", 2, 1, 400, 20.0, 15.0, 30)]
+
+
+def test_references_dangle_unless_the_same_tenant_has_the_record(spark, tmp_path):
+    documents = [
+        document("Invoice", "1", line(1, sales_item={"item_ref": "corrected"})),
+        document("Invoice", "1", *[line(1, sales_item={"item_ref": ref}) for ref in "122"], customer_ref="1"),
+        document("Bill", "2", doc_lines=None, vendor_ref="7"),
+    ]
+    pages = [page("Item", "2026-01-01", [item("1")]), page("Item", "2026-01-01", [item("2")], tenant="U")]
+    dangling = quality.dangling_references(spark, landing(tmp_path, txn_documents=documents, entity_pages=pages))
+    assert rows_of(dangling, "entity", "record_id", "uses") == [
+        ("Customer", "1", 1),
+        ("Item", "2", 2),
+        ("Vendor", "7", 1),
+    ]
+
+
+def test_edits_are_missed_once_their_quarter_has_left_the_light_load(spark, tmp_path):
+    edits = [
+        ("2024-09-30", "2024-12-31T15:59:59-08:00"),
+        ("2024-09-30", "2024-12-31T16:00:00-08:00"),
+        ("2024-10-01", "2025-12-31T12:00:00Z"),
+        ("2024-10-01", "2026-01-01T12:00:00Z"),
+        ("2024-10-01", "unreadable"),
+    ]
+    documents = [document("Bill", str(n), txn_date=day(on), updated=at) for n, (on, at) in enumerate(edits)]
+    source = landing(tmp_path, txn_documents=documents, business_rules=[rule("country", "any", "", "USA", tenant="T")])
+    slices = quality.refresh_windows(spark, source)
+    assert rows_of(slices.where("doc_count > 0"), "slice_end", "doc_count", "missed_edits") == [
+        (day("2024-09-30"), 2, 1),
+        (day("2024-12-31"), 3, 1),
+    ]
+    assert rows_of(slices.where("in_light_load"), "slice_start") == [(day("2025-10-01"),), (day("2026-01-01"),)]

@@ -4,11 +4,14 @@ import random
 from decimal import Decimal
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
+from tallybarn import Settings
 from tallybarn.plans import finance, quality
 from tallybarn.sources.warehouse import Warehouse
-from tests.support import account, assert_matches_sql, landing, money, posting, rows_of, rule, sheet, small_books
+from tallybarn.streaming.actuals import stream_monthly_actuals
+from tests.support import account, assert_matches_sql, land, landing, money, posting, rows_of, rule, sheet, small_books
 
 
 def test_statement_lines_follow_from_the_profit_types(spark, tmp_path):
@@ -142,6 +145,13 @@ def test_added_legs_sum_to_exactly_zero_whatever_the_rounding(spark, tmp_path):
     assert Fraction(share) == round(Fraction(770 * 365, 770 * 365 + 783059), 12)
 
 
+@pytest.mark.parametrize("job", [finance.monthly_actuals, stream_monthly_actuals])
+def test_actuals_can_be_reported_after_the_allocation(spark, tmp_path, job):
+    source = cattle_books(tmp_path, [posting("2025-01-01", "Tgoods", 200, location_name="Ranch")], 10, 10950)
+    actuals = job(spark, source, settings=Settings(allocate_cattle=True))
+    assert rows_of(actuals, "location_name", "amount_cad") == [("Ranch", 0), ("Ranch (CC)", 50), ("Ranch (HD)", 150)]
+
+
 def test_both_budget_layouts_become_monthly_lines(spark, tmp_path):
     wide = {"file_name": "budgets_2026.csv", "account_label": "T 500000 Feed", "november": money(100)}
     legacy = {"file_name": "budget_long.csv", "acc_num": "T1", "fiscal_year": 2025, "month_name": "May"}
@@ -186,3 +196,36 @@ def test_a_parent_ranchs_size_is_that_of_its_members_counted_once(spark, tmp_pat
         ("Parent", 10.0, 2),
         ("West", None, 0),
     ]
+
+
+def test_variance_runs_from_november_in_budgeted_years_only(spark, tmp_path):
+    budget = {"file_name": "budgets_2026.csv", "location_name": "North", "account_label": "T 400000 sales"}
+    postings = [posting(on, "Tsales", 150, location_name="North") for on in ("2025-11-05", "2025-10-31")]
+    source = small_books(tmp_path, ledger_postings=postings, budget_rows=[{**budget, "december": money(100)}])
+    variance = finance.budget_variance_ytd(spark, source).where("profit_type = 'Net Income'")
+    months = rows_of(variance, "fiscal_year", "fiscal_month", "variance", "variance_ytd_ratio")
+    assert months == [(2026, 1, 150, None), (2026, 2, -100, 0.5), *[(2026, month, 0, 0.5) for month in range(3, 13)]]
+
+
+def test_a_shadowed_rule_decides_nothing(spark, tmp_path):
+    rules = [
+        rule("ledger_location", "equals", "Old", "North "),
+        rule("pillar", "equals", "North", "Grain"),
+        rule("pillar", "contains", "north", "Shadowed"),
+    ]
+    postings = [posting("2025-01-01", "Tsales", 1, location_name=name) for name in ("Old", "North", None)]
+    usage = quality.ledger_rule_usage(spark, small_books(tmp_path, rules, ledger_postings=postings))
+    assert rows_of(usage, "outcome", "postings") == [("Grain", 2), ("North ", 1), ("Shadowed", 0)]
+
+
+def test_a_repeated_account_record_multiplies_no_postings(spark, tmp_path):
+    source = small_books(tmp_path, ledger_postings=[posting("2025-01-01", "Tgoods", 7)])
+    land(tmp_path, "setup_lists", [account("goods", "400001", "Cost of Goods Sold")])
+    assert rows_of(finance.commodity_margins(spark, source), "goods_cost", "gross_margin") == [(7, -7)]
+    rollup = finance.hierarchy_rollup(spark, source)
+    assert rows_of(rollup, "depth", "postings", "own_amount", "total_amount") == [
+        (1, 1, 0, -7),
+        (2, 1, 0, -7),
+        (3, 1, 0, -7),
+        (4, 1, -7, -7),
+    ]

@@ -216,3 +216,41 @@ def test_rates_fall_back_by_rank_and_then_to_the_last_good_one(spark, tmp_path):
     ]
     assert rows_of(output.read("fx_last_good"), "pair", "rate", "source") == [("USDCAD", money("1.36"), "p2")]
     assert output.read("findings/rejected_fx_quotes").count() == 4
+
+
+def test_aging_movements_compare_each_snapshot_with_the_next(spark, tmp_path):
+    def snapshot(report_date, **balances):
+        rows = [data("2025-12-01", ("Bill", txn), *[""] * 6, owed) for txn, owed in balances.items()]
+        return report("AP", report_date, section({"value": "Late"}, *rows), TOTAL)
+
+    files = [snapshot("2026-03-01", a="9", b="5"), snapshot("2026-03-04", a="4", b="5"), snapshot("2026-03-05", c="1")]
+    moved = analysis.aging_movements(spark, landing(tmp_path, report_files=files))
+    assert rows_of(moved, "to_date", "txn_id", "movement", "balance_before", "balance_after") == [
+        (day("2026-03-04"), "Ta", "changed", 9, 4),
+        (day("2026-03-05"), "Ta", "closed", 4, 0),
+        (day("2026-03-05"), "Tb", "closed", 5, 0),
+        (day("2026-03-05"), "Tc", "opened", 0, 1),
+    ]
+
+
+def test_the_trial_balance_carries_through_quiet_months(spark, tmp_path):
+    entries = [("2025-01-31", "T1", 10), ("2025-03-01", "T1", None), ("2025-03-01", "T1", -4), ("2025-04-30", "T2", 1)]
+    source = landing(tmp_path, ledger_postings=[posting(*entry, ledger="GL") for entry in entries])
+    assert rows_of(analysis.account_month_balances(spark, source).drop("tenant")) == [
+        ("T1", day("2025-01-01"), 1, 0, 10, 10),
+        ("T1", day("2025-02-01"), 0, 10, 0, 10),
+        ("T1", day("2025-03-01"), 2, 10, -4, 6),
+        ("T1", day("2025-04-01"), 0, 6, 0, 6),
+        ("T2", day("2025-04-01"), 1, 0, 1, 1),
+    ]
+
+
+def test_only_postings_beyond_ten_spreads_in_busy_accounts_are_anomalies(spark, tmp_path):
+    amounts = {
+        "Tbusy": [9] * 9 + [10] * 3 + [11] * 7 + [20, "-20.01", 0, None],
+        "Tquiet": [9, 10, 11] * 6 + [999],
+        "Tconstant": [10] * 30 + [999],
+    }
+    postings = [posting("2025-01-01", acc_id, amount) for acc_id, listed in amounts.items() for amount in listed]
+    anomalies = analysis.posting_anomalies(spark, landing(tmp_path, ledger_postings=postings))
+    assert rows_of(anomalies, "acc_id", "amount", "median_size", "spread") == [("Tbusy", money("-20.01"), 10.0, 1.0)]

@@ -88,12 +88,13 @@ def test_previous_rows_are_found_across_block_borders(spark):
     pick = random.Random(7)
     rows = [(pick.choice("aaab"), position) for position in pick.sample(range(500), 120)]
     frame = spark.createDataFrame(rows, "key string, position int")
-    found = with_previous(frame, ["key"], ["position"], F.expr("position div 9"), F.col("position"), "previous")
+    blocks = {"coarse": F.expr("position div 60"), "fine": F.expr("position div 9")}
+    found = with_previous(frame.withColumns(blocks), ["key"], [*blocks, "position"], "position", "previous")
     expected = [
         (key, position, max((other for k, other in rows if k == key and other < position), default=None))
         for key, position in rows
     ]
-    assert_same_rows(rows_of(found), expected)
+    assert_same_rows(rows_of(found, "key", "position", "previous"), expected)
 
 
 def test_medians_are_exact(spark):
