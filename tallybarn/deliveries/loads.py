@@ -56,9 +56,9 @@ def _load_time(text: Column) -> Column:
     return F.when(text.rlike(_LOAD_TIME_SHAPE), F.timestamp_add("SECOND", F.unix_seconds(in_utc), epoch))
 
 
-def monthly_snapshots(loads: DataFrame) -> DataFrame:
-    """The loads under ``snapshot_month``, the UTC month in which their file landed."""
-    return loads.withColumn("snapshot_month", F.trunc(utc_date("landed_at"), "month")).drop("landed_at")
+def monthly_snapshots(rows: DataFrame) -> DataFrame:
+    """Loads or exports under ``snapshot_month``, the UTC month in which the file landed."""
+    return rows.withColumn("snapshot_month", F.trunc(utc_date("landed_at"), "month")).drop("landed_at")
 
 
 def rows_per_file(exports: DataFrame, loads: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ def delivery_loads_ingest(spark: SparkSession, source_dir: str, output_dir: str
     warehouse = Warehouse(spark, output_dir)
     exports = read_table(spark, source_dir, "load_exports")
     snapshots = loads.monthly_snapshots(loads.typed_loads(loads.distinct_files(exports)))
-    published = warehouse.replace_partitions("delivery_loads", snapshots, ["snapshot_month"])
+    landed = loads.monthly_snapshots(exports).select("snapshot_month")
+    published = warehouse.replace_snapshots("delivery_loads", snapshots, landed)
     warehouse.replace("log/delivery_files", loads.rows_per_file(exports, published))
     return published
 

@@ -110,10 +110,12 @@ class Load:
     ) -> DataFrame:
         """Publish a dimension that lands as monthly pulls: its snapshots, a current copy, its unreadable pages."""
         pages = self.books.landed("entity_pages")
+        month = F.trunc("pulled_on", "month").alias(_MONTH)
 
         def publish() -> DataFrame:
-            records = conform(pages).withColumn(_MONTH, F.trunc("pulled_on", "month"))
-            snapshots = self.warehouse.replace_partitions(f"{table}_snapshots", records, [_MONTH]).drop(_MONTH)
+            records = conform(pages).select("*", month)
+            landed = pages.where(F.col("entity") == entity).select(month)
+            snapshots = self.warehouse.replace_snapshots(f"{table}_snapshots", records, landed).drop(_MONTH)
             self.warehouse.replace(table, masters.current_members(snapshots, id_column))
             return snapshots
 
@@ -189,7 +191,8 @@ class Load:
 
         def publish() -> DataFrame:
             items = aging.open_items(files, self.books.rules, self.books.settings.fx_rate, reports)
-            return self.warehouse.replace_partitions("aging_snapshots", items, ["report", "report_date"])
+            landed = files.where(F.col("report").isin(*reports)).select("report", "report_date")
+            return self.warehouse.replace_snapshots("aging_snapshots", items, landed)
 
         return self._together(
             publish, lambda: self.warehouse.report("aging_snapshots_unreadable", unreadable_files(files, reports))

@@ -54,13 +54,16 @@ def gold_refresh_run(
 def daily_close_run(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Merge the day's reports into the ledgers, then refresh every dashboard table from the merged ledgers.
+    """Choose the day's exchange rate, merge the day's reports into the ledgers, and refresh the dashboards.
 
-    Returns what :func:`gold_refresh_run` returns, and resumes in the same way.
+    Returns what :func:`gold_refresh_run` returns, for the merged ledgers, and resumes in the same way.
     """
-    stamp = f"{__version__} {fingerprint(spark, source_dir, [*INPUTS, 'report_files'])} {settings} merged"
-    run = Run(spark, source_dir, output_dir, settings, stamp=stamp)
-    run.books.stored_postings = as_landed_rows(Load(spark, source_dir, output_dir, settings).merged_ledgers())
+    inputs = fingerprint(spark, source_dir, [*INPUTS, "report_files"])
+    load = Load(spark, source_dir, output_dir, settings)
+    load.adopt_spot_rate()
+    at_spot = load.books.settings
+    run = Run(spark, source_dir, output_dir, at_spot, stamp=f"{__version__} {inputs} {at_spot} merged")
+    run.books.stored_postings = as_landed_rows(load.merged_ledgers())
     return _refresh(run)
 
 

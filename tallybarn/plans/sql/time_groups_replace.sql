@@ -5,7 +5,7 @@ WITH latest AS (
     FROM keyed_records k
     WHERE entity = 'groups' AND pulled_on = (
         SELECT max(p.pulled_on) FROM entity_pages p WHERE p.entity = 'groups' AND p.tenant = k.tenant)
-    QUALIFY row_number() OVER (PARTITION BY tenant, id ORDER BY page_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY tenant, id ORDER BY page_id DESC, record_pos DESC) = 1
 )
 SELECT tenant, tenant_short || id AS group_id, tenant_short, r ->> 'name' AS group_name,
     CASE WHEN len(manager_ids) > 0

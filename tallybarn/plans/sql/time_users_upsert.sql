@@ -7,4 +7,4 @@ SELECT tenant, tenant_short || id AS user_id, tenant_short, tenant_short || (r -
     TRY_CAST(r ->> 'active' AS BOOLEAN) AS active,
     r ->> 'created' AS created, r ->> 'last_active' AS last_active, r ->> 'last_modified' AS last_modified
 FROM keyed_records WHERE entity = 'users'
-QUALIFY row_number() OVER (PARTITION BY tenant, id ORDER BY pulled_on DESC, page_id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY tenant, id ORDER BY pulled_on DESC, page_id DESC, record_pos DESC) = 1

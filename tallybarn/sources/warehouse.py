@@ -81,14 +81,23 @@ class Warehouse:
     ) -> DataFrame:
         """Replace the partitions that ``rows`` fill, keep the others, and return the whole table.
 
-        ``cleared`` names dates or numbers of the first partition column that go even if no row has them.
+        ``cleared`` names partitions that go even if no row has them: values of the first partition column,
+        or tuples for the first few. They are dates, numbers or plain words.
         """
         version = self._current(name)
-        gone = {f"{partition_by[0]}={value}" for value in cleared}
+        gone = tuple(_folder_of(partition_by, values) for values in cleared)
         stored = version.folders if version else {}
-        kept = {partition: write for partition, write in stored.items() if partition.split("/")[0] not in gone}
+        kept = {partition: write for partition, write in stored.items() if not partition.startswith(gone)}
         return self._publish(name, rows, partition_by, kept, stamp)
 
+    def replace_snapshots(self, name: str, rows: DataFrame, landed: DataFrame) -> DataFrame:
+        """Replace the snapshots that have landed, even by nothing, and keep all others.
+
+        ``landed`` holds just the partition columns, for each file that ``rows`` were read from.
+        """
+        cleared = landed.distinct().collect() if self.exists(name) else ()
+        return self.replace_partitions(name, rows, landed.columns, cleared)
+
     def merge(
         self,
         name: str,
@@ -159,6 +168,11 @@ class Warehouse:
         return _Version(**json.loads(self._storage.read_text(f"{folder}/{files[-1]}"))) if files else None
 
 
+def _folder_of(partition_by: Sequence[str], values: object) -> str:
+    leading = values if isinstance(values, tuple) else (values,)
+    return "".join(f"{key}={value}/" for key, value in zip(partition_by, leading))
+
+
 def partition_values(rows: DataFrame, partition: str) -> list:
     """The distinct values of a calendar partition column, which are as few as its months or years."""
     return [row[0] for row in rows.select(partition).distinct().collect()]

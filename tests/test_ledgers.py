@@ -41,7 +41,7 @@ FEED = {"value": "500100 Feed", "id": "7"}
 
 def test_leaves_keep_text_order_and_their_nearest_headers_at_any_depth(spark, tmp_path):
     deep = leaf("2026-01-02", "2", "deep")
-    for _ in range(40):
+    for _ in range(300):
         deep = section(None, deep)
     tree = section(
         FEED,
@@ -176,6 +176,8 @@ def test_aging_skips_the_total_and_a_rerun_replaces_only_its_own_day(spark, tmp_
     for _ in range(2):
         items = accounting.aging_snapshots(spark, tuesday, output)
     assert rows_of(items.groupBy("report_date").count()) == [(day("2026-03-09"), 3), (day("2026-03-10"), 2)]
+    all_paid = landing(tmp_path / "c", report_files=[report("AP", "2026-03-10", TOTAL)])
+    assert rows_of(accounting.aging_snapshots(spark, all_paid, output), "report_date") == [(day("2026-03-09"),)] * 3
 
 
 def test_largest_balances_come_from_the_latest_day_even_if_it_names_no_party(spark, tmp_path):

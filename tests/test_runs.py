@@ -1,6 +1,7 @@
 """The runs that refresh many tables: modes, stops and restarts, and the command line."""
 
 from dataclasses import replace
+from datetime import UTC, datetime
 from decimal import Decimal
 
 import pytest
@@ -82,14 +83,16 @@ def test_a_new_file_changes_the_fingerprint(spark, tmp_path):
     assert fingerprint(spark, source, ["budget_rows"]) != before
 
 
-def test_the_daily_close_reports_on_the_merged_ledgers(spark, tmp_path):
+def test_the_daily_close_reports_on_the_merged_ledgers_at_the_quoted_rate(spark, tmp_path):
+    quoted = {"pair": "USDCAD", "provider": "bank", "provider_rank": 1, "quoted_at": datetime(2026, 3, 9, tzinfo=UTC)}
+    tables = {name: supplied(name) for name in TABLES} | {"fx_quotes": [{**quoted, "rate": DEFAULTS.fx_rate}]}
     output = Warehouse(spark, str(tmp_path / "out"))
-    closed = daily_close_run(spark, data_dir("sf0.001"), output.root)
+    fallback = replace(DEFAULTS, fx_rate=Decimal("2"))
+    closed = daily_close_run(spark, landing(tmp_path / "landed", **tables), output.root, fallback)
     merged = as_landed_rows(output.read("merged_ledgers")).toArrow()
     row_ids = merged["row_id"].to_pylist()
     assert len(set(row_ids)) == len(row_ids) and min(row_ids) < 0 < max(row_ids)
-    tables = {name: supplied(name) for name in TABLES} | {"ledger_postings": merged}
-    assert_matches_sql(closed, "gold_refresh_run", landing(tmp_path, **tables))
+    assert_matches_sql(closed, "gold_refresh_run", landing(tmp_path, **tables | {"ledger_postings": merged}))
 
 
 def test_the_command_line_lists_runs_shows_and_exports(spark, tmp_path, capsys):
