@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallybarn.functions import ColumnOrName
+from tallybarn.functions import ColumnOrName, bind
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -40,5 +40,4 @@ def parse_json(text: ColumnOrName, data_type: str) -> Column:
         clean = envelope["flaw"].isNull() & envelope["closed"].isNotNull()
         return F.when(clean | is_valid_json(text), envelope["content"])
 
-    # Going through a one-element array binds the result, so that the text is parsed once.
-    return F.transform(F.array(parsed), content)[0]
+    return bind(parsed, content)

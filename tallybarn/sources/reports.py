@@ -2,7 +2,7 @@
 
 Spark has no recursive schema. A pass therefore parses a few levels and keeps whatever lies deeper as
 JSON text, in its place in the list of leaves; ``aggregate`` repeats passes on the same row until no
-text is left. Any depth is read in one map stage, in text order, with no shuffle and no Python worker.
+text is left. The tree is read in one map stage, in text order, with no shuffle and no Python worker.
 """
 
 from __future__ import annotations
@@ -13,11 +13,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybarn.functions import ColumnOrName
+from tallybarn.functions import ColumnOrName, bind
 from tallybarn.functions.json import is_valid_json, parse_json
 from tallybarn.functions.text import blank_to_null
 
-_LEVELS_PER_PASS = 4
+_FIRST_PASS_LEVELS = 4
+# Each step of ``aggregate`` copies all leaves, whether or not work is left, so further passes of one level
+# come in growing batches that are skipped whole. Together they go deeper than Spark's JSON parser does.
+_FURTHER_PASSES = (1, 4, 16, 64, 256)
 _CELLS = "array<struct<value: string, id: string>>"
 
 
@@ -46,28 +49,28 @@ def report_leaves(body: ColumnOrName) -> Column:
     the nearest non-empty header id above it.
     """
     nothing = F.lit(None).cast("string")
-    entries = _descend(top_nodes(body, _LEVELS_PER_PASS), nothing, nothing, _LEVELS_PER_PASS)
+    entries = _descend(top_nodes(body, _FIRST_PASS_LEVELS), nothing, nothing, _FIRST_PASS_LEVELS)
 
     def open_entry(entry: Column) -> Column:
         nodes = F.from_json(entry["unread"], _rows_type(1))["Row"]
         below = _descend(nodes, entry["label"], entry["header_id"], 1)
         return F.when(entry["unread"].isNull(), F.array(entry)).otherwise(F.coalesce(below, F.array()))
 
-    def state(found: Column, finished: bool) -> Column:
-        return F.struct(found.alias("entries"), F.lit(finished).alias("finished"))
-
-    def next_pass(current: Column, _: Column) -> Column:
-        found = current["entries"]
-        has_unread = F.exists(found, lambda entry: entry["unread"].isNotNull())
-        return (
-            F.when(current["finished"], current)
-            .when(has_unread, state(F.flatten(F.transform(found, open_entry)), False))
-            .otherwise(state(found, True))
-        )
-
-    # A tree cannot be deeper than the number of its row lists.
-    passes = F.array_repeat(F.lit(True), F.regexp_count(body, F.lit('"Row"')))
-    return F.aggregate(passes, state(entries, False), next_pass, lambda final: final["entries"])
+    def has_unread(found: Column) -> Column:
+        return F.exists(found, lambda entry: entry["unread"].isNotNull())
+
+    def run_passes(found: Column, passes: Column) -> Column:
+        steps = F.array_repeat(F.lit(True), F.when(has_unread(found), passes).otherwise(0))
+        return F.aggregate(steps, found, lambda current, _: F.flatten(F.transform(current, open_entry)))
+
+    def complete(found: Column) -> Column:
+        return F.when(has_unread(found), F.raise_error("a report is nested too deeply")).otherwise(found)
+
+    def read_the_rest(found: Column) -> Column:
+        finished = F.aggregate(F.lit(list(_FURTHER_PASSES)), found, run_passes, complete)
+        return F.when(has_unread(found), finished).otherwise(found)
+
+    return bind(entries, read_the_rest)
 
 
 def _descend(nodes: Column, label: Column, header_id: Column, levels: int) -> Column:

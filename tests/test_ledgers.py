@@ -1,6 +1,7 @@
 """From report trees to ledgers and aging, and choosing exchange rates."""
 
 import json
+import time
 from dataclasses import replace
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -10,6 +11,7 @@ import pytest
 
 from tallybarn.operators.schema import SchemaError
 from tallybarn.plans import accounting, analysis, quality
+from tallybarn.plans.books import Books
 from tallybarn.settings import DEFAULTS
 from tallybarn.sources.warehouse import Warehouse
 from tests.support import account, assert_matches_sql, day, land, landing, money, posting, rows_of, rule, supplied
@@ -64,6 +66,15 @@ def test_leaves_keep_text_order_and_their_nearest_headers_at_any_depth(spark, tm
     assert_matches_sql(ledger, "silver_profit_loss", source)
 
 
+def test_a_report_of_many_deep_sections_takes_linear_time(spark, tmp_path):
+    branch = section(None, section(None, section(None, section(FEED, *[leaf("2026-01-02", "3")] * 10))))
+    source = landing(tmp_path, report_files=[report("PL", "2026-01-01", *[branch] * 2000)])
+    started = time.monotonic()
+    assert Books(spark, source).fresh_ledger("PL").count() == 20_000
+    # This takes seconds. Work that grew with sections times leaves would take many minutes.
+    assert time.monotonic() - started < 90
+
+
 def test_each_layout_names_its_own_cells_and_us_expenses_turn_negative(spark, tmp_path):
     start, end = ["2026-01-01", "Bill", "12", ("Mill", "5")], ["barley", ("Payables", "20"), "100.00", "x"]
     source = landing(
