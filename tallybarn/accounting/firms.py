@@ -66,7 +66,7 @@ def _contact_edges(nodes: DataFrame) -> DataFrame:
     spelled = (
         materialize(shared)
         .withColumn("at", F.explode(left_out))
-        .withColumn("spelling", F.overlay("name_key", F.lit(""), "at", 1))
+        .withColumn("spelling", F.xxhash64(F.overlay("name_key", F.lit(""), "at", 1)))
     )
     keys = ["spelling", "field", "detail"]
     return lookup(spelled, _first_of_several(spelled, keys), keys, "inner").selectExpr("node AS a", "first AS b")
