@@ -32,18 +32,18 @@ def provider_quotes(quotes: DataFrame) -> DataFrame:
     return latest.withColumn("acceptable", F.coalesce(plausible, F.lit(False)))
 
 
-def rejected_quotes(judged: DataFrame) -> DataFrame:
+def rejected_quotes(screened: DataFrame) -> DataFrame:
     """The providers that were passed over, per day."""
-    return judged.where("NOT acceptable").drop("acceptable")
+    return screened.where("NOT acceptable").drop("acceptable")
 
 
-def last_good_rates(judged: DataFrame) -> DataFrame:
+def last_good_rates(screened: DataFrame) -> DataFrame:
     """Each pair's most recently chosen quote, with its time and provider."""
-    chosen = _preferred(judged).where("acceptable").selectExpr("pair", "rate", "quoted_at", "provider AS source")
+    chosen = _preferred(screened).where("acceptable").selectExpr("pair", "rate", "quoted_at", "provider AS source")
     return keep_last(chosen, ["pair"], ["quoted_at"])
 
 
-def daily_rates(judged: DataFrame, opening_rate: Decimal) -> DataFrame:
+def daily_rates(screened: DataFrame, opening_rate: Decimal) -> DataFrame:
     """A rate for every day from a pair's first quote to its last.
 
     It is the best-ranked acceptable quote, else the previous day's rate. Before any good quote the
@@ -55,7 +55,7 @@ def daily_rates(judged: DataFrame, opening_rate: Decimal) -> DataFrame:
     holds_until = F.coalesce(F.date_sub(F.lead("rate_date").over(in_order), 1), "rate_date")
     quoted_today = F.col("acceptable") & (F.col("day") == F.col("rate_date"))
     return (
-        _preferred(judged)
+        _preferred(screened)
         .withColumns({"rate": F.coalesce(carried, opening), "holds_until": holds_until})
         .withColumn("day", F.explode(F.sequence("rate_date", "holds_until")))
         .select(
@@ -67,8 +67,8 @@ def daily_rates(judged: DataFrame, opening_rate: Decimal) -> DataFrame:
     )
 
 
-def _preferred(judged: DataFrame) -> DataFrame:
-    return keep_first(judged, ["pair", "rate_date"], [~F.col("acceptable"), "provider_rank", "provider"])
+def _preferred(screened: DataFrame) -> DataFrame:
+    return keep_first(screened, ["pair", "rate_date"], [~F.col("acceptable"), "provider_rank", "provider"])
 
 
 def spot_rate(rates: DataFrame, as_of: date, fallback: Decimal) -> DataFrame:

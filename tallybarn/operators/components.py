@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = _contract(edges, merges[-1])
+        edges = _remaining_edges(edges, merges[-1])
 
     labels = merges.pop() if merges else edges.selectExpr("a AS node", "a AS component")
     for earlier in reversed(merges):
@@ -47,7 +47,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("target")["id"].alias("component"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _remaining_edges(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """The distinct edges that still run between different nodes after a merge."""
     for end in "ab":
         edges = lookup(edges, merge.selectExpr(f"node AS {end}", f"component AS new_{end}"), [end])

@@ -1,6 +1,6 @@
 -- The landed copies that have no lines or do not add up.
 -- uses: line_totals
-WITH judged AS (
+WITH summed AS (
     SELECT doc_seq, tenant, entity, doc_id, line_count,
         if(entity = 'JournalEntry', debits, total_amt) AS expected,
         if(entity = 'JournalEntry', credits, line_total) AS found
@@ -10,4 +10,4 @@ SELECT doc_seq, tenant, entity, doc_id,
     CASE WHEN line_count = 0 THEN 'no_lines' WHEN entity = 'JournalEntry' THEN 'unbalanced'
         ELSE 'total_differs' END AS finding,
     expected, found
-FROM judged WHERE line_count = 0 OR abs(expected - found) > 0.01
+FROM summed WHERE line_count = 0 OR abs(expected - found) > 0.01

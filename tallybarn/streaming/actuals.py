@@ -31,7 +31,9 @@ def stream_monthly_actuals(
     books, warehouse = Books(spark, source_dir, settings), Warehouse(spark, output_dir)
 
     def apply(changed: DataFrame) -> None:
-        warehouse.merge("current_actuals", changed, partial(upsert, keys=ACTUALS_KEY), "fiscal_year")
+        # There are only as many totals as locations, accounts and months, so a file per year is enough.
+        by_year = changed.repartition("fiscal_year")
+        warehouse.merge("current_actuals", by_year, partial(upsert, keys=ACTUALS_KEY), "fiscal_year")
 
     books.stored_postings = stream_table(spark, source_dir, "ledger_postings", files_per_batch)
     totals = monthly_totals(books.reported_postings, settings.first_fiscal_year)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +13,8 @@ from tallybarn.sources.warehouse import Warehouse, partition_values
 from tallybarn.streaming.runner import apply_batches
 from tallybarn.workforce.timesheets import PULL_DAYS, SIGHTING_KEY, sightings, weekly_hours
 
+_MONTH = "week_month"
+
 
 def stream_timesheet_weeks(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
@@ -27,20 +27,29 @@ def stream_timesheet_weeks(
     warehouse = Warehouse(spark, output_dir)
 
     def apply(batch: DataFrame) -> None:
-        fresh = materialize(sightings(batch).withColumn("week_month", F.trunc("week_of", "month")), spark)
-        first_monday = F.date_sub(latest_sunday("pulled_on"), PULL_DAYS - 1)
-        mondays = F.sequence(first_monday, latest_sunday("pulled_on"), F.expr("INTERVAL 7 DAYS"))
-        covered = fresh.select("pulled_on").distinct().select(F.explode(mondays).alias("week_of"))
-        months = partition_values(covered.withColumn("week_month", F.trunc("week_of", "month")), "week_month")
-        in_months = F.col("week_month").isin(months)
+        fresh = materialize(_with_month(sightings(batch)), spark)
+        months = partition_values(_with_month(_covered_weeks(fresh)), _MONTH)
+        in_months = F.col(_MONTH).isin(months)
+
+        def replace_months(table: str, rows: DataFrame) -> DataFrame:
+            return warehouse.replace_partitions(table, rows, [_MONTH], cleared=months)
 
         if warehouse.exists("timesheet_sightings"):
             fresh = upsert(warehouse.read("timesheet_sightings").where(in_months), fresh, SIGHTING_KEY, ["page_id"])
-        replace_months = partial(warehouse.replace_partitions, partition_by=["week_month"], cleared=months)
         seen = replace_months("timesheet_sightings", fresh)
-        weeks = weekly_hours(seen.where(in_months))
-        replace_months("timesheet_weeks", weeks.withColumn("week_month", F.trunc("week_of", "month")))
+        replace_months("timesheet_weeks", _with_month(weekly_hours(seen.where(in_months))))
 
     pulls = stream_table(spark, source_dir, "timesheet_pulls", files_per_batch)
     needed = pulls.select(*SIGHTING_KEY, "page_id", "user_id", "work_date", "duration")
-    return apply_batches(needed, apply, warehouse, "timesheet_weeks").drop("week_month")
+    return apply_batches(needed, apply, warehouse, "timesheet_weeks").drop(_MONTH)
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_MONTH, F.trunc("week_of", "month"))
+
+
+def _covered_weeks(seen: DataFrame) -> DataFrame:
+    """Every week that the sightings' pulls asked for, since a later page may have emptied one of them."""
+    last_day = latest_sunday("pulled_on")
+    mondays = F.sequence(F.date_sub(last_day, PULL_DAYS - 1), last_day, F.expr("INTERVAL 7 DAYS"))
+    return seen.select("pulled_on").distinct().select(F.explode(mondays).alias("week_of"))
