@@ -30,21 +30,13 @@ def failing_documents(documents: DataFrame) -> DataFrame:
     credits). A document without a total passes.
     """
     is_journal = F.col("entity") == "JournalEntry"
-    debits = real_line_total(lambda line: line["journal"]["posting_type"] == "Debit")
-    credits = real_line_total(lambda line: line["journal"]["posting_type"] == "Credit")
+    sides = {
+        "expected": F.when(is_journal, real_line_total("Debit")).otherwise(F.col("total_amt")),
+        "found": F.when(is_journal, real_line_total("Credit")).otherwise(real_line_total()),
+    }
     mismatch = F.when(is_journal, "unbalanced").otherwise("total_differs")
-    return (
-        documents.withColumns(
-            {
-                "expected": F.when(is_journal, debits).otherwise(F.col("total_amt")),
-                "found": F.when(is_journal, credits).otherwise(real_line_total()),
-            }
-        )
-        .withColumn(
-            "finding", F.when(real_line_count() == 0, "no_lines").when(~agree("expected", "found"), mismatch)
-        )
-        .where("finding IS NOT NULL")
-    )
+    finding = F.when(real_line_count() == 0, "no_lines").when(~agree("expected", "found"), mismatch)
+    return documents.withColumns(sides).withColumn("finding", finding).where("finding IS NOT NULL")
 
 
 def repeated_bills(documents: DataFrame, max_days_apart: int = 30) -> DataFrame:

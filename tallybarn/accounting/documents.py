@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +25,18 @@ DOCUMENT_KEY = ("tenant", "entity", "doc_id")
 COPY_ORDER = ("updated_at", "doc_seq")
 # Lines that only shape the printed document.
 DECORATIVE_LINES = ("DescriptionOnly", "SubTotalLineDetail")
-
-
-def of_kind(documents: DataFrame, entities: Sequence[str]) -> DataFrame:
+# The detail in which a kind of document's lines name their account, or the item that decides it.
+ACCOUNT_DETAILS = {
+    "Bill": "account_expense",
+    "VendorCredit": "account_expense",
+    "Purchase": "account_expense",
+    "Deposit": "deposit",
+    "JournalEntry": "journal",
+}
+ITEM_DETAILS = {"Invoice": "sales_item", "SalesReceipt": "sales_item", "Bill": "item_expense"}
+
+
+def of_kind(documents: DataFrame, entities: Collection[str]) -> DataFrame:
     """The documents of the given entities."""
     return documents.where(F.col("entity").isin(*entities))
 
@@ -37,20 +46,33 @@ def is_real_line(line: Column) -> Column:
     return line["id"].isNotNull() & ~F.coalesce(line["detail_type"].isin(*DECORATIVE_LINES), F.lit(False))
 
 
-def real_line_count() -> Column:
-    """The number of a document's real lines."""
-    return or_zero(F.array_size(F.filter("doc_lines", is_real_line)))
+def line_fields(*fields: str, **others: Column) -> Column:
+    """A document's lines with just ``id``, ``detail_type``, the given fields, and other arrays zipped in.
+
+    A function or generator over the whole lines would make the scan read every nested column.
+    """
+    named = {field.split(".")[-1]: F.col(f"doc_lines.{field}") for field in ("id", "detail_type", *fields)}
+    return F.arrays_zip(*[values.alias(name) for name, values in (named | others).items()])
+
 
+def real_lines(*fields: str, **others: Column) -> Column:
+    """The real ones of :func:`line_fields`; none if the document has no list of lines."""
+    return F.coalesce(F.filter(line_fields(*fields, **others), is_real_line), F.array())
 
-def real_line_total(only: Callable[[Column], Column] | None = None) -> Column:
-    """The sum of a document's real lines, or of those that ``only`` accepts; nulls and no lines count 0."""
 
-    def add(running: Column, line: Column) -> Column:
-        counts = is_real_line(line) & only(line) if only else is_real_line(line)
-        return (running + or_zero(F.when(counts, line["amount"]))).cast(MONEY_TOTAL)
+def real_line_count() -> Column:
+    """The number of a document's real lines."""
+    return F.array_size(real_lines())
 
+
+def real_line_total(posting_type: str | None = None) -> Column:
+    """The sum of a document's real lines, or of one side of a journal; nulls and no lines count 0."""
+    lines = real_lines("amount")
+    if posting_type:
+        sided = real_lines("amount", "journal.posting_type")
+        lines = F.filter(sided, lambda line: line["posting_type"] == posting_type)
     zero = F.lit(0).cast(MONEY_TOTAL)
-    return F.coalesce(F.aggregate("doc_lines", zero, add), zero)
+    return F.aggregate(lines["amount"], zero, lambda running, amount: (running + or_zero(amount)).cast(MONEY_TOTAL))
 
 
 def newest_copies(documents: DataFrame, *attributes: Column | str) -> DataFrame:
@@ -63,23 +85,27 @@ def newest_copies(documents: DataFrame, *attributes: Column | str) -> DataFrame:
     return keep_last(copies, DOCUMENT_KEY, COPY_ORDER)
 
 
-def document_lines(documents: DataFrame) -> DataFrame:
-    """One row per real line: the header, ``line``, ``line_pos`` among all lines, ``txn_id`` and ``acc_id``.
+def document_lines(documents: DataFrame, entities: Collection[str], *fields: str) -> DataFrame:
+    """One row per real line of the given entities: the header, ``txn_id``, ``line_pos`` and ``line``'s fields.
 
-    ``acc_id`` is the account that the line itself names; see :func:`with_item_accounts` for the others.
+    ``acc_id`` is the account that the line itself names, and ``item_id`` the item that decides it instead;
+    see :func:`with_item_accounts`.
     """
-    entity = F.col("entity")
-    account_ref = (
-        F.when(entity == "JournalEntry", F.col("line.journal.account_ref"))
-        .when(entity == "Deposit", F.col("line.deposit.account_ref"))
-        .when(~entity.isin(*SALES), F.col("line.account_expense.account_ref"))
+
+    def references(details: Mapping[str, str], field: str) -> Column:
+        listed = [entity for entity in entities if entity in details]
+        per_entity = [F.when(F.col("entity") == each, F.col(f"doc_lines.{details[each]}.{field}")) for each in listed]
+        return F.coalesce(*per_entity, F.array().cast("array<string>"))
+
+    lines = line_fields(
+        *fields, account_ref=references(ACCOUNT_DETAILS, "account_ref"), item_ref=references(ITEM_DETAILS, "item_ref")
     )
+    keys = {"txn_id": "doc_id", "acc_id": "line.account_ref", "item_id": "line.item_ref"}
     return (
-        documents.select("*", F.posexplode("doc_lines").alias("line_pos", "line"))
+        of_kind(documents, entities)
+        .select("*", F.posexplode(lines).alias("line_pos", "line"))
         .where(is_real_line(F.col("line")))
-        .withColumns(
-            {"line_pos": F.col("line_pos") + 1, "txn_id": prefixed("doc_id"), "acc_id": prefixed(account_ref)}
-        )
+        .withColumns({"line_pos": F.col("line_pos") + 1, **{name: prefixed(ref) for name, ref in keys.items()}})
         .drop("doc_lines")
     )
 
@@ -89,17 +115,13 @@ def with_item_accounts(lines: DataFrame, item_accounts: DataFrame) -> DataFrame:
 
     ``item_accounts`` has one row per tenant and item. An unknown item leaves the line without an account.
     """
-    is_sale = F.col("entity").isin("Invoice", "SalesReceipt")
-    item_ref = F.when(is_sale, F.col("line.sales_item.item_ref")).when(
-        F.col("entity") == "Bill", F.col("line.item_expense.item_ref")
-    )
     acc_id = (
-        F.when(is_sale, F.col("income_acc_id"))
-        .when(F.isnotnull("item_id"), F.col("expense_acc_id"))
-        .otherwise(F.col("acc_id"))
+        F.when(F.isnull("item_id"), F.col("acc_id"))
+        .when(F.col("entity").isin(*SALES), F.col("income_acc_id"))
+        .otherwise(F.col("expense_acc_id"))
     )
-    found = lookup(lines.withColumn("item_id", prefixed(item_ref)), item_accounts, ["tenant", "item_id"])
-    return found.withColumn("acc_id", acc_id).drop("item_id", "income_acc_id", "expense_acc_id")
+    found = lookup(lines, item_accounts, ["tenant", "item_id"])
+    return found.withColumn("acc_id", acc_id).drop("income_acc_id", "expense_acc_id")
 
 
 def _line_fact(lines: DataFrame, *own_columns: Column | str) -> DataFrame:
@@ -123,7 +145,7 @@ def _line_fact(lines: DataFrame, *own_columns: Column | str) -> DataFrame:
 def sales_lines(documents: DataFrame, item_accounts: DataFrame) -> DataFrame:
     """The lines of invoices, sales receipts and credit memos; credit memos get no account."""
     return _line_fact(
-        with_item_accounts(document_lines(of_kind(documents, SALES)), item_accounts),
+        with_item_accounts(document_lines(documents, SALES, "description", "amount", "sales_item"), item_accounts),
         prefixed("department_ref").alias("farm_id"),
         prefixed("customer_ref").alias("customer_id"),
         prefixed("class_ref").alias("class_id"),
@@ -142,8 +164,9 @@ def sales_lines(documents: DataFrame, item_accounts: DataFrame) -> DataFrame:
 
 def payable_lines(documents: DataFrame, item_accounts: DataFrame) -> DataFrame:
     """The lines of bills and vendor credits; a credit's item lines get no account."""
+    lines = document_lines(documents, PAYABLES, "description", "amount", "account_expense", "item_expense")
     return _line_fact(
-        with_item_accounts(document_lines(of_kind(documents, PAYABLES)), item_accounts),
+        with_item_accounts(lines, item_accounts),
         prefixed("department_ref").alias("farm_id"),
         prefixed("vendor_ref").alias("vendor_id"),
         prefixed("sales_term_ref").alias("term_id"),
@@ -170,7 +193,7 @@ def cash_lines(documents: DataFrame) -> DataFrame:
         for field in ("party_ref", "party_type")
     )
     return _line_fact(
-        document_lines(of_kind(documents, CASH)),
+        document_lines(documents, CASH, "description", "amount", "account_expense", "deposit"),
         prefixed("department_ref").alias("farm_id"),
         prefixed("bank_account_ref").alias("bank_acc_id"),
         "acc_id",
@@ -188,7 +211,7 @@ def cash_lines(documents: DataFrame) -> DataFrame:
 def journal_lines(documents: DataFrame) -> DataFrame:
     """The debit and credit lines of journal entries; ``posting_type`` does not sign the amount."""
     return _line_fact(
-        document_lines(of_kind(documents, JOURNALS)),
+        document_lines(documents, JOURNALS, "description", "amount", "journal"),
         prefixed("line.journal.department_ref").alias("farm_id"),
         "line.journal.posting_type",
         "acc_id",
@@ -202,9 +225,9 @@ def journal_lines(documents: DataFrame) -> DataFrame:
 
 def line_links(documents: DataFrame, item_accounts: DataFrame) -> DataFrame:
     """Which payments and other transactions touch which accounts: one row per line and linked transaction."""
-    linked = of_kind(documents, LINKED).where(F.array_size("linked_txn") > 0)
+    linked = documents.where(F.array_size("linked_txn") > 0)
     return (
-        with_item_accounts(document_lines(linked), item_accounts)
+        with_item_accounts(document_lines(linked, LINKED), item_accounts)
         .select("*", F.posexplode("linked_txn").alias("link_index", "link"))
         .where("link.txn_id IS NOT NULL")
         .select(

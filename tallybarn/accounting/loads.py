@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallybarn.accounting.accounts import LIST_DIMENSIONS
 from tallybarn.accounting.aging import AGING_REPORTS
-from tallybarn.accounting.documents import CASH, DOCUMENT_ENTITIES, PAYABLES, SALES, is_real_line, newest_copies
+from tallybarn.accounting.documents import CASH, DOCUMENT_ENTITIES, PAYABLES, SALES, newest_copies, real_lines
 from tallybarn.accounting.ledgers import LEDGERS, in_light_load
 from tallybarn.functions.dates import utc_date
 from tallybarn.functions.json import is_valid_json
@@ -143,11 +143,11 @@ def unknown_references(documents: DataFrame, entries: DataFrame, pages: DataFram
 
     in_header = [tagged(entity, F.array_compact(F.array(*fields))) for entity, fields in HEADER_REFERENCES.items()]
     in_lines = [
-        tagged(entity, F.array_compact(F.concat(*[f"real_lines.{field}" for field in fields])))
+        tagged(entity, F.array_compact(real_lines(reference=F.col(f"doc_lines.{field}"))["reference"]))
         for entity, fields in LINE_REFERENCES.items()
+        for field in fields
     ]
-    with_lines = documents.withColumn("real_lines", F.coalesce(F.filter("doc_lines", is_real_line), F.array()))
-    current = newest_copies(with_lines, "txn_date", F.concat(*in_header, *in_lines).alias("references"))
+    current = newest_copies(documents, "txn_date", F.concat(*in_header, *in_lines).alias("references"))
     uses = stack(
         [
             current.selectExpr("tenant", "txn_date AS used_on", "inline(references)"),

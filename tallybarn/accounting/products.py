@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybarn.accounting.documents import SALES, is_real_line, newest_copies, of_kind
+from tallybarn.accounting.documents import SALES, newest_copies, of_kind, real_lines
 from tallybarn.accounting.masters import newest_records
 from tallybarn.functions.keys import prefixed
 from tallybarn.functions.money import MONEY_TOTAL, negate_if, or_zero, total
@@ -16,11 +16,7 @@ from tallybarn.operators.trees import subtree_totals
 
 def item_sales(documents: DataFrame) -> DataFrame:
     """``own_sales`` per tenant and item in the newest copies of sales documents, credit memos negative."""
-
-    def sale(line: Column) -> Column:
-        return F.struct(line["sales_item"]["item_ref"].alias("item_ref"), line["amount"].alias("amount"))
-
-    sold = F.transform(F.filter("doc_lines", is_real_line), sale).alias("sold")
+    sold = real_lines("sales_item.item_ref", "amount").alias("sold")
     return (
         newest_copies(of_kind(documents, SALES), sold)
         .select("tenant", "entity", F.inline("sold"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybarn.accounting.accounts import bank_accounts, by_account_id, flag_accounts
-from tallybarn.accounting.documents import CASH, document_lines, is_real_line, of_kind, with_item_accounts
+from tallybarn.accounting.documents import CASH, document_lines, is_real_line, line_fields, with_item_accounts
 from tallybarn.functions.dates import week_of
 from tallybarn.functions.keys import prefixed
 from tallybarn.functions.money import MONEY_TOTAL, total
@@ -56,13 +56,13 @@ def explaining_accounts(
     among the ``keys``, a transaction that documents know under several types gets an account for each.
     """
     is_journal = F.col("entity") == "JournalEntry"
-    ranked = of_kind(documents, SOURCES).withColumns(
+    ranked = documents.withColumns(
         {
             "source_rank": F.array_position(F.lit(list(SOURCES)), F.col("entity")).cast("int"),
-            "first_line_pos": F.array_position(F.transform("doc_lines", is_real_line), True),
+            "first_line_pos": F.array_position(F.transform(line_fields(), is_real_line), True),
         }
     )
-    lines = document_lines(ranked).where(is_journal | (F.col("line_pos") == F.col("first_line_pos")))
+    lines = document_lines(ranked, SOURCES).where(is_journal | (F.col("line_pos") == F.col("first_line_pos")))
     bank_legs = bank_accounts(chart).where(~rules["journal_bank"].scoped("tenant").fits("acc_id"))
     lines = flag_accounts(lines, bank_legs, "on_bank").where(~(is_journal & F.col("on_bank")))
 
@@ -180,5 +180,5 @@ def cash_postings(stored: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def cash_candidates(documents: DataFrame) -> DataFrame:
     """The lines of purchases and deposits as candidates for the postings of :func:`cash_postings`."""
-    lines = document_lines(of_kind(documents, CASH))
+    lines = document_lines(documents, CASH)
     return lines.selectExpr("txn_id", "entity", "txn_date", "doc_seq", "line_pos", "acc_id AS activity_acc_id")

@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybarn.accounting.documents import document_lines, newest_copies, of_kind
+from tallybarn.accounting.documents import is_real_line, line_fields, newest_copies, of_kind
 from tallybarn.finance.allocation import COW_CALF, FEEDLOT, class_label
+from tallybarn.functions.keys import prefixed
 from tallybarn.learning.bayes import features, magnitude
 from tallybarn.operators.joins import lookup
 
@@ -16,14 +17,18 @@ from tallybarn.operators.joins import lookup
 def expense_lines(documents: DataFrame) -> DataFrame:
     """The account-based lines of current bills and purchases, labelled with their account, a model per tenant."""
     party = F.coalesce("vendor_ref", "party_ref").alias("party")
-    current = newest_copies(of_kind(documents, ["Bill", "Purchase"]), "txn_date", party, "doc_lines")
-    clues = features("line.description", party="party", size=magnitude("line.amount"))
+    lines = line_fields("description", "amount", "account_expense.account_ref").alias("lines")
     return (
-        document_lines(current)
-        .where("acc_id IS NOT NULL")
+        newest_copies(of_kind(documents, ["Bill", "Purchase"]), "txn_date", party, lines)
+        .select("*", F.posexplode("lines").alias("line_index", "line"))
+        .where(is_real_line(F.col("line")) & F.isnotnull("line.account_ref"))
         .select(
-            "doc_seq", "line_pos", "txn_date", F.col("tenant").alias("scope"), F.col("acc_id").alias("label"),
-            clues.alias("features"),
+            "doc_seq",
+            (F.col("line_index") + 1).alias("line_pos"),
+            "txn_date",
+            F.col("tenant").alias("scope"),
+            prefixed("line.account_ref").alias("label"),
+            features("line.description", party="party", size=magnitude("line.amount")).alias("features"),
         )
     )
 

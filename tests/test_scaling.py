@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tallybarn.operators.dedupe import keep_last
 from tallybarn.operators.joins import lookup
+from tallybarn.plans.banking import activity_account_map
 from tallybarn.plans.books import Books
+from tallybarn.plans.quality import dangling_references, document_ledger_reconciliation
 from tests.support import data_dir
 
 SPLIT_SMALL_PARTITIONS = {
@@ -48,6 +50,12 @@ def test_the_actuals_scan_only_the_ledger_rows_and_columns_that_they_need(spark)
     assert "memo" not in scan and "party_name" not in scan
 
 
+@pytest.mark.parametrize("report", [activity_account_map, dangling_references, document_ledger_reconciliation])
+def test_reports_on_documents_scan_only_the_nested_fields_that_they_need(spark, report):
+    scans = [line for line in plan_of(report(spark, data_dir("sf0.001"))).splitlines() if "doc_lines:" in line]
+    assert scans and not any("description" in scan or "unit_price" in scan for scan in scans)
+
+
 def test_the_curated_ledger_needs_no_shuffle_of_postings(spark):
     assert "SortMergeJoin" not in plan_of(Books(spark, data_dir("sf0.001")).allocated_ledger)
 
