@@ -1,13 +1,11 @@
 -- The landed copies that have no lines or do not add up.
 -- uses: line_totals
 WITH summed AS (
-    SELECT doc_seq, tenant, entity, doc_id, line_count,
-        if(entity = 'JournalEntry', debits, total_amt) AS expected,
-        if(entity = 'JournalEntry', credits, line_total) AS found
-    FROM txn_documents JOIN line_totals USING (doc_seq)
+    SELECT doc_seq, tenant, entity, doc_id, line_count, 'unbalanced' AS mismatch, debits AS expected, credits AS found
+    FROM txn_documents JOIN line_totals USING (doc_seq) WHERE entity = 'JournalEntry'
+    UNION ALL
+    SELECT doc_seq, tenant, entity, doc_id, line_count, 'total_differs', total_amt, line_total
+    FROM txn_documents JOIN line_totals USING (doc_seq) WHERE entity <> 'JournalEntry'
 )
-SELECT doc_seq, tenant, entity, doc_id,
-    CASE WHEN line_count = 0 THEN 'no_lines' WHEN entity = 'JournalEntry' THEN 'unbalanced'
-        ELSE 'total_differs' END AS finding,
-    expected, found
+SELECT doc_seq, tenant, entity, doc_id, if(line_count = 0, 'no_lines', mismatch) AS finding, expected, found
 FROM summed WHERE line_count = 0 OR abs(expected - found) > 0.01
