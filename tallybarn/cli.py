@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--only", choices=["profit_loss", "payables"], help="refresh one part of the accounting tables")
     run.add_argument("--if-due", dest="force", action="store_false", help="skip time tracking on its days off")
     run.add_argument("--files-per-batch", type=int, help="bound the batches of a streaming job")
+    run.add_argument("--fail-on", nargs="+", metavar="FINDING", help="exit with an error if these found anything")
     run.add_argument("--fiscal-year", type=int, help="the year to forecast")
 
     show = commands.add_parser("show", help="print a published table")
@@ -80,9 +81,13 @@ def _run(parser: argparse.ArgumentParser, given: dict) -> None:
     report_dir = None if "output_dir" in accepted else options.pop("output_dir", None)
     if refused := sorted(options.keys() - accepted.keys()):
         parser.error(f"{given['job']} takes no {', '.join(refused)}")
+    if "fail_on" in given and not ("output_dir" in options and options.get("write", True)):
+        parser.error("--fail-on needs a job that publishes to --output")
 
     spark = build_session(given["master"])
     result = job(spark, given["source"], **options)
     if report_dir:
         result = Warehouse(spark, report_dir).replace(given["job"], result)
     result.show(given["rows"])
+    if failed := [name for name in given.get("fail_on", ()) if Warehouse(spark, given["output_dir"]).found(name)]:
+        raise SystemExit(f"{given['job']} has findings: {', '.join(failed)}")

@@ -31,6 +31,8 @@ from tallybarn.storage import Storage
 log = logging.getLogger(__name__)
 
 LOGGED_FINDINGS = 5
+# The columns in which a check says that a row is in order.
+VERDICT_COLUMNS = ("passed", "is_single")
 
 
 @dataclass(frozen=True)
@@ -127,6 +129,13 @@ class Warehouse:
         """Publish all of ``findings`` as table ``findings/<name>``, and log the first few."""
         return log_findings(name, self.replace(f"findings/{name}", findings))
 
+    def found(self, name: str) -> bool:
+        """Whether ``findings/<name>`` holds anything; where a check lists its passes too, any failure."""
+        findings = self.read(f"findings/{name}")
+        for verdict in set(VERDICT_COLUMNS) & set(findings.columns):
+            findings = findings.where(~F.col(verdict))
+        return not findings.isEmpty()
+
     def superseded(self, name: str) -> list[str]:
         """The table's write folders that its current version does not use."""
         version = self._current(name)

@@ -107,3 +107,10 @@ def test_the_command_line_lists_runs_shows_and_exports(spark, tmp_path, capsys):
     assert rows_of(read_typed_csv(spark, str(tmp_path / "csv"), table.schema.toDDL())) == rows_of(table)
     with pytest.raises(SystemExit):
         main(["run", "unit_rollup", "--source", data_dir("sf0.001"), "--light"])
+
+
+def test_the_command_line_fails_on_the_named_findings_only_if_there_are_any(spark, tmp_path):
+    command = ["run", "herd_shares", "--output", str(tmp_path / "out"), "--fail-on", "sites_without_shares", "--source"]
+    main([*command, data_dir("sf0.001")])
+    with pytest.raises(SystemExit, match="sites_without_shares"):
+        main([*command, landing(tmp_path, business_rules=supplied("business_rules"))])

@@ -73,6 +73,12 @@ def test_findings_are_stored_whole_and_logged_in_part(spark, warehouse, caplog):
     assert len([record for record in caplog.records if record.levelname == "WARNING"]) == 6
 
 
+def test_a_check_that_lists_its_passes_has_found_only_its_failures(spark, warehouse):
+    for verdicts, found in (("(true)", False), ("(true), (false)", True)):
+        warehouse.report("check", spark.sql(f"VALUES {verdicts} AS t (passed)"))
+        assert warehouse.found("check") is found
+
+
 def test_a_version_file_is_never_overwritten(spark, tmp_path):
     storage, path = Storage(spark, str(tmp_path)), str(tmp_path / "1.json")
     storage.create_text(path, "première")
