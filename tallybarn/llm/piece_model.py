@@ -2,6 +2,9 @@
 
 The file is a protocol buffer. Its few fields of interest are read straight from the wire format, by the
 numbers that ``sentencepiece_model.proto`` gives them, so no generated code is needed.
+
+One difference remains. Where a unigram model can spell a text by the same pieces in two orders, their scores tie,
+and SentencePiece's single-precision sums may favour the other order.
 """
 
 from __future__ import annotations
@@ -86,7 +89,9 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
     tokenizer.decoder = decoders.Sequence(undo)
     symbols = sorted((piece.text for piece in model.pieces if piece.kind == USER_DEFINED), key=len, reverse=True)
     if symbols:
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("|".join(map(re.escape, symbols))), "isolated")
+        # Symbols are cut out and looked up whole, so what lies between them must not spell a byte piece.
+        cuts = ["|".join(map(re.escape, symbols)), r"\A<(?=0x\h\h>\z)"]
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split(Regex(c), "isolated") for c in cuts])
     return tokenizer
 
 
