@@ -6,12 +6,18 @@ import os
 from importlib.resources import files
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybarn.llm.chat import format_chats
 from tallybarn.llm.copies import group_exact_copies
+from tallybarn.llm.jaccard import group_near_copies
 from tallybarn.llm.mixing import plan_mix
 from tallybarn.llm.pieces import PieceCodec, encode
+from tallybarn.llm.search import top_inner_products
+from tallybarn.llm.sharding import pack_shards
+from tallybarn.llm.substrings import remove_repeated_passages
+from tallybarn.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 PIECE_MODEL = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -42,13 +48,84 @@ def sentencepiece_tokens(spark: SparkSession, source_dir: str, model_path: str |
     return encode(documents, load_codec(spark, model_path), check_round_trip=True, check_parity=True)
 
 
+def substring_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the 50-word passages that an earlier one has."""
+    cut = remove_repeated_passages(read_corpus(spark, source_dir, "documents"), width=50)
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def jaccard_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's group of near copies, linked at a similarity of 0.75 between their 5-word shingles."""
+    return group_near_copies(read_corpus(spark, source_dir, "documents"), threshold=0.75, width=5)
+
+
 def exact_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every document, the one that stays among those that differ from it in white space only."""
     return group_exact_copies(read_corpus(spark, source_dir, "documents")).withColumnRenamed("digest", "text_sha256")
 
 
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others, on components in 256ths."""
+
+    def quantised(component: Column) -> Column:
+        scaled = 256 * component.cast("double")
+        return F.when(F.abs(scaled) < float("inf"), F.floor(scaled))
+
+    vectors = read_corpus(spark, source_dir, "embeddings").withColumn("embedding", F.transform("embedding", quantised))
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def packed_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in 40 shards of nearly equal bytes, equal texts together."""
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    rows = read_corpus(spark, source_dir, "documents").select(
+        "doc_id",
+        (F.length(content).cast("long") + 16).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.unhex(F.sha2(content, 256)).alias("digest"),
+    )
+    return pack_shards(rows, F.col("digest"), F.col("size"), shards=40).select(
+        "row.doc_id",
+        "row.size",
+        "row.text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def formatted_chats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every conversation in ChatML, after the cheapest repair that makes its turns legal."""
+    return format_chats(read_corpus(spark, source_dir, "conversations"))
+
+
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from every document."""
     plan = plan_mix(read_corpus(spark, source_dir, "documents"), SOURCE_WEIGHTS)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def held_out() -> Column:
+    """Whether a row is in the fifth of the documents whose labels are never learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def fit_on_training_labels(spark: SparkSession, documents: DataFrame, source_dir: str) -> ToxicityModel:
+    """The toxicity model of the labels that are not held out."""
+    return fit_toxicity(documents, read_corpus(spark, source_dir, "labels").where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's toxicity score, and whether its label was kept from the model."""
+    documents = read_corpus(spark, source_dir, "documents")
+    return score_toxicity(documents, fit_on_training_labels(spark, documents, source_dir)).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "toxic_log_likelihood",
+        "ordinary_log_likelihood",
+    )
