@@ -120,7 +120,7 @@ def with_item_accounts(lines: DataFrame, item_accounts: DataFrame) -> DataFrame:
         .when(F.col("entity").isin(*SALES), F.col("income_acc_id"))
         .otherwise(F.col("expense_acc_id"))
     )
-    found = lookup(lines, item_accounts, ["tenant", "item_id"])
+    found = lookup(lines, item_accounts, ["tenant", "item_id"], spread="doc_seq")
     return found.withColumn("acc_id", acc_id).drop("income_acc_id", "expense_acc_id")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tallybarn.accounting.accounts import by_account_id, flag_accounts
 from tallybarn.accounting.ledgers import revalue
 from tallybarn.finance.segments import MISSING, UNCLASSIFIED
-from tallybarn.functions.dates import fiscal_year, month_name
+from tallybarn.functions.dates import FIRST_FISCAL_MONTH, fiscal_year, month_name
 from tallybarn.functions.money import negate_if, total
 from tallybarn.functions.text import trim_white_space
 from tallybarn.operators.joins import lookup
@@ -98,7 +99,7 @@ def rule_usage(stored: DataFrame, rules: Rules, rule_table: DataFrame) -> DataFr
 def monthly_totals(ledger: DataFrame, first_fiscal_year: int) -> DataFrame:
     """Per location, account and fiscal month: ``amount_cad`` as displayed, ``postings``, ``last_txn_date``."""
     return (
-        ledger.where(F.col("fiscal_year") >= first_fiscal_year)
+        ledger.where(F.col("txn_date") >= date(first_fiscal_year - 1, FIRST_FISCAL_MONTH, 1))
         .groupBy(*ACTUALS_KEY)
         .agg(
             total("amount_display").alias("amount_cad"),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,9 @@ from pyspark.sql import functions as F
 _KEY_HASH = "_key_hash"
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", spread: str | None = None
+) -> DataFrame:
     """Join ``dimension`` to ``facts`` on equally named ``keys``; a null key matches nothing.
 
     There is no broadcast hint: Spark broadcasts the dimension when its size is under
@@ -18,12 +22,19 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     splits the partitions of hot keys, but only in a join that has both shuffles to itself. A dimension
     that was just grouped by the keys, or a grouping by them that follows, would share one. Joining on a
     hash of the keys as well keeps the shuffles private, and so keeps hot keys splittable.
+
+    Where many facts have a null key, name a column that tells them apart as ``spread``. They are then dealt
+    out by it, instead of meeting in one task only to match nothing.
     """
     if how in ("left_semi", "left_anti"):
         # Only the left side of such a join can be split, so the right must not repeat a hot key.
         dimension = dimension.select(*keys).distinct()
     key_hash = F.xxhash64(*keys)
-    joined = facts.withColumn(_KEY_HASH, key_hash).join(
+    fact_hash = key_hash
+    if spread:
+        keyless = reduce(or_, map(F.isnull, keys))
+        fact_hash = F.when(keyless, F.xxhash64(spread)).otherwise(key_hash)
+    joined = facts.withColumn(_KEY_HASH, fact_hash).join(
         dimension.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how
     )
     return joined.drop(_KEY_HASH)

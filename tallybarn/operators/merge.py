@@ -1,4 +1,8 @@
-"""Ways to fold a batch into stored history. Each gives the same result when the batch comes twice."""
+"""Ways to fold a batch into stored history. Each gives the same result when the batch comes twice.
+
+The few rows that decide a merge are written out before they are joined back. Spark would guess their size from
+the facts that they sum up, and shuffle those; a table is broadcast by its measured size.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallybarn.operators.dedupe import keep_last
 from tallybarn.operators.joins import lookup
+from tallybarn.operators.lineage import materialize
 from tallybarn.operators.schema import require_same_columns
 
 
@@ -35,16 +40,16 @@ def replace_from_date(
     """
     require_same_columns(stored, batch)
     first_day = F.min(day) if since is None else F.min(F.least(day, F.lit(since)))
-    cutoffs = batch.groupBy(*scope).agg(first_day.alias("_cutoff"))
+    cutoffs = materialize(batch.groupBy(*scope).agg(first_day.alias("_cutoff")))
     dated = lookup(stored, cutoffs, scope) if scope else stored.withColumn("_cutoff", cutoffs.scalar())
     kept = dated.where(F.isnull("_cutoff") | (F.col(day) < F.col("_cutoff")))
     return kept.select(*stored.columns).unionByName(batch)
 
 
 def newest_groups(rows: DataFrame, group: Sequence[str], version: str) -> DataFrame:
-    """Keep the rows that carry their group's highest ``version``."""
-    newest = rows.groupBy(*group).agg(F.max(version).alias(version))
-    return lookup(rows, newest, [*group, version], "left_semi").select(*rows.columns)
+    """Keep the rows that carry their group's highest ``version``. The rows are read twice."""
+    newest = materialize(rows.groupBy(*group).agg(F.max(version).alias(version)))
+    return lookup(rows, newest, [*group, version], "inner").select(*rows.columns)
 
 
 def replace_groups(stored: DataFrame, batch: DataFrame, group: Sequence[str], version: str) -> DataFrame:

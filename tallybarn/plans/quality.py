@@ -64,7 +64,8 @@ def check_join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
 def dangling_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the accounts, items, parties, farms, users and job codes that are used but were never landed."""
     books = Books(spark, source_dir)
-    entries = timesheets.surviving(timesheets.sightings(books.landed("timesheet_pulls")))
+    needed = [*timesheets.SIGHTING_KEY, "page_id", "work_date", "user_id", "jobcode_id"]
+    entries = timesheets.surviving(timesheets.sightings(books.landed("timesheet_pulls").select(*needed)))
     return loads.unknown_references(
         books.landed("txn_documents"), entries, books.landed("entity_pages"), books.landed("setup_lists")
     )

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from tallybarn.operators.concurrency import concurrently
 from tallybarn.operators.joins import lookup
+from tallybarn.operators.lineage import materialize
 from tallybarn.operators.merge import replace_groups, upsert
+from tallybarn.operators.schema import empty_table
 from tallybarn.plans.books import Books
 from tallybarn.settings import DEFAULTS, Settings
 from tallybarn.sources.pages import RECORD_ORDER
+from tallybarn.sources.schemas import TABLES
 from tallybarn.sources.tables import read_table
 from tallybarn.sources.warehouse import Warehouse
 from tallybarn.workforce import staff, timesheets
@@ -40,8 +43,9 @@ def time_ingest_run(
     books, warehouse = Books(spark, source_dir, settings), Warehouse(spark, output_dir)
     if not force and settings.as_of.weekday() not in RUN_DAYS:
         log.info("time tracking is not due on %s", settings.as_of)
-        stored = warehouse.read("timesheets") if warehouse.exists("timesheets") else books.timesheets.limit(0)
-        return stored.drop("week_month")
+        if warehouse.exists("timesheets"):
+            return warehouse.read("timesheets").drop("week_month")
+        return timesheets.entries(empty_table(spark, TABLES["timesheet_pulls"]))
 
     pulls, pages = books.landed("timesheet_pulls"), books.landed("entity_pages")
     refreshes = {
@@ -68,7 +72,7 @@ def _merge_pulls(warehouse: Warehouse, pulls: DataFrame) -> DataFrame:
     """
     landed = pulls.groupBy(*timesheets.PULL_KEY).agg(F.count("*").alias("row_count"))
     if warehouse.exists("log/applied_pulls"):
-        landed = lookup(landed, warehouse.read("log/applied_pulls"), landed.columns, "left_anti")
+        landed = materialize(lookup(landed, warehouse.read("log/applied_pulls"), landed.columns, "left_anti"))
         pulls = lookup(pulls, landed, timesheets.PULL_KEY, "left_semi")
     batch = timesheets.entries(pulls).withColumn("week_month", F.trunc("week_of", "month"))
     replace_weeks = partial(replace_groups, group=timesheets.WEEK_KEY, version="pulled_on")

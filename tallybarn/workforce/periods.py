@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallybarn.functions.dates import iso_date
 from tallybarn.operators.intervals import covered_days, day_index
 from tallybarn.operators.joins import lookup
+from tallybarn.operators.lineage import materialize
 from tallybarn.operators.rules import Rules
 from tallybarn.settings import Settings
 from tallybarn.sources.sheets import cell_under
@@ -55,10 +56,10 @@ def place_in_periods(rows: DataFrame, day: str, calendar: DataFrame, rules: Rule
 def unify_fiscal_years(placed: DataFrame) -> DataFrame:
     """Give all rows of a period and shift the highest fiscal year among them, so no period is cut in two.
 
-    There are few periods, so their years are aggregated and joined back instead of using a window.
+    There are few periods, so their years are written out and joined back, which moves none of the rows.
     """
     keys = ["shift_days", "pp_name"]
-    years = placed.groupBy(*keys).agg(F.max("fiscal_year").alias("period_year"))
+    years = materialize(placed.groupBy(*keys).agg(F.max("fiscal_year").alias("period_year")))
     unified = lookup(placed, years, keys).withColumn("fiscal_year", F.coalesce("period_year", "fiscal_year"))
     return unified.drop("period_year")
 

@@ -15,6 +15,7 @@ from tallybarn.functions.money import or_zero
 from tallybarn.operators.dedupe import keep_last
 from tallybarn.operators.intervals import overlapping_pairs
 from tallybarn.operators.joins import lookup
+from tallybarn.operators.lineage import materialize
 from tallybarn.operators.merge import newest_groups
 
 PULL_DAYS = 21
@@ -42,7 +43,7 @@ def sightings(pulls: DataFrame) -> DataFrame:
 
 def surviving(seen: DataFrame) -> DataFrame:
     """The sightings of the latest pull that has entries in their week."""
-    return newest_groups(seen, WEEK_KEY, "pulled_on")
+    return newest_groups(materialize(seen), WEEK_KEY, "pulled_on")
 
 
 def entries(pulls: DataFrame) -> DataFrame:
@@ -87,8 +88,9 @@ def weekly_hours(seen: DataFrame) -> DataFrame:
 
 def revisions(pulls: DataFrame) -> DataFrame:
     """The entries whose duration changed between pulls, or that a later pull no longer holds."""
-    seen = sightings(pulls.select(*SIGHTING_KEY, "page_id", "work_date", or_zero("duration").alias("seconds")))
-    deciding = seen.groupBy(*WEEK_KEY).agg(F.max("pulled_on").alias("deciding_pull"))
+    seconds = or_zero("duration").alias("seconds")
+    seen = materialize(sightings(pulls.select(*SIGHTING_KEY, "page_id", "work_date", seconds)))
+    deciding = materialize(seen.groupBy(*WEEK_KEY).agg(F.max("pulled_on").alias("deciding_pull")))
     # One entry has at most one sighting per pull day, so this window stays small.
     earlier_seconds = F.lag("seconds").over(Window.partitionBy("tenant", "timesheet_id").orderBy("pulled_on"))
     return (

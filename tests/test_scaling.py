@@ -5,11 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallybarn.accounting.documents import with_item_accounts
 from tallybarn.operators.dedupe import keep_last
 from tallybarn.operators.joins import lookup
+from tallybarn.operators.lineage import materialize
+from tallybarn.operators.merge import replace_from_date
 from tallybarn.plans.banking import activity_account_map
 from tallybarn.plans.books import Books
 from tallybarn.plans.quality import dangling_references, document_ledger_reconciliation
+from tallybarn.workforce.periods import unify_fiscal_years
+from tallybarn.workforce.timesheets import surviving
 from tests.support import data_dir
 
 SPLIT_SMALL_PARTITIONS = {
@@ -70,3 +75,28 @@ def test_nothing_is_broadcast_by_force_joined_in_loops_or_sent_to_python(spark,
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(getattr(Books(spark, data_dir("sf0.001")), table))
     assert not re.search("Broadcast|Cartesian|Python|Arrow", plan)
+
+
+@pytest.mark.parametrize(
+    "step",
+    [unify_fiscal_years, surviving, lambda rows: replace_from_date(rows, rows, "pulled_on", ["tenant"])],
+    ids=["fiscal years", "deciding pulls", "cutoffs"],
+)
+def test_facts_stay_in_place_when_their_own_few_totals_are_joined_back(spark, configure, step):
+    facts = hot_rows(spark).selectExpr(
+        "value", "'T' AS tenant", "5 AS shift_days", "string(key % 9) AS pp_name", "key % 9 AS week_of",
+        "key % 2 AS pulled_on", "key % 2 AS fiscal_year",
+    )
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    plan = plan_of(step(materialize(facts)))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_lines_without_an_item_form_no_hot_key(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    lines = spark.range(8000).selectExpr(
+        "id AS doc_seq", "'T' AS tenant", "'Bill' AS entity", "'T1' AS acc_id", "if(id = 0, 'T2', NULL) AS item_id"
+    )
+    items = spark.sql("SELECT 'T' AS tenant, 'T2' AS item_id, 'T3' AS income_acc_id, 'T4' AS expense_acc_id")
+    per_task = with_item_accounts(lines, items).groupBy(F.spark_partition_id()).agg(F.count("acc_id")).collect()
+    assert sum(count for _, count in per_task) == 8000 and max(count for _, count in per_task) < 1200
