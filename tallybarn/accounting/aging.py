@@ -10,13 +10,26 @@ from pyspark.sql import functions as F
 
 from tallybarn.accounting import tenants
 from tallybarn.functions.dates import iso_date
+from tallybarn.functions.json import is_valid_json
 from tallybarn.functions.keys import prefixed
 from tallybarn.functions.money import MONEY, MONEY_TOTAL, rate, to_cad, total
 from tallybarn.operators.joins import lookup
+from tallybarn.operators.lineage import materialize
+from tallybarn.operators.merge import stack
 from tallybarn.operators.rules import Rules
-from tallybarn.sources.reports import cell_id, cell_positions, cell_text, header_cell, name_cells, top_nodes
+from tallybarn.sources.reports import (
+    at_any_depth,
+    cell_id,
+    cell_positions,
+    cell_text,
+    header_cell,
+    name_cells,
+    top_nodes,
+)
+from tallybarn.sources.warehouse import partition_values
 
 AGING_REPORTS = ("AP", "AR")
+SNAPSHOT_KEY = ("report", "tenant", "report_date")
 # The order of an open item's cells, with and without a location.
 LAYOUTS = {
     "full": (
@@ -29,14 +42,54 @@ LAYOUTS = {
 }
 
 
-def open_items(
-    files: DataFrame, rules: Rules, fx_rate: Decimal, reports: Sequence[str] = AGING_REPORTS
-) -> DataFrame:
-    """One row per open item and snapshot day. Only ``amount`` is converted, not ``open_balance``."""
+def report_items(files: DataFrame, rules: Rules, fx_rate: Decimal) -> DataFrame:
+    """One row per open item and snapshot day, and one with the body as ``unread`` per file that is not JSON.
+
+    Only ``amount`` is converted, not ``open_balance``.
+    """
+    return at_any_depth(files, lambda each: _typed_items(each, rules, fx_rate))
+
+
+def open_items(rows: DataFrame) -> DataFrame:
+    """The items among :func:`report_items`."""
+    return rows.where("unread IS NULL").drop("unread")
+
+
+def latest_items(files: DataFrame, rules: Rules, fx_rate: Decimal) -> DataFrame:
+    """The open items of each tenant's latest snapshots, far enough back to include one that has any.
+
+    The days are listed without reading a body. Older days are parsed, in growing steps, only for the tenants
+    and reports whose later ones were empty.
+    """
+    age = F.row_number().over(Window.partitionBy("report", "tenant").orderBy(F.desc("report_date")))
+    waiting = materialize(files.select(*SNAPSHOT_KEY).distinct().withColumn("age", age))
+    found, reach = [], 1
+    while True:
+        days = waiting.where(F.col("age") <= reach)
+        dates = partition_values(days, "report_date")
+        if found and not dates:
+            return stack(found)
+        chosen = lookup(files.where(F.col("report_date").isin(dates)), days, SNAPSHOT_KEY, "left_semi")
+        found.append(open_items(report_items(chosen, rules, fx_rate)))
+        waiting = lookup(waiting.where(F.col("age") > reach), found[-1], ["report", "tenant"], "left_anti")
+        reach *= 2
+
+
+def snapshot_days(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """The snapshots that have a readable file, empty ones too, and whether they are ``complete``."""
+    counts = stack([files.selectExpr(*SNAPSHOT_KEY), rows.where("unread IS NOT NULL").select(*SNAPSHOT_KEY, "file_id")])
+    return (
+        counts.groupBy(*SNAPSHOT_KEY)
+        .agg(F.count_if(F.isnull("file_id")).alias("landed"), F.count("file_id").alias("unreadable"))
+        .where("landed > unreadable")
+        .selectExpr(*SNAPSHOT_KEY, "unreadable = 0 AS complete")
+    )
+
+
+def _typed_items(files: DataFrame, rules: Rules, fx_rate: Decimal) -> DataFrame:
     layout = F.when(tenants.report_layout(rules) != "full", "no_location")
     items = (
-        files.where(F.col("report").isin(*reports))
-        .withColumns({"country": tenants.country(rules), "positions": cell_positions(layout, LAYOUTS)})
+        files.withColumns({"country": tenants.country(rules), "positions": cell_positions(layout, LAYOUTS)})
         .select("*", F.posexplode(_bucketed_items()).alias("item_index", "item"))
         .select("*", "item.*")
     )
@@ -63,20 +116,25 @@ def open_items(
         _number("open_balance", MONEY).alias("open_balance"),
         to_cad(amount, tenants.books_in_usd(), rate(fx_rate)).alias("amount_cad"),
         rate(fx_rate).alias("fx_rate"),
+        "unread",
     )
 
 
 def _bucketed_items() -> Column:
     """The ``age_bucket`` and ``cells`` of a report's items. The last top-level node is the total."""
 
+    def item(age_bucket: Column, cells: Column, unread: Column) -> Column:
+        return F.struct(age_bucket.alias("age_bucket"), cells.alias("cells"), unread.alias("unread"))
+
     def items_of(bucket: Column) -> Column:
         rows = F.filter(bucket["Rows"]["Row"], lambda node: node["type"] == "Data")
-        age_bucket = header_cell(bucket)["value"].alias("age_bucket")
-        items = F.transform(rows, lambda node: F.struct(age_bucket, node["ColData"].alias("cells")))
+        items = F.transform(rows, lambda node: item(header_cell(bucket)["value"], node["ColData"], nothing))
         return F.coalesce(items, F.array())
 
+    nothing = F.lit(None).cast("string")
     but_last = F.reverse(F.filter(F.reverse(top_nodes("body", levels=2)), lambda _, position: position > 0))
-    return F.flatten(F.transform(but_last, items_of))
+    rejected = F.when(~is_valid_json("body"), F.array(item(nothing, F.lit(None), F.col("body"))))
+    return F.coalesce(F.flatten(F.transform(but_last, items_of)), rejected)
 
 
 def _number(name: str, data_type: str) -> Column:
@@ -110,20 +168,26 @@ def largest_balances(items: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-def movements(items: DataFrame) -> DataFrame:
+def movements(items: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The transactions that were opened, closed or changed from each snapshot of a tenant to its next.
 
     Each item is stated once under its own day, as the balance after, and once under the next snapshot
-    day, as the balance before. One grouping then compares all neighbouring days, with no self-join.
+    day, as the balance before. One grouping then compares all neighbouring days, with no self-join. Where
+    ``complete`` is false, one of the two days has an unreadable file, which may be all that moved the item.
     """
-    snapshot = ["report", "tenant", "report_date"]
     in_order = Window.partitionBy("report", "tenant").orderBy("report_date")
-    days = items.select(*snapshot).distinct().withColumns(
-        {"day_before": F.lag("report_date").over(in_order), "day_after": F.lead("report_date").over(in_order)}
+    days = snapshots.withColumns(
+        {
+            "day_before": F.lag("report_date").over(in_order),
+            "day_after": F.lead("report_date").over(in_order),
+            "whole_before": F.col("complete") & F.lag("complete").over(in_order),
+            "whole_after": F.col("complete") & F.lead("complete").over(in_order),
+        }
     )
-    sides = lookup(items.where("txn_id IS NOT NULL"), days, snapshot, "inner").selectExpr(
+    sides = lookup(items.where("txn_id IS NOT NULL"), materialize(days), SNAPSHOT_KEY, "inner").selectExpr(
         "report", "tenant", "txn_id", "open_balance",
-        "stack(2, day_before, report_date, true, report_date, day_after, false) AS (from_date, to_date, is_after)",
+        """stack(2, day_before, report_date, true, whole_before, report_date, day_after, false, whole_after)
+           AS (from_date, to_date, is_after, complete)""",
     )
     is_after, balance = F.col("is_after"), F.col("open_balance")
     movement = F.when(F.bool_and(is_after), "opened").when(~F.bool_or(is_after), "closed").otherwise("changed")
@@ -134,6 +198,7 @@ def movements(items: DataFrame) -> DataFrame:
             movement.alias("movement"),
             total(F.when(~is_after, balance), MONEY_TOTAL).alias("balance_before"),
             total(F.when(is_after, balance), MONEY_TOTAL).alias("balance_after"),
+            F.bool_and("complete").alias("complete"),
         )
         .where("movement <> 'changed' OR balance_before <> balance_after")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from decimal import Decimal
 
@@ -16,8 +17,17 @@ from tallybarn.functions.keys import prefixed
 from tallybarn.functions.money import CONVERTED, MONEY, negate_if, or_zero, rate, to_cad
 from tallybarn.functions.text import blank_to_null
 from tallybarn.operators.joins import lookup
+from tallybarn.operators.merge import stack
 from tallybarn.operators.rules import Rules
-from tallybarn.sources.reports import cell_id, cell_positions, cell_text, name_cells, report_leaves
+from tallybarn.sources.reports import (
+    FILE_COLUMNS,
+    at_any_depth,
+    cell_id,
+    cell_positions,
+    cell_text,
+    name_cells,
+    report_leaves,
+)
 
 # The order of a posting's cells, per report and layout; the first layout is the default.
 LAYOUTS = {
@@ -54,21 +64,26 @@ CELL_IDS = {
 BILL_PAYMENT_SPELLINGS = ("Bill Payment (Cheque)", "Bill Payment (Check)")
 OPENING_BALANCE = "Beginning Balance"
 ACCOUNT_NUMBER_LENGTH = 6
-# More postings than this do not fit in the 2 GB that one text value can have.
-MAX_LEAVES_PER_FILE = 1 << 26
+_FILE_DETAILS = ("report", "report_date", "unread")
 
 
 def report_rows(files: DataFrame, ledger: str, rules: Rules) -> DataFrame:
     """One typed row per ``Data`` node of the ledger's reports, with the ``problem`` that bars it, if any.
 
-    Opening balances are not postings and are left out.
+    Opening balances are not postings and are left out. A file that is not valid JSON gives one row with its
+    body as ``unread``. The rows are computed once, so postings and findings come from the same parse.
     """
+    return at_any_depth(files, lambda each: typed_leaves(each, ledger, rules))
+
+
+def typed_leaves(files: DataFrame, ledger: str, rules: Rules) -> DataFrame:
+    """The plan behind :func:`report_rows`, as deep as Spark's JSON parser goes."""
     positions = cell_positions(tenants.report_layout(rules), LAYOUTS[ledger])
     leaves = (
         files.where(F.col("report") == ledger)
         .withColumns({"country": tenants.country(rules), "positions": positions})
         .select("*", F.posexplode(report_leaves("body")).alias("leaf_index", "leaf"))
-        .selectExpr("file_id", "leaf_index + 1 AS leaf_no", "tenant", "country", "positions", "leaf.*")
+        .selectExpr(*FILE_COLUMNS, "leaf_index + 1 AS leaf_no", "country", "positions", "leaf.*")
     )
     names = LAYOUTS[ledger]["full"]
     fields = {}
@@ -98,6 +113,7 @@ def report_rows(files: DataFrame, ledger: str, rules: Rules) -> DataFrame:
             "country",
             *[value.alias(name) for name, value in fields.items()],
             problem.alias("problem"),
+            *_FILE_DETAILS,
         )
     )
     if ledger == "GL":
@@ -107,17 +123,17 @@ def report_rows(files: DataFrame, ledger: str, rules: Rules) -> DataFrame:
 
 def postings(rows: DataFrame, chart: DataFrame, fx_rate: Decimal) -> DataFrame:
     """The report rows that are sound, as a signed ledger in Canadian dollars."""
-    return revalue(rows.where("problem IS NULL").drop("problem"), chart, fx_rate)
+    return revalue(rows.where("problem IS NULL").drop("problem", *_FILE_DETAILS), chart, fx_rate)
 
 
 def malformed_postings(rows: DataFrame) -> DataFrame:
     """The report rows that :func:`postings` leaves out."""
-    return rows.where("problem IS NOT NULL")
+    return rows.where("problem IS NOT NULL AND unread IS NULL").drop(*_FILE_DETAILS)
 
 
 def postings_per_file(files: DataFrame, ledger: str, rows: DataFrame) -> DataFrame:
     """How many postings each of the ledger's files gave, and how many of its rows were set aside."""
-    counts = rows.groupBy("file_id").agg(
+    counts = rows.where("unread IS NULL").groupBy("file_id").agg(
         F.count_if(F.isnull("problem")).alias("postings"), F.count("problem").alias("malformed")
     )
     listed = files.where(F.col("report") == ledger).select("file_id", "tenant", "report_date")
@@ -168,7 +184,14 @@ def as_batch_rows(fresh: DataFrame, ledger: str) -> DataFrame:
 
 
 def as_landed_rows(merged: DataFrame) -> DataFrame:
-    """The merged ledger in the shape of the landed one. Postings from reports get a negative ``row_id``."""
-    from_report = -(F.col("source_id") * MAX_LEAVES_PER_FILE + F.col("leaf_no"))
-    row_id = F.when(F.col("origin") == "stored", F.col("source_id")).otherwise(from_report)
+    """The merged ledger in the shape of the landed one.
+
+    ``row_id`` becomes text: a stored posting's own, or a report's file and leaf, like ``1712:3``.
+    """
+    row_id = F.concat_ws(":", "source_id", F.when(F.col("origin") == "batch", F.col("leaf_no")))
     return merged.select(row_id.alias("row_id"), "*").drop("origin", "source_id", "leaf_no", "amount_adj", "amount_cad")
+
+
+def as_one_ledger(fresh: Mapping[str, DataFrame]) -> DataFrame:
+    """Ledgers built from reports, by their names, together under the merged ledger's key."""
+    return stack(as_batch_rows(rows, name) for name, rows in fresh.items())

@@ -19,7 +19,7 @@ from tallybarn.operators.joins import lookup
 from tallybarn.operators.merge import stack
 from tallybarn.settings import Settings
 from tallybarn.sources.pages import LISTED_ENTITIES, page_records
-from tallybarn.sources.reports import report_leaves
+from tallybarn.sources.reports import FILE_COLUMNS, at_any_depth, report_leaves
 
 EXPECTED_SOURCES = (*DOCUMENT_ENTITIES, "Account", *LIST_DIMENSIONS, *LISTED_ENTITIES, *LEDGERS, *AGING_REPORTS)
 # For the tables that hold several kinds of source: the column that tells them apart, and its values.
@@ -51,24 +51,23 @@ def audit_landing(
     def plain(rows: DataFrame) -> DataFrame:
         return rows.selectExpr("tenant", "entity AS source_name", "true AS readable", "1 AS records")
 
-    def with_bodies(rows: DataFrame, source: str, records: Column) -> DataFrame:
-        return rows.withColumn("readable", is_valid_json("body")).select(
-            "tenant", F.col(source).alias("source_name"), "readable", records.alias("records")
-        )
+    def leaf_counts(files: DataFrame) -> DataFrame:
+        def summary(leaves: Column) -> Column:
+            return F.struct(F.array_size(leaves).alias("leaves"), F.get(leaves, 0)["unread"].alias("unread"))
+
+        return files.select(*FILE_COLUMNS, F.inline(F.transform(F.array(report_leaves("body")), summary)))
 
+    listed = pages.where(F.col("entity").isin(*LISTED_ENTITIES)).withColumn("readable", is_valid_json("body"))
+    counted = at_any_depth(reports.where(F.col("report").isin(*LEDGERS, *AGING_REPORTS)), leaf_counts)
     landed = stack(
         [
             plain(documents.where(F.col("entity").isin(*DOCUMENT_ENTITIES))),
             plain(setup_lists.where(F.col("entity").isin("Account", *LIST_DIMENSIONS))),
-            with_bodies(
-                pages.where(F.col("entity").isin(*LISTED_ENTITIES)),
-                "entity",
-                F.when(F.col("readable"), F.json_array_length("body")),
+            listed.selectExpr(
+                "tenant", "entity AS source_name", "readable", "if(readable, json_array_length(body), 0) AS records"
             ),
-            with_bodies(
-                reports.where(F.col("report").isin(*LEDGERS, *AGING_REPORTS)),
-                "report",
-                F.array_size(report_leaves("body")),
+            counted.withColumn("readable", F.isnull("unread")).selectExpr(
+                "tenant", "report AS source_name", "readable", "if(readable, leaves, 0) AS records"
             ),
         ]
     )

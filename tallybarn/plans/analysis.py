@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybarn.accounting import aging, firms, masters, products, settlements, statistics
-from tallybarn.operators.lineage import materialize
 from tallybarn.plans.books import Books
 from tallybarn.settings import DEFAULTS, Settings
 from tallybarn.sources.tables import read_table
@@ -18,13 +17,15 @@ def account_month_balances(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_open_balances(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List each tenant's ten largest creditors and debtors, with how much of their balance is overdue."""
-    return aging.largest_balances(Books(spark, source_dir, settings).open_items)
+    books = Books(spark, source_dir, settings)
+    return aging.largest_balances(aging.latest_items(books.aging_files, books.rules, settings.fx_rate))
 
 
 def aging_movements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show which payables and receivables were opened, closed or changed between neighbouring snapshots."""
-    items = Books(spark, source_dir).open_items.select("report", "tenant", "report_date", "txn_id", "open_balance")
-    return aging.movements(materialize(items))
+    books = Books(spark, source_dir)
+    rows = aging.report_items(books.aging_files, books.rules, books.settings.fx_rate)
+    return aging.movements(aging.open_items(rows), aging.snapshot_days(books.aging_files, rows))
 
 
 def payment_delays(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -65,8 +65,9 @@ class Books:
         return fx.daily_rates(self.provider_quotes, self.settings.fx_rate)
 
     @shared_property
-    def open_items(self) -> DataFrame:
-        return aging.open_items(self.landed("report_files"), self.rules, self.settings.fx_rate)
+    def aging_files(self) -> DataFrame:
+        files = self.landed("report_files")
+        return files.where(files["report"].isin(*aging.AGING_REPORTS))
 
     # Accounts and items
 

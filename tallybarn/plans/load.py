@@ -5,6 +5,7 @@ from __future__ import annotations
 import dataclasses
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tallybarn.operators.lineage import materialize
 from tallybarn.operators.merge import replace_from_date, stack
 from tallybarn.plans.books import Books
 from tallybarn.settings import DEFAULTS, Settings
-from tallybarn.sources.pages import unreadable_pages
+from tallybarn.sources.pages import parsed_pages, unreadable_pages
 from tallybarn.sources.reports import unreadable_files
 from tallybarn.sources.tables import check_columns
 from tallybarn.sources.warehouse import Warehouse, partition_values
@@ -109,12 +110,12 @@ class Load:
         self, table: str, entity: str, conform: Callable[[DataFrame], DataFrame], id_column: str
     ) -> DataFrame:
         """Publish a dimension that lands as monthly pulls: its snapshots, a current copy, its unreadable pages."""
-        pages = self.books.landed("entity_pages")
+        pages = materialize(parsed_pages(self.books.landed("entity_pages"), entity))
         month = F.trunc("pulled_on", "month").alias(_MONTH)
 
         def publish() -> DataFrame:
             records = conform(pages).select("*", month)
-            landed = pages.where(F.col("entity") == entity).select(month)
+            landed = pages.select(month)
             snapshots = self.warehouse.replace_snapshots(f"{table}_snapshots", records, landed).drop(_MONTH)
             self.warehouse.replace(table, masters.current_members(snapshots, id_column))
             return snapshots
@@ -155,47 +156,38 @@ class Load:
         table = LEDGER_TABLES[ledger]
         light = light and self.warehouse.exists(table)
         files = self._recent_reports() if light else self.books.landed("report_files")
-
-        def publish() -> DataFrame:
-            rows = materialize(ledgers.report_rows(files, ledger, self.books.rules))
-            fresh = ledgers.postings(rows, self.books.chart, self.books.settings.fx_rate)
-            return self._together(
-                lambda: self._merge_ledger(table, fresh, ["tenant"]) if light else self._replace_ledger(table, fresh),
-                lambda: self.warehouse.report(f"{table}_malformed", ledgers.malformed_postings(rows)),
-                lambda: self.warehouse.replace(f"log/{table}_files", ledgers.postings_per_file(files, ledger, rows)),
-            )
-
+        rows = ledgers.report_rows(files, ledger, self.books.rules)
+        fresh = ledgers.postings(rows, self.books.chart, self.books.settings.fx_rate)
         return self._together(
-            publish, lambda: self.warehouse.report(f"{table}_unreadable", unreadable_files(files, [ledger]))
+            lambda: self._merge_ledger(table, fresh, ["tenant"]) if light else self._replace_ledger(table, fresh),
+            lambda: self.warehouse.report(f"{table}_malformed", ledgers.malformed_postings(rows)),
+            lambda: self.warehouse.report(f"{table}_unreadable", unreadable_files(rows)),
+            lambda: self.warehouse.replace(f"log/{table}_files", ledgers.postings_per_file(files, ledger, rows)),
         )
 
     def merged_ledgers(self) -> DataFrame:
         """Both stored ledgers with the recent reports merged in; the first run starts from the landed ones."""
         books = self.books
         check_columns(books.spark, books.source_dir, "ledger_postings")
-        files = self._recent_reports()
-        rows = materialize(
-            stack(ledgers.as_batch_rows(ledgers.report_rows(files, name, books.rules), name) for name in LEDGER_TABLES)
-        )
+        read = partial(ledgers.report_rows, self._recent_reports(), rules=books.rules)
+        parsed = self.all_of({name: partial(read, name) for name in LEDGER_TABLES})
+        rows = ledgers.as_one_ledger(parsed)
         batch = ledgers.postings(rows, books.chart, books.settings.fx_rate)
         seed = ledgers.as_stored_rows(books.stored_postings)
         return self._together(
             lambda: self._merge_ledger("merged_ledgers", batch, ["ledger", "tenant"], seed),
             lambda: self.warehouse.report("merged_ledgers_malformed", ledgers.malformed_postings(rows)),
-            lambda: self.warehouse.report("merged_ledgers_unreadable", unreadable_files(files, ledgers.LEDGERS)),
+            lambda: self.warehouse.report("merged_ledgers_unreadable", stack(map(unreadable_files, parsed.values()))),
         )
 
     def aging(self, reports: Sequence[str] = aging.AGING_REPORTS) -> DataFrame:
         """One snapshot per report and day; days that the landed files lack are kept."""
-        files = self.books.landed("report_files")
-
-        def publish() -> DataFrame:
-            items = aging.open_items(files, self.books.rules, self.books.settings.fx_rate, reports)
-            landed = files.where(F.col("report").isin(*reports)).select("report", "report_date")
-            return self.warehouse.replace_snapshots("aging_snapshots", items, landed)
-
+        files = self.books.aging_files.where(F.col("report").isin(*reports))
+        rows = aging.report_items(files, self.books.rules, self.books.settings.fx_rate)
+        landed = files.select("report", "report_date")
         return self._together(
-            publish, lambda: self.warehouse.report("aging_snapshots_unreadable", unreadable_files(files, reports))
+            lambda: self.warehouse.replace_snapshots("aging_snapshots", aging.open_items(rows), landed),
+            lambda: self.warehouse.report("aging_snapshots_unreadable", unreadable_files(rows)),
         )
 
     def _recent_reports(self) -> DataFrame:

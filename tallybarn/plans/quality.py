@@ -10,7 +10,6 @@ from tallybarn.banking import activity
 from tallybarn.finance import allocation, budget, coverage, ledger
 from tallybarn.finance.statement import STATEMENT_KEY
 from tallybarn.operators.grain import grain_summary
-from tallybarn.operators.lineage import materialize
 from tallybarn.operators.merge import stack
 from tallybarn.plans.books import Books
 from tallybarn.settings import DEFAULTS, Settings
@@ -133,5 +132,5 @@ def document_ledger_reconciliation(spark: SparkSession, source_dir: str) -> Data
 def ledger_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare fresh reports with the stored profit-and-loss ledger: what was added, removed or changed."""
     books = Books(spark, source_dir)
-    fresh = materialize(books.fresh_ledger("PL").select("tenant", "txn_date", "txn_id", "acc_id", "amount"))
+    fresh = books.fresh_ledger("PL").select("tenant", "txn_date", "txn_id", "acc_id", "amount")
     return controls.restatements(books.stored_postings.where("ledger = 'PL'"), fresh)

@@ -34,24 +34,37 @@ KEYED_ENTITIES = {
     "groups": "id: string, name: string, active: boolean, manager_ids: array<string>",
 }
 
+PAGE_COLUMNS = ("page_id", "tenant", "entity", "pulled_on")
 # Among the records of one id, the newest is the last in this order.
 RECORD_ORDER = ("pulled_on", "page_id", "record_pos")
 
 
+def parsed_pages(pages: DataFrame, entity: str) -> DataFrame:
+    """The entity's pages with their ``records``; ``body`` stays only where it is not JSON of the entity's shape.
+
+    The functions below take these in place of landed pages, so a job that stores them parses each body once.
+    """
+    if "records" in pages.columns:
+        return pages
+    parsed = pages.where(F.col("entity") == entity).withColumn("records", _records(entity))
+    return parsed.withColumn("body", F.when(F.isnull("records"), F.col("body")))
+
+
 def page_records(pages: DataFrame, entity: str) -> DataFrame:
     """One row per record on the entity's pages: the page's columns, ``record_pos`` from 1, and ``record``.
 
-    A body that is not valid JSON of the entity's shape gives no rows.
+    Records of id-keyed objects have their ``record_key`` too. A body that is not valid JSON of the entity's
+    shape gives no rows.
     """
-    exploded = pages.where(F.col("entity") == entity).select(
-        "page_id", "tenant", "entity", "pulled_on", F.posexplode(_records(entity)).alias("record_pos", "record")
-    )
+    records = F.col("records") if "records" in pages.columns else _records(entity)
+    names = ("record_pos", "record_key", "record") if entity in KEYED_ENTITIES else ("record_pos", "record")
+    exploded = pages.where(F.col("entity") == entity).select(*PAGE_COLUMNS, F.posexplode(records).alias(*names))
     return exploded.withColumn("record_pos", F.col("record_pos") + 1)
 
 
 def unreadable_pages(pages: DataFrame, entity: str) -> DataFrame:
     """The entity's pages, whole, that :func:`page_records` cannot read."""
-    return pages.where((F.col("entity") == entity) & _records(entity).isNull())
+    return parsed_pages(pages, entity).where("body IS NOT NULL").select(*PAGE_COLUMNS, "body")
 
 
 def latest_pull(pages: DataFrame, entity: str) -> DataFrame:
@@ -61,5 +74,5 @@ def latest_pull(pages: DataFrame, entity: str) -> DataFrame:
 
 def _records(entity: str) -> Column:
     if entity in KEYED_ENTITIES:
-        return F.map_values(parse_json("body", f"map<string, struct<{KEYED_ENTITIES[entity]}>>"))
+        return parse_json("body", f"map<string, struct<{KEYED_ENTITIES[entity]}>>")
     return parse_json("body", f"array<struct<{LISTED_ENTITIES[entity]}>>")

@@ -3,20 +3,30 @@
 Spark has no recursive schema. A pass therefore parses a few levels and keeps whatever lies deeper as
 JSON text, in its place in the list of leaves; ``aggregate`` repeats passes on the same row until no
 text is left. The tree is read in one map stage, in text order, with no shuffle and no Python worker.
+
+Spark's parser itself stops at about 330 nested sections. :func:`at_any_depth` gives those files a second reading.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybarn.functions import ColumnOrName, bind
+from tallybarn.functions import ColumnOrName, bind, column
 from tallybarn.functions.json import is_valid_json, parse_json
 from tallybarn.functions.text import blank_to_null
+from tallybarn.operators.lineage import materialize
+from tallybarn.sources import deep_reports
+
+cloudpickle.register_pickle_by_value(deep_reports)
 
+FILE_COLUMNS = ("file_id", "tenant", "report", "report_date")
+# Spark's JSON parser takes any text with fewer containers than this.
+_PARSER_DEPTH = 990
 _FIRST_PASS_LEVELS = 4
 # Each step of ``aggregate`` copies all leaves, whether or not work is left, so further passes of one level
 # come in growing batches that are skipped whole. Together they go deeper than Spark's JSON parser does.
@@ -43,10 +53,11 @@ def header_cell(node: Column) -> Column:
 
 
 def report_leaves(body: ColumnOrName) -> Column:
-    """The ``Data`` nodes of a report in text order; null if the body is invalid or has no nodes.
+    """The ``Data`` nodes of a report in text order; null if it has no nodes.
 
     Each is a struct of its ``cells``, the ``label`` of the nearest header above it, and ``header_id``,
-    the nearest non-empty header id above it.
+    the nearest non-empty header id above it. A body that the parser rejects gives one entry, with itself as
+    ``unread``.
     """
     nothing = F.lit(None).cast("string")
     entries = _descend(top_nodes(body, _FIRST_PASS_LEVELS), nothing, nothing, _FIRST_PASS_LEVELS)
@@ -63,23 +74,39 @@ def report_leaves(body: ColumnOrName) -> Column:
         steps = F.array_repeat(F.lit(True), F.when(has_unread(found), passes).otherwise(0))
         return F.aggregate(steps, found, lambda current, _: F.flatten(F.transform(current, open_entry)))
 
-    def complete(found: Column) -> Column:
-        return F.when(has_unread(found), F.raise_error("a report is nested too deeply")).otherwise(found)
-
     def read_the_rest(found: Column) -> Column:
-        finished = F.aggregate(F.lit(list(_FURTHER_PASSES)), found, run_passes, complete)
+        finished = F.aggregate(F.lit(list(_FURTHER_PASSES)), found, run_passes)
         return F.when(has_unread(found), finished).otherwise(found)
 
-    return bind(entries, read_the_rest)
+    rejected = F.when(~is_valid_json(body), _entry(F.lit(None), nothing, nothing, column(body)))
+    return F.coalesce(bind(entries, read_the_rest), rejected)
+
+
+def at_any_depth(files: DataFrame, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Compute ``read(files)`` once, and read again in a shallow form the files that were only too deep.
+
+    ``read`` keeps the ``FILE_COLUMNS``, and gives a file that Spark's parser rejects one row with the body as
+    ``unread``. In the result, such rows stand for the files that are not valid JSON.
+    """
+    rows = materialize(read(files))
+    bare = F.regexp_replace("unread", r'"(?:[^"\\]++|\\.)*+"', "")
+    opened, closed = (F.regexp_count(bare, F.lit(brackets)) for brackets in (r"[\[{]", r"[\]}]"))
+    may_be_deep = F.col("unread").isNotNull() & (opened == closed) & (opened >= _PARSER_DEPTH)
+    if rows.where(may_be_deep).isEmpty():
+        return rows
+    shallow = F.udf(deep_reports.shallow_report, "string", useArrow=True)("unread")
+    rewritten = materialize(rows.where(may_be_deep).select(*FILE_COLUMNS, shallow.alias("body")))
+    return rows.where(~may_be_deep).unionByName(materialize(read(rewritten)))
+
+
+def _entry(cells: Column, label: Column, header_id: Column, unread: Column) -> Column:
+    fields = {"cells": cells, "label": label, "header_id": header_id, "unread": unread}
+    return F.array(F.struct(*[value.alias(name) for name, value in fields.items()]))
 
 
 def _descend(nodes: Column, label: Column, header_id: Column, levels: int) -> Column:
     """The leaves of ``nodes`` down to ``levels`` deep, and an entry of ``unread`` text per deeper section."""
 
-    def entry(cells: Column, own_label: Column, own_id: Column, unread: Column) -> Column:
-        fields = {"cells": cells, "label": own_label, "header_id": own_id, "unread": unread}
-        return F.array(F.struct(*[value.alias(name) for name, value in fields.items()]))
-
     def entries_of(node: Column) -> Column:
         header = header_cell(node)
         inner_label = F.when(header.isNull(), label).otherwise(header["value"])
@@ -87,8 +114,8 @@ def _descend(nodes: Column, label: Column, header_id: Column, levels: int) -> Co
         if levels > 1:
             below = _descend(node["Rows"]["Row"], inner_label, inner_id, levels - 1)
         else:
-            below = F.when(node["Rows"].isNotNull(), entry(F.lit(None), inner_label, inner_id, node["Rows"]))
-        leaf = entry(node["ColData"], label, header_id, F.lit(None))
+            below = F.when(node["Rows"].isNotNull(), _entry(F.lit(None), inner_label, inner_id, node["Rows"]))
+        leaf = _entry(node["ColData"], label, header_id, F.lit(None))
         return F.when(node["type"] == "Data", leaf).otherwise(F.coalesce(below, F.array()))
 
     return F.flatten(F.transform(nodes, entries_of))
@@ -120,6 +147,6 @@ def cell_id(name: str) -> Column:
     return blank_to_null(f"{name}_cell.id")
 
 
-def unreadable_files(files: DataFrame, reports: Sequence[str]) -> DataFrame:
-    """The files of the given reports, whole, whose body is not valid JSON."""
-    return files.where(F.col("report").isin(*reports) & ~is_valid_json("body"))
+def unreadable_files(rows: DataFrame) -> DataFrame:
+    """The files, whole, that the rows of :func:`at_any_depth` show not to be valid JSON."""
+    return rows.where("unread IS NOT NULL").selectExpr(*FILE_COLUMNS, "unread AS body")

@@ -9,6 +9,7 @@ from itertools import count
 
 import pytest
 
+from tallybarn.accounting import aging
 from tallybarn.operators.schema import SchemaError
 from tallybarn.plans import accounting, analysis, quality
 from tallybarn.plans.books import Books
@@ -66,6 +67,32 @@ def test_leaves_keep_text_order_and_their_nearest_headers_at_any_depth(spark, tm
     assert_matches_sql(ledger, "silver_profit_loss", source)
 
 
+def nested(file, depth):
+    """The file with the node ``"DEEP"`` replaced by a posting that many sections down."""
+    bottom = json.dumps(section({"value": "500110 Hay", "id": ""}, leaf("2026-01-02", "2", 'deep "]}')))
+    return file | {"body": file["body"].replace('"DEEP"', '{"Rows": {"Row": [' * depth + bottom + "]}}" * depth)}
+
+
+def test_a_report_deeper_than_the_json_parser_goes_is_read_whole(spark, tmp_path):
+    nodes = [section(FEED, leaf("2026-01-01", "1", "first"), "DEEP", leaf("2026-01-03", "3", "last")), "DEEP"]
+    whole, broken = (nested(report("PL", "2026-01-01", *nodes), 20_000) for _ in range(2))
+    # A deliberately damaged copy, made up for the test.
+    broken["body"] = broken["body"].replace('"500110 Hay",', '"500110 Hay"')
+    payables = nested(report("AP", "2026-03-10", section({"value": "Late"}, "DEEP", item("5", "10")), TOTAL), 2000)
+    rules = [rule("country", "any", "", "Canada", tenant="T")]
+    source = landing(tmp_path, report_files=[whole, broken, payables], business_rules=rules)
+    output = Warehouse(spark, str(tmp_path / "out"))
+    assert rows_of(accounting.silver_profit_loss(spark, source, output.root), "leaf_no", "memo", "acc_id", "acc_num") == [
+        (1, "first", "T7", "T500100"),
+        (2, 'deep "]}', "T7", "T500110"),
+        (3, "last", "T7", "T500100"),
+        (4, 'deep "]}', None, "T500110"),
+    ]
+    assert rows_of(output.read("findings/silver_profit_loss_unreadable"), "body") == [(broken["body"],)]
+    assert rows_of(accounting.aging_snapshots(spark, source), "age_bucket", "party_id") == [("Late", "T5")]
+    assert rows_of(quality.load_audit(spark, source).where("source_name = 'PL'"), "unreadable", "records") == [(1, 4)]
+
+
 def test_a_report_of_many_deep_sections_takes_linear_time(spark, tmp_path):
     branch = section(None, section(None, section(None, section(FEED, *[leaf("2026-01-02", "3")] * 10))))
     source = landing(tmp_path, report_files=[report("PL", "2026-01-01", *[branch] * 2000)])
@@ -203,6 +230,16 @@ def test_largest_balances_come_from_the_latest_day_even_if_it_names_no_party(spa
     assert rows_of(top, "report", "party_rank", "party_id") == [("AP", n + 1, party) for n, party in enumerate(ranked)]
 
 
+def test_largest_balances_parse_older_snapshots_only_where_later_ones_are_empty(spark, tmp_path):
+    days = [f"2026-03-0{number}" for number in range(1, 10)]
+    owed = section({"value": "Late"}, item("5", "10"))
+    files = [report("AP", each, owed, TOTAL) for each in days]
+    files += [report("AR", each, *[owed] * (each < "2026-03-09"), TOTAL) for each in days]
+    books = Books(spark, landing(tmp_path, report_files=files))
+    parsed = aging.latest_items(books.aging_files, books.rules, DEFAULTS.fx_rate)
+    assert rows_of(parsed, "report", "report_date") == [("AP", day("2026-03-09")), ("AR", day("2026-03-08"))]
+
+
 def quote(at, provider_rank, rate, pair="USDCAD"):
     quoted_at = datetime.fromisoformat(at).replace(tzinfo=UTC)
     named = {"provider": f"p{provider_rank}", "provider_rank": provider_rank}
@@ -237,12 +274,15 @@ def test_aging_movements_compare_each_snapshot_with_the_next(spark, tmp_path):
         return report("AP", report_date, section({"value": "Late"}, *rows), TOTAL)
 
     files = [snapshot("2026-03-01", a="9", b="5"), snapshot("2026-03-04", a="4", b="5"), snapshot("2026-03-05", c="1")]
+    # An emptied snapshot, and a day of which only a cut-off file landed, made up for the test.
+    files += [snapshot("2026-03-06"), snapshot("2026-03-02") | {"body": "{"}]
     moved = analysis.aging_movements(spark, landing(tmp_path, report_files=files))
     assert rows_of(moved, "to_date", "txn_id", "movement", "balance_before", "balance_after") == [
         (day("2026-03-04"), "Ta", "changed", 9, 4),
         (day("2026-03-05"), "Ta", "closed", 4, 0),
         (day("2026-03-05"), "Tb", "closed", 5, 0),
         (day("2026-03-05"), "Tc", "opened", 0, 1),
+        (day("2026-03-06"), "Tc", "closed", 1, 0),
     ]
 
 

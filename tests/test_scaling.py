@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallybarn.accounting.documents import with_item_accounts
+from tallybarn.accounting.ledgers import report_rows, typed_leaves
 from tallybarn.operators.dedupe import keep_last
 from tallybarn.operators.joins import lookup
 from tallybarn.operators.lineage import materialize
@@ -13,6 +14,7 @@ from tallybarn.operators.merge import replace_from_date
 from tallybarn.plans.banking import activity_account_map
 from tallybarn.plans.books import Books
 from tallybarn.plans.quality import dangling_references, document_ledger_reconciliation
+from tallybarn.sources.reports import unreadable_files
 from tallybarn.workforce.periods import unify_fiscal_years
 from tallybarn.workforce.timesheets import surviving
 from tests.support import data_dir
@@ -66,8 +68,11 @@ def test_the_curated_ledger_needs_no_shuffle_of_postings(spark):
 
 
 def test_a_report_is_parsed_in_one_place(spark):
-    nodes = plan_of(Books(spark, data_dir("sf0.001")).fresh_ledger("PL")).split("\n\n")
+    books = Books(spark, data_dir("sf0.001"))
+    nodes = plan_of(typed_leaves(books.landed("report_files"), "PL", books.rules)).split("\n\n")
     assert len([node for node in nodes if "from_json" in node]) == 1
+    rows = report_rows(books.landed("report_files"), "PL", books.rules)
+    assert "from_json" not in plan_of(rows) + plan_of(unreadable_files(rows))
 
 
 @pytest.mark.parametrize("table", ["income_statement", "workforce_summary", "bank_activity", "fx_rates"])
