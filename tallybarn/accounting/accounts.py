@@ -75,7 +75,8 @@ def by_account_id(accounts: DataFrame, *attributes: Column | str) -> DataFrame:
 def flag_accounts(rows: DataFrame, accounts: DataFrame, flag: str) -> DataFrame:
     """Add boolean column ``flag``: whether the row's ``acc_id`` is one of the given accounts."""
     members = accounts.select("acc_id").distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, members, ["acc_id"]).selectExpr(*rows.columns, f"{flag} IS NOT NULL AS {flag}")
+    own = [f"`{name}`" for name in rows.columns]
+    return lookup(rows, members, ["acc_id"]).selectExpr(*own, f"{flag} IS NOT NULL AS {flag}")
 
 
 def bank_accounts(accounts: DataFrame) -> DataFrame:

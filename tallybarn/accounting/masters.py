@@ -116,6 +116,23 @@ def current_members(records: DataFrame, id_column: str) -> DataFrame:
     return keep_last(latest, ["tenant", id_column], RECORD_ORDER)
 
 
+def pull_digests(pages: DataFrame) -> DataFrame:
+    """For each pull with a history, a ``digest`` of its page ids, which changes when a page is added."""
+    tracked = pages.where(F.col("entity").isin(*HISTORY_NAME_FIELDS))
+    return tracked.groupBy(*_SOURCE, "pulled_on").agg(F.bit_xor(F.xxhash64("page_id")).alias("digest"))
+
+
+def rewind_history(history: DataFrame, changed_pulls: DataFrame) -> DataFrame:
+    """The history as it stood before the earliest of each tenant and entity's changed pulls."""
+    earliest = materialize(changed_pulls.groupBy(*_SOURCE).agg(F.min("pulled_on").alias("since")))
+    return (
+        lookup(history, earliest, _SOURCE)
+        .where("since IS NULL OR valid_from < since")
+        .withColumn("valid_to", F.expr("if(valid_to >= since, NULL, valid_to)"))
+        .drop("since")
+    )
+
+
 def merge_history(pages: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Versions of customers, vendors and items: longest runs of pulls that hold equal tracked values.
 
@@ -126,7 +143,8 @@ def merge_history(pages: DataFrame, history: DataFrame | None = None) -> DataFra
     if history is None:
         return _numbered(_runs(_sightings(pages), pages))
 
-    merged_through = history.groupBy(*_SOURCE).agg(F.max(F.greatest("valid_from", "valid_to")).alias("through"))
+    last_change = F.max(F.greatest("valid_from", "valid_to"))
+    merged_through = materialize(history.groupBy(*_SOURCE).agg(last_change.alias("through")))
     fresh = lookup(pages, merged_through, _SOURCE).where("through IS NULL OR pulled_on > through")
     last_pulls = merged_through.withColumnRenamed("through", "pulled_on")
     still_open = lookup(history.where("valid_to IS NULL"), last_pulls, _SOURCE, "inner")

@@ -9,7 +9,8 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybarn.accounting.masters import merge_history
+from tallybarn.accounting.masters import merge_history, pull_digests, rewind_history
+from tallybarn.operators.joins import lookup
 from tallybarn.plans.load import Load
 from tallybarn.settings import DEFAULTS, Settings
 from tallybarn.sources.tables import read_table
@@ -115,11 +116,19 @@ def dim_vendor(spark: SparkSession, source_dir: str, output_dir: str | None = No
 
 
 def dimension_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge new pulls of customers, vendors and items into their history of versions with validity ranges."""
-    warehouse = Warehouse(spark, output_dir)
-    stored = warehouse.read("dimension_history") if warehouse.exists("dimension_history") else None
-    pages = read_table(spark, source_dir, "entity_pages")
-    return warehouse.replace("dimension_history", merge_history(pages, stored))
+    """Merge new pulls of customers, vendors and items into their history of versions with validity ranges.
+
+    The merged pages are recorded. When a pull gains a page or lands late, the history is rebuilt from that pull
+    on. The record is written last, so a stop before it only repeats the work.
+    """
+    warehouse, pages = Warehouse(spark, output_dir), read_table(spark, source_dir, "entity_pages")
+    landed, stored = pull_digests(pages), None
+    if warehouse.exists("log/history_pulls"):
+        changed = lookup(landed, warehouse.read("log/history_pulls"), landed.columns, "left_anti")
+        stored = rewind_history(warehouse.read("dimension_history"), changed)
+    history = warehouse.replace("dimension_history", merge_history(pages, stored))
+    warehouse.replace("log/history_pulls", landed)
+    return history
 
 
 def fact_sales_lines(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from tallybarn.operators.lineage import materialize
 from tallybarn.operators.rules import Rules
 from tallybarn.settings import DEFAULTS, Settings
 from tallybarn.sources.sheets import sheet_lines
-from tallybarn.sources.tables import read_table
+from tallybarn.sources.tables import read_table, read_whole_table
 from tallybarn.workforce import labour, periods, staff, timesheets
 
 
@@ -39,6 +39,10 @@ class Books:
         """Several tables of the books, with the work that they need done side by side."""
         return concurrently(self.spark, *[partial(getattr, self, name) for name in names])
 
+    def keep_all_stored_columns(self) -> None:
+        """Check the stored ledgers' columns, and carry any further ones into the ledgers built from them."""
+        self.stored_postings = read_whole_table(self.spark, self.source_dir, "ledger_postings")
+
     def sheet(self, name: str) -> DataFrame:
         """The data lines of a hand-kept sheet."""
         return sheet_lines(self.landed("input_sheets"), name)

@@ -15,7 +15,6 @@ from tallybarn.operators.merge import stack
 from tallybarn.plans.books import Books
 from tallybarn.plans.run import Run
 from tallybarn.settings import DEFAULTS, Settings
-from tallybarn.sources.tables import check_columns
 
 # The tables that segment managers receive, and the amount that each is totalled by.
 EXPORTED_AMOUNTS = {
@@ -37,8 +36,8 @@ def gold_ledger(
     Publishes it with all stored columns, along with the account table, the monthly actuals and an extract
     per segment family. Reports mixed exchange rates, and locations that no rule knows.
     """
-    check_columns(spark, source_dir, "ledger_postings")
     run = Run(spark, source_dir, output_dir, settings, write)
+    run.books.keep_all_stored_columns()
     stored, rules = run.books.stored_postings, run.books.rules
 
     def publish() -> None:

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybarn.accounting import accounts, aging, documents, fx, hierarchy, ledgers, loads, masters
-from tallybarn.operators.concurrency import concurrently
+from tallybarn.operators.concurrency import concurrently, shared_property
 from tallybarn.operators.lineage import materialize
 from tallybarn.operators.merge import replace_from_date, stack
+from tallybarn.operators.schema import require_same_columns
 from tallybarn.plans.books import Books
 from tallybarn.settings import DEFAULTS, Settings
 from tallybarn.sources.pages import parsed_pages, unreadable_pages
 from tallybarn.sources.reports import unreadable_files
-from tallybarn.sources.tables import check_columns
 from tallybarn.sources.warehouse import Warehouse, partition_values
 
 log = logging.getLogger(__name__)
@@ -168,12 +168,13 @@ class Load:
     def merged_ledgers(self) -> DataFrame:
         """Both stored ledgers with the recent reports merged in; the first run starts from the landed ones."""
         books = self.books
-        check_columns(books.spark, books.source_dir, "ledger_postings")
+        books.keep_all_stored_columns()
         read = partial(ledgers.report_rows, self._recent_reports(), rules=books.rules)
         parsed = self.all_of({name: partial(read, name) for name in LEDGER_TABLES})
         rows = ledgers.as_one_ledger(parsed)
         batch = ledgers.postings(rows, books.chart, books.settings.fx_rate)
         seed = ledgers.as_stored_rows(books.stored_postings)
+        require_same_columns(seed, batch.drop("amount_adj", "amount_cad"))
         return self._together(
             lambda: self._merge_ledger("merged_ledgers", batch, ["ledger", "tenant"], seed),
             lambda: self.warehouse.report("merged_ledgers_malformed", ledgers.malformed_postings(rows)),
@@ -198,10 +199,10 @@ class Load:
     ) -> DataFrame:
         """Let ``batch`` replace the tail of a published ledger, or of ``seed`` if there is none yet.
 
-        While the exchange rate is the one that the table was converted at, only the years that the
-        batch reaches are rewritten. A new rate restates every year, so light and full loads agree.
+        While the exchange rate and the expense accounts are those that the table was valued by, only the years
+        that the batch reaches are rewritten. A change restates every year, so light and full loads agree.
         """
-        if self.warehouse.stamp(table) != self._rate_stamp():
+        if self.warehouse.stamp(table) != self._valuation:
             stored = self.warehouse.read(table).drop(_YEAR) if self.warehouse.exists(table) else seed
             restated = ledgers.revalue(stored, self.books.chart, self.books.settings.fx_rate)
             return self._replace_ledger(table, replace_from_date(restated, batch, "txn_date", scope))
@@ -211,14 +212,18 @@ class Load:
         tail = self.warehouse.read(table).where(F.col(_YEAR) >= first_year)
         merged = replace_from_date(tail, batch, "txn_date", scope)
         years = partition_values(tail, _YEAR)
-        return self.warehouse.replace_partitions(table, merged, [_YEAR], years, self._rate_stamp()).drop(_YEAR)
+        return self.warehouse.replace_partitions(table, merged, [_YEAR], years, self._valuation).drop(_YEAR)
 
     def _replace_ledger(self, table: str, postings: DataFrame) -> DataFrame:
         by_year = postings.withColumn(_YEAR, F.year("txn_date"))
-        return self.warehouse.replace(table, by_year, [_YEAR], self._rate_stamp()).drop(_YEAR)
-
-    def _rate_stamp(self) -> str:
-        return f"fx_rate={self.books.settings.fx_rate.normalize()}"
+        return self.warehouse.replace(table, by_year, [_YEAR], self._valuation).drop(_YEAR)
+
+    @shared_property
+    def _valuation(self) -> str:
+        """Everything beside a posting itself that its signed and converted amounts depend on."""
+        expenses = accounts.expense_accounts(self.books.chart)
+        digest = expenses.agg(F.sum(F.xxhash64("acc_id").cast("decimal(38,0)"))).first()[0]
+        return f"fx_rate={self.books.settings.fx_rate.normalize()} expense_accounts={digest}"
 
     def _together(self, main: Callable[[], DataFrame], *others: Callable[[], DataFrame]) -> DataFrame:
         """Run a write and those that accompany it at once, and return the first one's table."""

@@ -42,8 +42,8 @@ BUDGET_HEADINGS = {
 }
 
 
-def read_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The files in ``folder`` as the named landed table."""
+def read_files(spark: SparkSession, folder: str, table: str, keep_others: bool = False) -> DataFrame:
+    """The files in ``folder`` as the named landed table; ``keep_others`` keeps a CSV table's further columns."""
     readers = {
         "txn_documents": read_documents,
         "entity_pages": read_pages,
@@ -53,7 +53,9 @@ def read_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
         "budget_rows": read_budgets,
         "input_sheets": read_sheets,
     }
-    return readers[table](spark, folder) if table in readers else read_typed_csv(spark, folder, TABLES[table])
+    if table in readers:
+        return readers[table](spark, folder)
+    return read_typed_csv(spark, folder, TABLES[table], keep_others)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,8 +122,8 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     return headers.unionByName(lines.select("sheet", "line_no", "cells"))
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The columns of ``schema`` from CSV files with one header, picked by name and cast; others are ignored.
+def read_typed_csv(spark: SparkSession, path: str, schema: str, keep_others: bool = False) -> DataFrame:
+    """The columns of ``schema`` from CSV files with one header, picked by name and cast; others go or stay text.
 
     A schema given to Spark's reader would bind by position. A cell that does not fit its type is an error.
     """
@@ -130,7 +132,8 @@ def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return empty_table(spark, fields)
     text = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
     require_columns(text, fields.names, path)
-    return text.select(*[F.col(field.name).cast(field.dataType) for field in fields])
+    others = [f"`{name}`" for name in text.columns if keep_others and name not in fields.names]
+    return text.select(*[F.col(field.name).cast(field.dataType) for field in fields], *others)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

@@ -60,11 +60,17 @@ def stream_table(
     return reader.parquet(f"{source_dir}/{{{name}.parquet}}")
 
 
-def check_columns(spark: SparkSession, source_dir: str, name: str) -> None:
-    """Raise if the stored table lacks a declared column, which a scan would silently read as null."""
-    path = _locate(spark, source_dir, name)
-    if path.endswith(".parquet"):
-        require_columns(spark.read.parquet(path), StructType.fromDDL(TABLES[name]).names, name)
+def read_whole_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Scan a landed table with its declared columns and any others that its files have.
+
+    Raises if it lacks a declared column, which :func:`read_table` would silently read as null.
+    """
+    path, declared = _locate(spark, source_dir, name), StructType.fromDDL(TABLES[name])
+    if not path.endswith(".parquet"):
+        return read_files(spark, path, name, keep_others=True)
+    stored = require_columns(spark.read.option("mergeSchema", True).parquet(path), declared.names, name)
+    others = [field for field in stored.schema if field.name not in declared.names]
+    return spark.read.schema(StructType([*declared, *others])).parquet(path)
 
 
 def fingerprint(spark: SparkSession, source_dir: str, names: Iterable[str]) -> str:

@@ -107,6 +107,18 @@ def test_history_merged_pull_by_pull_equals_history_built_at_once(spark, tmp_pat
     assert rows_of(accounting.dimension_history(spark, source)) == rows_of(history)
 
 
+def test_history_takes_in_a_second_page_and_a_pull_that_lands_late(spark, tmp_path):
+    def history_after(*pages):
+        land(tmp_path, "entity_pages", [page("Vendor", on, [{"Id": each} for each in ids]) for on, ids in pages])
+        history = accounting.dimension_history(spark, str(tmp_path), str(tmp_path / "out"))
+        assert_matches_sql(history, "dimension_history", tmp_path)
+        return rows_of(history.selectExpr("member_id", "month(valid_from)", "month(valid_to)"))
+
+    assert history_after(("2026-01-01", "12"), ("2026-03-01", "1")) == [("T1", 1, None), ("T2", 1, 3)]
+    assert history_after(("2026-03-01", "23")) == [("T1", 1, None), ("T2", 1, None), ("T3", 3, None)]
+    assert history_after(("2026-02-01", "23")) == [("T1", 1, 2), ("T1", 3, None), ("T2", 1, None), ("T3", 2, None)]
+
+
 def test_the_audit_and_the_fanout_check_see_repeats_and_gaps(spark, tmp_path):
     both_ways = line(1, sales_item={"item_ref": "1"}, item_expense={"item_ref": "1"})
     source = landing(

@@ -11,7 +11,7 @@ import pytest
 
 from tallybarn.accounting import aging
 from tallybarn.operators.schema import SchemaError
-from tallybarn.plans import accounting, analysis, quality
+from tallybarn.plans import accounting, analysis, finance, quality
 from tallybarn.plans.books import Books
 from tallybarn.settings import DEFAULTS
 from tallybarn.sources.warehouse import Warehouse
@@ -176,6 +176,23 @@ def test_a_stored_ledger_that_lacks_a_column_is_refused(spark, tmp_path):
         accounting.ledger_light_refresh(spark, source)
 
 
+def test_a_further_stored_column_is_refused_by_the_merge_and_kept_by_the_curated_ledger(spark, tmp_path):
+    stored = supplied("ledger_postings")
+    source = landing(tmp_path, ledger_postings=stored.append_column("approved by", stored["tenant"]))
+    with pytest.raises(SchemaError, match="approved by"):
+        accounting.ledger_light_refresh(spark, source)
+    output = Warehouse(spark, str(tmp_path / "out"))
+    curated = finance.gold_ledger(spark, source, output.root)
+    assert rows_of(output.read("gold_ledger"), "row_id", "approved by") == rows_of(curated, "row_id", "tenant")
+
+
+def test_a_new_expense_account_turns_the_sign_of_kept_postings_too(spark, tmp_path):
+    source, output = landing(tmp_path, ledger_postings=[posting("2023-05-05", "T7", 100)]), str(tmp_path / "out")
+    assert rows_of(accounting.ledger_light_refresh(spark, source, output), "amount_adj") == [(100,)]
+    land(tmp_path, "setup_lists", [account("7", "500100", "Expense")])
+    assert rows_of(accounting.ledger_light_refresh(spark, source, output), "amount_adj", "amount_cad") == [(-100, -100)]
+
+
 def test_restatements_compare_only_the_quarters_that_were_pulled(spark, tmp_path):
     stored = [
         posting("2026-01-05", "T7", 5, txn_id="T9"),
