@@ -14,6 +14,7 @@ from tallybarn.accounting.documents import CASH, DOCUMENT_ENTITIES, PAYABLES, SA
 from tallybarn.accounting.ledgers import LEDGERS, in_light_load
 from tallybarn.functions.dates import utc_date
 from tallybarn.functions.json import is_valid_json
+from tallybarn.functions.keys import PARTY_KINDS
 from tallybarn.functions.money import CONVERTED_TOTAL, or_zero, rate
 from tallybarn.operators.joins import lookup
 from tallybarn.operators.merge import stack
@@ -33,14 +34,21 @@ TABLE_KINDS = {
 # The fields of a document's header, and of its lines, that refer to each kind of master record.
 HEADER_REFERENCES = {
     "Account": ("ap_account_ref", "bank_account_ref"),
+    "Class": ("class_ref",),
     "Customer": ("customer_ref",),
     "Department": ("department_ref",),
+    "Term": ("sales_term_ref",),
     "Vendor": ("vendor_ref",),
 }
 LINE_REFERENCES = {
     "Account": ("account_expense.account_ref", "journal.account_ref", "deposit.account_ref"),
+    "Class": ("sales_item.class_ref", "account_expense.class_ref", "journal.class_ref"),
+    "Customer": ("account_expense.customer_ref",),
+    "Department": ("journal.department_ref",),
     "Item": ("sales_item.item_ref", "item_expense.item_ref"),
 }
+# The line details that, like a purchase's header, have a ``party_ref`` of the kind that ``party_type`` names.
+PARTY_DETAILS = ("journal", "deposit")
 
 
 def audit_landing(
@@ -135,18 +143,34 @@ def _staff_references(timesheets: DataFrame, *carried: str) -> DataFrame:
 
 
 def unknown_references(documents: DataFrame, entries: DataFrame, pages: DataFrame, setup_lists: DataFrame) -> DataFrame:
-    """The ids that current documents and timesheet entries use, but that no landed master record has."""
+    """The ids that current documents and timesheet entries use, but that no landed master record has.
 
-    def tagged(entity: str, ids: Column) -> Column:
-        return F.transform(ids, lambda each: F.struct(F.lit(entity).alias("entity"), each.alias("record_id")))
+    A party whose type is none of vendor, customer and employee can be found nowhere, and is listed as untyped.
+    """
 
-    in_header = [tagged(entity, F.array_compact(F.array(*fields))) for entity, fields in HEADER_REFERENCES.items()]
-    in_lines = [
-        tagged(entity, F.array_compact(real_lines(reference=F.col(f"doc_lines.{field}"))["reference"]))
-        for entity, fields in LINE_REFERENCES.items()
-        for field in fields
-    ]
-    current = newest_copies(documents, "txn_date", F.concat(*in_header, *in_lines).alias("references"))
+    def reference(entity: Column | str, record_id: Column) -> Column:
+        return F.struct(F.lit(entity).alias("entity"), record_id.alias("record_id"))
+
+    def party(party_type: Column, record_id: Column) -> Column:
+        kind = F.lower(party_type)
+        return reference(F.when(kind.isin(*PARTY_KINDS), F.initcap(kind)).otherwise("Untyped party"), record_id)
+
+    def in_lines(entity: str, field: str) -> Column:
+        ids = F.array_compact(real_lines(reference=F.col(f"doc_lines.{field}"))["reference"])
+        return F.transform(ids, lambda each: reference(entity, each))
+
+    def parties_of(detail: str) -> Column:
+        lines = real_lines(f"{detail}.party_type", f"{detail}.party_ref")
+        return F.transform(lines, lambda line: party(line["party_type"], line["party_ref"]))
+
+    references = F.concat(
+        F.array(*[reference(entity, F.col(field)) for entity, fields in HEADER_REFERENCES.items() for field in fields]),
+        F.array(party(F.col("party_type"), F.col("party_ref"))),
+        *[in_lines(entity, field) for entity, fields in LINE_REFERENCES.items() for field in fields],
+        *map(parties_of, PARTY_DETAILS),
+    )
+    filled = F.filter(references, lambda each: each["record_id"].isNotNull())
+    current = newest_copies(documents, "txn_date", filled.alias("references"))
     uses = stack(
         [
             current.selectExpr("tenant", "txn_date AS used_on", "inline(references)"),
@@ -158,7 +182,7 @@ def unknown_references(documents: DataFrame, entries: DataFrame, pages: DataFram
         F.count("*").alias("uses"), F.min("used_on").alias("first_used"), F.max("used_on").alias("last_used")
     )
     listed = setup_lists.selectExpr("tenant", "entity", "list_id AS record_id")
-    known = stack([listed, _record_ids(pages, ["Customer", "Vendor", "Item", "users", "jobcodes"])])
+    known = stack([listed, _record_ids(pages, [*LISTED_ENTITIES, "users", "jobcodes"])])
     return lookup(used, known, keys, "left_anti")
 
 

@@ -25,6 +25,7 @@ REPORTED_COLUMNS = (
     "pillar", "class_name", "memo", "acc_id", "acc_num", "amount", "amount_adj", "amount_cad",
     "amount_display", "record_type",
 )
+RULE_SETS = ("forced_location", "ledger_location", "known_location", "pillar", "ledger_override", "reroute_id")
 ACTUALS_KEY = ("location_name", "acc_num", "acc_id", "fiscal_year", "month_name")
 
 
@@ -34,12 +35,11 @@ def located_postings(stored: DataFrame, rules: Rules) -> DataFrame:
     ``location_raw`` keeps the name before renaming; tenants that book no locations have one forced.
     """
     rules = rules.scoped("tenant", "fiscal_year")
-    return (
-        stored.where("ledger = 'PL'")
-        .withColumns({"fiscal_year": fiscal_year("txn_date"), "month_name": month_name("txn_date")})
-        .withColumn("location_raw", rules["forced_location"].first("tenant", F.col("location_name")))
-        .withColumn("location_name", rules["ledger_location"].map(F.coalesce("location_raw", F.lit(MISSING))))
-    )
+    calendar = {"fiscal_year": fiscal_year("txn_date"), "month_name": month_name("txn_date")}
+    dated = stored.where("ledger = 'PL'").withColumns(calendar)
+    forced = rules["forced_location"].assign(dated, "location_raw", "tenant", F.col("location_name"))
+    named = F.coalesce("location_raw", F.lit(MISSING))
+    return rules["ledger_location"].assign(forced, "location_name", named, named)
 
 
 def classify_postings(stored: DataFrame, chart: DataFrame, rules: Rules, fx_rate: Decimal) -> DataFrame:
@@ -48,14 +48,15 @@ def classify_postings(stored: DataFrame, chart: DataFrame, rules: Rules, fx_rate
     ``amount_adj`` and ``amount_cad`` are signed by the type of the account that was booked, before any
     reroute. Nothing here groups rows, so ``stored`` may be a stream.
     """
+    return _routed(revalue(located_postings(stored, rules), chart, fx_rate), rules)
+
+
+def _routed(located: DataFrame, rules: Rules) -> DataFrame:
     rules = rules.scoped("tenant", "fiscal_year")
-    placed = (
-        revalue(located_postings(stored, rules), chart, fx_rate)
-        .withColumn("location_name", trim_white_space("location_name"))
-        .withColumn("pillar", rules["pillar"].first("location_name", UNCLASSIFIED))
-    )
+    trimmed = located.withColumn("location_name", trim_white_space("location_name"))
+    placed = rules["pillar"].assign(trimmed, "pillar", "location_name", UNCLASSIFIED)
     overridden = rules["ledger_override"].apply_in_order(placed, "location_name")
-    return overridden.withColumn("acc_id", rules["reroute_id"].map("acc_id"))
+    return rules["reroute_id"].assign(overridden, "acc_id", "acc_id", F.col("acc_id"))
 
 
 def sign_for_display(classified: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -73,25 +74,21 @@ def unknown_locations(stored: DataFrame, rules: Rules) -> DataFrame:
 
 
 def rule_usage(stored: DataFrame, rules: Rules, rule_table: DataFrame) -> DataFrame:
-    """For each first-match rule of the ledger, the postings that it decides and the date of the latest."""
-    matched = {
-        "forced_location": F.col("tenant"),
-        "ledger_location": F.coalesce("location_raw", F.lit(MISSING)),
-        "known_location": F.col("location_name"),
-        "pillar": trim_white_space("location_name"),
-        "reroute_id": F.col("acc_id"),
-    }
-    numbered = rules.numbered().scoped("tenant", "fiscal_year")
-    deciding = F.array(*[numbered[name].first(value).cast("bigint") for name, value in matched.items()])
-    used = (
-        located_postings(stored, rules)
-        .groupBy(deciding.alias("rule_nos"))
-        .agg(F.count("*").alias("postings"), F.max("txn_date").alias("last_used"))
-        .withColumn("rule_no", F.explode_outer("rule_nos"))
-        .groupBy("rule_no")
-        .agg(F.sum("postings").alias("postings"), F.max("last_used").alias("last_used"))
+    """For each rule of the ledger, the postings that it is applied to and the date of the latest.
+
+    The curated ledger's own chain of rules is run, traced, over the distinct combinations that it looks at.
+    """
+    usage = [F.sum("postings").alias("postings"), F.max("txn_date").alias("txn_date")]
+    combinations = (
+        stored.withColumns({"postings": F.lit(1), "year": fiscal_year("txn_date")})
+        .groupBy("ledger", "tenant", "year", "location_name", "acc_id")
+        .agg(*usage, F.array().cast("array<bigint>").alias("rule_nos"))
     )
-    return lookup(rule_table.where(F.col("rule_set").isin(*matched)), used, ["rule_no"]).selectExpr(
+    traced = rules.traced("rule_nos").scoped("tenant", "fiscal_year")
+    located = traced["known_location"].assign(located_postings(combinations, traced), "known", "location_name")
+    applied = _routed(located, traced).withColumn("rule_no", F.explode_outer("rule_nos"))
+    used = applied.groupBy("rule_no").agg(*usage).withColumnRenamed("txn_date", "last_used")
+    return lookup(rule_table.where(F.col("rule_set").isin(*RULE_SETS)), used, ["rule_no"]).selectExpr(
         "rule_no", "rule_set", "match_text", "outcome", "coalesce(postings, 0) AS postings", "last_used"
     )
 

@@ -51,6 +51,7 @@ class Rules:
     lines: tuple[Rule, ...]
     tenant: str | None = None
     year: str | None = None
+    trace: str | None = None
 
     @classmethod
     def of(cls, lines: Iterable[Rule]) -> Rules:
@@ -72,9 +73,13 @@ class Rules:
         """The same rules, for rows that hold their tenant and fiscal year in the named columns."""
         return replace(self, tenant=tenant, year=year)
 
-    def numbered(self) -> Rules:
-        """The same rules with their own numbers as outcomes, to find out which rule decides a row."""
-        return replace(self, lines=tuple(rule._replace(outcome=str(rule.rule_no)) for rule in self.lines))
+    def traced(self, trace: str) -> Rules:
+        """The same rules, adding their numbers to array column ``trace`` of the rows that they set a field of."""
+        return replace(self, trace=trace)
+
+    def assign(self, rows: DataFrame, name: str, value: ColumnOrName, default: Column | str | None = None) -> DataFrame:
+        """Set column ``name`` to :meth:`first` of the value."""
+        return self._noted(rows, value).withColumn(name, self.first(value, default))
 
     def first(self, value: ColumnOrName, default: Column | str | None = None) -> Column:
         """The outcome of the first rule that fits, else ``default``."""
@@ -103,10 +108,17 @@ class Rules:
         for rule in filter(self._can_fit, self.lines):
             field = rule.set_field or matched
             if field in names:
-                rows = rows.withColumn(field, F.coalesce(self._outcome([rule], F.col(matched)), field))
+                rows = replace(self, lines=(rule,)).assign(rows, field, matched, F.col(field))
                 changed.add(field)
         return compute_once(rows, sorted(changed))
 
+    def _noted(self, rows: DataFrame, value: ColumnOrName) -> DataFrame:
+        if self.trace is None:
+            return rows
+        numbered = [rule._replace(outcome=str(rule.rule_no)) for rule in self.lines]
+        deciding = self._earliest(numbered, column(value), None).cast("bigint")
+        return rows.withColumn(self.trace, F.array_append(self.trace, deciding))
+
     def _can_fit(self, rule: Rule) -> bool:
         return (rule.tenant is None or bool(self.tenant)) and (rule.from_year is None or bool(self.year))
 

@@ -61,7 +61,7 @@ def check_join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dangling_references(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the accounts, items, parties, farms, users and job codes that are used but were never landed."""
+    """List the accounts, items, parties, farms, classes, terms, users and job codes used but never landed."""
     books = Books(spark, source_dir)
     needed = [*timesheets.SIGHTING_KEY, "page_id", "work_date", "user_id", "jobcode_id"]
     entries = timesheets.surviving(timesheets.sightings(books.landed("timesheet_pulls").select(*needed)))
@@ -71,7 +71,7 @@ def dangling_references(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ledger_rule_usage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the postings that each location, segment and reroute rule decides, to find dead and shadowed rules."""
+    """Count the postings that each rule of the curated ledger is applied to, to find dead and shadowed rules."""
     books = Books(spark, source_dir)
     return ledger.rule_usage(books.stored_postings, books.rules, books.landed("business_rules"))
 

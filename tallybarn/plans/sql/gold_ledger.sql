@@ -1,31 +1,6 @@
 -- The curated profit-and-loss ledger.
--- uses: ledger_places, ledger_revalue, dim_account, rules
-WITH RECURSIVE overrides AS (
-    SELECT *, row_number() OVER (ORDER BY rule_no) AS step FROM rules WHERE rule_set = 'ledger_override'
-), trimmed AS (
-    SELECT *, regexp_replace(renamed, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS place FROM ledger_places
-), states AS (
-    SELECT 0::BIGINT AS step, tenant AS stored_tenant, fiscal_year, stored_name, location_raw, tenant, place,
-        coalesce(
-            (SELECT arg_min(r.outcome, r.rule_no) FROM rules r
-             WHERE r.rule_set = 'pillar'
-               AND (r.fits_all OR place = r.exact OR lower(place) LIKE r.pattern ESCAPE '!')
-               AND (r.tenant IS NULL OR r.tenant = t.tenant)
-               AND (r.from_year IS NULL OR r.from_year <= fiscal_year)),
-            'Unclassified') AS pillar
-    FROM trimmed t
-    UNION ALL
-    SELECT step + 1, stored_tenant, fiscal_year, stored_name, location_raw,
-        if(changed = 'tenant', outcome, tenant), if(changed = 'location_name', outcome, place),
-        if(changed = 'pillar', outcome, pillar)
-    FROM (
-        SELECT s.*, r.outcome,
-            CASE WHEN (r.fits_all OR place = r.exact OR lower(place) LIKE r.pattern ESCAPE '!')
-                AND (r.tenant IS NULL OR r.tenant = s.tenant)
-                AND (r.from_year IS NULL OR r.from_year <= fiscal_year) THEN r.set_field END AS changed
-        FROM states s JOIN overrides r ON r.step = s.step + 1
-    )
-), placed AS (
+-- uses: override_steps, ledger_revalue, dim_account, rules
+WITH placed AS (
     SELECT p.row_id, s.tenant, p.txn_date, s.fiscal_year, monthname(p.txn_date) AS month_name, p.txn_id,
         s.location_raw, s.place AS location_name, s.pillar, p.class_name, p.memo,
         coalesce(
@@ -38,9 +13,9 @@ WITH RECURSIVE overrides AS (
         p.acc_num, p.amount, v.amount_adj, v.amount_cad
     FROM ledger_postings p
     JOIN ledger_revalue v USING (row_id)
-    JOIN states s ON s.stored_tenant = p.tenant AND s.fiscal_year = year(p.txn_date + INTERVAL 2 MONTH)
+    JOIN override_steps s ON s.stored_tenant = p.tenant AND s.fiscal_year = year(p.txn_date + INTERVAL 2 MONTH)
         AND s.stored_name IS NOT DISTINCT FROM p.location_name
-    WHERE p.ledger = 'PL' AND s.step = (SELECT count(*) FROM overrides)
+    WHERE p.ledger = 'PL' AND s.is_last
 )
 SELECT *,
     CASE WHEN acc_id IN (

@@ -184,6 +184,25 @@ def test_references_dangle_unless_the_same_tenant_has_the_record(spark, tmp_path
     ]
 
 
+def test_every_party_and_farm_field_can_dangle(spark, tmp_path):
+    entry = {"party_ref": "2", "party_type": "EMPLOYEE", "department_ref": "3"}
+    payers = [line(1, deposit={"party_ref": "5", "party_type": kind}) for kind in ("customer", "Employee", None)]
+    documents = [
+        document("Purchase", "1", line(1, account_expense={"customer_ref": "4"}), party_ref="1", party_type="vendor"),
+        document("JournalEntry", "2", line(1, journal=entry)),
+        document("Deposit", "3", *payers),
+    ]
+    source = landing(tmp_path, txn_documents=documents, entity_pages=[page("Employee", "2026-01-01", [{"Id": "5"}])])
+    assert rows_of(quality.dangling_references(spark, source), "entity", "record_id") == [
+        ("Customer", "4"),
+        ("Customer", "5"),
+        ("Department", "3"),
+        ("Employee", "2"),
+        ("Untyped party", "5"),
+        ("Vendor", "1"),
+    ]
+
+
 def test_edits_are_missed_once_their_quarter_has_left_the_light_load(spark, tmp_path):
     edits = [
         ("2024-09-30", "2024-12-31T15:59:59-08:00"),

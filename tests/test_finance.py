@@ -218,6 +218,19 @@ def test_a_shadowed_rule_decides_nothing(spark, tmp_path):
     assert rows_of(usage, "outcome", "postings") == [("Grain", 2), ("North ", 1), ("Shadowed", 0)]
 
 
+def test_rule_usage_follows_overrides_into_the_reroutes_that_they_enable(spark, tmp_path):
+    rules = [
+        rule("ledger_override", "equals", "North", "U", set_field="tenant"),
+        rule("ledger_override", "equals", "Nowhere", "Dead", set_field="pillar"),
+        rule("reroute_id", "equals", "Tsales", "Trent", tenant="U"),
+    ]
+    postings = [posting("2025-01-01", "Tsales", 1, location_name=name) for name in ("North", "North", "South")]
+    source = small_books(tmp_path, rules, ledger_postings=postings)
+    usage = quality.ledger_rule_usage(spark, source)
+    assert rows_of(usage, "outcome", "postings") == [("Dead", 0), ("Trent", 2), ("U", 2)]
+    assert finance.gold_ledger(spark, source, write=False).where("acc_id = 'Trent'").count() == 2
+
+
 def test_a_repeated_account_record_multiplies_no_postings(spark, tmp_path):
     source = small_books(tmp_path, ledger_postings=[posting("2025-01-01", "Tgoods", 7)])
     land(tmp_path, "setup_lists", [account("goods", "400001", "Cost of Goods Sold")])
