@@ -16,6 +16,7 @@ from tallybarn.accounting.documents import (
 from tallybarn.functions.keys import NUMBER_PLACEHOLDERS, prefixed
 from tallybarn.functions.money import MONEY_TOTAL, agree, or_zero, total
 from tallybarn.operators.joins import lookup
+from tallybarn.operators.lineage import materialize
 from tallybarn.operators.merge import stack
 from tallybarn.operators.ordered import with_previous
 
@@ -49,8 +50,10 @@ def repeated_bills(documents: DataFrame, max_days_apart: int = 30) -> DataFrame:
         .where("vendor_ref IS NOT NULL AND total_amt IS NOT NULL")
         .withColumns({"block": F.expr(f"doc_seq div {_SEQUENCE_BLOCK}"), "bill": F.struct("doc_id", "txn_date")})
     )
+    bills = materialize(bills)
+    repeated = materialize(lookup(bills, bills.groupBy(*keys).count().where("count > 1"), keys, "inner"))
     return (
-        with_previous(bills, keys, ["txn_date", "block", "doc_seq"], "bill", "earlier")
+        with_previous(repeated, keys, ["txn_date", "block", "doc_seq"], "bill", "earlier")
         .selectExpr(
             "tenant", "doc_id", "earlier.doc_id AS earlier_doc_id", "vendor_ref", "number_key", "txn_date",
             "total_amt", "datediff(txn_date, earlier.txn_date) AS days_apart",
