@@ -20,6 +20,7 @@ from tallybarn.functions.money import MONEY_TOTAL, total
 from tallybarn.functions.text import mentions
 from tallybarn.operators.dedupe import keep_first
 from tallybarn.operators.joins import lookup
+from tallybarn.operators.merge import stack
 from tallybarn.operators.rules import Rules
 
 # The documents that can explain a bank posting, best first, and the ledger's name for each. Invoices
@@ -34,6 +35,8 @@ SOURCES = {
 }
 # The ledger's names for a purchase that was paid by cheque.
 CHEQUE_TYPES = ("Cheque Expense", "Check")
+# What the published activity holds beside the reported columns, for drilling through.
+DETAIL_COLUMNS = ("bank_acc_num", "bank_acc_name", "balance", "activity_currency")
 TRANSFER = "Transfer"
 BANK_TRANSFER = "Bank Transfer"
 SALES_TAX = "Sales Tax Payment"
@@ -58,15 +61,14 @@ def explaining_accounts(
     is_journal = F.col("entity") == "JournalEntry"
     ranked = documents.withColumns(
         {
-            "source_rank": F.array_position(F.lit(list(SOURCES)), F.col("entity")).cast("int"),
+            "source_rank": _source_rank(),
             "first_line_pos": F.array_position(F.transform(line_fields(), is_real_line), True),
         }
     )
     lines = document_lines(ranked, SOURCES).where(is_journal | (F.col("line_pos") == F.col("first_line_pos")))
-    bank_legs = bank_accounts(chart).where(~rules["journal_bank"].scoped("tenant").fits("acc_id"))
-    lines = flag_accounts(lines, bank_legs, "on_bank").where(~(is_journal & F.col("on_bank")))
+    lines = _without_bank_legs(lines, chart, rules)
 
-    own_type = F.get(F.lit(list(SOURCES.values())), F.col("source_rank") - 1)
+    own_type = _ledger_type()
     itself = F.array(F.struct(F.col("doc_id").alias("txn_id"), own_type.alias("txn_type")))
     explained = F.when(own_type.isNull(), F.col("linked_txn")).otherwise(itself)
     order = ["source_rank", "doc_seq", "line_pos", "link_pos"]
@@ -79,9 +81,40 @@ def explaining_accounts(
     return keep_first(candidates, keys, order).drop("link_pos")
 
 
+def explaining_accounts_of_facts(
+    links: DataFrame, facts: Sequence[DataFrame], chart: DataFrame, rules: Rules
+) -> DataFrame:
+    """:func:`explaining_accounts`, from the conformed links and the sales, cash and journal lines."""
+    shared = ["entity", "doc_seq", "line_pos", "acc_id"]
+    lines = stack(rows.select(*shared, "txn_id", _ledger_type().alias("txn_type")) for rows in facts)
+    candidates = stack(
+        [
+            links.selectExpr(*shared, "linked_id AS txn_id", "linked_type AS txn_type", "link_pos"),
+            _without_bank_legs(lines.where("txn_type IS NOT NULL"), chart, rules),
+        ]
+    )
+    order = ["source_rank", "doc_seq", "line_pos"]
+    best = keep_first(candidates.withColumn("source_rank", _source_rank()), ["txn_id"], [*order, "link_pos"])
+    return best.select("txn_id", "txn_type", "acc_id", *order)
+
+
+def _source_rank() -> Column:
+    return F.array_position(F.lit(list(SOURCES)), F.col("entity")).cast("int")
+
+
+def _ledger_type() -> Column:
+    return F.get(F.lit(list(SOURCES.values())), _source_rank() - 1)
+
+
+def _without_bank_legs(lines: DataFrame, chart: DataFrame, rules: Rules) -> DataFrame:
+    bank_legs = bank_accounts(chart).where(~rules["journal_bank"].scoped("tenant").fits("acc_id"))
+    return flag_accounts(lines, bank_legs, "on_bank").where("NOT (entity = 'JournalEntry' AND on_bank)")
+
+
 def bank_postings(stored: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The general ledger's postings on bank accounts, with ``bank_currency``; cheques count as expenses."""
-    banks = by_account_id(bank_accounts(accounts), F.col("currency_id").alias("bank_currency"))
+    """The general ledger's postings on bank accounts, with the bank's details; cheques count as expenses."""
+    described = {"currency_id": "bank_currency", "acc_num": "bank_acc_num", "acc_name": "bank_acc_name"}
+    banks = by_account_id(bank_accounts(accounts), *described).withColumnsRenamed(described)
     postings = lookup(stored.where("ledger = 'GL'"), banks, ["acc_id"], "inner")
     return postings.replace(list(CHEQUE_TYPES), SOURCES["Purchase"], "txn_type")
 
@@ -89,7 +122,7 @@ def bank_postings(stored: DataFrame, accounts: DataFrame) -> DataFrame:
 def with_activity_account(postings: DataFrame, explaining: DataFrame) -> DataFrame:
     """Add ``activity_acc_id``: a transfer's other account, and else the account of the explaining document."""
     keys = ["txn_id", "txn_type"]
-    matched = lookup(postings, explaining.selectExpr(*keys, "acc_id AS activity_acc_id"), keys)
+    matched = lookup(postings, explaining.selectExpr(*keys, "acc_id AS activity_acc_id"), keys, spread="row_id")
     other_side = F.when(F.col("txn_type") == TRANSFER, F.col("split_acc_id")).otherwise(F.col("activity_acc_id"))
     return matched.withColumn("activity_acc_id", other_side)
 
@@ -118,8 +151,12 @@ def explain_postings(
         "memo",
         F.when(is_transfer, transfer_type).alias("transfer_type"),
         "activity_acc_id",
+        "bank_acc_num",
+        "bank_acc_name",
+        "balance",
     )
-    details = by_account_id(accounts, "acc_num", "acc_name", "profit_type", "category").withColumnsRenamed(
+    currency = F.col("currency_id").alias("activity_currency")
+    details = by_account_id(accounts, "acc_num", "acc_name", "profit_type", "category", currency).withColumnsRenamed(
         {name: f"activity_{name}" for name in ("acc_id", "acc_num", "acc_name")}
     )
 
@@ -134,7 +171,7 @@ def explain_postings(
         "category": rules["bank_category"].first("activity_acc_num", category),
     }
     described = lookup(matched, details, ["activity_acc_id"]).withColumns(corrected)
-    return described.select(*matched.columns, *[_unless_sales_tax(name) for name in SALES_TAX_VALUES])
+    return described.select(*matched.columns, *map(_unless_sales_tax, SALES_TAX_VALUES), "activity_currency")
 
 
 def _unless_sales_tax(name: str) -> Column:

@@ -1,8 +1,8 @@
 """Suggesting the open documents that an unexplained bank posting most likely settles.
 
-Postings are never compared with documents in pairs. Documents are first reduced to one row per matching
-key and day, so a posting meets at most one row per method and day of its look-back, however many
-documents its party has.
+Postings are never compared with documents in pairs, and no document is too old or too new. Both sides are
+numbered in date order within each matching key, and an as-of join on those numbers gives every posting a
+document of its own. Sets of documents are found on running totals per party and day.
 """
 
 from __future__ import annotations
@@ -19,23 +19,27 @@ from tallybarn.operators.dedupe import keep_first, keep_last
 from tallybarn.operators.joins import lookup
 from tallybarn.operators.lineage import materialize
 from tallybarn.operators.merge import stack
+from tallybarn.operators.ordered import pair_as_of
 
 # Documents that move money by themselves, where bills and invoices wait for a payment.
 SELF_SETTLING = ("Purchase", "Deposit", "SalesReceipt")
 OUTGOING = ("Bill", "Purchase")
 # The ways of matching one document: what it must share with the posting, and how far that is trusted.
-# A part payment needs a document that is large enough. A payment on account takes the nearest of any
-# size, and is suggested only when nothing scores better.
+# A match on the party alone is a part payment if the document is large enough. Otherwise it is a payment
+# on account, which is suggested only when nothing else is.
 SINGLE_METHODS = {
     "number_and_amount": (("doc_number", "size"), 1.0),
     "party_and_amount": (("party_id", "size"), 0.9),
     "party_and_number": (("party_id", "doc_number"), 0.7),
     "amount_only": (("size",), 0.3),
+    "number_only": (("doc_number",), 0.25),
     "part_payment": (("party_id",), 0.2),
-    "on_account": (("party_id",), 0.18),
 }
 STATEMENT_TRUST = 0.8
+# A score falls with the days between posting and document: by an eighth at this many, and never by a quarter.
+TYPICAL_DELAY = 60
 _PARTY = ("tenant", "is_outgoing", "party_id")
+_POSTING = ("row_id", "tenant", "txn_date", "txn_type", "txn_id", "party_id", "amount")
 _DOCUMENT = ("entity", "doc_txn_id", "doc_date", "open_amount")
 
 
@@ -85,33 +89,41 @@ def open_documents(
     )
 
 
-def suggest_matches(postings: DataFrame, documents: DataFrame, look_back: int = 120, grace: int = 5) -> DataFrame:
+def numbers_in_memo(memo: str = "memo") -> Column:
+    """The words of a memo that hold a digit, as the document numbers that they could be."""
+    words = F.regexp_extract_all(memo, F.lit(r"[\p{L}\d]++(?:[-/.][\p{L}\d]++)*+"), 0)
+    return F.transform(F.array_distinct(F.filter(words, lambda word: word.rlike(r"\d"))), lambda n: document_number(n))
+
+
+def suggest_matches(postings: DataFrame, documents: DataFrame, doc_numbers: Column) -> DataFrame:
     """Ranked suggestions per posting, one row per suggested document; a posting without any has one null row.
 
-    Documents dated up to ``look_back`` days before the posting, or ``grace`` days after it, are considered.
-    ``score`` is the trust in the ``method``, falling by a quarter over the look-back. The documents of a
-    ``statement`` share a ``suggestion_rank`` and add up to the posting.
+    ``doc_numbers`` lists the numbers that a posting names. ``score`` is the trust in the ``method``, lowered a
+    little by the delay. The documents of a ``statement`` add up to the posting and share a ``suggestion_rank``,
+    as do documents that are found by several of its numbers.
     """
-    first, last = F.date_sub("txn_date", look_back), F.date_add("txn_date", grace)
-    months = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
-    seeking = (
-        postings.where("amount <> 0")
-        .withColumns({"is_outgoing": F.col("amount") < 0, "size": F.abs("amount")})
-        .withColumn("month", F.explode(months))
+    seeking = postings.where("amount <> 0").select(
+        "row_id",
+        "tenant",
+        "party_id",
+        "txn_date",
+        (F.col("amount") < 0).alias("is_outgoing"),
+        F.abs("amount").alias("size"),
+        doc_numbers.alias("doc_numbers"),
     )
-    documents = materialize(documents.withColumn("month", F.trunc("doc_date", "month")))
-    in_reach = F.col("doc_date").between(first, last)
-    recency = 1 - F.abs(F.datediff("txn_date", "last_date")) / (4 * max(look_back, grace, 1))
-
-    # A posting has at most one suggestion per method, so this window is tiny.
-    best_first = Window.partitionBy("row_id").orderBy(F.desc("score"), "method")
-    is_needless = (F.col("method") == "on_account") & (F.row_number().over(best_first) > 1)
+    documents = materialize(documents)
+    singles = materialize(_single_documents(seeking, documents))
+    inexact = lookup(seeking, singles.where(F.col("trust") > STATEMENT_TRUST), ["row_id"], "left_anti")
+    delay = F.abs(F.datediff("txn_date", "last_date"))
+    score = F.round(F.col("trust") * (1 - delay / (4 * (delay + TYPICAL_DELAY))), 4)
+
+    # These windows hold one posting's suggestions: one for each method and named number.
+    best_first = Window.partitionBy("row_id").orderBy(F.col("method") == "on_account", F.desc("score"), "method")
     ranked = materialize(
-        stack([_single_documents(seeking, documents, in_reach), _statements(seeking, documents, in_reach)])
-        .withColumn("score", F.round(F.col("trust") * recency, 4))
-        .withColumn("needless", is_needless)
-        .where("NOT needless")
-        .withColumn("suggestion_rank", F.row_number().over(best_first))
+        stack([singles, _statements(inexact, documents)])
+        .withColumn("score", F.max(score).over(Window.partitionBy("row_id", "method")))
+        .withColumn("suggestion_rank", F.dense_rank().over(best_first))
+        .where("method <> 'on_account' OR suggestion_rank = 1")
     )
     suggestion = ["row_id", "suggestion_rank", "method", "score"]
     statement_days = ranked.where("method = 'statement'").select(
@@ -124,16 +136,16 @@ def suggest_matches(postings: DataFrame, documents: DataFrame, look_back: int =
             statement_days.join(_payable_later(documents), [*_PARTY, "doc_date"]),
         )
     )
-    shown = postings.select("row_id", "tenant", "txn_date", "txn_type", "txn_id", "party_id", "amount")
-    return lookup(shown, listed, ["row_id"])
+    shown = [name for name in _POSTING if name in postings.columns]
+    return lookup(postings.select(*shown), listed, ["row_id"])
 
 
 def _payable_later(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("entity").isin(*SETTLED_ENTITIES))
 
 
-def _single_documents(seeking: DataFrame, documents: DataFrame, in_reach: Column) -> DataFrame:
-    """Per posting and method the nearest document that fits; each document by its best method."""
+def _single_documents(seeking: DataFrame, documents: DataFrame) -> DataFrame:
+    """Per posting, method and named number a document that fits; each document by its best method."""
     methods = F.array(
         *[
             F.struct(
@@ -144,44 +156,57 @@ def _single_documents(seeking: DataFrame, documents: DataFrame, in_reach: Column
             for method, (fields, trust) in SINGLE_METHODS.items()
         ]
     )
-    keys = ["tenant", "is_outgoing", "method", "shared", "month"]
-    offered = documents.select("*", F.inline(methods)).where(
-        ~F.col("method").isin("part_payment", "on_account") | F.col("entity").isin(*SETTLED_ENTITIES)
+    keys = ["tenant", "is_outgoing", "method", "shared"]
+    offered = (
+        documents.select("*", F.inline(methods))
+        .where(F.isnotnull("shared") & ((F.col("method") != "part_payment") | F.col("entity").isin(*SETTLED_ENTITIES)))
+        .select(*keys, *_DOCUMENT)
     )
-    per_day = keep_last(offered.select(*keys, *_DOCUMENT), [*keys, "doc_date"], ["open_amount", "doc_txn_id", "entity"])
-    # An amount alone is a hint only where the posting names no party that could contradict it.
-    asking = seeking.select("*", F.inline(methods)).where("method <> 'amount_only' OR party_id IS NULL")
-    large_enough = F.expr("method <> 'part_payment' OR open_amount >= size")
-    met = lookup(asking, per_day, keys, "inner").where(in_reach & large_enough)
-    nearest = keep_first(
-        met.select("row_id", "txn_date", "method", "trust", *_DOCUMENT),
-        ["row_id", "method"],
-        [F.abs(F.datediff("txn_date", "doc_date")), "doc_date"],
+    # An amount or number alone is a hint only where the posting names no party that could contradict it.
+    asking = (
+        seeking.withColumn("doc_number", F.explode_outer("doc_numbers"))
+        .select("*", F.inline(methods))
+        .where("shared IS NOT NULL AND (method NOT IN ('amount_only', 'number_only') OR party_id IS NULL)")
+        .select(*keys, "row_id", "txn_date", "size", "trust")
+        .distinct()
+    )
+    met = pair_as_of(asking, offered, keys, ("txn_date", "row_id"), ("doc_date", "doc_txn_id", "entity"))
+    too_small = F.expr("method = 'part_payment' AND open_amount < size")
+    return keep_last(met, ["row_id", "entity", "doc_txn_id"], ["trust"]).select(
+        "row_id",
+        "txn_date",
+        F.when(too_small, "on_account").otherwise(F.col("method")).alias("method"),
+        "trust",
+        *_DOCUMENT,
+        F.col("doc_date").alias("last_date"),
     )
-    return keep_last(nearest, ["row_id", "entity", "doc_txn_id"], ["trust"]).withColumn("last_date", F.col("doc_date"))
 
 
-def _statements(seeking: DataFrame, documents: DataFrame, in_reach: Column) -> DataFrame:
-    """Per posting the latest span of days over which all the party's open bills or invoices add up to it.
+def _statements(seeking: DataFrame, documents: DataFrame) -> DataFrame:
+    """Per posting the nearest span of days over which all the party's open bills or invoices add up to it.
 
-    A span's sum is the difference of two running totals, so its first day is found by an equi-join. Where
-    several postings fit one span, the nearest gets it.
+    A span's sum is the difference of two running totals, so its first day is found by an equi-join. Each amount
+    is tried against the party's days, which the calendar bounds however many documents there are. Where several
+    postings fit one span, the nearest gets it.
     """
-    days = _payable_later(documents).groupBy(*_PARTY, "month", "doc_date").agg(
-        F.sum("open_amount").alias("day_total"), F.count("*").alias("day_documents")
-    )
-    running = (
-        lookup(seeking, days, [*_PARTY, "month"], "inner")
-        .where(in_reach)
-        .withColumn("through", F.sum("day_total").over(Window.partitionBy("row_id").orderBy("doc_date")))
+    days = materialize(
+        _payable_later(documents)
+        .where("party_id IS NOT NULL")
+        .groupBy(*_PARTY, "doc_date")
+        .agg(F.sum("open_amount").alias("day_total"), F.count("*").alias("day_documents"))
+        .withColumn("through", F.sum("day_total").over(Window.partitionBy(*_PARTY).orderBy("doc_date")))
     )
-    starts = running.selectExpr("row_id", "through - day_total AS before", "doc_date AS first_date")
+    starts = days.selectExpr(*_PARTY, "through - day_total AS before", "doc_date AS first_date")
     spans = (
-        running.withColumn("before", F.expr("through - size"))
-        .join(starts, ["row_id", "before"])
+        lookup(seeking.select(*_PARTY, "size").distinct(), days, _PARTY, "inner")
+        .where("size BETWEEN day_total AND through")
+        .withColumn("before", F.expr("through - size"))
+        .join(starts, [*_PARTY, "before"])
         .where("first_date < doc_date OR day_documents > 1")
-        .selectExpr("row_id", "txn_date", *_PARTY, "first_date", "doc_date AS last_date")
+        .selectExpr(*_PARTY, "size", "first_date", "doc_date AS last_date")
     )
-    latest = keep_last(spans, ["row_id"], ["last_date"])
-    claimed = keep_first(latest, [*_PARTY, "first_date", "last_date"], ["txn_date", "row_id"])
+    fitting = lookup(seeking.drop("doc_numbers"), spans, [*_PARTY, "size"], "inner")
+    delay = F.abs(F.datediff("txn_date", "last_date"))
+    nearest = keep_first(fitting, ["row_id"], [delay, "last_date"])
+    claimed = keep_first(nearest, [*_PARTY, "first_date", "last_date"], [delay, "row_id"])
     return claimed.withColumns({"method": F.lit("statement"), "trust": F.lit(STATEMENT_TRUST)})

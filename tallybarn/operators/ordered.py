@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybarn.operators.joins import lookup
+from tallybarn.operators.lineage import materialize
 
 # A median's blocks each span a factor of e^(1/16), about six percent of the value.
 _BLOCKS_PER_LOG_UNIT = 16
@@ -33,6 +34,45 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     return rows.join(carried, [*keys, *block]).withColumn(name, F.coalesce(inside, name))
 
 
+def pair_as_of(
+    asking: DataFrame, offered: DataFrame, keys: Sequence[str], asked_by: Sequence[str], offered_by: Sequence[str]
+) -> DataFrame:
+    """An as-of join in which rows of one key do not take the same partner while another is free.
+
+    Each order starts with a date; keys and dates must not be null. A row takes the latest offer up to its day
+    that later rows leave to it. Where earlier offers run out it takes later ones, and where all do, the last.
+    Rows of a key without offers are dropped. A window holds one day of a key, or one row for each of its days.
+    """
+
+    def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        within_day = Window.partitionBy(*keys, order[0]).orderBy(*order[1:])
+        return materialize(rows.withColumns({"_day": F.col(order[0]), "_place": F.row_number().over(within_day)}))
+
+    asking, offered = numbered(asking, asked_by), numbered(offered, offered_by)
+    sides = [rows.select(*keys, "_day", F.lit(rows is asking).alias("asks")) for rows in (asking, offered)]
+    by_day = Window.partitionBy(*keys).orderBy("_day")
+    onwards = Window.partitionBy(*keys).orderBy(F.desc("_day"))
+    surplus = F.when(F.col("asked") > 0, F.col("offered_through") - F.col("asked_through"))
+    passed_over = F.greatest(F.min(surplus).over(onwards), F.lit(0))
+    days = materialize(
+        sides[0].union(sides[1])
+        .groupBy(*keys, "_day")
+        .agg(F.count_if("asks").alias("asked"), F.count_if(~F.col("asks")).alias("offered"))
+        .withColumns({f"{name}_through": F.sum(name).over(by_day) for name in ("asked", "offered")})
+        .select(
+            *keys,
+            "_day",
+            (F.col("offered_through") - F.col("offered")).alias("_offered_before"),
+            (F.col("asked_through") - F.col("asked") + passed_over).alias("_skip"),
+            F.max("offered_through").over(onwards).alias("_offers"),
+        )
+    )
+    wanted = lookup(asking, days, [*keys, "_day"]).withColumn("_number", F.expr("least(_skip + _place, _offers)"))
+    offers = lookup(offered, days, [*keys, "_day"]).withColumn("_number", F.expr("_offered_before + _place"))
+    helpers = ("_day", "_place", "_offered_before", "_skip", "_offers")
+    return lookup(wanted.drop(*helpers), offers.drop(*helpers), [*keys, "_number"], "inner").drop("_number")
+
+
 def exact_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
     """Return ``keys``, ``median`` and ``observations`` of non-negative decimals that occur ``weight`` times.
 

@@ -44,6 +44,9 @@ TABLES = {
         file_name string, sheet_pillar string, currency string, location_name string,
         sheet_category string, account_label string, {_BUDGET_CELLS},
         acc_num string, fiscal_year int, month_name string, amount_cad decimal(18,2)""",
+    "unlinked_payments": """
+        row_id bigint, tenant string, txn_date date, acc_id string, party_id string, memo string,
+        amount decimal(18,2)""",
     "setup_lists": """
         record_no bigint, tenant string, entity string, list_id string, short_name string,
         full_name string, parent_ref string, is_sub boolean, active boolean, acct_num string,

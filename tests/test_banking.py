@@ -93,19 +93,41 @@ def test_suggestions_find_single_documents_statements_and_part_payments(spark, t
         bill("three", "statement", "2025-04-01", 30),
         bill("after", "statement", "2025-05-01", 8),
         bill("large", "part", "2025-05-01", 500),
-        bill("too old", "none", "2024-05-01", 9),
+        bill("years old", "late", "2019-05-01", 9),
+        *[bill(f"twin {name}", "twins", "2021-01-01", 40) for name in "ab"],
         document("Invoice", "wrong way", customer_ref="none", total_amt=money(9)),
     ]
     postings = [payment("single", 50), payment("statement", 60), payment("part", 100), payment("none", 9)]
+    postings += [payment("late", 9), *[payment("twins", 40) | {"txn_date": day("2021-02-01")} for _ in range(2)]]
     source = small_books(tmp_path, txn_documents=documents, ledger_postings=postings)
     suggestions = banking.bank_match_suggestions(spark, source)
     assert rows_of(suggestions, "party_id", "suggestion_rank", "method", "doc_txn_id") == [
+        ("Tlate", 1, "party_and_amount", "Tyears old"),
         ("Tnone", None, None, None),
         ("Tpart", 1, "part_payment", "Tlarge"),
         ("Tsingle", 1, "party_and_amount", "Texact"),
         ("Tstatement", 1, "statement", "Tone"),
         ("Tstatement", 1, "statement", "Trest of two"),
         ("Tstatement", 1, "statement", "Tthree"),
+        ("Ttwins", 1, "party_and_amount", "Ttwin a"),
+        ("Ttwins", 1, "party_and_amount", "Ttwin b"),
+    ]
+
+
+def test_feed_payments_find_the_documents_that_their_memos_name(spark, tmp_path):
+    totals = {"A-1": 10, "A-2": 25, "A-3": 30, "77": 8}
+    bills = [document("Bill", n, doc_number=n, vendor_ref="5", total_amt=money(total)) for n, total in totals.items()]
+    feed = [("T5", "wire A-1, A-3.", -40), (None, "réglé #77", -8), (None, None, None)]
+    payments = [
+        {"row_id": row_id, "tenant": "T", "txn_date": day("2023-01-01"), "party_id": party, "memo": memo, "amount": amount}
+        for row_id, (party, memo, amount) in enumerate(feed)
+    ]
+    suggestions = banking.bank_feed_suggestions(spark, small_books(tmp_path, txn_documents=bills, unlinked_payments=payments))
+    assert rows_of(suggestions.where("coalesce(suggestion_rank, 1) = 1"), "row_id", "method", "doc_txn_id") == [
+        (0, "party_and_number", "TA-1"),
+        (0, "party_and_number", "TA-3"),
+        (1, "number_and_amount", "T77"),
+        (2, None, None),
     ]
 
 
