@@ -10,8 +10,11 @@ from tallybarn.functions.money import MONEY, MONEY_TOTAL, total
 from tallybarn.functions.text import blank_to_null
 from tallybarn.operators.dedupe import keep_first, keep_last
 from tallybarn.operators.joins import lookup
+from tallybarn.operators.merge import stack
 from tallybarn.sources.sheets import cell_under, csv_lines
 
+# Among the lines of one load, the current one is the last in this order.
+EXPORT_ORDER = ("landed_at", "file_name", "line_no")
 # Like 3/7/2025 4:05 pm, with leading zeros optional.
 _LOAD_TIME_SHAPE = r"(?i)\A\d{1,2}/\d{1,2}/(?!0000)\d{4} (0?[1-9]|1[0-2]):[0-5]?\d [ap]m\z"
 _LOAD_TIME_FORMAT = "M/d/yyyy h:m a"
@@ -67,18 +70,26 @@ def rows_per_file(exports: DataFrame, loads: DataFrame) -> DataFrame:
     return lookup(landings, loads.groupBy("file_name").agg(F.count("*").alias("loads")), ["file_name"]).fillna(0)
 
 
+def current_loads(*parts: DataFrame) -> DataFrame:
+    """Each load as its last export has it, with the summed ``sightings`` of all its rows."""
+    loads = stack(parts)
+    others = [name for name in loads.columns if name not in ("load_id", "sightings", *EXPORT_ORDER)]
+    last = F.max_by(F.struct(*EXPORT_ORDER[1:], "landed_at", *others), F.struct(*EXPORT_ORDER))
+    per_load = loads.groupBy("load_id").agg(last.alias("last"), F.sum("sightings").alias("sightings"))
+    return per_load.select("load_id", "last.*", "sightings")
+
+
 def crop_totals(loads: DataFrame) -> DataFrame:
     """Loads, amount and amount-weighted moisture per crop year, owner, crop and unit.
 
     A load that was exported again counts once, as its last export has it.
     """
     keys = ["crop_year", "entity_share", "crop", "unit"]
-    export_order = ["landed_at", "file_name", "line_no"]
-    identified = loads.where("load_id IS NOT NULL").select("load_id", *keys, "amount", "moisture", *export_order)
+    identified = loads.where("load_id IS NOT NULL").select("load_id", *keys, "amount", "moisture", *EXPORT_ORDER)
     weight = F.when(F.isnotnull("moisture") & (F.col("amount") > 0), F.col("amount"))
     mean_moisture = F.sum(weight * F.col("moisture")).cast("double") / F.sum(weight).cast("double")
     return (
-        keep_last(identified, ["load_id"], export_order)
+        keep_last(identified, ["load_id"], EXPORT_ORDER)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("loads"),

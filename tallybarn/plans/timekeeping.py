@@ -19,7 +19,7 @@ from tallybarn.plans.books import Books
 from tallybarn.settings import DEFAULTS, Settings
 from tallybarn.sources.pages import RECORD_ORDER
 from tallybarn.sources.schemas import TABLES
-from tallybarn.sources.tables import read_table
+from tallybarn.sources.tables import damaged_pulls, read_table
 from tallybarn.sources.warehouse import Warehouse
 from tallybarn.workforce import staff, timesheets
 
@@ -38,7 +38,8 @@ def time_ingest_run(
     """Merge new timesheet pulls into history week by week, refresh users, job codes and groups.
 
     Returns the timesheet table. A daily schedule passes ``force=False``, and the job then does its work
-    only when the as-of day is a Sunday, Monday or Wednesday.
+    only when the as-of day is a Sunday, Monday or Wednesday. A pull with a damaged raw response is reported,
+    and replaces no week until it has landed whole.
     """
     books, warehouse = Books(spark, source_dir, settings), Warehouse(spark, output_dir)
     if not force and settings.as_of.weekday() not in RUN_DAYS:
@@ -55,6 +56,8 @@ def time_ingest_run(
         "time_groups": lambda: warehouse.replace("time_groups", books.time_groups),
         "stray_timesheets": lambda: warehouse.report("stray_timesheets", timesheets.stray_rows(pulls)),
     }
+    if (damaged := damaged_pulls(spark, source_dir)) is not None:
+        refreshes["damaged_time_responses"] = lambda: warehouse.report("damaged_time_responses", damaged)
 
     def refresh(table: str) -> DataFrame:
         rows = refreshes[table]()

@@ -7,24 +7,30 @@ entity or date skip whole folders::
     entity_pages/tenant=ARV/entity=Item/pulled_on=2026-03-10/<page_id>.json
     report_files/tenant=ARV/report=PL/report_date=2026-01-01/<file_id>.json
     timesheet_pulls/tenant=HighRange/pulled_on=2026-03-09/<page_id>.json    the time tracker's response
+    master_responses/tenant=ARV/entity=Item/pulled_on=2026-03-10/<page_id>.json    either system's response
     load_exports/*.csv
     budget_rows/budgets_2026.csv
     input_sheets/<sheet>.csv
     <any other table>/*.csv                                       headed by the table's column names
+
+A file's number or name may be one more folder instead, as Spark's own writer leaves it: ``page_id=7/part-0.txt``
+or ``file_name=loads.csv/part-0.txt``. An export's ``landed_at=<epoch microseconds>`` overrides its file's time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybarn.functions.dates import FISCAL_MONTHS
 from tallybarn.functions.text import blank_to_null
+from tallybarn.operators.joins import lookup
+from tallybarn.operators.lineage import materialize
 from tallybarn.operators.schema import empty_table, require_columns
-from tallybarn.sources.responses import timesheet_rows
+from tallybarn.sources.responses import damaged_time_responses, timesheet_rows
 from tallybarn.sources.schemas import TABLES
-from tallybarn.sources.sheets import cell_under, csv_lines
+from tallybarn.sources.sheets import cell_under
 from tallybarn.storage import Storage
 
 # The heading of each budget column, in the yearly sheets and in the legacy long file.
@@ -40,6 +46,7 @@ BUDGET_HEADINGS = {
     "month_name": "Month",
     "amount_cad": "AmountCAD",
 }
+_CSV_FILES = {"pathGlobFilter": "{*.csv,part-*}", "recursiveFileLookup": True}
 
 
 def read_files(spark: SparkSession, folder: str, table: str, keep_others: bool = False) -> DataFrame:
@@ -64,7 +71,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     A missing or empty file gives no rows. A malformed one stops the read, since it would hide documents.
     """
     schema = StructType.fromDDL(TABLES["txn_documents"])
-    reader = spark.read.schema(schema).options(multiLine=True, mode="FAILFAST", pathGlobFilter="*.json")
+    reader = spark.read.schema(schema).options(multiLine=True, mode="FAILFAST", pathGlobFilter="{*.json,part-*}")
     return reader.json(folder).select(*schema.names)
 
 
@@ -78,29 +85,89 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     return _numbered_files(spark, folder, "file_id", "tenant string, report string, report_date date")
 
 
+def read_time_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The time tracker's responses, one row per file."""
+    return _numbered_files(spark, folder, "page_id", "tenant string, pulled_on date")
+
+
 def read_timesheet_pulls(spark: SparkSession, folder: str) -> DataFrame:
-    """The timesheet entries in the time tracker's landed responses."""
-    return timesheet_rows(_numbered_files(spark, folder, "page_id", "tenant string, pulled_on date"))
+    """The timesheet entries of the pulls whose responses are all sound.
+
+    A pull replaces whole weeks, so one that lacks a page would delete that page's hours.
+    """
+    responses = read_time_responses(spark, folder)
+    damaged = materialize(damaged_time_responses(responses).select("tenant", "pulled_on"))
+    return timesheet_rows(lookup(responses, damaged, damaged.columns, "left_anti"))
 
 
 def _numbered_files(spark: SparkSession, folder: str, id_column: str, folder_columns: str) -> DataFrame:
     if not Storage(spark, folder).has_files(folder):
         return empty_table(spark, f"{id_column} bigint, {folder_columns}, body string")
     reader = spark.read.schema(f"body string, {folder_columns}")
-    files = reader.text(folder, wholetext=True, pathGlobFilter="[0-9]*.json")
-    number = F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
+    files = reader.text(folder, wholetext=True, pathGlobFilter="{[0-9]*.json,part-*}")
+    number = F.coalesce(_folder_value(id_column), F.substring_index("_metadata.file_name", ".", 1)).cast("bigint")
     return files.select(number.alias(id_column), *StructType.fromDDL(folder_columns).names, "body")
 
 
+def _unescaped(text: Column | str) -> Column:
+    """Undo the percent-encoding of a URI or a folder name, where a plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _folder_value(name: str) -> Column:
+    return _unescaped(_unescaped(blank_to_null(F.regexp_extract("_metadata.file_path", f"/{name}=([^/]*)/", 1))))
+
+
+def _file_name() -> Column:
+    return F.coalesce(_folder_value("file_name"), _unescaped("_metadata.file_name")).alias("file_name")
+
+
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """CSV files whole, one row each, with the time that they landed."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    # The name is percent-encoded as in a URI, where a plus sign stands for itself.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return files.select(
-        file_name.alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("body"),
+    return _as_exports(spark.read.text(folder, wholetext=True, **_CSV_FILES))
+
+
+def follow_exports(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """:func:`read_exports` as a stream. A file may arrive however late."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _as_exports(reader.text(folder, wholetext=True, **_CSV_FILES))
+
+
+def _as_exports(files: DataFrame) -> DataFrame:
+    stated = F.timestamp_micros(_folder_value("landed_at").cast("bigint"))
+    landed_at = F.coalesce(stated, "_metadata.file_modification_time")
+    return files.select(_file_name(), landed_at.alias("landed_at"), F.col("value").alias("body"))
+
+
+def read_csv_cells(spark: SparkSession, folder: str, width: int = 64) -> DataFrame:
+    """The records of CSV files that each have their own header: ``file_name``, ``line_no``, ``header``, ``cells``.
+
+    Spark's CSV reader streams each file and honours quoted line breaks. It is given ``width`` columns, and more
+    if a header comes near that. Line 0 is the header, and empty cells are empty text.
+    """
+    names = [f"cell_{number}" for number in range(width)]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in names))
+    # One task reads a file from start to end, so its records get consecutive numbers, which writing fixes.
+    records = materialize(
+        reader.csv(folder, multiLine=True, escape='"', **_CSV_FILES).select(
+            "_metadata.file_path",
+            _file_name(),
+            F.monotonically_increasing_id().alias("number"),
+            F.array(*[F.coalesce(name, F.lit("")) for name in names]).alias("cells"),
+        )
+    )
+    first = [F.min("number").alias("first"), F.min_by("cells", "number").alias("header")]
+    used = F.array_max(F.transform("header", lambda cell, index: F.when(cell != "", index + 1).otherwise(0)))
+    headers = materialize(records.groupBy("file_path").agg(*first).withColumn("used", used))
+    if not headers.where(F.col("used") > width // 2).isEmpty():
+        return read_csv_cells(spark, folder, 4 * width)
+    return lookup(records, headers, ["file_path"]).selectExpr(
+        "file_name",
+        "int(number - first) AS line_no",
+        "slice(header, 1, used) AS header",
+        "slice(cells, 1, used) AS cells",
     )
 
 
@@ -110,16 +177,13 @@ def read_budgets(spark: SparkSession, folder: str) -> DataFrame:
         blank_to_null(cell_under(BUDGET_HEADINGS[field.name])).try_cast(field.dataType).alias(field.name)
         for field in StructType.fromDDL(TABLES["budget_rows"])[1:]
     ]
-    return csv_lines(read_exports(spark, folder), keep_spaces=True).select("file_name", *cells)
+    return read_csv_cells(spark, folder).where("line_no > 0").select("file_name", *cells)
 
 
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Hand-kept sheets saved as CSV, as text cells; line 0 is the header."""
-    lines = csv_lines(read_exports(spark, folder), keep_spaces=True).withColumn(
-        "sheet", F.regexp_replace("file_name", r"\.csv\z", "")
-    )
-    headers = lines.where("line_no = 1").selectExpr("sheet", "0 AS line_no", "header AS cells")
-    return headers.unionByName(lines.select("sheet", "line_no", "cells"))
+    sheet = F.regexp_replace("file_name", r"\.csv\z", "")
+    return read_csv_cells(spark, folder).select(sheet.alias("sheet"), "line_no", "cells")
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: str, keep_others: bool = False) -> DataFrame:

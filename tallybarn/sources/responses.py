@@ -6,11 +6,14 @@ let the later page win.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybarn.functions.json import parse_json
-from tallybarn.sources.pages import LISTED_ENTITIES
+from tallybarn.operators.dedupe import keep_last
+from tallybarn.sources.pages import LISTED_ENTITIES, PAGE_COLUMNS, page_records
 
 _TIMESHEET = """struct<
     id: string, user_id: string, jobcode_id: string, date: date, start: string, end: string, duration: bigint,
@@ -18,6 +21,18 @@ _TIMESHEET = """struct<
     created_by_user_id: string>"""
 # The records that the time tracker sends along with the timesheets that use them.
 SUPPLEMENTS = ("users", "jobcodes")
+# The part of a response that holds each entity's records, and the field that names a record.
+SECTIONS = {
+    **dict.fromkeys(LISTED_ENTITIES, "QueryResponse"),
+    **dict.fromkeys(SUPPLEMENTS, "supplemental_data"),
+    "groups": "results",
+}
+NAME_FIELDS = dict.fromkeys(LISTED_ENTITIES, "DisplayName") | {
+    "Item": "Name",
+    "users": "username",
+    "jobcodes": "name",
+    "groups": "name",
+}
 
 
 def timesheet_rows(responses: DataFrame) -> DataFrame:
@@ -44,21 +59,57 @@ def timesheet_rows(responses: DataFrame) -> DataFrame:
     )
 
 
-def master_pages(responses: DataFrame) -> DataFrame:
-    """The master records in responses of either system, as rows of the landed table ``entity_pages``."""
-    sections = {"QueryResponse": tuple(LISTED_ENTITIES), "supplemental_data": SUPPLEMENTS}
-    fields = ", ".join(
-        f"{section}: struct<{', '.join(f'{entity}: string' for entity in entities)}>"
-        for section, entities in sections.items()
-    )
-    pages = [
-        F.struct(F.lit(entity).alias("entity"), F.col(f"response.{section}.{entity}").alias("body"))
-        for section, entities in sections.items()
-        for entity in entities
-    ]
+def damaged_time_responses(responses: DataFrame) -> DataFrame:
+    """The responses, whole, that are not valid JSON or lack the timesheets; an empty list of them is sound."""
+    response = parse_json("body", "struct<results: struct<timesheets: string>>")
+    return responses.where(response["results"]["timesheets"].isNull())
+
+
+def supplement_pages(responses: DataFrame) -> DataFrame:
+    """The users and job codes that came along with timesheets, as rows of the landed table ``entity_pages``."""
+    pages = [F.struct(F.lit(entity).alias("entity"), _section(entity).alias("body")) for entity in SUPPLEMENTS]
     return (
-        responses.withColumn("response", parse_json("body", f"struct<{fields}>"))
+        _with_sections(responses)
         .select("page_id", "tenant", "pulled_on", F.inline(F.array(*pages)))
         .where("body IS NOT NULL")
-        .select("page_id", "tenant", "entity", "pulled_on", "body")
+        .select(*PAGE_COLUMNS, "body")
     )
+
+
+def master_pages(responses: DataFrame) -> DataFrame:
+    """Responses to requests for one ``entity`` each, as rows of the landed table ``entity_pages``.
+
+    A response without that entity's section becomes a page that cannot be read, so the loads set it aside.
+    """
+    own = F.coalesce(*[F.when(F.col("entity") == entity, _section(entity)) for entity in SECTIONS])
+    body = F.coalesce(own, F.concat(F.lit("unreadable response: "), "body"))
+    return _with_sections(responses.where(F.col("entity").isin(*SECTIONS))).select(*PAGE_COLUMNS, body.alias("body"))
+
+
+def pull_records(pages: DataFrame, entity: str) -> DataFrame:
+    """An entity's records pull by pull. Of a time-tracking record that a pull repeats, the last stays."""
+    records = page_records(pages, entity)
+    if entity in LISTED_ENTITIES:
+        return records
+    return keep_last(records, ["tenant", "pulled_on", "record_key"], ["page_id", "record_pos"])
+
+
+def record_summaries(records: DataFrame, entity: str) -> DataFrame:
+    """The place, id, name and state of each of :func:`pull_records`."""
+    record_id, active = ("record.Id", "Active") if entity in LISTED_ENTITIES else ("record_key", "active")
+    return records.selectExpr(
+        "page_id", "record_pos", "tenant", "entity", "pulled_on", f"{record_id} AS record_id",
+        f"record.{NAME_FIELDS[entity]} AS record_name", f"record.{active} AS active",
+    )
+
+
+def _with_sections(responses: DataFrame) -> DataFrame:
+    fields = ", ".join(
+        f"{section}: struct<{', '.join(f'{entity}: string' for entity in entities)}>"
+        for section, entities in groupby(SECTIONS, SECTIONS.get)
+    )
+    return responses.withColumn("response", parse_json("body", f"struct<{fields}>"))
+
+
+def _section(entity: str) -> Column:
+    return F.col(f"response.{SECTIONS[entity]}.{entity}")

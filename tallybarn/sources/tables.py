@@ -1,7 +1,8 @@
 """The landed tables of a source folder.
 
 A table is a Parquet file or folder ``<name>.parquet``. Where there is none, it is read from the raw files
-in folder ``<name>``; see :mod:`tallybarn.sources.files`.
+in folder ``<name>``; see :mod:`tallybarn.sources.files`. Without either, ``entity_pages`` are unpacked from
+the raw responses in ``master_responses`` and ``timesheet_pulls``.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallybarn.operators.merge import stack
 from tallybarn.operators.schema import require_columns
-from tallybarn.sources.files import read_files
+from tallybarn.sources.files import read_files, read_pages, read_time_responses
+from tallybarn.sources.responses import damaged_time_responses, master_pages, supplement_pages
 from tallybarn.sources.schemas import TABLES
 from tallybarn.storage import Storage
 
@@ -33,10 +36,40 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     path = _locate(spark, source_dir, name)
     if not path.endswith(".parquet"):
         return read_files(spark, path, name)
+    if _inputs(spark, source_dir, name) != [path]:
+        return stack(_response_pages(spark, source_dir))
     rows = spark.read.schema(TABLES[name]).parquet(path)
     return _spread(rows, path, _PARSED_TABLES[name]) if name in _PARSED_TABLES else rows
 
 
+def _inputs(spark: SparkSession, source_dir: str, name: str) -> list[str]:
+    """The files and folders that a landed table is read from."""
+    path = _locate(spark, source_dir, name)
+    from_responses = name == "entity_pages" and not Storage(spark, path).exists(path)
+    return from_responses and list(_response_folders(spark, source_dir).values()) or [path]
+
+
+def _response_folders(spark: SparkSession, source_dir: str) -> dict[str, str]:
+    folders = {name: f"{source_dir}/{name}" for name in ("master_responses", "timesheet_pulls")}
+    return {name: folder for name, folder in folders.items() if Storage(spark, folder).exists(folder)}
+
+
+def _response_pages(spark: SparkSession, source_dir: str) -> list[DataFrame]:
+    """The pages of master records that the raw responses hold."""
+    return [
+        master_pages(read_pages(spark, folder))
+        if name == "master_responses"
+        else supplement_pages(read_time_responses(spark, folder))
+        for name, folder in _response_folders(spark, source_dir).items()
+    ]
+
+
+def damaged_pulls(spark: SparkSession, source_dir: str) -> DataFrame | None:
+    """The damaged responses for which :func:`read_table` withholds a timesheet pull; none unless those are raw."""
+    path = _locate(spark, source_dir, "timesheet_pulls")
+    return None if path.endswith(".parquet") else damaged_time_responses(read_time_responses(spark, path))
+
+
 def _spread(rows: DataFrame, path: str, key: str) -> DataFrame:
     """Deal a table's rows out to the cores if it is too small for its scan to occupy them.
 
@@ -76,5 +109,5 @@ def read_whole_table(spark: SparkSession, source_dir: str, name: str) -> DataFra
 def fingerprint(spark: SparkSession, source_dir: str, names: Iterable[str]) -> str:
     """A digest of the tables' file names, sizes and times, which changes whenever their files do."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listing = files.load([_locate(spark, source_dir, name) for name in names])
-    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+    listing = files.load([path for name in names for path in _inputs(spark, source_dir, name)])
+    return str(listing.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0])

@@ -20,7 +20,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,7 @@ log = logging.getLogger(__name__)
 LOGGED_FINDINGS = 5
 # The columns in which a check says that a row is in order.
 VERDICT_COLUMNS = ("passed", "is_single")
+_BUCKET = "key_bucket"
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,7 @@ class _Version:
     schema: dict
     folders: dict[str, str]
     stamp: str | None
+    buckets: int | None = None
 
 
 class Warehouse:
@@ -60,6 +62,11 @@ class Warehouse:
         version = self._current(name)
         return version.stamp if version else None
 
+    def version(self, name: str) -> int:
+        """How often the table has been published."""
+        version = self._current(name)
+        return version.number if version else 0
+
     def read(self, name: str) -> DataFrame:
         """The table's current version."""
         version = self._current(name)
@@ -73,6 +80,13 @@ class Warehouse:
         """Make ``rows`` the whole table, and return it as read back."""
         return self._publish(name, rows, partition_by, {}, stamp)
 
+    def stage(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), stamp: str | None = None
+    ) -> tuple[DataFrame, Callable[[], DataFrame]]:
+        """Write a new version that readers do not see yet; return its rows, and the call that makes it current."""
+        version = self._write(name, rows, partition_by, {}, stamp)
+        return self._scan(name, version), lambda: self._go_live(name, version)
+
     def replace_partitions(
         self,
         name: str,
@@ -106,12 +120,11 @@ class Warehouse:
         batch: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         partition_by: str | None = None,
-        moving_keys: Sequence[str] = (),
     ) -> DataFrame:
         """Publish ``combine(stored, batch)``, or just the batch if there is no table yet.
 
-        With ``partition_by``, a calendar column, only the partitions that the batch reaches are
-        rewritten. If an update can move a row to another partition, ``moving_keys`` finds the one it leaves.
+        With ``partition_by``, a calendar column that no update changes, only the partitions that the batch
+        reaches are rewritten.
         """
         if not self.exists(name):
             return self.replace(name, batch, [partition_by] if partition_by else [])
@@ -120,11 +133,43 @@ class Warehouse:
         if not partition_by:
             return self.replace(name, combine(stored, batch))
         touched = partition_values(batch, partition_by)
-        if moving_keys:
-            touched += partition_values(lookup(stored, batch, moving_keys, "left_semi"), partition_by)
         merged = combine(stored.where(F.col(partition_by).isin(touched)), batch)
         return self.replace_partitions(name, merged, [partition_by], cleared=touched)
 
+    def merge_by_key(
+        self,
+        name: str,
+        batch: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        keys: Sequence[str],
+        buckets: int,
+        partition_by: Sequence[str] = (),
+        stamp: str | None = None,
+    ) -> DataFrame:
+        """:meth:`merge` for a table that is kept in hash buckets of ``keys``, so that a batch reads only its own.
+
+        The first write fixes the number of ``buckets``. Within them, only the calendar partitions that the
+        batch's keys enter or leave are rewritten.
+        """
+        version = self._current(name)
+        buckets, layout = version.buckets if version else buckets, [_BUCKET, *partition_by]
+        bucket, kept = _bucket_of(keys, buckets), {}
+        if version:
+            batch = materialize(batch, self.spark)
+            concerned = batch.unionByName(self.read_keys(name, batch, keys)).select(bucket, *partition_by)
+            touched = {_folder_of(layout, values) for values in concerned.distinct().collect()}
+            kept = {partition: write for partition, write in version.folders.items() if partition not in touched}
+            batch = combine(self._scan(name, version, tuple(touched)), batch)
+        rows = batch.withColumn(_BUCKET, bucket).hint("rebalance", *layout)
+        return self._publish(name, rows, layout, kept, stamp, buckets)
+
+    def read_keys(self, name: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows of a :meth:`merge_by_key` table that have one of the ``wanted`` keys, from their buckets only."""
+        version = self._current(name)
+        buckets = wanted.select(_bucket_of(keys, version.buckets)).distinct().collect()
+        stored = self._scan(name, version, tuple(_folder_of([_BUCKET], bucket) for bucket in buckets))
+        return lookup(stored, wanted, keys, "left_semi")
+
     def report(self, name: str, findings: DataFrame) -> DataFrame:
         """Publish all of ``findings`` as table ``findings/<name>``, and log the first few."""
         return log_findings(name, self.replace(f"findings/{name}", findings))
@@ -143,9 +188,18 @@ class Warehouse:
         data = f"{self.root}/{name}/data"
         return [f"{data}/{write}" for write in self._storage.list(data) if write not in in_use]
 
-    def _publish(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str], kept: dict[str, str], stamp: str | None
-    ) -> DataFrame:
+    def _publish(self, name: str, rows: DataFrame, *layout: object) -> DataFrame:
+        return self._go_live(name, self._write(name, rows, *layout))
+
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        kept: dict[str, str],
+        stamp: str | None,
+        buckets: int | None = None,
+    ) -> _Version:
         previous = self._current(name)
         write = f"write=w{uuid.uuid4().hex}"
         folder = f"{self.root}/{name}/data/{write}"
@@ -159,17 +213,19 @@ class Warehouse:
                 if child.startswith(f"{key}=")
             ]
         folders = {**kept, **dict.fromkeys(partitions, write)}
-        version = _Version(previous.number + 1 if previous else 1, rows.schema.jsonValue(), folders, stamp)
+        return _Version(previous.number + 1 if previous else 1, rows.schema.jsonValue(), folders, stamp, buckets)
+
+    def _go_live(self, name: str, version: _Version) -> DataFrame:
         self._storage.create_text(f"{self.root}/{name}/versions/{version.number:08d}.json", json.dumps(asdict(version)))
         log.info("published version %d of %s", version.number, name)
         return self._scan(name, version)
 
-    def _scan(self, name: str, version: _Version) -> DataFrame:
+    def _scan(self, name: str, version: _Version, within: tuple[str, ...] = ("",)) -> DataFrame:
         data = f"{self.root}/{name}/data"
         schema = StructType.fromJson(version.schema)
-        folders = [f"{data}/{write}/{partition}" for partition, write in version.folders.items()]
+        folders = [f"{data}/{write}/{part}" for part, write in version.folders.items() if part.startswith(within)]
         scan = self.spark.read.schema(schema).option("basePath", data).parquet(*folders)
-        return scan.selectExpr(*[f"`{column}`" for column in schema.names])
+        return scan.selectExpr(*[f"`{column}`" for column in schema.names if column != _BUCKET])
 
     def _current(self, name: str) -> _Version | None:
         folder = f"{self.root}/{name}/versions"
@@ -177,6 +233,10 @@ class Warehouse:
         return _Version(**json.loads(self._storage.read_text(f"{folder}/{files[-1]}"))) if files else None
 
 
+def _bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(buckets))
+
+
 def _folder_of(partition_by: Sequence[str], values: object) -> str:
     leading = values if isinstance(values, tuple) else (values,)
     return "".join(f"{key}={value}/" for key, value in zip(partition_by, leading))

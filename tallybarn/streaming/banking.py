@@ -21,31 +21,37 @@ MATCH_KEY = ("txn_id", "entity")
 
 
 def stream_bank_matching(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    buckets: int = 4,
 ) -> DataFrame:
     """Match bank postings to their purchases and deposits as both arrive, whichever comes first.
 
     A stream-to-stream outer join would need a watermark and could not take back a match. Instead both
     sides are stored: each transaction's best line so far, and every posting, matched or not. A batch
-    matches its own postings, and again the stored ones that its documents concern.
+    matches its own postings, and again the stored ones that its documents concern, reading only the hash
+    ``buckets`` of its transactions.
     """
     warehouse = Warehouse(spark, output_dir)
-    quarter = F.trunc("txn_date", "quarter")
+    year = F.year("txn_date")
     ledger = stream_table(spark, source_dir, "ledger_postings", files_per_batch)
     documents = stream_table(spark, source_dir, "txn_documents", files_per_batch)
-    postings = cash_postings(ledger, Books(spark, source_dir).chart).withColumn("txn_quarter", quarter)
-    lines = cash_candidates(documents).withColumn("txn_quarter", quarter).drop("txn_date")
+    postings = cash_postings(ledger, Books(spark, source_dir).chart).withColumn("txn_year", year)
+    lines = cash_candidates(documents).withColumn("txn_year", year).drop("txn_date")
 
     def apply(batch: DataFrame) -> None:
         batch = materialize(batch, spark)
         pending = batch.where("row_id IS NOT NULL").select(*postings.columns)
-        offered = _best_lines(batch.where("row_id IS NULL").select(*lines.columns))
-        best = warehouse.merge("bank_candidates", offered, _best_lines, "txn_quarter", moving_keys=MATCH_KEY)
+        offered = materialize(_best_lines(batch.where("row_id IS NULL").select(*lines.columns)))
+        merge = partial(warehouse.merge_by_key, keys=MATCH_KEY, buckets=buckets, partition_by=["txn_year"])
+        merge("bank_candidates", offered, _best_lines)
         if warehouse.exists("bank_matches"):
-            concerned = lookup(warehouse.read("bank_matches"), offered, MATCH_KEY, "left_semi")
-            pending = pending.unionByName(concerned.select(*postings.columns))
-        matched = lookup(pending, best.drop("txn_quarter", "line_pos"), MATCH_KEY)
-        warehouse.merge("bank_matches", matched, partial(upsert, keys=["row_id"]), "txn_quarter")
+            concerned = warehouse.read_keys("bank_matches", offered, MATCH_KEY)
+            pending = materialize(pending.unionByName(concerned.select(*postings.columns)))
+        best = warehouse.read_keys("bank_candidates", pending, MATCH_KEY).drop("txn_year", "line_pos")
+        merge("bank_matches", lookup(pending, best, MATCH_KEY), partial(upsert, keys=["row_id"]))
 
     return apply_batches(stack([postings, lines]), apply, warehouse, "bank_matches").select(
         "row_id", "txn_id", "txn_date", "acc_id", "amount", "doc_seq", "activity_acc_id"

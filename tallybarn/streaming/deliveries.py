@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallybarn.deliveries.loads import typed_loads
+from tallybarn.deliveries.loads import current_loads, typed_loads
+from tallybarn.operators.lineage import materialize
+from tallybarn.operators.schema import empty_table
+from tallybarn.sources.files import follow_exports
 from tallybarn.sources.tables import stream_table
 from tallybarn.sources.warehouse import Warehouse
 from tallybarn.streaming.runner import catch_up
@@ -23,3 +27,34 @@ def stream_delivery_loads(
     table = f"{warehouse.root}/streamed_loads"
     catch_up(loads.writeStream.format("parquet").option("path", table), warehouse, "streamed_loads")
     return spark.read.schema(loads.schema).parquet(table)
+
+
+def watch_load_exports(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    buckets: int = 4,
+) -> DataFrame:
+    """Watch the CSV files in ``load_exports``, and keep each grain load in its latest corrected form.
+
+    An export counts once however often it lands, and an older one never replaces a newer. Lines without a load
+    id are set aside. Sightings are added up, so the table is stamped with the last batch in it, and a batch that
+    comes again after a stop is skipped. A batch rewrites only the ``buckets`` of its loads.
+    """
+    warehouse, table = Warehouse(spark, output_dir), "current_loads"
+    exports = follow_exports(spark, f"{source_dir}/load_exports", files_per_batch).dropDuplicates(["file_name"])
+
+    def apply(batch: DataFrame, number: int) -> None:
+        lines = materialize(typed_loads(batch), spark)
+        if warehouse.exists(table) and int(warehouse.stamp(table)) >= number:
+            return
+        nameless = lines.where("load_id IS NULL").withColumn("batch", F.lit(number))
+        warehouse.replace_partitions("findings/lines_without_load_id", nameless, ["batch"])
+        loads = current_loads(lines.where("load_id IS NOT NULL").withColumn("sightings", F.lit(1)))
+        warehouse.merge_by_key(table, loads, current_loads, ["load_id"], buckets, stamp=str(number))
+
+    catch_up(exports.writeStream.foreachBatch(apply), warehouse, table)
+    if not warehouse.exists(table):
+        apply(empty_table(spark, exports.schema), -1)
+    return warehouse.read(table)

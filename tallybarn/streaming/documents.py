@@ -17,18 +17,23 @@ from tallybarn.streaming.runner import apply_batches
 
 
 def stream_document_upsert(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    buckets: int = 4,
 ) -> DataFrame:
     """Keep a table of current documents while repeated, edited and stale copies arrive out of order.
 
-    A batch rewrites only the quarters that its documents are dated in, or were before an edit.
+    A batch reads only the hash ``buckets`` of its documents, and there rewrites only the years that they are
+    dated in, or were before an edit.
     """
     warehouse = Warehouse(spark, output_dir)
     newer_wins = partial(upsert, keys=DOCUMENT_KEY, order=COPY_ORDER)
 
     def apply(batch: DataFrame) -> None:
         newest = keep_last(batch, DOCUMENT_KEY, COPY_ORDER)
-        warehouse.merge("current_documents", newest, newer_wins, "txn_quarter", moving_keys=DOCUMENT_KEY)
+        warehouse.merge_by_key("current_documents", newest, newer_wins, DOCUMENT_KEY, buckets, ["txn_year"])
 
     copies = stream_table(spark, source_dir, "txn_documents", files_per_batch).select(
         *DOCUMENT_KEY,
@@ -38,6 +43,6 @@ def stream_document_upsert(
         "total_amt",
         real_line_count().alias("line_count"),
         real_line_total().alias("line_total"),
-        F.trunc("txn_date", "quarter").alias("txn_quarter"),
+        F.year("txn_date").alias("txn_year"),
     )
-    return apply_batches(copies, apply, warehouse, "current_documents").drop("txn_quarter")
+    return apply_batches(copies, apply, warehouse, "current_documents").drop("txn_year")

@@ -11,11 +11,15 @@ from py4j.protocol import Py4JJavaError
 
 from tallybarn.accounting.ledgers import in_light_load
 from tallybarn.operators.schema import SchemaError
+from tallybarn.plans.accounting import dim_item
 from tallybarn.plans.finance import income_statement
+from tallybarn.plans.responses import unpack_master_responses
+from tallybarn.plans.timekeeping import time_ingest_run
 from tallybarn.settings import DEFAULTS
 from tallybarn.sources import files
-from tallybarn.sources.responses import master_pages
+from tallybarn.sources.responses import supplement_pages
 from tallybarn.sources.tables import read_table
+from tallybarn.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, data_dir, day, rows_of, supplied
 
 
@@ -123,10 +127,66 @@ def test_responses_unpack_into_entries_and_master_pages(spark, tmp_path):
         ("5", 3, "7", day("2026-03-02"), "OPEN")
     ]
 
-    bodies = [time_response, {"QueryResponse": {"Item": [{"Id": "1"}], "maxResults": 1}}, {"QueryResponse": {}}]
-    responses = spark.createDataFrame(
-        [(number, "T", day("2026-03-09"), json.dumps(body)) for number, body in enumerate(bodies)],
-        "page_id long, tenant string, pulled_on date, body string",
-    )
-    pages = [(entity, json.loads(body)) for entity, body in rows_of(master_pages(responses), "entity", "body")]
-    assert pages == [("Item", [{"Id": "1"}]), ("users", {"7": {"id": 7}})]
+    pages = supplement_pages(files.read_time_responses(spark, str(tmp_path)))
+    assert [(entity, json.loads(body)) for entity, body in rows_of(pages, "entity", "body")] == [
+        ("users", {"7": {"id": 7}})
+    ]
+
+
+def test_a_cut_off_response_is_reported_and_deletes_no_hours(spark, tmp_path):
+    def respond(pulled_on, page_id, entry_id, duration, cut=None):
+        entry = {"id": entry_id, "user_id": 7, "date": "2026-02-24", "duration": duration}
+        supplements = {"users": {"7": {"id": 7, "username": "kim"}}, "jobcodes": {"2": {"id": 2, "name": "Fencing"}}}
+        body = json.dumps({"results": {"timesheets": {entry_id: entry}}, "supplemental_data": supplements})
+        write(tmp_path / f"timesheet_pulls/tenant=HighRange/pulled_on={pulled_on}/{page_id}.json", body[:cut])
+
+    def hours():
+        return rows_of(time_ingest_run(spark, str(tmp_path), output.root), "timesheet_id", "duration")
+
+    output = Warehouse(spark, str(tmp_path / "out"))
+    respond("2026-03-02", 1, "a", 60)
+    respond("2026-03-02", 2, "b", 60)
+    respond("2026-03-09", 3, "a", 90)
+    # Deliberately truncated, made up for the test.
+    respond("2026-03-09", 4, "b", 90, cut=-30)
+    assert hours() == [("HRa", 60), ("HRb", 60)]
+    assert rows_of(output.read("findings/damaged_time_responses"), "page_id") == [(4,)]
+    assert rows_of(output.read("time_users"), "username") + rows_of(output.read("jobcodes"), "job_name") == [
+        ("kim",),
+        ("Fencing",),
+    ]
+    respond("2026-03-09", 4, "b", 90)
+    assert hours() == [("HRa", 90), ("HRb", 90)]
+
+
+def test_master_responses_keep_repeats_of_lists_and_the_last_of_a_key(spark, tmp_path):
+    # The damaged responses are made up for the test.
+    responses = [
+        ("Item", '{"QueryResponse": {"Item": [{"Id": "1", "Name": "Oats", "Active": true}, {"Id": "1"}]}}'),
+        ("Item", '{"QueryResponse": {"Item": []}}'),
+        ("Vendor", '{"QueryResponse": {"Vendor": [{"Id": "2", "DisplayName": ""}]}}'),
+        ("Vendor", '{"QueryResponse": {"Vendor": {}}}'),
+        ("users", '{"supplemental_data": {"users": {"7": {"username": "old"}}}}'),
+        ("users", '{"supplemental_data": {"users": {"7": {"username": "older"}, "7": {"id": 9, "username": "new"}}}}'),
+        ("groups", '{"results": {"groups": {"3": '),
+    ]
+    for number, (entity, body) in enumerate(responses):
+        write(tmp_path / f"master_responses/tenant=T/entity={entity}/pulled_on=2026-03-09/{number}.json", body)
+    output = Warehouse(spark, str(tmp_path / "out"))
+    assert rows_of(unpack_master_responses(spark, str(tmp_path), output.root).drop("tenant", "pulled_on")) == [
+        (0, 1, "Item", "1", "Oats", True, True),
+        (0, 2, "Item", "1", None, None, True),
+        (2, 1, "Vendor", "2", "", None, False),
+        (5, 2, "users", "7", "new", None, True),
+    ]
+    assert rows_of(output.read("findings/damaged_master_responses"), "page_id") == [(3,), (6,)]
+    assert rows_of(dim_item(spark, str(tmp_path)), "item_name") == [(None,), ("Oats",)]
+
+
+def test_budgets_keep_quoted_line_breaks_and_each_files_own_header(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", [["\ufeffLocation", "Account", "May"], ["North", 'T 1 Two\nlines, "quoted"', "5"]])
+    write_csv(tmp_path / "b.csv", [[*map(str, range(100)), "May", "Location"], [*"x" * 100, "7", "South"]])
+    assert rows_of(files.read_budgets(spark, str(tmp_path)), "file_name", "location_name", "account_label", "may") == [
+        ("a.csv", "North", 'T 1 Two\nlines, "quoted"', 5),
+        ("b.csv", "South", None, 7),
+    ]

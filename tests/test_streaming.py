@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tallybarn.catalog import jobs
 from tallybarn.sources.warehouse import Warehouse
 from tallybarn.streaming.banking import stream_bank_matching
+from tallybarn.streaming.deliveries import watch_load_exports
 from tallybarn.streaming.documents import stream_document_upsert
 from tallybarn.streaming.timesheets import stream_timesheet_weeks
 from tests.support import (
@@ -107,3 +108,29 @@ def test_a_posting_waits_for_its_document_and_takes_an_earlier_copy_later(spark,
         land(tmp_path, "txn_documents", arriving)
         found += rows_of(stream_bank_matching(spark, source, str(tmp_path / "out")), "activity_acc_id")
     assert found == [(None,), ("Tb",), ("Ta",)]
+
+
+def test_watched_exports_count_once_through_late_files_repeats_and_a_stop(spark, tmp_path, monkeypatch):
+    def arrive(folder, name, body):
+        (tmp_path / "load_exports" / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "load_exports" / folder / name).write_text(body)
+
+    def loads():
+        return rows_of(watch_load_exports(spark, str(tmp_path), output.root), "load_id", "crop", "sightings")
+
+    def publish_and_stop(warehouse, name, *arguments):
+        rows = publish(warehouse, name, *arguments)
+        if name == "current_loads":
+            raise RuntimeError("stopped on purpose")
+        return rows
+
+    output, publish = Warehouse(spark, str(tmp_path / "out")), Warehouse._publish
+    arrive("landed_at=2000", "new.csv", "load_id,crop\n1,Oats\n1,\n,Rye\n")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Warehouse, "_publish", publish_and_stop)
+        loads()
+    arrive("landed_at=1000", "old.csv", "crop,load_id\nStale,1\nFlax,2")
+    arrive("again/landed_at=2000", "new.csv", "load_id,crop\n1,Oats\n1,\n,Rye\n")
+    arrive("landed_at=3000", "empty.csv", "")
+    assert loads() == [(1, None, 3), (2, "Flax", 1)]
+    assert rows_of(output.read("findings/lines_without_load_id"), "crop") == [("Rye",)]

@@ -58,8 +58,20 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, warehouse):
         warehouse.read("never_published")
 
 
+UPSERT = partial(upsert, keys=["key"])
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_bucket(spark, warehouse):
+    before = warehouse.merge_by_key("keyed", spark.range(500).selectExpr("id AS key", "0 AS n"), UPSERT, ["key"], 16)
+    batch = spark.sql("SELECT 7L AS key, 1 AS n")
+    assert len(warehouse.read_keys("keyed", batch, ["key"]).inputFiles()) == 1
+    after = warehouse.merge_by_key("keyed", batch, UPSERT, ["key"], buckets=3)
+    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 15
+    assert rows_of(after) == [(key, int(key == 7)) for key in range(500)]
+
+
 def test_a_merge_rewrites_only_the_partitions_that_a_row_leaves_or_enters(spark, warehouse):
-    merge = partial(warehouse.merge, combine=partial(upsert, keys=["key"]), partition_by="year", moving_keys=["key"])
+    merge = partial(warehouse.merge_by_key, combine=UPSERT, keys=["key"], buckets=1, partition_by=["year"])
     before = merge("years", table(spark, "(1, 'stays', 'old'), (2, 'moves', 'old')"))
     after = merge("years", table(spark, "(3, 'moves', 'new')"))
     assert rows_of(after) == [(1, "stays", "old"), (3, "moves", "new")]
