@@ -17,7 +17,10 @@ from tallybarn.sources.files import write_csv
 from tallybarn.sources.warehouse import Warehouse
 
 _SETTING_OPTIONS = ("as_of", "fx_rate", "allocate_cattle")
-_JOB_OPTIONS = ("output_dir", "write", "light", "only", "force", "files_per_batch", "buckets", "fiscal_year")
+_JOB_OPTIONS = (
+    "output_dir", "write", "light", "only", "force", "block", "dashboards_only", "files_per_batch", "buckets",
+    "fiscal_year",
+)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -36,6 +39,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--light", action="store_true", help="merge only the recent quarters into the ledgers")
     run.add_argument("--only", choices=["profit_loss", "payables"], help="refresh one part of the accounting tables")
     run.add_argument("--if-due", dest="force", action="store_false", help="skip time tracking on its days off")
+    run.add_argument("--block", action="store_true", help="hold back the dashboard tables that fail a check")
+    run.add_argument("--dashboards-only", action="store_true", help="build on the silver tables already published")
     run.add_argument("--files-per-batch", type=int, help="bound the batches of a streaming job")
     run.add_argument("--buckets", type=int, help="the hash buckets of a streaming job's new tables")
     run.add_argument("--fail-on", nargs="+", metavar="FINDING", help="exit with an error if these found anything")

@@ -28,6 +28,10 @@ PILLARS = {FEEDLOT: "Cattle-Feedlot", COW_CALF: "Cattle-CowCalf"}
 # Cow-calf herds are counted in head and stay all year; feedlots are counted in head-days.
 DAYS_PER_YEAR = 365
 AMOUNTS = ("amount", "amount_adj", "amount_cad", "amount_display")
+REPORTED_COLUMNS = (
+    "row_id", "leg", "record_type", "classification_source", "tenant", "txn_date", "fiscal_year", "month_name",
+    "location_name", "pillar", "acc_id", "memo", *AMOUNTS,
+)
 
 
 def mixed_sites(rule_table: DataFrame) -> DataFrame:
@@ -98,7 +102,7 @@ def allocate(ledger: DataFrame, shares: DataFrame) -> DataFrame:
 
     A posting whose class names a business gets two: its move there and the offset. Any other gets
     three: the cow-calf share, the remainder for the feedlot, so that rounding loses nothing, and the
-    offset.
+    offset. Every leg keeps the posting's other columns, for drilling through to its document.
     """
     leg, labelled = F.col("leg"), F.isnotnull("label")
     added_legs = F.when(labelled, 2).when(F.isnotnull("cc_share"), 3).otherwise(0)
@@ -135,7 +139,7 @@ def allocate(ledger: DataFrame, shares: DataFrame) -> DataFrame:
         per_method("CLASS_DIRECT", "SYNTHETIC_SPLIT"),
     )
     location, pillar = F.col("location_name"), F.col("pillar")
-    return legs.select(
+    reported = [
         "row_id",
         "leg",
         record_type.alias("record_type"),
@@ -147,10 +151,10 @@ def allocate(ledger: DataFrame, shares: DataFrame) -> DataFrame:
         per_leg(location, location, per_business(_target(COW_CALF), _target(FEEDLOT))).alias("location_name"),
         per_leg(pillar, pillar, per_business(PILLARS[COW_CALF], PILLARS[FEEDLOT])).alias("pillar"),
         "acc_id",
-        "acc_num",
         F.concat(per_leg("", F.lit("Offset-"), reason), "memo").alias("memo"),
         *[leg_amount(name) for name in AMOUNTS],
-    )
+    ]
+    return legs.select(*reported, *[f"`{name}`" for name in ledger.columns if name not in REPORTED_COLUMNS])
 
 
 def conservation(allocated: DataFrame, sites: DataFrame) -> DataFrame:

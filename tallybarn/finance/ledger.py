@@ -107,8 +107,8 @@ def monthly_totals(ledger: DataFrame, first_fiscal_year: int) -> DataFrame:
 
 
 def actuals(ledger: DataFrame, first_fiscal_year: int) -> DataFrame:
-    """The monthly totals in the shape of a budget."""
-    totals = monthly_totals(ledger, first_fiscal_year)
+    """The monthly totals in the shape of a budget; postings without an account have no place in one."""
+    totals = monthly_totals(ledger, first_fiscal_year).dropna(subset=["acc_id", "acc_num"])
     return totals.select(*ACTUALS_KEY, F.lit("Actual").alias("data_type"), "amount_cad")
 
 

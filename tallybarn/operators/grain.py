@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybarn.functions.money import or_zero
@@ -15,6 +15,12 @@ def split_keys(rows: DataFrame, keys: Sequence[str], attributes: Sequence[str])
     return _variants(rows, keys, attributes).where("variants > 1")
 
 
+def split_values(rows: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+    """Each of :func:`split_keys` with every set of attributes that it occurs with."""
+    variants = F.count("*").over(Window.partitionBy(*keys))
+    return rows.select(*keys, *attributes).distinct().withColumn("variants", variants).where("variants > 1")
+
+
 def grain_summary(rows: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
     """One row that says whether grouping by the attributes as well as the keys adds groups."""
     split = F.count_if(F.col("variants") > 1)

@@ -188,6 +188,14 @@ class Books:
     def timesheets(self) -> DataFrame:
         return timesheets.entries(self.landed("timesheet_pulls"))
 
+    @shared_property
+    def time_users(self) -> DataFrame:
+        return staff.users(self.landed("entity_pages"))
+
+    @shared_property
+    def jobcodes(self) -> DataFrame:
+        return staff.jobcodes(self.landed("entity_pages"))
+
     @shared_property
     def time_groups(self) -> DataFrame:
         return staff.active_groups(self.landed("entity_pages"))
@@ -198,10 +206,7 @@ class Books:
 
     @shared_property
     def placed_entries(self) -> DataFrame:
-        pages = self.landed("entity_pages")
-        entries = labour.describe_entries(
-            self.timesheets, staff.users(pages), staff.jobcodes(pages), self.group_locations
-        )
+        entries = labour.describe_entries(*self.tables("timesheets", "time_users", "jobcodes", "group_locations"))
         return materialize(periods.place_in_periods(entries, "work_date", self.pay_calendar, self.rules, self.settings))
 
     @shared_property

@@ -105,7 +105,7 @@ def allocated_ledger(
     shares, _ = run.side_by_side(lambda: _publish_shares(run), lambda: run.books.gold_ledger)
     allocated = run.publish("allocated_ledger")
     run.report("allocation_failures", allocation.conservation(allocated, shares).where("NOT passed"))
-    return allocated.drop("acc_num")
+    return allocated.select(*allocation.REPORTED_COLUMNS)
 
 
 def budget_vs_actual(

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import dataclasses
+from functools import partial
+from itertools import compress
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybarn import __version__
 from tallybarn.accounting.fx import rates_in_use
 from tallybarn.accounting.ledgers import as_landed_rows
 from tallybarn.finance.allocation import conservation
-from tallybarn.functions.money import CONVERTED_TOTAL, total
+from tallybarn.functions.money import CONVERTED_TOTAL, rate, total
+from tallybarn.operators.concurrency import concurrently
 from tallybarn.operators.merge import stack
+from tallybarn.plans import gates
+from tallybarn.plans.accounting import accounting_ingest_run
+from tallybarn.plans.books import Books
 from tallybarn.plans.load import Load
 from tallybarn.plans.quality import summary_grains
 from tallybarn.plans.run import Run
+from tallybarn.plans.silver import HAND_KEPT_INPUTS, SILVER_INPUTS, SilverBooks
+from tallybarn.plans.timekeeping import time_ingest_run
 from tallybarn.settings import DEFAULTS, Settings
 from tallybarn.sources.tables import fingerprint
-from tallybarn.sources.warehouse import log_findings
+from tallybarn.sources.warehouse import Warehouse, log_findings
 
 INPUTS = (
     "ledger_postings", "txn_documents", "entity_pages", "timesheet_pulls", "budget_rows",
@@ -47,27 +57,126 @@ def gold_refresh_run(
     Tables are stamped with the input files and settings they came from. Starting again after a stop
     skips those that carry this run's stamp, while any change to the inputs rebuilds them.
     """
-    stamp = f"{__version__} {fingerprint(spark, source_dir, INPUTS)} {settings}"
-    return _refresh(Run(spark, source_dir, output_dir, settings, stamp=stamp))
+    run = _run_on_landed(spark, source_dir, output_dir, settings, block=False)
+    return _totals(run.books, _refresh(run))
 
 
-def daily_close_run(
+def guarded_publish_run(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Refresh the dashboard tables, but hold back each that fails a check and all that are built on it.
+
+    Tables are written first and go live only after every check is judged, so a held table keeps its earlier
+    version. The failing values are in ``findings/failed_<check>``. Returns what became of each table.
+    """
+    run = _run_on_landed(spark, source_dir, output_dir, settings, block=True)
+
+    def outcome(table: str, checks: list[str]) -> DataFrame:
+        return getattr(run.books, table).agg(
+            F.lit(table).alias("table_name"),
+            F.lit(not checks).alias("published"),
+            F.lit(",".join(checks) or None).cast("string").alias("blocked_by"),
+            F.when(F.lit(not checks), F.count("*")).alias("row_count"),
+        )
+
+    return stack(outcome(table, checks) for table, checks in _refresh(run).items())
+
+
+def daily_close_run(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    block: bool = False,
 ) -> DataFrame:
     """Choose the day's exchange rate, merge the day's reports into the ledgers, and refresh the dashboards.
 
-    Returns what :func:`gold_refresh_run` returns, for the merged ledgers, and resumes in the same way.
+    Returns what :func:`gold_refresh_run` returns, for the merged ledgers, and resumes in the same way. With
+    ``block``, failing tables are held back as in :func:`guarded_publish_run`, and are not listed.
     """
     inputs = fingerprint(spark, source_dir, [*INPUTS, "report_files"])
     load = Load(spark, source_dir, output_dir, settings)
     load.adopt_spot_rate()
     at_spot = load.books.settings
-    run = Run(spark, source_dir, output_dir, at_spot, stamp=f"{__version__} {inputs} {at_spot} merged")
+    run = Run(spark, source_dir, output_dir, at_spot, stamp=f"{__version__} {inputs} {at_spot} merged", hold=block)
     run.books.stored_postings = as_landed_rows(load.merged_ledgers())
-    return _refresh(run)
+    return _totals(run.books, _refresh(run))
+
+
+def full_reload_run(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    block: bool = False,
+    dashboards_only: bool = False,
+) -> DataFrame:
+    """Reload every silver table from the landed files, and build the dashboards from those tables.
+
+    This is how an edit in an old quarter reaches a dashboard. Returns each dashboard table's rows and total per
+    fiscal year, and the exchange rate used.
+
+    Args:
+        block: Hold failing tables back as :func:`guarded_publish_run` does; they are not listed.
+        dashboards_only: Skip the loads, and use the silver tables and the rate that are already published.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    if not dashboards_only:
+        loads = (accounting_ingest_run, time_ingest_run)
+        concurrently(spark, *[partial(load, spark, source_dir, warehouse.root, settings) for load in loads])
+    at_spot = dataclasses.replace(settings, fx_rate=warehouse.read("fx_spot").first().rate)
+    versions = [warehouse.version(table) for table in SILVER_INPUTS]
+    stamp = f"{__version__} {fingerprint(spark, source_dir, HAND_KEPT_INPUTS)} {versions} {at_spot}"
+    run = Run(spark, source_dir, warehouse.root, at_spot, stamp=stamp, hold=block)
+    run.books = SilverBooks(warehouse, source_dir, at_spot)
+
+    def per_year(table: str) -> DataFrame:
+        rows = getattr(run.books, table)
+        year = F.col("fiscal_year") if "fiscal_year" in rows.columns else F.lit(None).cast("int")
+        return rows.groupBy(F.lit(table).alias("table_name"), year.alias("fiscal_year")).agg(*_measures(table))
+
+    published = [table for table, checks in _refresh(run).items() if not checks]
+    return stack(map(per_year, published)).withColumn("fx_rate", rate(at_spot.fx_rate))
+
+
+def _run_on_landed(
+    spark: SparkSession, source_dir: str, output_dir: str | None, settings: Settings, block: bool
+) -> Run:
+    stamp = f"{__version__} {fingerprint(spark, source_dir, INPUTS)} {settings}"
+    run = Run(spark, source_dir, output_dir, settings, stamp=stamp, hold=block)
+    run.books.keep_all_stored_columns()
+    return run
+
+
+def _refresh(run: Run) -> dict[str, list[str]]:
+    """Build the dashboard tables, and return the checks for which each was held back."""
+    _build(run)
+    checks = gates.failing_values(run.books) if run.hold else {}
+
+    def fails(check: str) -> bool:
+        return not run.report(f"failed_{check}", checks[check]).isEmpty()
+
+    failed = list(compress(checks, run.side_by_side(*[partial(fails, check) for check in checks])))
+    blocking = partial(gates.blocking, failed=failed, settings=run.books.settings)
+    run.release(lambda table: not blocking(table))
+    return {table: sorted(blocking(table)) for table in DASHBOARD_TABLES}
+
+
+def _measures(table: str) -> list[Column]:
+    amount = DASHBOARD_TABLES[table]
+    summed = total(amount) if amount else F.lit(None).cast(CONVERTED_TOTAL)
+    return [F.count("*").alias("row_count"), summed.alias("total")]
 
 
-def _refresh(run: Run) -> DataFrame:
+def _totals(books: Books, held_for: dict[str, list[str]]) -> DataFrame:
+    return stack(
+        getattr(books, table).agg(F.lit(table).alias("table_name"), *_measures(table))
+        for table, checks in held_for.items()
+        if not checks
+    )
+
+
+def _build(run: Run) -> None:
     books = run.books
 
     def publish(*tables: str) -> None:
@@ -103,11 +212,3 @@ def _refresh(run: Run) -> DataFrame:
         lambda: publish("pay_period_dimension"),
         lambda: check("check_grain", summary_grains(books), "passed"),
     )
-    return stack(
-        getattr(books, table).agg(
-            F.lit(table).alias("table_name"),
-            F.count("*").alias("row_count"),
-            (total(amount) if amount else F.lit(None).cast(CONVERTED_TOTAL)).alias("total"),
-        )
-        for table, amount in DASHBOARD_TABLES.items()
-    )

@@ -30,6 +30,7 @@ class Run:
         write: If false, nothing is published: tables stay plans and findings are only logged.
         stamp: Identifies the run's inputs. Tables that already carry it are finished, and are read
             instead of being built again.
+        hold: If true, the tables of the books are written but go live only through :meth:`release`.
     """
 
     def __init__(
@@ -40,17 +41,28 @@ class Run:
         settings: Settings,
         write: bool = True,
         stamp: str | None = None,
+        hold: bool = False,
     ) -> None:
         self.books = Books(spark, source_dir, settings)
         self._warehouse = Warehouse(spark, output_dir) if write else None
         self._stamp = stamp
+        self.hold = hold
+        self._held: dict[str, Callable[[], DataFrame]] = {}
 
     def publish(self, table: str) -> DataFrame:
         """Publish a table of the books; the tables after it will read the published rows."""
-        rows = self._store(table, lambda: getattr(self.books, table), PARTITIONS.get(table, ()))
+        rows = self._store(table, lambda: getattr(self.books, table), PARTITIONS.get(table, ()), self.hold)
         setattr(self.books, table, rows)
         return rows
 
+    def release(self, is_clear: Callable[[str], bool]) -> None:
+        """Let the held tables that are clear go live, in the order in which they were built."""
+        for table, go_live in self._held.items():
+            if is_clear(table):
+                go_live()
+            else:
+                log.warning("%s is held back", table)
+
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish any other rows as table ``name``."""
         return self._store(name, lambda: rows, partition_by)
@@ -67,10 +79,15 @@ class Run:
         """Run steps that do not depend on each other at once."""
         return concurrently(self.books.spark, *steps)
 
-    def _store(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str]) -> DataFrame:
+    def _store(
+        self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str], hold: bool = False
+    ) -> DataFrame:
         if self._warehouse is None:
             return build()
         if self._stamp is not None and self._warehouse.stamp(name) == self._stamp:
             log.info("%s is already finished", name)
             return self._warehouse.read(name)
+        if hold:
+            rows, self._held[name] = self._warehouse.stage(name, build(), partition_by, self._stamp)
+            return rows
         return self._warehouse.replace(name, build(), partition_by, self._stamp)

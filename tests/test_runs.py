@@ -7,15 +7,17 @@ from decimal import Decimal
 import pytest
 
 from tallybarn.accounting.ledgers import as_landed_rows
+from tallybarn.banking.activity import DETAIL_COLUMNS
 from tallybarn.cli import main
 from tallybarn.plans.accounting import accounting_ingest_run
-from tallybarn.plans.refresh import daily_close_run, gold_refresh_run
+from tallybarn.plans.refresh import daily_close_run, full_reload_run, gold_refresh_run, guarded_publish_run
+from tallybarn.plans.silver import HAND_KEPT_INPUTS, SilverBooks
 from tallybarn.settings import DEFAULTS
 from tallybarn.sources.files import read_typed_csv
 from tallybarn.sources.schemas import TABLES
 from tallybarn.sources.tables import fingerprint
 from tallybarn.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, data_dir, land, landing, rows_of, supplied
+from tests.support import assert_matches_sql, data_dir, land, landing, posting, rows_of, sheet, small_books, supplied
 
 
 @pytest.fixture
@@ -96,6 +98,53 @@ def test_the_daily_close_reports_on_the_merged_ledgers_at_the_quoted_rate(spark,
     assert_matches_sql(closed, "gold_refresh_run", landing(tmp_path, **tables | {"ledger_postings": merged}))
 
 
+def test_a_full_reload_builds_on_silver_and_carries_an_old_edit_to_the_statement(spark, tmp_path):
+    def statement_total(result):
+        return sum(total for table, total in rows_of(result, "table_name", "total") if table == "income_statement")
+
+    tables = {name: supplied(name) for name in TABLES.keys() - {"ledger_postings", "fx_quotes"}}
+    output = Warehouse(spark, str(tmp_path / "out"))
+    reloaded = full_reload_run(spark, landing(tmp_path / "landed", **tables), output.root)
+    silver = SilverBooks(output, "", DEFAULTS).stored_postings.toArrow()
+    as_stored = landing(tmp_path / "stored", **tables, ledger_postings=silver)
+    totals = reloaded.groupBy("table_name").sum("row_count", "total").toDF("table_name", "row_count", "total")
+    assert_matches_sql(totals.withColumn("total", totals.total.cast("decimal(28,8)")), "gold_refresh_run", as_stored)
+    assert_matches_sql(output.read("bank_activity").drop(*DETAIL_COLUMNS), "bank_activity", as_stored)
+    assert not output.read("bank_activity").dropna(subset=DETAIL_COLUMNS).isEmpty()
+    assert {"txn_id", "class_name", "party_id", "doc_number"} <= set(output.read("allocated_ledger").columns)
+
+    reports = tables["report_files"].to_pylist()
+    oldest = min(file["report_date"] for file in reports)
+    tables["report_files"] = [
+        file | {"body": file["body"].replace('.00"', '.25"')} if file["report_date"] == oldest else file
+        for file in reports
+    ]
+    accounting_ingest_run(spark, landing(tmp_path / "edited", **tables), output.root, only="profit_loss")
+    hand_kept = landing(tmp_path / "hand_kept", **{name: tables[name] for name in HAND_KEPT_INPUTS})
+    rebuilt = full_reload_run(spark, hand_kept, output.root, dashboards_only=True)
+    assert rows_of(rebuilt.drop("total")) == rows_of(reloaded.drop("total"))
+    assert statement_total(rebuilt) != statement_total(reloaded)
+
+
+def test_failed_checks_hold_back_their_tables_and_leave_the_earlier_versions(spark, tmp_path):
+    source = small_books(tmp_path, ledger_postings=[posting("2025-01-01", "Tsales", 1)])
+    output = Warehouse(spark, str(tmp_path / "out"))
+    assert rows_of(guarded_publish_run(spark, source, output.root), "published") == [(True,)] * 12
+
+    land(tmp_path, "ledger_postings", [posting("2025-01-02", "Tsales", 2, fx_rate=Decimal("1.4"))])
+    periods = [["2025", "1", "2025-01-01", "2025-01-14"], ["2025", "2", "2025-01-14", "2025-01-27"]]
+    land(tmp_path, "input_sheets", sheet("pay_periods", ["Cycle", "PP", "START", "END"], *periods))
+    assert dict(rows_of(guarded_publish_run(spark, source, output.root), "table_name", "blocked_by")) == {
+        **dict.fromkeys(["gold_accounts", "unit_table", "bank_activity"]),
+        **dict.fromkeys(["gold_ledger", "allocated_ledger", "monthly_actuals"], "single_fx"),
+        **dict.fromkeys(["budget_vs_actual", "income_statement"], "single_fx"),
+        **dict.fromkeys(["payroll_cost", "pay_period_dimension", "workforce_summary"], "pay_periods,single_fx"),
+        "labour_hours": "pay_periods",
+    }
+    assert rows_of(output.read("gold_ledger"), "amount") == [(1,)] and output.version("unit_table") == 2
+    assert rows_of(output.read("findings/failed_single_fx"), "fx_rate") == [(Decimal("1.3"),), (Decimal("1.4"),)]
+
+
 def test_the_command_line_lists_runs_shows_and_exports(spark, tmp_path, capsys):
     main(["list"])
     assert "income_statement" in capsys.readouterr().out
