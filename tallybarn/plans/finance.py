@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybarn.accounting import fx, ledgers
-from tallybarn.finance import allocation, budget, commodities, coverage, ledger, segments, statement
+from tallybarn.finance import allocation, budget, commodities, coverage, ledger, position, segments, statement
 from tallybarn.operators.grain import split_keys
 from tallybarn.operators.lineage import materialize
 from tallybarn.operators.merge import stack
@@ -216,3 +216,21 @@ def hierarchy_rollup(spark: SparkSession, source_dir: str, settings: Settings =
     """Roll the curated ledger up every level of the ragged account hierarchy, for drill-down."""
     books = Books(spark, source_dir, settings)
     return ledger.roll_up(books.gold_ledger, books.dim_account, books.account_classes, books.account_paths)
+
+
+def balance_sheet(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Draw up each tenant's assets, liabilities and equity at every month end, and show what does not balance."""
+    books = Books(spark, source_dir, settings)
+    return position.balance_sheet(books.stored_postings, books.dim_account, settings.fx_rate)
+
+
+def cash_flow_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lead from each tenant's monthly net income through working capital, investing and financing to its cash."""
+    books = Books(spark, source_dir)
+    return position.cash_flows(books.stored_postings, books.chart)
+
+
+def month_end_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild from the general ledger how old each party's payables and receivables were at every month end."""
+    books = Books(spark, source_dir)
+    return position.aged_balances(books.stored_postings, books.chart)
