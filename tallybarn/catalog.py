@@ -20,6 +20,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
             for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
                 parameters = inspect.signature(function).parameters.values()
                 required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-                if required == ["spark", "source_dir"] and not name.startswith("_"):
+                is_public = function.__module__ == listed.name and not name.startswith("_")
+                if is_public and required == ["spark", "source_dir"]:
                     found[name] = function
     return dict(sorted(found.items()))
