@@ -173,7 +173,7 @@ def in_light_load(quarter_start: ColumnOrName, as_of: date) -> Column:
 
 def as_stored_rows(stored: DataFrame) -> DataFrame:
     """Landed postings under the merged ledger's key: ``origin``, ``source_id`` and ``leaf_no``."""
-    rest = [name for name in stored.columns if name != "row_id"]
+    rest = [f"`{name}`" for name in stored.columns if name != "row_id"]
     return stored.selectExpr("'stored' AS origin", "row_id AS source_id", "0 AS leaf_no", *rest)
 
 
