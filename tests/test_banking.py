@@ -119,10 +119,11 @@ def test_feed_payments_find_the_documents_that_their_memos_name(spark, tmp_path)
     bills = [document("Bill", n, doc_number=n, vendor_ref="5", total_amt=money(total)) for n, total in totals.items()]
     feed = [("T5", "wire A-1, A-3.", -40), (None, "réglé #77", -8), (None, None, None)]
     payments = [
-        {"row_id": row_id, "tenant": "T", "txn_date": day("2023-01-01"), "party_id": party, "memo": memo, "amount": amount}
-        for row_id, (party, memo, amount) in enumerate(feed)
+        {"row_id": n, "tenant": "T", "txn_date": day("2023-01-01"), "party_id": party, "memo": memo, "amount": amount}
+        for n, (party, memo, amount) in enumerate(feed)
     ]
-    suggestions = banking.bank_feed_suggestions(spark, small_books(tmp_path, txn_documents=bills, unlinked_payments=payments))
+    source = small_books(tmp_path, txn_documents=bills, unlinked_payments=payments)
+    suggestions = banking.bank_feed_suggestions(spark, source)
     assert rows_of(suggestions.where("coalesce(suggestion_rank, 1) = 1"), "row_id", "method", "doc_txn_id") == [
         (0, "party_and_number", "TA-1"),
         (0, "party_and_number", "TA-3"),

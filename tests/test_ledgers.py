@@ -82,7 +82,8 @@ def test_a_report_deeper_than_the_json_parser_goes_is_read_whole(spark, tmp_path
     rules = [rule("country", "any", "", "Canada", tenant="T")]
     source = landing(tmp_path, report_files=[whole, broken, payables], business_rules=rules)
     output = Warehouse(spark, str(tmp_path / "out"))
-    assert rows_of(accounting.silver_profit_loss(spark, source, output.root), "leaf_no", "memo", "acc_id", "acc_num") == [
+    ledger = accounting.silver_profit_loss(spark, source, output.root)
+    assert rows_of(ledger, "leaf_no", "memo", "acc_id", "acc_num") == [
         (1, "first", "T7", "T500100"),
         (2, 'deep "]}', "T7", "T500110"),
         (3, "last", "T7", "T500100"),

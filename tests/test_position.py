@@ -1,5 +1,7 @@
 """Balance sheet, cash flow and month-end aging, worked by hand."""
 
+from itertools import pairwise
+
 import pytest
 
 from tallybarn.plans import finance
@@ -13,11 +15,15 @@ CHART = {
     "sales": ("Income", "Revenue"),
     "feed": ("Expense", "Expense"),
 }
+PATH_TO_BANK = ("Account", "Balance Sheet", "Asset", "Cash", "T 100000 bank")
 
 
 def books(folder, *entries):
-    accounts = [account(name, str(100000 + n), CHART[name][0], classification=CHART[name][1]) for n, name in enumerate(CHART)]
-    hierarchy = tree(("Balance Sheet", "Account"), ("Asset", "Balance Sheet"), ("Cash", "Asset"), ("T 100000 bank", "Cash"))
+    accounts = [
+        account(name, str(number), account_type, classification=classification)
+        for number, (name, (account_type, classification)) in enumerate(CHART.items(), 100000)
+    ]
+    hierarchy = tree(*[(child, parent) for parent, child in pairwise(PATH_TO_BANK)])
     postings = [
         posting(on, f"T{name}", amount, ledger="GL", country="USA", party_id=next(iter(party), None))
         for on, name, amount, *party in entries
@@ -66,7 +72,7 @@ def test_cash_flows_explain_the_change_in_cash(spark, year_end):
 def test_payments_settle_the_oldest_charges_and_the_rest_ages(spark, tmp_path):
     source = books(
         tmp_path,
-        *[("2025-01-01", "owed", 100, "Mill"), ("2025-01-29", "owed", 50, "Mill"), ("2025-03-01", "owed", -120, "Mill")],
+        *[(on, "owed", n, "Mill") for on, n in [("2025-01-01", 100), ("2025-01-29", 50), ("2025-03-01", -120)]],
         *[("2025-02-01", "owed", -9), ("2025-03-31", "owed", 9), ("2025-04-02", "bank", 1)],
     )
     aging = finance.month_end_aging(spark, source)

@@ -88,7 +88,8 @@ def test_a_new_file_changes_the_fingerprint(spark, tmp_path):
 def test_the_daily_close_reports_on_the_merged_ledgers_at_the_quoted_rate(spark, tmp_path):
     quoted = {"pair": "USDCAD", "provider": "bank", "provider_rank": 1, "quoted_at": datetime(2026, 3, 9, tzinfo=UTC)}
     tables = {name: supplied(name) for name in TABLES} | {"fx_quotes": [{**quoted, "rate": DEFAULTS.fx_rate}]}
-    tables["report_files"] = [row | {"file_id": 2**63 - row["file_id"] - 1} for row in tables["report_files"].to_pylist()]
+    reports = tables["report_files"].to_pylist()
+    tables["report_files"] = [file | {"file_id": 2**63 - file["file_id"] - 1} for file in reports]
     output = Warehouse(spark, str(tmp_path / "out"))
     fallback = replace(DEFAULTS, fx_rate=Decimal("2"))
     closed = daily_close_run(spark, landing(tmp_path / "landed", **tables), output.root, fallback)

@@ -41,11 +41,12 @@ def test_general_ledger_drops_opening_balances_and_unifies_bill_payments(spark,
 
 
 def test_cash_and_journal_lines_route_their_parties(spark, tmp_path):
+    payee = {"party_ref": "5", "party_type": "employee"}
     payer = {"account_ref": "4", "party_ref": "6", "party_type": "CUSTOMER", "payment_method_ref": "2"}
     entry = {"posting_type": "Credit", "account_ref": "8", "department_ref": "1", "class_ref": "2", "party_ref": "3"}
     bought = [line(9, detail_type="SubTotalLineDetail"), line(5, id="a", account_expense={"account_ref": "3"})]
     documents = [
-        document("Purchase", "1", *bought, party_ref="5", party_type="employee", bank_account_ref="7", doc_number="nan"),
+        document("Purchase", "1", *bought, **payee, bank_account_ref="7", doc_number="nan"),
         document("Deposit", "2", line(8, id="b", deposit=payer), party_ref="x", party_type="Vendor", doc_number="44"),
         document(
             "JournalEntry",
