@@ -41,11 +41,7 @@ def group_near_copies(
     Null and blank texts have empty sets and no links, and texts of any length are compared whole. Repeated rows
     get the same result. Rows without an id take no part and are not returned. An empty table gives an empty one.
     """
-    if not 0 < threshold <= 1 or width < 1 or max_matches < 1:
-        raise ValueError("the threshold must be above 0 and at most 1, and width and max_matches at least 1")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    texts = identified_texts(documents)
-    sets = settle(shingle_sets(texts, width, ratio, max_matches, block_bytes))
+    texts, sets, ratio = _prepare(documents, threshold, width, max_matches, block_bytes)
     placed = _with_component(sets.select("wording", "node", "size"), _components(sets.where("prefix > 0"), ratio))
     members = settle(lookup(wordings(texts), placed, ["wording"]).select("doc_id", "size", "component"))
     leaders = members.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("leader"))
@@ -59,6 +55,41 @@ def drop_near_copies(documents: DataFrame, threshold: float = 0.75, width: int =
     return keep_documents(documents, group_near_copies(documents, threshold, width).where("doc_id = component_id"))
 
 
+def similar_pairs(
+    documents: DataFrame,
+    threshold: float = 0.75,
+    width: int = 5,
+    max_matches: int = 4,
+    block_bytes: int = 8 << 20,
+) -> tuple[DataFrame, DataFrame]:
+    """The join itself: every link between two different wordings, and the members of each wording.
+
+    The links have ``left_id`` < ``right_id`` and their ``similarity``; the members have ``doc_id`` and the
+    ``representative_id`` by which links name their wording. Sets and odd rows are as in :func:`group_near_copies`,
+    which is the one to use where groups of near copies are too large for all their links to be listed.
+    """
+    texts, sets, ratio = _prepare(documents, threshold, width, max_matches, block_bytes)
+    members = settle(lookup(wordings(texts), sets.select("wording", "node", "size"), ["wording"]))
+    leaders = members.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("leader"))
+    linkable = sets.where("prefix > 0")
+    entries = _entries(linkable, leaders.withColumnRenamed("leader", "component"), ratio)
+    matches = lookup(entries, _as_other(entries.where(_indexed())), ["shingle"], "inner")
+    links = _verify(matches.where(_may_link() & _other_comes_first()), linkable, ratio)
+    return (
+        links.select(F.least("a", "b").alias("left_id"), F.greatest("a", "b").alias("right_id"), "similarity"),
+        lookup(members, leaders, ["node"]).select("doc_id", F.coalesce("leader", "doc_id").alias("representative_id")),
+    )
+
+
+def _prepare(
+    documents: DataFrame, threshold: float, width: int, max_matches: int, block_bytes: int
+) -> tuple[DataFrame, DataFrame, Fraction]:
+    if not 0 < threshold <= 1 or width < 1 or max_matches < 1:
+        raise ValueError("the threshold must be above 0 and at most 1, and width and max_matches at least 1")
+    texts, ratio = identified_texts(documents), Fraction(threshold).limit_denominator(1_000_000)
+    return texts, settle(shingle_sets(texts, width, ratio, max_matches, block_bytes)), ratio
+
+
 def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``node`` and ``component`` of the linked sets. More hubs are tried while that is cheaper than finishing."""
     known = sets.select("node", F.col("node").alias("component")).limit(0)
@@ -109,6 +140,10 @@ def _may_link() -> Column:
     return F.expr("component <> other_component AND size <= other_reach AND other_size <= reach")
 
 
+def _other_comes_first() -> Column:
+    return F.expr("other_size < size OR other_size = size AND other_node < node")
+
+
 def _hub_matches(entries: DataFrame, hubs: int) -> DataFrame:
     """Match each entry with the ``hubs`` most central sets that index its shingle."""
     centrality = Window.partitionBy("shingle").orderBy(F.desc("centrality"), "node")
@@ -136,7 +171,7 @@ def _remaining_matches(entries: DataFrame, cells: DataFrame) -> DataFrame:
     probes = lookup(entries, _as_other(cells.drop("rivals")), ["shingle"], "inner")
     probes = probes.where(_may_link()).where("other_size <= size").drop("other_size", "other_reach")
     matches = lookup(probes, _as_other(entries.where(_indexed())), ["shingle", "other_component"], "inner")
-    return matches.where(_may_link()).where("other_size < size OR other_size = size AND other_node < node")
+    return matches.where(_may_link() & _other_comes_first())
 
 
 def _verify(matches: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -151,12 +186,13 @@ def _verify(matches: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
     sizes = F.col("size") + F.col("other_size")
     similar = overlap * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
-    return pairs.where(similar).select(F.col("component").alias("a"), F.col("other_component").alias("b"))
+    similarity = (overlap / (sizes - overlap)).alias("similarity")
+    return pairs.where(similar).select(F.col("component").alias("a"), F.col("other_component").alias("b"), similarity)
 
 
 def _connect(known: DataFrame, links: DataFrame) -> DataFrame:
     """The known components, merged along links between them."""
-    links = settle(links)
+    links = settle(links.select("a", "b"))
     if links.isEmpty():
         return known
     merged = connected_components(links)

@@ -8,23 +8,33 @@ import numpy as np
 import pytest
 
 from tallybarn.llm import jaccard
-from tallybarn.llm.jaccard import drop_near_copies, group_near_copies
+from tallybarn.llm.jaccard import drop_near_copies, group_near_copies, similar_pairs
 from tallybarn.llm.queries import jaccard_join
 from tallybarn.llm.shingles import choose_matches
 from tests.llm.support import assert_matches_statement, documents, prose
 from tests.support import data_dir, rows_of
 
 
-def brute_force(rows, threshold, width):
+def shingle_sets(rows, width):
     sets = {}
     for doc_id, text in rows:
         words = text.encode().lower().split()
         sets[doc_id] = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
-    component = {doc_id: doc_id for doc_id in sets}
+    return sets
+
+
+def all_links(sets, threshold):
     for a, b in combinations(sets, 2):
         if sets[a] and len(sets[a] & sets[b]) >= Fraction(str(threshold)) * len(sets[a] | sets[b]):
-            low, high = sorted((component[a], component[b]))
-            component = {doc_id: low if label == high else label for doc_id, label in component.items()}
+            yield a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+
+
+def brute_force(rows, threshold, width):
+    sets = shingle_sets(rows, width)
+    component = {doc_id: doc_id for doc_id in sets}
+    for a, b, _ in all_links(sets, threshold):
+        low, high = sorted((component[a], component[b]))
+        component = {doc_id: low if label == high else label for doc_id, label in component.items()}
     return sorted((doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets)
 
 
@@ -36,17 +46,29 @@ def edited(generator, words, edits, vocabulary):
     return words
 
 
-@pytest.mark.parametrize(("threshold", "width", "vocabulary"), [(0.75, 5, 40), (0.5, 1, 60), (0.8, 2, 6), (1, 1, 4)])
-def test_chains_of_edits_against_brute_force(spark, threshold, width, vocabulary):
+def chains_of_edits(width, vocabulary):
     generator = random.Random(vocabulary)
     texts = [prose(generator, generator.randrange(1, 16 * width), vocabulary) for _ in range(60)]
     for _ in range(240):
         texts.append(edited(generator, generator.choice(texts), generator.randrange(7), vocabulary))
     generator.shuffle(texts)
-    rows = [(number, " ".join(words)) for number, words in enumerate(texts)]
+    return [(number, " ".join(words)) for number, words in enumerate(texts)]
+
+
+@pytest.mark.parametrize(("threshold", "width", "vocabulary"), [(0.75, 5, 40), (0.5, 1, 60), (0.8, 2, 6), (1, 1, 4)])
+def test_chains_of_edits_against_brute_force(spark, threshold, width, vocabulary):
+    rows = chains_of_edits(width, vocabulary)
     assert rows_of(group_near_copies(documents(spark, rows), threshold, width)) == brute_force(rows, threshold, width)
 
 
+def test_the_join_lists_every_link_between_different_wordings(spark):
+    rows = chains_of_edits(3, 9)
+    first = {text: number for number, text in reversed(rows) if text}
+    links, members = similar_pairs(documents(spark, rows), 0.6, 3)
+    assert rows_of(members) == [(number, first.get(text, number)) for number, text in rows]
+    assert rows_of(links) == list(all_links(shingle_sets([rows[n] for n in sorted(first.values())], 3), 0.6))
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long = prose(random.Random(0), 300_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Few  Words"), (5, "few\twords"), (6, "É"), (7, "é"), (None, "é")]
