@@ -114,7 +114,8 @@ def _latest_earlier(captures: DataFrame) -> DataFrame:
     )
 
     def latest_before(order: str, *keys: str) -> Column:
-        return F.max("response").over(Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max("response").over(earlier)
 
     hours = instants.groupBy("canonical_url", "hour").agg(F.max("response").alias("response"))
     carried = hours.select("canonical_url", "hour", latest_before("hour", "canonical_url").alias("carried"))

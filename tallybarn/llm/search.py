@@ -66,7 +66,8 @@ def top_inner_products(
     columns = max(math.ceil(n_candidates * width / block_components), math.ceil(cores / rows))
     tiles = _tiled(queries, _one_of(rows), _each_of(columns)).groupBy("row", "column")
     tiles = tiles.cogroup(_tiled(candidates, _each_of(rows), _one_of(columns)).groupBy("row", "column"))
-    found = tiles.applyInArrow(lambda left, right: search.best(left, right), f"query_id long, vec_id long, score {kind}")
+    schema = f"query_id long, vec_id long, score {kind}"
+    found = tiles.applyInArrow(lambda asking, offered: search.best(asking, offered), schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -107,7 +107,8 @@ def _frames(stream: BinaryIO) -> Iterator[dict]:
             yield {"warc_headers": headers, "damage": "no usable length"}
             continue
         block = stream.read(int(length))
-        yield {"warc_headers": headers, **_http_message(block), "damage": "cut off" if len(block) < int(length) else None}
+        damage = "cut off" if len(block) < int(length) else None
+        yield {"warc_headers": headers, **_http_message(block), "damage": damage}
 
 
 def _http_message(block: bytes) -> dict:

@@ -12,6 +12,7 @@ from tests.llm.support import documents
 from tests.support import data_dir
 
 SCHEMA = "conv_id long, turn long, role string, text string"
+ROLES = ["system", "user", "assistant", "tool", None]
 
 
 def exhaustive(rules, roles, state=START, insertions=0):
@@ -32,7 +33,7 @@ def chatml(*messages):
 
 @pytest.mark.parametrize("rules", [TurnRules(), TurnRules(final_roles=("user", "assistant"), merge=9, relabel=1)])
 def test_every_short_sequence_gets_the_cheapest_repair(rules):
-    for roles in (roles for n in (1, 2, 3) for roles in product(["system", "user", "assistant", "tool", None], repeat=n)):
+    for roles in (roles for length in (1, 2, 3) for roles in product(ROLES, repeat=length)):
         moves = rules.repair(roles)
         cost = sum(move.cost for move in moves) + rules.insert * len(rules.closing(moves[-1].role))
         assert cost == exhaustive(rules, roles), roles
@@ -56,7 +57,7 @@ def test_merges_relabels_and_insertions_are_rendered(spark):
 
 def test_a_long_conversation_is_repaired_in_parts_as_cheaply_as_whole(spark):
     generator, rules = random.Random(0), TurnRules()
-    roles = generator.choices(["system", "user", "assistant", "tool", None], k=3000)
+    roles = generator.choices(ROLES, k=3000)
     table = documents(spark, [(7, turn, role, f"[{turn}]") for turn, role in enumerate(roles)], SCHEMA)
     parts = format_chats(table, turns_per_part=7).orderBy("part").collect()
     assert sum(part.repair_cost for part in parts) == format_chats(table, turns_per_part=3000).first().repair_cost

@@ -36,7 +36,8 @@ def assert_meets_targets(plan, weights=None):
     sources = by_source(plan)
     sizes = {source: sum(row.size for row in rows) for source, rows in sources.items()}
     order = sorted(sources, key=lambda source: (source is None, source))
-    targets = reshared(sizes, weights or {source: place % 3 + 1 for place, source in enumerate(order)}, sum(sizes.values()))
+    weights = weights or {source: place % 3 + 1 for place, source in enumerate(order)}
+    targets = reshared(sizes, weights, sum(sizes.values()))
     for source, rows in sources.items():
         assert all(row.source_size == sizes[source] and row.target == pytest.approx(targets[source]) for row in rows)
         taken = sum(row.size * row.copies for row in rows)
@@ -75,12 +76,12 @@ def test_budgets_nest_and_partitioning_does_not_matter(corpus):
     plan = plan_mix(corpus.repartition(3), (1, 2, 3), budgets)
     copies = plan.groupBy("doc_id").pivot("budget", budgets).sum("copies").collect()
     assert all(list(row[1:]) == sorted(row[1:]) and row[-1] == 3 for row in copies)
-    assert rows_of(plan.where("budget = 1"), "doc_id", "copies") == rows_of(plan_mix(corpus, (1, 2, 3)), "doc_id", "copies")
+    assert rows_of(plan.where("budget = 1")) == rows_of(plan_mix(corpus, (1, 2, 3)))
 
 
 def test_odd_rows_and_the_mix_itself(spark):
-    rows = [(1, "a b", "x"), (1, "a b", "x"), (2, None, "y"), (3, "", "y"), (None, "a", "x"), (4, "w\n" * 500_000, None)]
-    table = documents(spark, rows, SCHEMA)
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (2, None, "y"), (3, "", "y"), (None, "a", "x")]
+    table = documents(spark, [*rows, (4, "w\n" * 500_000, None)], SCHEMA)
     mixed = mix_sources(table, (1, 2, 3))
     assert mixed.columns == table.columns
     assert Counter(row.doc_id for row in mixed.select("doc_id").collect()) == {1: 6, 4: 1}

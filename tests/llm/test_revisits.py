@@ -22,7 +22,8 @@ def record(kind, name, second, block, url=URL, fields=()):
 
 
 def response(name, second, *headers, body=b"page", status="200 OK", **options):
-    return record("response", name, second, "\r\n".join([f"HTTP/1.1 {status}", *headers, "", ""]).encode() + body, **options)
+    head = "\r\n".join([f"HTTP/1.1 {status}", *headers, "", ""]).encode()
+    return record("response", name, second, head + body, **options)
 
 
 def revisit(name, second, *headers, url=URL, fields=()):

@@ -68,7 +68,8 @@ def test_fixed_capacity_gives_the_shards_of_the_sequential_method(spark):
     table = spark.createDataFrame(rows, "doc_id long, site int, bytes int")
     shards = shards_of(pack_shards(table, F.col("site"), F.col("bytes"), capacity=700))
     sites = [sum(size for _, site, size in rows if site == wanted) for wanted in {row[1] for row in rows}]
-    assert [sum(each.row.bytes for each in shard) for shard in shards.values()] == list(map(sum, item_by_item(sites, 700)))
+    loads = [sum(each.row.bytes for each in shard) for shard in shards.values()]
+    assert loads == list(map(sum, item_by_item(sites, 700)))
 
 
 def test_one_group_and_one_size_may_hold_most_rows(spark):
@@ -99,7 +100,8 @@ def test_the_corpus_is_dealt_evenly_with_equal_texts_together(spark):
     shards = shards_of(packed_shards(spark, data_dir("sf0.1")))
     rows = [row for shard in shards.values() for row in shard]
     assert list(shards) == list(range(40)) and sorted(row.doc_id for row in rows) == sorted(texts)
-    assert all((row.size - 16, row.text_crc32) == (len(texts[row.doc_id]), zlib.crc32(texts[row.doc_id])) for row in rows)
+    for row in rows:
+        assert (row.size - 16, row.text_crc32) == (len(texts[row.doc_id]), zlib.crc32(texts[row.doc_id]))
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))
     sizes = [sum(row.size for row in shard) for shard in shards.values()]
     assert max(sizes) < 1.002 * min(sizes)

@@ -22,7 +22,7 @@ def brute_force(rows, width):
         for start in range(len(words) - width + 1):
             owners.setdefault(tuple(words[start : start + width]), doc_id)
     for doc_id, words in texts:
-        lost = [start for start in range(len(words) - width + 1) if owners[tuple(words[start : start + width])] < doc_id]
+        lost = [at for at in range(len(words) - width + 1) if owners[tuple(words[at : at + width])] < doc_id]
         removed = {start + offset for start in lost for offset in range(width)}
         yield doc_id, len(words), len(removed), [word for place, word in enumerate(words) if place not in removed]
 
@@ -69,7 +69,8 @@ def test_merged_sketches_never_undercount_and_seldom_raise_alarm(spark):
     parts = pa.concat_tables(sketch.of_block(number, block) for number, block in enumerate(blocks))
     answers = sketch.merge(spark.createDataFrame(parts)).toArrow()
     counts = Counter(np.concatenate(blocks).tolist())
-    excess = sketch.estimate(answers.filter(pc.field("block") == 2), blocks[2]) - [counts[x] for x in blocks[2].tolist()]
+    estimates = sketch.estimate(answers.filter(pc.field("block") == 2), blocks[2])
+    excess = estimates - [counts[each] for each in blocks[2].tolist()]
     assert excess.min() == 0 and 0 < np.mean(excess > 0) < 0.04
 
 
