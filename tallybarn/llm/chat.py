@@ -12,17 +12,20 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tallybarn.llm.frames import settle
 from tallybarn.llm.role_repair import START, Move, TurnRules, cheapest_paths
 from tallybarn.operators.joins import lookup
 
 # Other names that chat logs have for the roles.
 ROLE_ALIASES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant", "function": "tool"}
 
+_TURN_ORDER = ("position", "role", "text")
+_BORDER = "struct<start: string, end: string>"
 _RENDERED = (
     "text string, roles array<string>, loss_spans array<struct<start: long, end: long>>, n_turns int, "
     "n_merged int, n_relabelled int, n_inserted int, repair_cost double"
@@ -55,44 +58,58 @@ def format_chats(
 ) -> DataFrame:
     """Repair and render the conversations in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
-    Returns a row per ``conv_id`` and ``part``, a range of ``turns_per_part`` turn numbers; the parts' ``text``
-    in order is the whole conversation. ``roles`` are the messages that open in the part, and ``loss_spans`` the
-    code point ranges of what the trained role really said, with its endings. Edits are counted and priced.
+    Returns a row per ``conv_id`` and ``part`` of up to ``turns_per_part`` turns; the parts' ``text``, from
+    part 0 on, is the whole conversation. ``roles`` are the messages that open in the part, and ``loss_spans``
+    the code point ranges of what the trained role really said, with its endings. Edits are counted and priced.
 
     No turn is dropped, and texts of any length are kept whole. Roles are trimmed and lower-cased; a null or
     unknown one gets the cheapest. A null text is empty, and a null ``conv_id`` is one conversation. Turns without
     a number come last, and equal numbers go by role and text, so a repeated row is one more turn. Other columns
     are ignored, and an empty table gives an empty one.
     """
-    position = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     turns = turns.select(
         F.struct("conv_id").alias("conversation"),
-        F.call_function("div", position, F.lit(turns_per_part)).alias("part"),
-        position.alias("position"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("position"),
         F.lower(F.trim(F.make_valid_utf8("role"))).alias("role"),
         F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
     ).replace(dict(aliases), subset="role")
-    long = turns.groupBy("conversation").agg((F.min("part") < F.max("part")).alias("long")).where("long")
-    borders = _borders(_parts(lookup(turns, long, ["conversation"], "inner"), "role"), rules)
+    long = settle(turns.groupBy("conversation").count().where(F.col("count") > turns_per_part))
+    if long.isEmpty():
+        parts = _parts(turns.withColumn("part", F.lit(0))).withColumn("border", F.lit(None).cast(_BORDER))
+    else:
+        short, cut = (lookup(turns, long, ["conversation"], how) for how in ("left_anti", "left_semi"))
+        cut = settle(_parts(_with_part(cut, turns_per_part)))
+        cut = cut.join(_borders(cut, rules), ["conversation", "part"])
+        parts = cut.unionByName(_parts(short.withColumn("part", F.lit(0))), allowMissingColumns=True)
 
     def render(roles: list, texts: list, border: dict | None) -> dict:
         start, end = (border["start"], border["end"]) if border else (START, None)
         return _render(rules, template, roles, texts, start, end)
 
-    rendered = _each_row(render, _RENDERED, "turns.role", "turns.text", "border")
-    return (
-        _parts(turns, "role", "text")
-        .join(borders, ["conversation", "part"], "left")
-        .select("conversation.conv_id", "part", rendered.alias("rendered"))
-        .select("conv_id", "part", "rendered.*")
-    )
+    rendered = parts.withColumn("rendered", _each_row(render, _RENDERED, "turns.role", "turns.text", "border"))
+    return rendered.select("conversation.conv_id", F.col("part").cast("long"), "rendered.*")
 
 
-def _parts(turns: DataFrame, *columns: str) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("position", *columns)))
+def _parts(turns: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
     return turns.groupBy("conversation", "part").agg(in_order.alias("turns"))
 
 
+def _with_part(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Count each conversation's turns off into parts, however their own numbers are spread or repeated.
+
+    A global sort deals even equal rows to many tasks, given something to tell them apart. Each task numbers its
+    rows, and only the tasks' counts meet in a window.
+    """
+    distinct = settle(turns.withColumn("serial", F.monotonically_increasing_id()))
+    in_order = distinct.orderBy("conversation", *_TURN_ORDER, "serial")
+    numbered = settle(in_order.withColumns({"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
+    through = F.sum(F.count("*")).over(Window.partitionBy("conversation").orderBy("task"))
+    shifts = numbered.groupBy("conversation", "task").agg((through - 1 - F.max("serial")).alias("shift"))
+    part = F.expr(f"(serial + shift) div {turns_per_part}")
+    return lookup(numbered, settle(shifts), ["conversation", "task"]).withColumn("part", part)
+
+
 def _borders(parts: DataFrame, rules: TurnRules) -> DataFrame:
     """The states in which each part of a long conversation starts and ends; the last part's end is open."""
 
@@ -107,7 +124,7 @@ def _borders(parts: DataFrame, rules: TurnRules) -> DataFrame:
         return [(summary["part"], border) for summary, border in zip(summaries, zip([START, *inner], [*inner, None]))]
 
     costs = _each_row(summarise, "array<struct<start: string, end: string, cost: double>>", "turns.role")
-    linked = _each_row(link, "array<struct<part: long, border: struct<start: string, end: string>>>", "summaries")
+    linked = _each_row(link, f"array<struct<part: long, border: {_BORDER}>>", "summaries")
     return (
         parts.select("conversation", F.struct("part", costs.alias("costs")).alias("summary"))
         .groupBy("conversation")

@@ -9,7 +9,7 @@ from tallybarn.llm.chat import format_chats
 from tallybarn.llm.queries import formatted_chats, read_corpus
 from tallybarn.llm.role_repair import START, TurnRules
 from tests.llm.support import documents
-from tests.support import data_dir
+from tests.support import data_dir, rows_of
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 ROLES = ["system", "user", "assistant", "tool", None]
@@ -67,12 +67,20 @@ def test_a_long_conversation_is_repaired_in_parts_as_cheaply_as_whole(spark):
     assert [int(piece.split("]")[0]) for piece in text.split("[")[1:]] == list(range(3000))
 
 
+def test_parts_stay_small_when_most_rows_are_one_repeated_turn(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = documents(spark, [(None, None, "user", "hm")] * 950 + [(1, 10**15, "user", "Hi")], SCHEMA)
+    parts = format_chats(table, turns_per_part=100)
+    expected = [*[(None, part, 100) for part in range(9)], (None, 9, 50), (1, 0, 1)]
+    assert rows_of(parts, "conv_id", "part", "n_turns") == expected
+
+
 def test_odd_rows(spark):
     long = "x" * 2_000_000
     rows = [(None, None, "assistant", None), (None, 5, "user", "a"), (None, 5, "user", "a"), (1, -4, "narrator", long)]
     table = documents(spark, rows, SCHEMA)
-    *nameless, narrated = format_chats(table).orderBy("conv_id", "part").collect()
-    assert "".join(part.text for part in nameless) == chatml(("user", "a\n\na"), ("assistant", ""))
+    nameless, narrated = format_chats(table).orderBy("conv_id").collect()
+    assert nameless.text == chatml(("user", "a\n\na"), ("assistant", ""))
     assert narrated.text == chatml(("user", long), ("assistant", ""))
     assert format_chats(table.limit(0)).count() == 0
 
