@@ -1,8 +1,8 @@
 """Strict parsing of landed JSON.
 
 On its own, ``from_json`` forgives too much for audited books: it ignores whatever follows the first
-value and reads a lone object as an array. Parsing the text as one field of an envelope, whose closing
-field has to be reached as well, rules out both.
+value and reads a lone object as an array. Parsing the text as the only element of a list in an
+envelope, whose closing field has to be reached as well, rules out both.
 """
 
 from __future__ import annotations
@@ -20,12 +20,16 @@ _OPTIONS = {
 
 
 def _envelope(text: ColumnOrName) -> Column:
-    return F.concat(F.lit('{"content":'), text, F.lit(',"closed":true}'))
+    return F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
+
+
+def _holds_one_value(envelope: Column) -> Column:
+    return envelope["closed"].isNotNull() & F.array_size(envelope["content"]).eqNullSafe(1)
 
 
 def is_valid_json(text: ColumnOrName) -> Column:
     """Whether the whole text is one JSON value."""
-    return F.from_json(_envelope(text), "closed boolean", _OPTIONS)["closed"].isNotNull()
+    return bind(F.from_json(_envelope(text), "content array<string>, closed boolean", _OPTIONS), _holds_one_value)
 
 
 def parse_json(text: ColumnOrName, data_type: str) -> Column:
@@ -34,10 +38,10 @@ def parse_json(text: ColumnOrName, data_type: str) -> Column:
     A single field of the wrong type is null and leaves the rest of the value intact. Only text with
     such a flaw is read a second time, to tell it from broken syntax.
     """
-    parsed = F.from_json(_envelope(text), f"content {data_type}, closed boolean, flaw string", _OPTIONS)
+    parsed = F.from_json(_envelope(text), f"content array<{data_type}>, closed boolean, flaw string", _OPTIONS)
 
     def content(envelope: Column) -> Column:
-        clean = envelope["flaw"].isNull() & envelope["closed"].isNotNull()
-        return F.when(clean | is_valid_json(text), envelope["content"])
+        clean = envelope["flaw"].isNull() & _holds_one_value(envelope)
+        return F.when(clean | is_valid_json(text), F.get(envelope["content"], 0))
 
     return bind(parsed, content)

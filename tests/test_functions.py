@@ -103,7 +103,8 @@ def test_conversion_does_not_round(applied):
 
 
 # Deliberately broken JSON, made up for the test.
-BROKEN = ['[{"n":1},{"n":2', '[{"n":1}] x', '[{"n":1}][]', "[{'n':1}]", '[{"n":NaN}]', '[{"n":1},]', "[]}", ""]
+BROKEN = ['[{"a": 1}],"x":1', '[{"a": 1}],[]']
+BROKEN += ['[{"n":1},{"n":2', '[{"n":1}] x', '[{"n":1}][]', "[{'n':1}]", '[{"n":NaN}]', '[{"n":1},]', "[]}", ""]
 
 
 def test_broken_json_gives_nothing(applied):
