@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybarn.accounting import aging, firms, masters, products, settlements, statistics
+from tallybarn.accounting import aging, firms, masters, products, settlements, statistics, vendor_edits
 from tallybarn.plans.books import Books
 from tallybarn.settings import DEFAULTS, Settings
 from tallybarn.sources.tables import read_table
@@ -55,6 +55,12 @@ def vendor_resolution(spark: SparkSession, source_dir: str, settings: Settings =
     return firms.spend_by_firm(resolved, firms.vendor_spend(books.landed("txn_documents"), settings.fx_rate))
 
 
+def vendor_edit_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tell real changes of vendors' names, addresses and phones from typing slips, for a call back before paying."""
+    books = Books(spark, source_dir)
+    return vendor_edits.review_edits(books.landed("vendor_edits"), masters.vendors(books.landed("entity_pages")))
+
+
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate typical and large posting sizes per account and fiscal year, to set review thresholds."""
     return statistics.amount_quantiles(read_table(spark, source_dir, "ledger_postings"))

@@ -44,6 +44,9 @@ TABLES = {
         file_name string, sheet_pillar string, currency string, location_name string,
         sheet_category string, account_label string, {_BUDGET_CELLS},
         acc_num string, fiscal_year int, month_name string, amount_cad decimal(18,2)""",
+    "vendor_edits": """
+        edit_id bigint, tenant string, vendor_ref string, edited_at timestamp, vendor_name string,
+        address_line string, city string, phone string""",
     "unlinked_payments": """
         row_id bigint, tenant string, txn_date date, acc_id string, party_id string, memo string,
         amount decimal(18,2)""",

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from tallybarn.plans import accounting, quality
+from tallybarn.plans import accounting, analysis, quality
 from tallybarn.settings import DEFAULTS
 from tallybarn.sources.warehouse import Warehouse
 from tests.support import account, assert_matches_sql, day, document, land, landing, line, page, rows_of, rule, tree
@@ -139,3 +139,26 @@ def test_the_audit_and_the_fanout_check_see_repeats_and_gaps(spark, tmp_path):
         ("Vendor", 1, 1, 0, True),
     ]
     assert rows_of(quality.check_join_fanout(spark, source), "record_id", "fact_rows", "extra_rows") == [("1", 2, 4)]
+
+
+def test_vendor_edits_are_sorted_into_slips_placeholders_and_changes(spark, tmp_path):
+    # The firms and phone numbers are made up for the test.
+    mill = {"Id": "1", "DisplayName": "Vexé Mills Ltd.", "PrimaryPhone": {"FreeFormNumber": "(904) 555-0131"}}
+    mill["BillAddr"] = {"Line1": "68 Oat Road", "City": "Corübolt"}
+    others = [{"Id": name, "DisplayName": name * 3} for name in "abcde"]
+    edits = [
+        {"vendor_ref": "1", "vendor_name": " VEXE  MILLS", "address_line": "68 Oat Rd", "phone": "+1 904.555.0131"},
+        {"vendor_ref": "1", "vendor_name": "Vexé Mlils", "city": "corubolt", "phone": "n/a"},
+        {"vendor_ref": "1", "vendor_name": "Other Name", "address_line": "86 Oat Road", "phone": "904-555-0113"},
+        {"vendor_ref": "9", "city": "Zelorix"},
+        *[{"vendor_ref": name, "phone": "000-555-0100"} for name in "abcde"],
+    ]
+    numbered = [edit | {"edit_id": number, "tenant": "T"} for number, edit in enumerate(edits)]
+    source = landing(tmp_path, entity_pages=[page("Vendor", "2026-03-01", [mill, *others])], vendor_edits=numbered)
+    assert rows_of(analysis.vendor_edit_review(spark, source).drop("tenant", "vendor_id", "edited_at")) == [
+        (0, True, "same", "same", "blank", "same", False),
+        (1, True, "slip", "blank", "same", "blank", False),
+        (2, True, "changed", "changed", "blank", "changed", True),
+        (3, False, "blank", "blank", "added", "blank", True),
+        *[(number, True, "blank", "blank", "blank", "placeholder", False) for number in range(4, 9)],
+    ]
