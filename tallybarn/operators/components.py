@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybarn.operators.joins import lookup
-from tallybarn.operators.lineage import materialize
+from tallybarn.operators.lineage import discard, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,14 +20,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``component`` is the id of one of the component's nodes, the same on every run.
     """
-    edges = edges.select("a", "b").where("a <> b")
+    edges = materialize(edges.select("a", "b").where("a <> b"))
     merges = []
-    while True:
-        edges = materialize(edges)
-        if edges.isEmpty():
-            break
+    while not edges.isEmpty():
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = _remaining_edges(edges, merges[-1])
+        spent, edges = edges, materialize(_remaining_edges(edges, merges[-1]))
+        discard(spent)
 
     labels = merges.pop() if merges else edges.selectExpr("a AS node", "a AS component")
     for earlier in reversed(merges):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from tallybarn.storage import Storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_dir(spark: SparkSession) -> str:
     """Make a new folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -26,9 +29,20 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     column and has a measured size, which is what Spark decides broadcasts by.
     """
     spark = spark or rows.sparkSession
-    path = f"{scratch_dir(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_dir(spark)
+    rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folders[table] = folder
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Free the storage of a table that :func:`materialize` returned and that nothing will read again.
+
+    Any other DataFrame is left alone, so only folders that this process made itself are ever removed.
+    """
+    if folder := _folders.pop(table, None):
+        Storage(table.sparkSession, folder).remove_temporary(folder)
 
 
 def _shared_root(spark: SparkSession) -> str:

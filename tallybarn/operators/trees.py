@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybarn.operators.joins import lookup
-from tallybarn.operators.lineage import materialize
+from tallybarn.operators.lineage import discard, materialize
 
 
 def root_paths(nodes: DataFrame, step: str, hops_per_pass: int = 8) -> DataFrame:
@@ -27,12 +27,14 @@ def root_paths(nodes: DataFrame, step: str, hops_per_pass: int = 8) -> DataFrame
     names = nodes.columns
     paths = nodes.selectExpr("*", f"array({step}) AS path", "parent AS _above")
     while True:
+        spent = paths
         upper = paths.selectExpr("node AS _above", "path AS _upper_path", "_above AS _next")
         for _ in range(hops_per_pass):
             paths = paths.join(upper, "_above", "left").selectExpr(
                 *names, "if(_above IS NULL, path, concat(_upper_path, path)) AS path", "_next AS _above"
             )
         paths = materialize(paths.where("path IS NOT NULL"))
+        discard(spent)
         if paths.where("_above IS NOT NULL").isEmpty():
             return paths.drop("_above")
 
@@ -72,6 +74,7 @@ def _climb(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
     pointed_at = None
     while True:
+        spent = state
         upper = state.selectExpr("node AS _above", "root AS _root", "depth AS _depth", "_above AS _next")
         lower = state.groupBy(F.col("_above").alias("node")).agg(
             *[F.sum(name).alias(f"_lower_{name}") for name in measures]
@@ -85,6 +88,7 @@ def _climb(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
                 *[f"cast({name} + coalesce(_lower_{name}, 0) AS {types[name]}) AS {name}" for name in measures],
             )
         )
+        discard(spent)
         before, pointed_at = pointed_at, state.agg(F.count_distinct("_above")).first()[0]
         if pointed_at in (0, before):
             return state

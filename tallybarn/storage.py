@@ -58,3 +58,9 @@ class Storage:
             raise FileExistsError(folder)
         self._files.mkdirs(path)
         self._files.deleteOnExit(path)
+
+    def remove_temporary(self, folder: str) -> None:
+        """Remove a folder of :meth:`make_temporary` now; any other path is left alone."""
+        path = self._path(folder)
+        if self._files.cancelDeleteOnExit(path):
+            self._files.delete(path, True)

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from tallybarn.operators.lineage import CHECKPOINT_SETTING, materialize, scratch_dir
+from tallybarn.operators.lineage import CHECKPOINT_SETTING, discard, materialize, scratch_dir
 from tallybarn.operators.merge import upsert
 from tallybarn.sources.warehouse import Warehouse
 from tallybarn.storage import Storage
@@ -109,3 +109,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_dir(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_scratch_tables_can_be_discarded(spark, warehouse):
+    tables = [materialize(spark.range(1)), warehouse.replace("kept", spark.range(1))]
+    for each in tables:
+        discard(each)
+    assert [Storage(spark, warehouse.root).exists(each.inputFiles()[0]) for each in tables] == [False, True]
