@@ -16,6 +16,7 @@ from tallybarn.llm.mixing import mix_sources
 from tallybarn.llm.pieces import encode
 from tallybarn.llm.queries import SOURCE_WEIGHTS, fit_on_training_labels, load_codec, read_corpus
 from tallybarn.llm.toxicity import drop_toxic
+from tallybarn.operators.lineage import discard
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +57,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, each result written as Parquet and read by the next."""
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        spent, docs = docs, settle(stage(spark, docs, sf_dir))
+        discard(spent)
     return docs
