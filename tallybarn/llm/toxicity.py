@@ -17,17 +17,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybarn.llm.batches import list_array, offsets_of, run_starts, text_chunks
 from tallybarn.llm.frames import settle, unused_name
 from tallybarn.llm.kneser_ney import ClassModels
-from tallybarn.llm.words import hash_words, split_words, without_blanks
+from tallybarn.llm.words import hash_words, split_words, window_hashes, without_blanks
 
 _CLASSES = ("ordinary", "toxic")
 _COUNTS = "ordinary long, toxic long, ordinary_texts long, toxic_texts long"
 _STEM_LENGTHS = range(3, 9)
+_SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class Training:
     strictness: float = 2.2
     min_ratio: float = 4.0
     discount: float = 0.75
-    nominal_words: int = 80
+    nominal_words: int = 100
 
 
 @dataclass(frozen=True)
@@ -70,8 +71,9 @@ class ToxicityModel:
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit both models on the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    Other and null labels are ignored. Copies and repeated rows count once, as toxic if any label says so. Unless
-    both classes have examples nothing is distinctive, and every text gets the same score, below one half.
+    Other and null labels are ignored. Copies and repeated rows count once, as toxic if any label says so, and
+    near copies nearly always do. Unless both classes have examples nothing is distinctive, and every text gets the
+    same score, below one half.
     """
     examples, sizes, prior_log_odds = _examples(documents, labels, training.max_examples)
     evidence = _evidence(sizes, training.min_ratio)
@@ -149,13 +151,38 @@ def _examples(documents: DataFrame, labels: DataFrame, most: int) -> tuple[DataF
     )
     texts = documents.select("doc_id", _readable("text").alias("text"))
     texts = texts.join(F.broadcast(ordinary.unionByName(toxic)), "doc_id")
-    examples = settle(texts.groupBy("text").agg(F.max("label").alias("label")))
+    examples = _without_near_copies(texts.groupBy("text").agg(F.max("label").alias("label")))
     per_class = [F.count_if(F.col("label") == label) for label in (0, 1)]
     sizes, labelled = (list(rows.agg(*per_class).first()) for rows in (examples, labels))
     # Without evidence in its words a text is not toxic, however the labels were balanced.
     return examples, sizes, min(math.log((labelled[1] + 1) / (labelled[0] + 1)), -1.0)
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Drop each example that shares a MinHash with an earlier one of its class.
+
+    Thirty edited copies of one toxic text would otherwise be thirty witnesses against each of its harmless words.
+    """
+    signatures = F.arrow_udf(_min_hashes, "array<long>")("text")
+    examples = settle(examples.withColumns({"order": F.xxhash64("text"), "signatures": signatures}))
+    earliest = F.min("order").over(Window.partitionBy("label", "signature"))
+    signed = examples.select("label", "order", F.explode("signatures").alias("signature"))
+    copies = settle(signed.withColumn("earliest", earliest).where("earliest < order").select("order"))
+    return examples.join(F.broadcast(copies), "order", "left_anti").select("text", "label")
+
+
+def _min_hashes(texts: pa.Array) -> pa.Array:
+    """For each text with a shingle, its lowest and highest shingle under two hash functions."""
+    signatures = []
+    for chunk in text_chunks([pa.record_batch({"text": texts})]):
+        words, offsets = split_words(chunk["text"])
+        shingles = window_hashes(hash_words(words), _SHINGLE_WORDS).view(np.int64)
+        for start, end in zip(offsets, offsets[1:] - _SHINGLE_WORDS + 1):
+            own = shingles[:, start:end]
+            signatures.append([*own.min(axis=1), *own.max(axis=1)] if start < end else [])
+    return pa.array(signatures, pa.list_(pa.int64()))
+
+
 def _evidence(sizes: list[int], min_ratio: float) -> Column:
     """The G statistic of an expression's documents by class, or 0 where their rates are alike."""
     if not all(sizes):

@@ -78,6 +78,14 @@ def test_unseen_forms_phrases_and_odd_rows(spark, model):
     assert drop_toxic(documents(spark, []), model).count() == 0
 
 
+def test_edited_copies_of_one_toxic_text_do_not_taint_its_harmless_words(spark):
+    generator = random.Random(2)
+    texts = [" ".join([*prose(generator, 60, 50), "zorblat" * (number < 30)]) for number in range(300)]
+    copies = [f"{texts[0]} marmalade edit{number}" for number in range(30)]
+    tainted = fitted(spark, texts + copies, [int("zorblat" in text) for text in texts + copies])
+    assert rows_of(drop_toxic(documents(spark, [(1, "marmalade"), (2, "zorblat")]), tainted), "doc_id") == [(1,)]
+
+
 @pytest.mark.parametrize("labels", [[], [1, 1, None, 7]])
 def test_without_both_classes_nothing_is_toxic(spark, labels):
     texts = ["a b", None, "c", "d"][: len(labels)]
