@@ -45,8 +45,9 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def _inputs(spark: SparkSession, source_dir: str, name: str) -> list[str]:
     """The files and folders that a landed table is read from."""
     path = _locate(spark, source_dir, name)
-    from_responses = name == "entity_pages" and not Storage(spark, path).exists(path)
-    return from_responses and list(_response_folders(spark, source_dir).values()) or [path]
+    if name == "entity_pages" and not Storage(spark, path).exists(path):
+        return list(_response_folders(spark, source_dir).values()) or [path]
+    return [path]
 
 
 def _response_folders(spark: SparkSession, source_dir: str) -> dict[str, str]:
