@@ -66,13 +66,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         )
     )
     revisits = captures.where("revisit IS NOT NULL").select("canonical_url", "captured_at", "revisit.*")
-    matched = settle(lookup(revisits, _latest_earlier(captures), ["canonical_url", "captured_at"]))
+    matched = settle(lookup(revisits, _latest_earlier(captures), ["canonical_url", "captured_at"], spread="record_id"))
 
     stored = F.struct(_validators().alias("validators"), "http_headers", "payload")
     originals = records.where(is_full).select(identity.alias("original"), stored.alias("stored"))
     found, missing = matched.where("original IS NOT NULL"), matched.where("original IS NULL")
-    needed = originals.join(found.select("original").distinct(), "original", "left_semi")
-    joined = lookup(found, keep_first(needed, ["original"], ["stored.payload"]), ["original"])
+    originals = keep_first(originals, ["original"], ["stored.payload"])
+    joined = lookup(found, originals.join(found.select("original").distinct(), "original", "left_semi"), ["original"])
     outcome = _outcome()
     usable = outcome.isin("resolved", "unvalidated")
     return joined.unionByName(missing, allowMissingColumns=True).select(

@@ -28,6 +28,9 @@ _RECORDS = pa.schema(
 )
 _BATCH_BYTES = 4 << 20
 _HEADER_BYTES = 1 << 10
+# The most that one binary value of Spark can hold.
+_MAX_RECORD_BYTES = 2**31 - 1
+_LENGTH = re.compile(r"[0-9]{1,20}")
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})\b[^\n]*")
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
@@ -102,7 +105,7 @@ def _frames(stream: BinaryIO) -> Iterator[dict]:
             lines.append(line)
         headers = dict(reversed(_fields(b"".join(lines))))
         length = headers.get("content-length", "")
-        skipping = not (length.isdecimal() and len(length) < 10)
+        skipping = not (_LENGTH.fullmatch(length) and int(length) <= _MAX_RECORD_BYTES)
         if skipping:
             yield {"warc_headers": headers, "damage": "no usable length"}
             continue
