@@ -67,6 +67,10 @@ def choose_matches(frequencies: np.ndarray, base_prefix: int, most: int) -> int:
     return int(np.argmin(entries + _VERIFICATION_COST * len(frequencies) * candidates)) + 1
 
 
+def _share_of(sizes: np.ndarray, share: Fraction) -> np.ndarray:
+    return -(-sizes * share.numerator // share.denominator)
+
+
 def _normalised(chunk: pa.RecordBatch) -> Iterator[bytes]:
     return (b" ".join(text.lower().split()) for text in as_bytes(chunk["text"]))
 
@@ -109,7 +113,7 @@ def _order_block(
     digests, shingles, offsets = _sets_of_block(block, width)
     frequencies = sketch.estimate(estimates, shingles)
     sizes = np.diff(offsets)
-    needed = -(-sizes * threshold.numerator // threshold.denominator)
+    needed, needed_by_peers = (_share_of(sizes, share) for share in (threshold, 2 * threshold / (1 + threshold)))
     n_shared = np.diff(offsets_of(frequencies > 1)[offsets])
     n_shared[n_shared < needed] = 0
 
@@ -118,7 +122,8 @@ def _order_block(
         own = slice(offsets[row], offsets[row + 1])
         order = np.argsort(frequencies[own], kind="stable")[-n_shared[row] :]
         shared.append(shingles[own][order])
-        base_prefix = n_shared[row] - needed[row] + 1
+        # Most candidates have about the set's own size, so the cost is that of the shorter prefix which they meet.
+        base_prefix = max(n_shared[row] - needed_by_peers[row], 0) + 1
         matches[row] = choose_matches(frequencies[own][order], base_prefix, min(max_matches, needed[row]))
         centrality[row] = np.log(frequencies[own]).mean()
     return pa.table(
