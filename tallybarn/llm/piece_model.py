@@ -48,6 +48,18 @@ class PieceModel:
         """The ids of all pieces of the given kinds."""
         return [position for position, piece in enumerate(self.pieces) if piece.kind in kinds]
 
+    def word_piece_widths(self) -> list[int] | None:
+        """How many bytes of text each piece spells, if words can be encoded on their own.
+
+        They can where the model keeps every byte and no piece runs from a word into the space after it.
+        """
+        lossless = self.byte_fallback and not (self.character_map or self.remove_extra_whitespace)
+        spanning = self.ids_of(USER_DEFINED) or any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
+        has_marker = any(piece.text == MARKER for piece in self.pieces)
+        if spanning or not (lossless and has_marker and self.add_dummy_prefix):
+            return None
+        return [1 if piece.kind == BYTE else len(piece.text.replace(MARKER, " ").encode()) for piece in self.pieces]
+
 
 def parse_model(content: bytes) -> PieceModel:
     """Read a model file; raise ``ValueError`` if it is damaged or of a kind that cannot be rebuilt."""
@@ -77,7 +89,7 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
     """Assemble the normaliser, the metaspace marker, the scored vocabulary, byte fallback and the decoder."""
     tokenizer = Tokenizer(_unigram(model) if model.algorithm == UNIGRAM else _byte_pairs(model))
     steps = [normalizers.Precompiled(model.character_map)] if model.character_map else []
-    undo = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
+    undo = [decoders.ByteFallback(), decoders.Fuse(), decoders.Replace(MARKER, " ")]
     if model.remove_extra_whitespace:
         steps.append(normalizers.Replace(Regex(" {2,}"), " "))
         steps.append(normalizers.Replace(Regex(rf"\A |[ {MARKER}]+\z"), ""))

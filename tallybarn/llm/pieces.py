@@ -11,6 +11,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,10 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallybarn.llm.batches import text_chunks
+from tallybarn.llm.piece_batches import CALL_BYTES, encode_by_words, encode_whole
 from tallybarn.llm.piece_model import CONTROL, build_tokenizer, parse_model
 
-# The library holds about a hundred bytes for each token of a batch.
-_BATCH_BYTES = 1 << 18
+_BATCH_BYTES = 4 << 20
 _DECODE_BATCH_ROWS = 64
 
 # Texts on which a wrongly rebuilt normaliser, marker or byte fallback would show.
@@ -35,7 +36,8 @@ class PieceCodec:
     model_file: bytes
     tokenizer_json: str
     vocabulary_size: int
-    control_ids: frozenset[int]
+    control_ids: list[int]
+    piece_widths: list[int] | None
 
     @classmethod
     def from_bytes(cls, model_file: bytes) -> PieceCodec:
@@ -45,7 +47,7 @@ class PieceCodec:
         differing = [text for text in _PROBES if tokenizer.encode(text).ids != original.encode(text)]
         if differing:
             raise ValueError(f"the rebuilt tokenizer differs from SentencePiece on {differing!r}")
-        return cls(model_file, tokenizer.to_str(), len(model.pieces), frozenset(model.ids_of(CONTROL)))
+        return cls(model_file, tokenizer.to_str(), len(model.pieces), model.ids_of(CONTROL), model.word_piece_widths())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PieceCodec:
@@ -57,6 +59,12 @@ class PieceCodec:
         os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(threads))
         return Tokenizer.from_str(self.tokenizer_json)
 
+    def encode_batch(self, tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+        """Each text's ids."""
+        if self.piece_widths:
+            return encode_by_words(tokenizer, np.array(self.piece_widths), texts)
+        return encode_whole(tokenizer, texts)
+
 
 def encode(
     documents: DataFrame,
@@ -79,17 +87,24 @@ def encode(
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = codec.tokenizer(threads)
         original = SentencePieceProcessor(model_proto=codec.model_file) if check_parity else None
-        for chunk in text_chunks(batches, _BATCH_BYTES):
-            texts = chunk["text"].to_pylist()
-            ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            unchecked = pa.nulls(len(texts), pa.bool_())
+        encoded = (
+            batch.append_column("token_ids", codec.encode_batch(tokenizer, batch["text"]))
+            for batch in text_chunks(batches, _BATCH_BYTES)
+        )
+        for chunk in text_chunks(encoded, CALL_BYTES):
+            texts, ids = chunk["text"].to_pylist(), chunk["token_ids"].to_numpy(zero_copy_only=False)
+            round_trip = parity = [None] * len(chunk)
+            if check_round_trip:
+                round_trip = map(str.__eq__, tokenizer.decode_batch([each.tolist() for each in ids]), texts)
+            if check_parity:
+                parity = map(np.array_equal, original.encode_as_numpy(texts, num_threads=1), ids)
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
-                    "token_ids": pa.array(ids, pa.list_(pa.int32())),
+                    "token_ids": chunk["token_ids"],
                     "n_tokens": pa.array(map(len, ids), pa.int64()),
-                    "round_trip": _equal(tokenizer.decode_batch(ids), texts) if check_round_trip else unchecked,
-                    "parity": _equal(original.encode(texts, num_threads=1), ids) if check_parity else unchecked,
+                    "round_trip": pa.array(round_trip, pa.bool_()),
+                    "parity": pa.array(parity, pa.bool_()),
                 }
             )
 
@@ -120,7 +135,3 @@ def decode(encoded: DataFrame, codec: PieceCodec, threads: int = 2) -> DataFrame
     )
     rows = encoded.select(F.col("doc_id").cast("long").alias("doc_id"), printable.alias("token_ids"))
     return rows.mapInArrow(decode_batches, "doc_id long, text string")
-
-
-def _equal(left: list, right: list) -> pa.BooleanArray:
-    return pa.array([one == other for one, other in zip(left, right, strict=True)], pa.bool_())

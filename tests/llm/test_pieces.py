@@ -4,21 +4,12 @@ import random
 import struct
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallybarn.llm.piece_model import (
-    BPE,
-    BYTE,
-    CONTROL,
-    NORMAL,
-    UNIGRAM,
-    UNKNOWN,
-    USER_DEFINED,
-    build_tokenizer,
-    parse_model,
-)
+from tallybarn.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, parse_model
 from tallybarn.llm.pieces import PieceCodec, decode, encode
 from tallybarn.llm.queries import load_codec, sentencepiece_tokens
 from tests.llm.support import documents
@@ -59,15 +50,17 @@ def assert_parity(content):
     generator = random.Random(1)
     texts = ["".join(generator.choices(FRAGMENTS, k=generator.randrange(14))) for _ in range(3000)]
     model, original = parse_model(content), SentencePieceProcessor(model_proto=content)
-    rebuilt = build_tokenizer(model)
+    codec = PieceCodec.from_bytes(content)
+    rebuilt = codec.tokenizer(threads=2)
 
     def up_to_ties(ids):
         """A unigram model scores "▁ ▁▁" and "▁▁ ▁" alike."""
         runs = groupby(ids, lambda token: model.algorithm == UNIGRAM and not model.pieces[token].text.strip("▁"))
         return [sorted(run) if tied else list(run) for tied, run in runs]
 
-    for text in texts:
-        assert up_to_ties(rebuilt.encode(text).ids) == up_to_ties(original.encode(text)), repr(text)
+    for text, ids in zip(texts, codec.encode_batch(rebuilt, pa.array(texts)).to_pylist(), strict=True):
+        assert up_to_ties(ids) == up_to_ties(rebuilt.encode(text).ids) == up_to_ties(original.encode(text)), repr(text)
+    assert codec.encode_batch(rebuilt, pa.array(["", ""])).to_pylist() == [[], []]
 
 
 @pytest.fixture(scope="module")
@@ -93,7 +86,8 @@ def test_damaged_and_unsupported_files_are_refused(content):
 
 
 def test_odd_rows_round_trip(spark, codec):
-    rows = [(1, None), (2, ""), (3, "  <s> \U0001f9ea\r\n"), (4, "again"), (4, "again"), (None, "x"), (5, "long é " * 99_000)]
+    rows = [(1, None), (2, ""), (3, "  <s> \U0001f9ea\r\n"), (4, "again"), (4, "again"), (None, "x")]
+    rows.append((5, "long é " * 99_000))
     encoded = encode(documents(spark, rows), codec, check_round_trip=True, check_parity=True)
     assert rows_of(encoded.groupBy("round_trip", "parity").count()) == [(True, True, 7)]
     assert rows_of(decode(encoded, codec)) == rows_of(documents(spark, rows).select("doc_id", "text").fillna(""))
