@@ -7,7 +7,7 @@ from itertools import groupby
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tallybarn.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, parse_model
 from tallybarn.llm.pieces import PieceCodec, decode, encode
@@ -15,7 +15,7 @@ from tallybarn.llm.queries import load_codec, sentencepiece_tokens
 from tests.llm.support import documents
 from tests.support import data_dir, rows_of
 
-FRAGMENTS = [*"abc  \n\té▁日\U0001f9ea\x00", "    ", "<s>", "<unk>", "<0x41>", "[sep]", " the", "ing", "12"]
+FRAGMENTS = [*"abc  \n\téａﬁ▁日\U0001f9ea\x00", "    ", "<s>", "<unk>", "<0x41>", "[sep]", " the", "ing", "12"]
 
 
 def varint(value):
@@ -75,6 +75,10 @@ def test_rebuilt_models_agree_with_sentencepiece(algorithm, byte_fallback, dummy
     assert_parity(model_file(algorithm, byte_fallback, dummy_prefix, squeeze))
 
 
+def test_a_precompiled_normaliser_is_rebuilt():
+    assert_parity(model_file(UNIGRAM) + SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto())
+
+
 def test_the_public_model_agrees_with_sentencepiece(codec):
     assert_parity(codec.model_file)
 
