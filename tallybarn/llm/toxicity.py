@@ -110,7 +110,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
 def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:
     """A struct of the ``score``, from 0 to 1, and the length-normalised log-likelihood under each model."""
 
-    def judge(texts: pa.Array) -> pa.Array:
+    def score_texts(texts: pa.Array) -> pa.Array:
         chunks = text_chunks([pa.record_batch({"text": texts})], 2 << 20)
         ordinary, toxic = np.concatenate([np.empty((0, 2)), *(model.log_likelihoods(c["text"]) for c in chunks)]).T
         log_odds = model.prior_log_odds + model.nominal_words * (toxic - ordinary - model.language.neutral_log_ratio)
@@ -119,7 +119,7 @@ def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:
 
     returns = "struct<score: double, toxic_log_likelihood: double, ordinary_log_likelihood: double>"
     # Marked so that a filter on the score does not compute it a second time.
-    return F.arrow_udf(judge, returns).asNondeterministic()(_readable(text))
+    return F.arrow_udf(score_texts, returns).asNondeterministic()(_readable(text))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
