@@ -50,14 +50,19 @@ DASHBOARD_TABLES = {
 
 
 def gold_refresh_run(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    block: bool = False,
 ) -> DataFrame:
     """Refresh every dashboard table in dependency order, and return each one's rows and total as read back.
 
     Tables are stamped with the input files and settings they came from. Starting again after a stop
-    skips those that carry this run's stamp, while any change to the inputs rebuilds them.
+    skips those that carry this run's stamp, while any change to the inputs rebuilds them. With
+    ``block``, failing tables are held back as in :func:`guarded_publish_run`, and are not listed.
     """
-    run = _run_on_landed(spark, source_dir, output_dir, settings, block=False)
+    run = _run_on_landed(spark, source_dir, output_dir, settings, block)
     return _totals(run.books, _refresh(run))
 
 
@@ -91,8 +96,7 @@ def daily_close_run(
 ) -> DataFrame:
     """Choose the day's exchange rate, merge the day's reports into the ledgers, and refresh the dashboards.
 
-    Returns what :func:`gold_refresh_run` returns, for the merged ledgers, and resumes in the same way. With
-    ``block``, failing tables are held back as in :func:`guarded_publish_run`, and are not listed.
+    Returns what :func:`gold_refresh_run` returns, for the merged ledgers, and resumes and blocks in the same way.
     """
     inputs = fingerprint(spark, source_dir, [*INPUTS, "report_files"])
     load = Load(spark, source_dir, output_dir, settings)

@@ -1,6 +1,7 @@
 """From report trees to ledgers and aging, and choosing exchange rates."""
 
 import json
+import random
 import time
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -14,8 +15,21 @@ from tallybarn.operators.schema import SchemaError
 from tallybarn.plans import accounting, analysis, finance, quality
 from tallybarn.plans.books import Books
 from tallybarn.settings import DEFAULTS
+from tallybarn.sources.deep_reports import shallow_report
 from tallybarn.sources.warehouse import Warehouse
-from tests.support import account, assert_matches_sql, day, land, landing, money, posting, rows_of, rule, supplied
+from tests.support import (
+    account,
+    assert_matches_sql,
+    data_dir,
+    day,
+    land,
+    landing,
+    money,
+    posting,
+    rows_of,
+    rule,
+    supplied,
+)
 
 FILE_IDS = count(1)
 
@@ -94,6 +108,28 @@ def test_a_report_deeper_than_the_json_parser_goes_is_read_whole(spark, tmp_path
     assert rows_of(quality.load_audit(spark, source).where("source_name = 'PL'"), "unreadable", "records") == [(1, 4)]
 
 
+def test_shallow_rewrites_read_like_the_supplied_reports(spark, tmp_path):
+    files = supplied("report_files").to_pylist()
+    rewritten = [file | {"body": shallow_report(file["body"])} for file in files]
+    others = {name: supplied(name) for name in ("setup_lists", "business_rules")}
+    source = landing(tmp_path, report_files=rewritten, **others)
+    assert_matches_sql(Books(spark, source).fresh_ledger("PL"), "silver_profit_loss", data_dir("sf0.001"))
+
+
+def test_the_shallow_rewrite_rejects_exactly_what_is_not_json():
+    pick, body = random.Random(0), '{"Rows": {"Row": [{"a": [1.5, [], "]\\"", null]}, {}]}, "b": [true]}'
+    for _ in range(5000):
+        # A deliberately damaged copy, made up for the test.
+        at = pick.randrange(len(body) + 1)
+        text = body[:at] + pick.choice(["", *'[]{},:" 1\\']) + body[at + pick.randrange(3) :]
+        try:
+            json.loads(text)
+        except ValueError:
+            assert shallow_report(text) == text
+        else:
+            assert shallow_report(text) != text
+
+
 def test_a_report_of_many_deep_sections_takes_linear_time(spark, tmp_path):
     branch = section(None, section(None, section(None, section(FEED, *[leaf("2026-01-02", "3")] * 10))))
     source = landing(tmp_path, report_files=[report("PL", "2026-01-01", *[branch] * 2000)])

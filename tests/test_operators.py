@@ -16,7 +16,7 @@ from tallybarn.operators.grain import grain_summary, split_keys
 from tallybarn.operators.intervals import day_index, overlapping_pairs
 from tallybarn.operators.joins import lookup
 from tallybarn.operators.merge import replace_from_date, replace_groups, stack, upsert
-from tallybarn.operators.ordered import exact_median, with_previous
+from tallybarn.operators.ordered import exact_median, pair_as_of, with_previous
 from tallybarn.operators.schema import SchemaError, flatten_structs
 from tallybarn.operators.trees import root_paths, subtree_totals
 from tests.support import assert_same_rows, day, rows_of
@@ -194,3 +194,19 @@ def test_concurrent_actions_share_a_property_and_pass_on_failures(spark):
     assert table.built == 1
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_as_of_pairing_gives_each_row_the_latest_offer_that_later_rows_leave(spark):
+    pick = random.Random(5)
+    asking, offered = (sorted((pick.randrange(40), pick.randrange(9), n) for n in range(size)) for size in (150, 200))
+    expected = []
+    for key in range(40):
+        asks, offers = ([row for row in rows if row[0] == key] for rows in (asking, offered))
+        taken = len(offers)
+        for place, (_, asked_on, asker) in reversed(list(enumerate(asks if offers else []))):
+            taken = min(taken, sum(on <= asked_on for _, on, _ in offers)) - 1
+            expected.append((asker, offers[min(max(taken, place), len(offers) - 1)][2]))
+    left = spark.createDataFrame(asking, "key int, asked_on int, asker int")
+    right = spark.createDataFrame(offered, "key int, offered_on int, offer int")
+    paired = pair_as_of(left, right, ["key"], ["asked_on", "asker"], ["offered_on", "offer"])
+    assert rows_of(paired, "asker", "offer") == sorted(expected)
