@@ -66,7 +66,7 @@ def write_shards(documents: DataFrame, placed: DataFrame, path: str) -> None:
     """
     places = placed.groupBy("row.doc_id").agg(F.min_by("shard", "slot").alias("shard"), F.min("slot").alias("slot"))
     located = documents.drop("shard", "slot").join(places, "doc_id")
-    located.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    located.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _rounded_up(size: Column) -> Column:
