@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybarn.llm.frames import WHITESPACE, identified_texts, keep_documents
+from tallybarn.llm.frames import WHITESPACE, identified_texts, keep_documents, settle
 
 
 def without_whitespace(text: Column) -> Column:
@@ -53,16 +53,17 @@ def group_exact_copies(
     salted = rows.groupBy(digest(F.col("content")).alias("digest"), "salt", "content").agg(
         F.min("merit").alias("merit"), F.collect_list("doc_id").alias("members")
     )
-    salted = salted.withColumn("entrant", F.struct("merit", "salt"))
+    # Both sides of the join below read this one shuffle, as long as neither can prune or filter it differently.
+    # So an entrant needs every aggregate, and the join key is a struct, for which no null filter is inferred.
+    salted = salted.withColumn("entrant", F.struct("merit", "salt", F.size("members").alias("copies")))
     verdicts = (
         salted.groupBy("digest", "content")
-        .agg(F.collect_list("entrant").alias("entrants"), F.sum(F.size("members")).alias("group_size"))
+        .agg(F.collect_list("entrant").alias("entrants"), F.sum("entrant.copies").alias("group_size"))
         .select("digest", "group_size", "entrants", F.array_min("entrants").alias("winner"))
         .select("digest", "group_size", "winner", F.explode("entrants").alias("entrant"))
     )
     keep_id = F.col("winner.merit.doc_id")
     kept_position = F.when(F.col("entrant") == F.col("winner"), F.array_position("members", keep_id) - 1)
-    # As one struct the key cannot be null, so no filter is inferred and both sides read the same shuffle.
     key = F.struct("digest", "entrant").alias("key")
     return (
         salted.select(key, "digest", "entrant", "members")
@@ -75,4 +76,4 @@ def group_exact_copies(
 
 def drop_exact_copies(documents: DataFrame, normalise: Callable[[Column], Column] = without_whitespace) -> DataFrame:
     """The rows that :func:`group_exact_copies` keeps, once each and with all their columns."""
-    return keep_documents(documents, group_exact_copies(documents, normalise).where("kept"))
+    return keep_documents(documents, settle(group_exact_copies(documents, normalise).where("kept").select("doc_id")))

@@ -5,7 +5,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from tallybarn.llm.copies import drop_exact_copies, group_exact_copies
-from tallybarn.llm.queries import exact_dedup
+from tallybarn.llm.queries import exact_dedup, read_corpus
 from tests.llm.support import assert_matches_statement, documents, executed_plan
 from tests.support import data_dir, rows_of
 
@@ -66,6 +66,11 @@ def test_a_third_of_the_rows_may_be_one_text(spark):
     assert rows_of(hot.groupBy("keep_id", "group_size").count()) == [(1, 10_000, 10_000)]
 
 
+def test_the_texts_are_read_once_even_for_just_the_kept_ids(spark):
+    groups = group_exact_copies(read_corpus(spark, data_dir("sf0.001"), "documents"))
+    assert executed_plan(groups.where("kept").select("doc_id")).count("FileScan") == 1
+
+
 def test_an_empty_table(spark):
     assert drop_exact_copies(documents(spark, [])).count() == 0
 
