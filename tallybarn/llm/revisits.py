@@ -71,7 +71,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     stored = F.struct(_validators().alias("validators"), "http_headers", "payload")
     originals = records.where(is_full).select(identity.alias("original"), stored.alias("stored"))
     found, missing = matched.where("original IS NOT NULL"), matched.where("original IS NULL")
-    originals = keep_first(originals, ["original"], ["stored.payload"])
+    originals = keep_first(originals, ["original"], [F.xxhash64("stored")])
     joined = lookup(found, originals.join(found.select("original").distinct(), "original", "left_semi"), ["original"])
     outcome = _outcome()
     usable = outcome.isin("resolved", "unvalidated")
