@@ -2,7 +2,8 @@
 
 Postings are never compared with documents in pairs, and no document is too old or too new. Both sides are
 numbered in date order within each matching key, and an as-of join on those numbers gives every posting a
-document of its own. Sets of documents are found on running totals per party and day.
+document of its own. Sets of documents are found on running totals per party and day, and a document that is
+large enough for a part payment on the largest open amount per party and day.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from tallybarn.operators.ordered import pair_as_of
 SELF_SETTLING = ("Purchase", "Deposit", "SalesReceipt")
 OUTGOING = ("Bill", "Purchase")
 # The ways of matching one document: what it must share with the posting, and how far that is trusted.
-# A match on the party alone is a part payment if the document is large enough. Otherwise it is a payment
+# A match on the party alone is a part payment if any of its documents is large enough. Otherwise it is a payment
 # on account, which is suggested only when nothing else is.
 SINGLE_METHODS = {
     "number_and_amount": (("doc_number", "size"), 1.0),
@@ -170,9 +171,10 @@ def _single_documents(seeking: DataFrame, documents: DataFrame) -> DataFrame:
         .select(*keys, "row_id", "txn_date", "size", "trust")
         .distinct()
     )
-    met = pair_as_of(asking, offered, keys, ("txn_date", "row_id"), ("doc_date", "doc_txn_id", "entity"))
+    met = materialize(pair_as_of(asking, offered, keys, ("txn_date", "row_id"), ("doc_date", "doc_txn_id", "entity")))
     too_small = F.expr("method = 'part_payment' AND open_amount < size")
-    return keep_last(met, ["row_id", "entity", "doc_txn_id"], ["trust"]).select(
+    larger = _large_enough(met.where(too_small).drop(*_DOCUMENT), offered.where("method = 'part_payment'"), keys)
+    return keep_last(stack([met, larger]), ["row_id", "entity", "doc_txn_id"], ["trust"]).select(
         "row_id",
         "txn_date",
         F.when(too_small, "on_account").otherwise(F.col("method")).alias("method"),
@@ -182,6 +184,30 @@ def _single_documents(seeking: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def _large_enough(asking: DataFrame, offered: DataFrame, keys: list[str]) -> DataFrame:
+    """Per posting the nearest document that is open by at least its size: the latest up to its day, or else the next.
+
+    The day is found on each day's largest amount, which the calendar bounds however many documents there are.
+    Postings that choose the same day take its documents in order of size, and the largest where theirs is too small.
+    """
+    day = [*keys, "doc_date"]
+    within_day = Window.partitionBy(*day)
+    place = F.row_number().over(within_day.orderBy(F.desc("open_amount"), "doc_txn_id", "entity"))
+    offered = materialize(offered.withColumn("place", place))
+    largest = offered.where("place = 1").drop("place")
+    up_to_posting = F.when(F.col("doc_date") <= F.col("txn_date"), F.col("doc_date"))
+    chosen = (
+        lookup(asking, largest, keys, "inner")
+        .where("open_amount >= size")
+        .groupBy(*asking.columns)
+        .agg(F.coalesce(F.max(up_to_posting), F.min("doc_date")).alias("doc_date"))
+        .withColumn("place", F.row_number().over(within_day.orderBy(F.desc("size"), "txn_date", "row_id")))
+    )
+    in_turn = lookup(chosen, offered.select(*day, "place", "open_amount"), [*day, "place"])
+    placed = in_turn.withColumn("place", F.expr("if(open_amount >= size, place, 1)")).drop("open_amount")
+    return lookup(placed, offered, [*day, "place"], "inner").drop("place")
+
+
 def _statements(seeking: DataFrame, documents: DataFrame) -> DataFrame:
     """Per posting the nearest span of days over which all the party's open bills or invoices add up to it.
 

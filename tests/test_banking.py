@@ -132,6 +132,39 @@ def test_feed_payments_find_the_documents_that_their_memos_name(spark, tmp_path)
     ]
 
 
+def feed_suggestions(spark, folder, bills, payments):
+    """The suggestions for (vendor, day, amount) payments, numbered from 0, among (id, vendor, day, amount) bills."""
+    documents = [
+        document("Bill", doc_id, vendor_ref=vendor, txn_date=day(f"2025-{on}"), total_amt=money(amount))
+        for doc_id, vendor, on, amount in bills
+    ]
+    feed = [
+        {"row_id": n, "tenant": "T", "txn_date": day(f"2025-{on}"), "party_id": f"T{vendor}", "amount": -amount}
+        for n, (vendor, on, amount) in enumerate(payments)
+    ]
+    return banking.bank_feed_suggestions(spark, small_books(folder, txn_documents=documents, unlinked_payments=feed))
+
+
+def test_part_payments_look_past_bills_that_are_too_small(spark, tmp_path):
+    bills = [("old", "a", "01-01", 900), ("large", "a", "05-01", 500), ("small", "a", "05-10", 8)]
+    bills += [("tiny", "b", "05-10", 8), ("next", "b", "07-01", 500), ("last", "b", "08-01", 900)]
+    bills += [("only", "c", "05-10", 8)]
+    bills += [(f"twin {n}", "d", "05-01", 500) for n in range(2)] + [(f"bit {n}", "d", "05-10", 8) for n in range(3)]
+    bills += [("first", "e", "05-01", 500), ("second", "e", "05-10", 500)]
+    sizes = {"a": [100], "b": [100], "c": [100], "d": [450, 400, 30], "e": [400, 450]}
+    payments = [(vendor, "06-01", size) for vendor in sizes for size in sizes[vendor]]
+    assert rows_of(feed_suggestions(spark, tmp_path, bills, payments), "row_id", "method", "doc_txn_id") == [
+        (0, "part_payment", "Tlarge"),
+        (1, "part_payment", "Tnext"),
+        (2, "on_account", "Tonly"),
+        (3, "part_payment", "Ttwin 0"),
+        (4, "part_payment", "Ttwin 1"),
+        (5, "part_payment", "Ttwin 0"),
+        (6, "part_payment", "Tfirst"),
+        (7, "part_payment", "Tsecond"),
+    ]
+
+
 def test_suggestions_recover_links_that_were_held_out(spark, tmp_path):
     documents, truth = supplied("txn_documents", "sf0.1").to_pylist(), defaultdict(set)
     for landed in documents:
