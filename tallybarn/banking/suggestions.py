@@ -16,7 +16,7 @@ from tallybarn.accounting.documents import newest_copies, of_kind, real_line_tot
 from tallybarn.accounting.settlements import SETTLED_ENTITIES, payment_ids
 from tallybarn.functions.keys import document_number, prefixed
 from tallybarn.functions.money import MONEY, negate_if
-from tallybarn.operators.dedupe import keep_first, keep_last
+from tallybarn.operators.dedupe import keep_last
 from tallybarn.operators.joins import lookup
 from tallybarn.operators.lineage import materialize
 from tallybarn.operators.merge import stack
@@ -209,11 +209,11 @@ def _large_enough(asking: DataFrame, offered: DataFrame, keys: list[str]) -> Dat
 
 
 def _statements(seeking: DataFrame, documents: DataFrame) -> DataFrame:
-    """Per posting the nearest span of days over which all the party's open bills or invoices add up to it.
+    """Per posting a span of days over which all the party's open bills or invoices add up to it.
 
     A span's sum is the difference of two running totals, so its first day is found by an equi-join. Each amount
-    is tried against the party's days, which the calendar bounds however many documents there are. Where several
-    postings fit one span, the nearest gets it.
+    is tried against the party's days, which the calendar bounds however many documents there are. The spans that
+    fit are dealt to the party's postings of that size, as equal single documents are.
     """
     days = materialize(
         _payable_later(documents)
@@ -228,11 +228,42 @@ def _statements(seeking: DataFrame, documents: DataFrame) -> DataFrame:
         .where("size BETWEEN day_total AND through")
         .withColumn("before", F.expr("through - size"))
         .join(starts, [*_PARTY, "before"])
-        .where("first_date < doc_date OR day_documents > 1")
+        .where("first_date < doc_date OR (first_date = doc_date AND day_documents > 1)")
         .selectExpr(*_PARTY, "size", "first_date", "doc_date AS last_date")
     )
-    fitting = lookup(seeking.drop("doc_numbers"), spans, [*_PARTY, "size"], "inner")
-    delay = F.abs(F.datediff("txn_date", "last_date"))
-    nearest = keep_first(fitting, ["row_id"], [delay, "last_date"])
-    claimed = keep_first(nearest, [*_PARTY, "first_date", "last_date"], [delay, "row_id"])
-    return claimed.withColumns({"method": F.lit("statement"), "trust": F.lit(STATEMENT_TRUST)})
+    # A posting without a date counts as the latest.
+    asked_on = F.coalesce("txn_date", F.expr("DATE '9999-12-31'"))
+    asking = seeking.where("party_id IS NOT NULL").drop("doc_numbers").withColumn("asked_on", asked_on)
+    keys = [*_PARTY, "size"]
+    dealt = pair_as_of(asking, _apart(spans, asking, keys), keys, ("asked_on", "row_id"), ("last_date", "first_date"))
+    return dealt.drop("asked_on").withColumns({"method": F.lit("statement"), "trust": F.lit(STATEMENT_TRUST)})
+
+
+def _apart(spans: DataFrame, asking: DataFrame, keys: list[str]) -> DataFrame:
+    """One of a key's spans for each of its postings, as far as they go, preferring spans that share no documents.
+
+    Going back through the days, a span is taken if a posting waits and no span taken so far overlaps it. Postings
+    that still wait take later spans in the same way, and then overlapping ones. A list holds two entries a day at most.
+    """
+    asked = asking.groupBy(*keys, F.col("asked_on").alias("last_date")).agg(F.count("*").alias("asked"))
+    timelines = (
+        stack([asked, spans.withColumn("asked", F.lit(0))])
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("last_date", "asked", "first_date")), asc=False).alias("events"))
+    )
+    latest_first = F.filter("events", lambda event: event.asked == 0)
+
+    def visit(state: Column, event: Column) -> Column:
+        overlaps = F.exists(
+            state.taken, lambda span: (span.first_date <= event.last_date) & (event.first_date <= span.last_date)
+        )
+        is_taken = (event.asked == 0) & (F.size(state.taken) < state.asked) & ~overlaps
+        taken = F.when(is_taken, F.array_append(state.taken, event)).otherwise(state.taken)
+        return F.struct((state.asked + event.asked).alias("asked"), taken.alias("taken"))
+
+    def fill_up(state: Column) -> Column:
+        return F.slice(F.array_union(state.taken, latest_first), 1, state.asked.cast("int"))
+
+    nothing = F.struct(F.lit(0).cast("long").alias("asked"), F.slice("events", 1, 0).alias("taken"))
+    chosen = F.aggregate(F.concat("events", F.reverse(latest_first)), nothing, visit, fill_up)
+    return timelines.select(*keys, F.inline(chosen)).drop("asked")

@@ -165,6 +165,31 @@ def test_part_payments_look_past_bills_that_are_too_small(spark, tmp_path):
     ]
 
 
+def test_equal_statements_are_dealt_to_equal_payments(spark, tmp_path):
+    months = {"jan": "01-05", "feb": "02-05"}
+    bills = [(f"{v} {month} {size}", v, on, size) for v in "ab" for month, on in months.items() for size in (10, 20)]
+    payments = [("a", "03-01", 30), ("a", "03-02", 30), ("b", "03-01", 30)]
+    best = feed_suggestions(spark, tmp_path, bills, payments).where("suggestion_rank = 1")
+    assert rows_of(best, "row_id", "method", "doc_txn_id") == [
+        (row_id, "statement", f"T{statement} {size}")
+        for row_id, statement in enumerate(["a jan", "a feb", "b feb"])
+        for size in (10, 20)
+    ]
+
+
+def test_statements_that_share_no_bills_are_dealt_first(spark, tmp_path):
+    # Any two neighbouring bills add up to 30.
+    amounts = [("01-05", 10), ("01-20", 20), ("02-05", 10), ("02-20", 20)]
+    bills = [(f"{vendor}{n}", vendor, *dated) for vendor in "abcd" for n, dated in enumerate(amounts)]
+    payments = [("a", "03-01", 30)] * 2 + [("b", "01-01", 30)] * 2 + [("c", "02-10", 30)] + [("d", "03-01", 30)] * 3
+    best = feed_suggestions(spark, tmp_path, bills, payments).where("suggestion_rank = 1")
+    assert rows_of(best, "row_id", "method", "doc_txn_id") == [
+        (row_id, "statement", f"T{payments[row_id][0]}{n}")
+        for row_id, first in enumerate([0, 2, 0, 2, 1, 0, 1, 2])
+        for n in (first, first + 1)
+    ]
+
+
 def test_suggestions_recover_links_that_were_held_out(spark, tmp_path):
     documents, truth = supplied("txn_documents", "sf0.1").to_pylist(), defaultdict(set)
     for landed in documents:
