@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybarn.accounting.firms import name_key
+from tallybarn.accounting.firms import STREET_ABBREVIATIONS, name_key
 from tallybarn.accounting.masters import newest_records
 from tallybarn.functions.keys import prefixed
 from tallybarn.functions.text import blank_to_null
@@ -21,6 +21,8 @@ DETAILS = ("vendor_name", "address_line", "city", "phone")
 ACCENTED, PLAIN = "àáâäçèéêëìíîïñòóôöùúûü", "aaaaceeeeiiiinoooouuuu"
 # Two swapped letters are two single-letter edits.
 MAX_SLIPS = 2
+# A unit that follows the street, as in "68 Oat Road, unit 4b".
+_UNIT = r"(?<=[\p{L}\p{N}])[\s,.]+unit\s*(\d+\p{L}?)[\s.]*\z"
 
 
 def review_edits(edits: DataFrame, vendors: DataFrame, placeholder_firms: int = 5) -> DataFrame:
@@ -29,6 +31,8 @@ def review_edits(edits: DataFrame, vendors: DataFrame, placeholder_firms: int =
     A detail is ``blank``, ``same``, a ``slip``, ``added`` or ``changed``. A phone number is a ``placeholder`` when
     it was typed in as a new number for vendors of at least ``placeholder_firms`` different names. An edit
     ``needs_review`` if its vendor is unknown or any detail has changed.
+
+    ``house_change`` judges the whole address line: its numbers, its street and its unit.
     """
     keys = _comparable()
     pulled = newest_records(vendors, "vendor_id", *DETAILS).select("tenant", "vendor_id", F.struct(*keys).alias("old"))
@@ -42,7 +46,7 @@ def review_edits(edits: DataFrame, vendors: DataFrame, placeholder_firms: int =
     )
     verdicts = {
         "name_change": _verdict("name", MAX_SLIPS),
-        "house_change": _verdict("house"),
+        "house_change": _address_verdict(),
         "city_change": _verdict("city", MAX_SLIPS),
         "phone_change": F.when(F.col("is_placeholder"), "placeholder").otherwise(_verdict("phone")),
     }
@@ -58,16 +62,33 @@ def review_edits(edits: DataFrame, vendors: DataFrame, placeholder_firms: int =
 
 
 def _comparable() -> list[Column]:
-    """The details without case, accents, punctuation and legal form; of the address, its house number."""
+    """The details without case, accents, punctuation and legal form; of the address, also its numbers and unit."""
+    address = F.translate(F.lower("address_line"), ACCENTED, PLAIN)
+    street = F.regexp_replace(address, _UNIT, "")
+    for word, short in STREET_ABBREVIATIONS.items():
+        street = F.regexp_replace(street, rf"\b{word}\b", short)
     plain = {
         "name": F.translate(name_key("vendor_name"), ACCENTED, PLAIN),
-        "house": F.regexp_extract("address_line", r"\A\s*(\d*)", 1),
+        "street": F.regexp_replace(street, r"[^\p{L}\p{N}]+", ""),
+        "numbers": F.array_join(F.regexp_extract_all(street, F.lit(r"\d+(?:\p{L}(?!\p{L}))?"), 0), " "),
+        "unit": F.regexp_extract(address, _UNIT, 1),
         "city": F.translate(F.regexp_replace(F.lower("city"), r"[^\p{L}\p{N}]+", ""), ACCENTED, PLAIN),
         "phone": F.right(F.regexp_replace("phone", r"\D+", ""), F.lit(10)),
     }
     return [blank_to_null(value).alias(name) for name, value in plain.items()]
 
 
+def _address_verdict() -> Column:
+    """Letters may slip, but another number is another house, box or unit. A unit that is left out is no change."""
+    street, unit = _verdict("street", MAX_SLIPS), _verdict("unit")
+    return (
+        F.when(~street.isin("same", "slip"), street)
+        .when(F.expr("NOT numbers <=> old.numbers"), "changed")
+        .when(unit.isin("added", "changed"), unit)
+        .otherwise(street)
+    )
+
+
 def _verdict(detail: str, slips: int = 0) -> Column:
     new, old = F.col(detail), F.col(f"old.{detail}")
     return (

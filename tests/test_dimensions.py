@@ -162,3 +162,31 @@ def test_vendor_edits_are_sorted_into_slips_placeholders_and_changes(spark, tmp_
         (3, False, "blank", "blank", "added", "blank", True),
         *[(number, True, "blank", "blank", "blank", "placeholder", False) for number in range(4, 9)],
     ]
+
+
+def test_vendor_edits_compare_the_whole_address(spark, tmp_path):
+    # The addresses and their misspellings are made up for the test.
+    cases = [
+        ("68 Oat Road", "68 Harbour Street", "changed"),
+        ("68 Oat Road", "PO Box 99", "changed"),
+        ("68 Oat Road", "Oat Road", "changed"),
+        ("68a Oat Road", "68b Oat Road", "changed"),
+        ("PO Box 12", "PO Box 99", "changed"),
+        ("PO Box 12", "68 Oat Road", "changed"),
+        ("68 Oat Road, unit 4", "68 Oat Road, unit 5", "changed"),
+        ("68 Oat Road", "68 Oat Road, unit 4", "added"),
+        (None, "PO Box 99", "added"),
+        ("68 Oat Road", "68 Ota Rd", "slip"),
+        ("68 Ébène Road", " 68 EBENE RD.", "same"),
+        ("68 Oat Road, unit 4", "68 Oat Road", "same"),
+        ("PO Box 12", "P.O. Box 12", "same"),
+        ("68 Oat Road", " ", "blank"),
+    ]
+    vendors = [{"Id": str(n), "DisplayName": "Mill", "BillAddr": {"Line1": case[0]}} for n, case in enumerate(cases)]
+    edits = [
+        {"edit_id": n, "tenant": "T", "vendor_ref": str(n), "address_line": case[1]} for n, case in enumerate(cases)
+    ]
+    source = landing(tmp_path, entity_pages=[page("Vendor", "2026-03-01", vendors)], vendor_edits=edits)
+    assert rows_of(analysis.vendor_edit_review(spark, source), "edit_id", "house_change", "needs_review") == [
+        (n, verdict, verdict == "changed") for n, (_, _, verdict) in enumerate(cases)
+    ]
