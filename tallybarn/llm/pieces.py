@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from tallybarn.llm.batches import text_chunks
 from tallybarn.llm.piece_batches import CALL_BYTES, encode_by_words, encode_whole
-from tallybarn.llm.piece_model import CONTROL, build_tokenizer, parse_model
+from tallybarn.llm.piece_model import CONTROL, UNIGRAM, PieceModel, build_tokenizer, parse_model
 
 _BATCH_BYTES = 4 << 20
 _DECODE_BATCH_ROWS = 64
@@ -41,13 +41,17 @@ class PieceCodec:
 
     @classmethod
     def from_bytes(cls, model_file: bytes) -> PieceCodec:
-        """Rebuild a model; raise ``ValueError`` unless it spells the probes with the pieces that SentencePiece uses."""
+        """Rebuild a model; raise ``ValueError`` unless :meth:`encode_batch` agrees with SentencePiece on the probes."""
         model = parse_model(model_file)
         tokenizer, original = build_tokenizer(model), SentencePieceProcessor(model_proto=model_file)
-        differing = [text for text in _PROBES if sorted(tokenizer.encode(text).ids) != sorted(original.encode(text))]
+        codec = cls(model_file, tokenizer.to_str(), len(model.pieces), model.ids_of(CONTROL), model.word_piece_widths())
+        encoded = codec.encode_batch(tokenizer, pa.array(_PROBES)).to_pylist()
+        differing = [
+            text for text, ids in zip(_PROBES, encoded, strict=True) if not _agree(model, ids, original.encode(text))
+        ]
         if differing:
             raise ValueError(f"the rebuilt tokenizer differs from SentencePiece on {differing!r}")
-        return cls(model_file, tokenizer.to_str(), len(model.pieces), model.ids_of(CONTROL), model.word_piece_widths())
+        return codec
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PieceCodec:
@@ -66,6 +70,14 @@ class PieceCodec:
         return encode_whole(tokenizer, texts)
 
 
+def _agree(model: PieceModel, ids: list[int], expected: list[int]) -> bool:
+    """Whether the ids are equal in order, or tie in a unigram model: the same pieces, spelling the same text."""
+    if model.algorithm != UNIGRAM or sorted(ids) != sorted(expected):
+        return ids == expected
+    spelled, wanted = ("".join(model.pieces[token].text for token in each) for each in (ids, expected))
+    return spelled == wanted
+
+
 def encode(
     documents: DataFrame,
     codec: PieceCodec,

@@ -83,6 +83,35 @@ def test_the_public_model_agrees_with_sentencepiece(codec):
     assert_parity(codec.model_file)
 
 
+def test_loading_probes_the_encoder_that_documents_go_through(codec, monkeypatch):
+    monkeypatch.setattr("tallybarn.llm.pieces.encode_by_words", lambda _, __, texts: pa.array([[0]] * len(texts)))
+    with pytest.raises(ValueError, match="differs from SentencePiece"):
+        PieceCodec.from_bytes(codec.model_file)
+
+
+@pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
+def test_loading_refuses_the_right_pieces_in_a_wrong_order(algorithm, monkeypatch):
+    in_order = SentencePieceProcessor.encode
+    monkeypatch.setattr(SentencePieceProcessor, "encode", lambda self, text: in_order(self, text)[::-1])
+    with pytest.raises(ValueError, match="differs from SentencePiece"):
+        PieceCodec.from_bytes(model_file(algorithm))
+
+
+def test_loading_accepts_reordered_ties_only_from_unigram_models(monkeypatch):
+    # With the dummy prefix, two spaces are "▁ ▁▁" or "▁▁ ▁".
+    monkeypatch.setattr("tallybarn.llm.pieces._PROBES", ["  "])
+
+    def reordered(self, tokenizer, texts):
+        ids = SentencePieceProcessor(model_proto=self.model_file).encode("  ")
+        assert ids != ids[::-1]
+        return pa.array([ids[::-1]])
+
+    monkeypatch.setattr(PieceCodec, "encode_batch", reordered)
+    PieceCodec.from_bytes(model_file(UNIGRAM, squeeze=False))
+    with pytest.raises(ValueError, match="differs from SentencePiece"):
+        PieceCodec.from_bytes(model_file(BPE, squeeze=False))
+
+
 @pytest.mark.parametrize("content", [b"", b"\xff\xff", model_file(UNIGRAM)[:-3], model_file(3)], ids=range(4))
 def test_damaged_and_unsupported_files_are_refused(content):
     with pytest.raises(ValueError):
