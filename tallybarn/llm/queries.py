@@ -9,17 +9,22 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybarn.llm.byte_pairs import ByteVocabulary, decode_bytes, encode_bytes
 from tallybarn.llm.chat import format_chats
+from tallybarn.llm.collocations import mine_collocations
 from tallybarn.llm.copies import group_exact_copies
+from tallybarn.llm.id_digests import digest_ids
 from tallybarn.llm.jaccard import group_near_copies
 from tallybarn.llm.mixing import plan_mix
 from tallybarn.llm.pieces import PieceCodec, encode
+from tallybarn.llm.prefix_trie import build_prefix_trie
 from tallybarn.llm.search import top_inner_products
 from tallybarn.llm.sharding import pack_shards
 from tallybarn.llm.substrings import remove_repeated_passages
 from tallybarn.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
@@ -35,11 +40,18 @@ def duckdb_sql(name: str) -> str:
 
 def load_codec(spark: SparkSession, model_path: str | None = None) -> PieceCodec:
     """The model at ``model_path``, or the usual one in the local folder that ``TOKENIZER_DIR`` names."""
-    if model_path:
-        return PieceCodec.load(spark, model_path)
+    return PieceCodec.load(spark, model_path) if model_path else PieceCodec.from_bytes(_tokenizer_file(PIECE_MODEL))
+
+
+def load_byte_vocabulary(spark: SparkSession, path: str | None = None) -> ByteVocabulary:
+    """The ranks at ``path``, or the usual ones in the local folder that ``TOKENIZER_DIR`` names."""
+    return ByteVocabulary.load(spark, path) if path else ByteVocabulary.from_bytes(_tokenizer_file(BYTE_RANKS))
+
+
+def _tokenizer_file(name: str) -> bytes:
     if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"pass a model's path, or set TOKENIZER_DIR to the folder that holds {PIECE_MODEL}")
-    return PieceCodec.from_bytes(Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL).read_bytes())
+        raise ValueError(f"pass a model's path, or set TOKENIZER_DIR to the folder that holds {name}")
+    return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
 def sentencepiece_tokens(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
@@ -129,3 +141,39 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         "toxic_log_likelihood",
         "ordinary_log_likelihood",
     )
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words, among those that occur 30 times."""
+    best = mine_collocations(read_corpus(spark, source_dir, "documents"), 30, max_words=4, absorbed_at=0.8, top=2000)
+    return best.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "total_words": "n"})
+
+
+def trie_summary(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of the members that end there."""
+    trie, node = build_prefix_trie(turns, conversations), ["conv_id", "depth"]
+    ends = trie.members.selectExpr("end_conv_id AS conv_id", "depth", "conv_id AS member")
+    shared = trie.nodes.where("n_convs > 1").join(digest_ids(ends, node, "member"), node, "left")
+    alone = trie.nodes.where("n_convs = 1").withColumn(
+        "sha256", F.when(F.col("n_ends") == 1, F.sha2(F.col("conv_id").cast("string"), 256))
+    )
+    return shared.unionByName(alone).select(
+        *node,
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def byte_pair_tokens(spark: SparkSession, source_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level token ids, and of the bytes that those decode to."""
+    vocabulary = load_byte_vocabulary(spark, ranks_path)
+    return encode_bytes(read_corpus(spark, source_dir, "documents"), vocabulary, packed=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(decode_bytes("token_ids", vocabulary), 256).alias("decoded_sha256"),
+    )
