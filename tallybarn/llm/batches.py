@@ -25,6 +25,16 @@ def as_bytes(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
 
 
+def joined_bytes(values: pa.BinaryArray) -> np.ndarray:
+    """The bytes of all values, none of them null, end to end."""
+    return np.frombuffer(pc.binary_join(list_array(np.array([0, len(values)]), values), b"")[0].as_buffer(), np.uint8)
+
+
+def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The array's bytes as one value per pair of neighbouring offsets, without copying them."""
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (np.int32(offsets), data))])
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The positions at which a new combination of values begins."""
     begins = np.arange(len(columns[0])) == 0

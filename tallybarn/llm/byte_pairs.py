@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding from a file of ranks.
 
 A pattern splits each text into pieces, and the bytes of a piece are merged pair by pair, lowest rank first; see
-:mod:`tallybarn.llm.merge_forest`. A task merges each distinct piece once and remembers a bounded number of them.
+:mod:`tallybarn.llm.merge_forest`. Within a batch, each distinct word is split once and each distinct piece merged once.
 The vocabulary travels with the task code, and nothing is shuffled.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, filterfalse, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +19,16 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybarn.llm.batches import as_bytes, list_array, offsets_of, run_starts, text_chunks
+from tallybarn.llm.batches import as_bytes, cut_bytes, joined_bytes, list_array, offsets_of, run_starts, text_chunks
 from tallybarn.llm.merge_forest import PairRanks, merge_pieces
 
 # English contractions, then letters, digits or other signs with their leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _ID = np.dtype("<u4")
-_MEMORY_BYTES = 96 << 20
-# What Python needs for a remembered piece, beside its text and its ids.
-_ENTRY_BYTES = 150
+# The bytes with which no white space begins. The usual pattern always starts a piece at a space before one of them.
+_STARTS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+_ENCODE_BATCH_BYTES = 12 << 20
 _DECODE_BATCH_IDS = 1 << 20
 
 
@@ -73,17 +73,13 @@ def encode_bytes(documents: DataFrame, vocabulary: ByteVocabulary, packed: bool
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _ENCODE_BATCH_BYTES):
             encoder = encoder or _Encoder(vocabulary)
-            ids = pa.array(encoder.encode(chunk["text"].to_pylist()), pa.binary())
-            counts = pc.divide(pc.binary_length(ids).cast(pa.int64()), _ID.itemsize)
-            yield pa.record_batch(
-                {"doc_id": chunk["doc_id"], "token_ids": ids if packed else _as_lists(ids), "n_tokens": counts}
-            )
-
-    texts = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
-    )
+            offsets, ids = encoder.encode(chunk["text"].cast(pa.binary()))
+            token_ids = cut_bytes(ids.astype(_ID), offsets * _ID.itemsize) if packed else list_array(offsets, ids)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": token_ids, "n_tokens": np.diff(offsets)})
+
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text")
     schema = f"doc_id long, token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
     return texts.mapInArrow(encode_batches, schema)
 
@@ -119,25 +115,40 @@ def _as_lists(packed: pa.Array) -> pa.ListArray:
 
 
 class _Encoder:
-    """One task's encoder. It forgets the pieces that it has merged whenever they outgrow their memory."""
+    """One task's encoder."""
 
     def __init__(self, vocabulary: ByteVocabulary) -> None:
-        self._ranks = vocabulary.ranks
         self._pairs = PairRanks(vocabulary.ranks)
-        self._split = regex.compile(vocabulary.pattern).findall
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        split = [self._split(text, concurrent=False) for text in texts]
-        self._learn(list(set(filterfalse(self._known.__contains__, chain.from_iterable(split)))))
-        return [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
-
-    def _learn(self, pieces: list[str]) -> None:
-        spellings = [piece.encode() for piece in pieces]
-        for piece, spelling, ids in zip(pieces, spellings, merge_pieces(spellings, self._pairs)):
-            rank = self._ranks.get(spelling)
-            self._known[piece] = ids if rank is None else rank.to_bytes(_ID.itemsize, "little")
-            self._known_bytes += _ENTRY_BYTES + len(spelling) + len(ids)
+        self._tokens = pa.array(vocabulary.ranks, pa.binary())
+        self._token_ids = pa.array([[rank] for rank in vocabulary.ranks.values()], pa.list_(pa.int32()))
+        self._pattern = regex.compile(vocabulary.pattern)
+
+    def encode(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The offsets at which each text's ids begin, and all ids."""
+        words, words_of_texts = self._words(texts)
+        words = words.dictionary_encode()
+        pieces, pieces_of_words = self._pieces(words.dictionary)
+        pieces = pieces.dictionary_encode()
+        whole = self._token_ids.take(pc.index_in(pieces.dictionary, self._tokens))
+        ids = pc.coalesce(whole, merge_pieces(pieces.dictionary, self._pairs))
+        for coded, offsets in ((pieces, pieces_of_words), (words, words_of_texts)):
+            in_order = ids.take(coded.indices)
+            ids = list_array(in_order.offsets.to_numpy()[offsets], in_order.values)
+        return ids.offsets.to_numpy().astype(np.int64), ids.values.to_numpy()
+
+    def _words(self, texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
+        """The texts cut at places that no piece spans; under another pattern no such place is known."""
+        if self._pattern.pattern != SPLIT_PATTERN:
+            return texts, np.arange(len(texts) + 1)
+        data, text_starts = joined_bytes(texts), offsets_of(pc.binary_length(texts).to_numpy())
+        is_cut = np.append((data[:-1] == ord(" ")) & _STARTS_WORD[data[1:]], [False, False])
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        return cut_bytes(data, cuts), np.searchsorted(cuts, text_starts)
+
+    def _pieces(self, words: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
+        pieces, offsets = [], [0]
+        for word in as_bytes(words):
+            pieces += self._pattern.findall(word.decode(errors="replace"), concurrent=False)
+            offsets.append(len(pieces))
+        return pa.array(pieces, pa.string()).cast(pa.binary()), np.array(offsets)

@@ -8,12 +8,15 @@ cost, so a piece of *n* bytes takes O(n log n), however repetitive it is.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from tallybarn.llm.batches import offsets_of
+from tallybarn.llm.batches import joined_bytes, list_array, offsets_of
 
 # Marks a position without a token, and a pair that does not merge. It is above every rank.
 NONE = 2**31 - 1
@@ -22,6 +25,8 @@ _POSITION = (1 << _POSITION_BITS) - 1
 _FINISHED = NONE << _POSITION_BITS
 # With fewer unfinished pieces than this, array calls cost more than they save.
 _MIN_IN_STEP = 16
+# A forest of this many leaves stays in the processor's cache.
+_FOREST_LEAVES = 1 << 16
 
 
 class PairRanks:
@@ -34,8 +39,8 @@ class PairRanks:
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
-        } | {NONE << 31 | NONE: NONE}
-        self._keys, self._ranks = np.array(sorted(self._by_key.items())).T.copy()
+        }
+        self._keys, self._ranks = pd.Index(self._by_key, np.int64), np.array([*self._by_key.values(), NONE])
 
     def of_pair(self, left: int, right: int) -> int:
         """The rank of one pair, or ``NONE``."""
@@ -43,23 +48,21 @@ class PairRanks:
 
     def of_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, or ``NONE``."""
-        keys = left << 31 | right
-        found = np.searchsorted(self._keys, keys)
-        return np.where(self._keys[found] == keys, self._ranks[found], NONE)
+        return self._ranks[self._keys.get_indexer(left << 31 | right)]
 
 
-def merge_pieces(pieces: Sequence[bytes], pairs: PairRanks) -> list[bytes]:
-    """Each piece's ids once no pair merges any more, as little-endian 32-bit integers."""
-    merged = [b""] * len(pieces)
-    heights = np.array([len(piece).bit_length() for piece in pieces])
+def merge_pieces(pieces: pa.BinaryArray, pairs: PairRanks) -> pa.ListArray:
+    """Each piece's ids once no pair merges any more."""
+    heights = np.frexp(pc.binary_length(pieces).to_numpy())[1]
+    ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
     for height in np.unique(heights).tolist():
-        alike = np.flatnonzero(heights == height).tolist()
-        ids = _Forest([pieces[number] for number in alike], height, pairs).merge_all()
-        live = ids != NONE
-        packed = ids[live].astype("<u4").tobytes()
-        for number, (start, end) in zip(alike, pairwise((4 * offsets_of(live.sum(axis=1))).tolist())):
-            merged[number] = packed[start:end]
-    return merged
+        alike, trees = pieces.filter(heights == height), max(_FOREST_LEAVES >> height, 1)
+        for start in range(0, len(alike), trees):
+            merged = _Forest(alike.slice(start, trees), height, pairs).merge_all()
+            ids.append(merged[merged != NONE].astype(np.int32))
+            counts.append(np.count_nonzero(merged != NONE, axis=1))
+    by_height = list_array(offsets_of(np.concatenate(counts)), np.concatenate(ids))
+    return by_height.take(np.argsort(np.argsort(heights, kind="stable")))
 
 
 class _Forest:
@@ -68,12 +71,12 @@ class _Forest:
     Every piece is followed by at least one empty position, so no pair spans two pieces.
     """
 
-    def __init__(self, pieces: Sequence[bytes], height: int, pairs: PairRanks) -> None:
-        filled = np.arange(1 << height) < np.array([[len(piece)] for piece in pieces])
+    def __init__(self, pieces: pa.BinaryArray, height: int, pairs: PairRanks) -> None:
+        filled = np.arange(1 << height) < pc.binary_length(pieces).to_numpy()[:, None]
         positions = np.arange(filled.size)
         self.pairs = pairs
         self.ids = np.full(filled.size, NONE)
-        self.ids[filled.ravel()] = pairs.of_byte[np.frombuffer(b"".join(pieces), np.uint8)]
+        self.ids[filled.ravel()] = pairs.of_byte[joined_bytes(pieces)]
         self.following, self.preceding = np.roll(positions, -1), np.roll(positions, 1)
         self.levels = [pairs.of_pairs(self.ids, np.roll(self.ids, -1)) << _POSITION_BITS | positions]
         for _ in range(height):

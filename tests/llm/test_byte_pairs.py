@@ -6,6 +6,7 @@ import random
 import struct
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -32,13 +33,18 @@ def vocabulary(spark):
 
 
 def library(vocabulary):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    return tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
 
 
 def pack(ids):
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def ids_of(encoder, texts):
+    offsets, ids = encoder.encode(pa.array(texts).cast(pa.binary()))
+    return [ids[start:end].tolist() for start, end in pairwise(offsets)]
+
+
 def by_rescanning(piece, ranks):
     parts = [bytes([byte]) for byte in piece]
     while pairs := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
@@ -53,7 +59,8 @@ def test_the_trees_merge_as_rescanning_does_whether_pieces_are_few_or_many(token
     ranks = SINGLE_BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
     generator = random.Random(generator.random())
     pieces = [bytes(generator.choices(b"abc", k=generator.randrange(34))) for _ in range(count)]
-    assert merge_pieces(pieces, PairRanks(ranks)) == [pack(by_rescanning(piece, ranks)) for piece in pieces]
+    merged = merge_pieces(pa.array(pieces), PairRanks(ranks))
+    assert merged.to_pylist() == [by_rescanning(piece, ranks) for piece in pieces]
 
 
 @pytest.mark.parametrize("file", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
@@ -69,15 +76,17 @@ def test_awkward_texts_get_the_ids_of_the_library_and_decode_to_themselves(spark
 
 def test_a_piece_that_is_a_token_is_taken_even_if_no_merge_reaches_it():
     encoder = byte_pairs._Encoder(ByteVocabulary(SINGLE_BYTES | {b"abc": 300}))
-    assert encoder.encode(["abc", "abcd"]) == [pack([300]), pack(list(b"abcd"))]
+    assert ids_of(encoder, ["abc", "abcd"]) == [[300], list(b"abcd")]
 
 
-def test_forgetting_pieces_changes_no_id(vocabulary, monkeypatch):
-    monkeypatch.setattr(byte_pairs, "_MEMORY_BYTES", 1)
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"(?s).{1,7}"])
+def test_cutting_texts_into_words_first_changes_no_id(vocabulary, pattern):
+    vocabulary = ByteVocabulary(vocabulary.ranks, pattern)
     encoder = byte_pairs._Encoder(vocabulary)
-    for text in ("oats and barley", "rye and oats"):
-        assert encoder.encode([text]) == [pack(library(vocabulary).encode_ordinary(text))]
-    assert set(encoder._known) == {"rye", " and", " oats"}
+    signs = map(chr, [*range(0x530), *range(0x2000, 0x2070), 0x3000])
+    texts = [f"a {sign}b{sign} {sign} 's  {sign}{sign}1" for sign in signs]
+    assert ids_of(encoder, texts) == list(map(library(vocabulary).encode_ordinary, texts))
+    assert ids_of(encoder, ["", ""]) == [[], []]
 
 
 def test_null_repeated_broken_and_very_long_rows(spark, vocabulary):
@@ -116,9 +125,10 @@ def test_a_vocabulary_that_would_lose_text_is_refused(ranks, pattern):
 def test_the_query_agrees_with_the_library_on_every_document_without_a_shuffle(spark, vocabulary):
     table, result = supplied("documents", "sf0.01"), byte_pair_tokens(spark, data_dir("sf0.01"))
     texts = table["text"].fill_null("").to_pylist()
+    encoded = map(library(vocabulary).encode_ordinary, texts)
     expected = [
         (doc_id, len(ids), hashlib.sha256(pack(ids)).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
-        for doc_id, text, ids in zip(table["doc_id"].to_pylist(), texts, map(library(vocabulary).encode_ordinary, texts))
+        for doc_id, text, ids in zip(table["doc_id"].to_pylist(), texts, encoded)
     ]
     assert rows_of(result) == sorted(expected)
     assert "Exchange" not in executed_plan(result)
