@@ -7,6 +7,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -30,7 +31,12 @@ _BATCH_BYTES = 4 << 20
 _HEADER_BYTES = 1 << 10
 # The most that one binary value of Spark can hold.
 _MAX_RECORD_BYTES = 2**31 - 1
+_GZIP_START = b"\x1f\x8b\x08"
+_INFLATED_AT_ONCE = 16 << 10
+# A gzip member that inflates to more than this is not held in memory, but inflated again as it is read.
+_HELD_BYTES = 32 << 20
 _LENGTH = re.compile(r"[0-9]{1,20}")
+_RECORD_START = re.compile(rb"\nWARC/[\d.]+\r?\n[\w-]+:")
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})\b[^\n]*")
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
@@ -46,8 +52,11 @@ def parse_archives(archives: DataFrame) -> DataFrame:
 
     The other columns are ``record_id``, ``warc_type``, ``url``, ``captured_at``, all ``warc_headers``, the HTTP
     ``status``, the ``http_headers`` in order, and the ``payload`` as it was transferred. Header names are
-    lower-cased, and what is absent or unreadable is null. A cut-off record and each stretch that is no record give
-    a row that states the ``damage``; reading goes on with the next record. Null and empty archives have no rows.
+    lower-cased, and what is absent or unreadable is null.
+
+    A record that is cut off, misstates its length or lies in a broken gzip member states that ``damage``, and so does
+    a row for each stretch that is no record. Reading goes on with the next record or member. Null and empty archives
+    have no rows, a repeated archive is read again, and an empty table gives an empty one.
     """
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,21 +93,67 @@ def http_header(name: str) -> Column:
 
 
 def _records(content: bytes) -> Iterator[dict]:
-    """Compressed archives are inflated a record at a time."""
-    stream = io.BytesIO(content)
-    try:
-        yield from _frames(gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield {"damage": "broken compression"}
+    """A compressed archive is read member by member, and each is checked before any of its records is given out."""
+    if not content.startswith(_GZIP_START[:2]):
+        yield from _frames(io.BytesIO(content))
+        return
+    start, was_sound = 0, True
+    while start < len(content):
+        if member := _sound_member(content, start):
+            stream, end = member
+            yield from _frames(stream)
+        else:
+            end = content.find(_GZIP_START, start + 1)
+            end = end if end > 0 else len(content)
+            # Zeros are padding, and what looks like a member's start can be more of a broken one.
+            is_reported = not (was_sound and content[start:end].strip(b"\0"))
+            for record in _salvaged(content[start:end]):
+                is_reported = True
+                yield record | {"damage": "broken compression"}
+            if not is_reported:
+                yield {"damage": "broken compression"}
+        start, was_sound = end, bool(member)
+
+
+def _sound_member(content: bytes, start: int) -> tuple[BinaryIO, int] | None:
+    """The data and the end of the gzip member at ``start``, if it is whole and has the right checksum."""
+    inflater, held, size, end = zlib.decompressobj(zlib.MAX_WBITS | 16), [], 0, start
+    while not inflater.eof:
+        chunk = content[end : end + _INFLATED_AT_ONCE]
+        try:
+            data = inflater.decompress(chunk)
+        except zlib.error:
+            return None
+        if not chunk:
+            return None
+        size, end = size + len(data), end + len(chunk) - len(inflater.unused_data)
+        if size <= _HELD_BYTES:
+            held.append(data)
+    return io.BytesIO(b"".join(held)) if size <= _HELD_BYTES else _inflating(content[start:end]), end
+
+
+def _inflating(member: bytes) -> BinaryIO:
+    return gzip.GzipFile(fileobj=io.BytesIO(member))
+
+
+def _salvaged(member: bytes) -> Iterator[dict]:
+    """The records that a broken member gives up to the point where it fails."""
+    stream, data = _inflating(member), io.BytesIO()
+    with suppress(EOFError, gzip.BadGzipFile, zlib.error):
+        while chunk := stream.read1():
+            data.write(chunk)
+    data.seek(0)
+    return (record for record in _frames(data) if "warc_headers" in record)
 
 
 def _frames(stream: BinaryIO) -> Iterator[dict]:
-    skipping = False
-    while line := stream.readline():
+    line, skipping = stream.readline(), False
+    while line:
         if not line.startswith(b"WARC/"):
             if line.strip() and not skipping:
                 skipping = True
                 yield {"damage": "not a record"}
+            line = stream.readline()
             continue
         lines = []
         while (line := stream.readline()).rstrip(b"\r\n"):
@@ -109,11 +164,31 @@ def _frames(stream: BinaryIO) -> Iterator[dict]:
         if skipping:
             yield {"warc_headers": headers, "damage": "no usable length"}
             continue
-        block = stream.read(int(length))
-        damage = "cut off" if len(block) < int(length) else None
+        block, damage, line = _block(stream, int(length))
         yield {"warc_headers": headers, **_http_message(block), "damage": damage}
 
 
+def _block(stream: BinaryIO, length: int) -> tuple[bytes, str | None, bytes]:
+    """A record's block, its damage, and the first line after it that is not blank.
+
+    Where the stated length does not lead to the end of a record, the block runs to the next line that starts one.
+    """
+    start, block, blank_lines = stream.tell(), stream.read(length), 0
+    while (line := stream.readline()) in (b"\r\n", b"\n"):
+        blank_lines += 1
+    only_junk_follows = blank_lines >= 2 and not _RECORD_START.search(block)
+    if len(block) == length and (not line.strip() or line.startswith(b"WARC/") or only_junk_follows):
+        return block, None, line
+    stream.seek(start)
+    lines = []
+    while (line := stream.readline()) and not line.startswith(b"WARC/"):
+        lines.append(line)
+    block = b"".join(lines)
+    if not line and len(block) < length:
+        return block, "cut off", line
+    return block.removesuffix(b"\r\n\r\n"), "wrong length", line
+
+
 def _http_message(block: bytes) -> dict:
     status = _STATUS_LINE.match(block)
     if not status:

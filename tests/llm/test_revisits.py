@@ -4,6 +4,9 @@ import gzip
 import random
 from datetime import UTC, datetime
 
+import pytest
+
+from tallybarn.llm import warc
 from tallybarn.llm.revisits import resolve_revisits
 from tallybarn.llm.urls import canonical_url
 from tallybarn.llm.warc import parse_archives, read_warc
@@ -54,6 +57,38 @@ def test_plain_gzipped_and_damaged_files(spark, tmp_path):
     assert rows[0].http_headers == [("x-long", "one two")]
 
 
+def flipped(member, position):
+    damaged = bytearray(member)
+    damaged[position] ^= 0xFF
+    return bytes(damaged)
+
+
+def sound_and_damaged(content):
+    rows = list(warc._records(content))
+    sound = [row["warc_headers"]["warc-record-id"] for row in rows if not row["damage"]]
+    return sound, [row for row in rows if row["damage"]]
+
+
+@pytest.mark.parametrize("held_bytes", [10, 1 << 20])
+def test_a_broken_gzip_member_costs_one_record(monkeypatch, held_bytes):
+    monkeypatch.setattr(warc, "_HELD_BYTES", held_bytes)
+    first, second, *rest = (gzip.compress(response(str(n), n, body=b"page %d" % n * 50)) for n in range(100))
+    for broken in (second[:60], flipped(second, 0), flipped(second, 40), flipped(second, -6)):
+        sound, [damaged] = sound_and_damaged(b"".join([first, broken, *rest, bytes(9)]))
+        assert sound == [str(n) for n in range(100) if n != 1] and damaged["damage"] == "broken compression"
+    assert damaged["warc_headers"]["warc-record-id"] == "1"
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+@pytest.mark.parametrize("length", [2, 40, 777, 10**9])
+def test_a_wrong_length_costs_one_record(pack, length):
+    records = [record("resource", str(n), n, b"whole") for n in range(100)]
+    records[1] = records[1].replace(b"Length: 5", b"Length: %d" % length)
+    sound, [damaged] = sound_and_damaged(pack(b"".join(records)))
+    assert sound == [str(n) for n in range(100) if n != 1]
+    assert (damaged["damage"], damaged["payload"]) == ("wrong length", b"whole")
+
+
 def test_spellings_of_a_url(spark):
     cases = {
         "HTTP://User@Example.ORG:80/a/./b/../%7ec%2f?utm_source=x&b=2&a=%41#top": "http://example.org/a/~c%2F?a=A&b=2",
@@ -116,6 +151,25 @@ def test_one_busy_url_against_brute_force(spark):
         assert (row.original_id, row.payload) == (name, name and name.encode())
 
 
+def test_many_urls_with_validators_against_brute_force(spark):
+    generator, records, latest, expected = random.Random(1), [], {}, []
+    for second in range(0, 400_000, 1000):
+        url, tag = f"{URL}/{generator.randrange(30)}", generator.choice([None, "1", "2"])
+        headers, name = [f'ETag: "{tag}"'] * bool(tag), str(second)
+        if generator.random() < 0.4:
+            records.append(response(name, second, *headers, url=url))
+            latest[url] = name, tag
+            continue
+        records.append(revisit(name, second, *headers, url=url))
+        original, stored = latest.get(url, (None, None))
+        validated = "resolved" if tag == stored else "validator_mismatch"
+        outcome = "no_earlier_response" if not original else validated if tag and stored else "unvalidated"
+        expected.append((name, outcome, original))
+    generator.shuffle(records)
+    archive = b"".join(map(gzip.compress, records))
+    assert rows_of(resolved(spark, archive), "record_id", "outcome", "original_id") == sorted(expected)
+
+
 def test_odd_rows(spark):
     page, again = response("a", 0, body=b"x" * 5_000_000), revisit("b", 1)
     result = resolved(spark, None, b"", page, page, again, again, revisit("c", None), revisit("d", 1, url=None))
