@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybarn.llm.batches import list_array, offsets_of, run_starts, text_chunks
@@ -29,6 +29,7 @@ _CLASSES = ("ordinary", "toxic")
 _COUNTS = "ordinary long, toxic long, ordinary_texts long, toxic_texts long"
 _STEM_LENGTHS = range(3, 9)
 _SHINGLE_WORDS = 5
+_NEAR_COPY = 0.75
 
 
 @dataclass(frozen=True)
@@ -40,11 +41,14 @@ class Training:
     a G statistic of ``strictness`` times the log of the smaller class's size, a pair twice that since so many more
     are tested, and both a ratio of ``min_ratio`` between the classes' rates. A score adds to the prior log-odds
     what ``nominal_words`` of the text gain in log-likelihood ratio over as many neutral words.
+
+    Words beyond the vocabulary are one unknown word. As the distinctive ones are listed first, that moves both
+    log-likelihoods alike. With ``None`` for the last two maxima the model lists all that the examples have.
     """
 
     max_examples: int = 20_000
-    max_vocabulary: int = 100_000
-    max_expressions: int = 20_000
+    max_vocabulary: int | None = 100_000
+    max_expressions: int | None = 20_000
     strictness: float = 2.2
     min_ratio: float = 4.0
     discount: float = 0.75
@@ -72,8 +76,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     """Fit both models on the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     Other and null labels are ignored. Copies and repeated rows count once, as toxic if any label says so, and
-    near copies nearly always do. Unless both classes have examples nothing is distinctive, and every text gets the
-    same score, below one half.
+    near copies nearly always do. A null text is an empty one, and texts count whole at any length. Unless both classes
+    have examples, as with an empty table, nothing is distinctive, and every text gets the same score, below one half.
     """
     examples, sizes, prior_log_odds = _examples(documents, labels, training.max_examples)
     evidence = _evidence(sizes, training.min_ratio)
@@ -84,7 +88,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
         return rows.groupBy(*keys).agg(*sums).withColumn("evidence", evidence)
 
     def strongest(rows: DataFrame, *keys: str) -> pa.Table:
-        return rows.orderBy(F.desc("evidence"), *map(F.desc, keys)).limit(training.max_expressions).toArrow()
+        return _first(rows.orderBy(F.desc("evidence"), *map(F.desc, keys)), training.max_expressions)
 
     enough = training.strictness * math.log(min(sizes) + 2)
     distinctive = F.col("evidence") >= enough
@@ -159,27 +163,42 @@ def _examples(documents: DataFrame, labels: DataFrame, most: int) -> tuple[DataF
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
-    """Drop each example that shares a MinHash with an earlier one of its class.
+    """Drop each example that is a near copy of the earliest one of its class with which it shares a MinHash.
 
     Thirty edited copies of one toxic text would otherwise be thirty witnesses against each of its harmless words.
+    A shared footer also makes hashes agree, so every pair is verified. An example is in at most four pairs with
+    earlier ones, which bounds what is broadcast.
     """
     signatures = F.arrow_udf(_min_hashes, "array<long>")("text")
     examples = settle(examples.withColumns({"order": F.xxhash64("text"), "signatures": signatures}))
-    earliest = F.min("order").over(Window.partitionBy("label", "signature"))
     signed = examples.select("label", "order", F.explode("signatures").alias("signature"))
-    copies = settle(signed.withColumn("earliest", earliest).where("earliest < order").select("order"))
-    return examples.join(F.broadcast(copies), "order", "left_anti").select("text", "label")
+    leaders = signed.groupBy("label", "signature").agg(F.min("order").alias("earliest"))
+    pairs = signed.join(F.broadcast(leaders), ["label", "signature"]).where("earliest < order")
+    pairs = F.broadcast(settle(pairs.select("order", "earliest").distinct()))
+    originals = examples.selectExpr("order AS earliest", "text AS original").join(pairs, "earliest")
+    compared = examples.join(pairs, "order").join(originals.hint("merge"), ["order", "earliest"])
+    copies = compared.where(F.arrow_udf(_similarities, "double")("text", "original") >= _NEAR_COPY)
+    return examples.join(F.broadcast(settle(copies.select("order"))), "order", "left_anti").select("text", "label")
 
 
-def _min_hashes(texts: pa.Array) -> pa.Array:
-    """For each text with a shingle, its lowest and highest shingle under two hash functions."""
-    signatures = []
+def _shingles(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Each text's shingles, under two hash functions."""
     for chunk in text_chunks([pa.record_batch({"text": texts})]):
         words, offsets = split_words(chunk["text"])
         shingles = window_hashes(hash_words(words), _SHINGLE_WORDS).view(np.int64)
         for start, end in zip(offsets, offsets[1:] - _SHINGLE_WORDS + 1):
-            own = shingles[:, start:end]
-            signatures.append([*own.min(axis=1), *own.max(axis=1)] if start < end else [])
+            yield shingles[:, start : max(start, end)]
+
+
+def _similarities(texts: pa.Array, others: pa.Array) -> pa.Array:
+    """The Jaccard similarity of each two texts that have shingles."""
+    pairs = zip(_shingles(texts), _shingles(others))
+    return pa.array([len(np.intersect1d(a[0], b[0])) / len(np.union1d(a[0], b[0])) for a, b in pairs], pa.float64())
+
+
+def _min_hashes(texts: pa.Array) -> pa.Array:
+    """For each text with a shingle, its lowest and highest shingle under two hash functions."""
+    signatures = [[*own.min(axis=1), *own.max(axis=1)] if own.size else [] for own in _shingles(texts)]
     return pa.array(signatures, pa.list_(pa.int64()))
 
 
@@ -199,12 +218,17 @@ def _evidence(sizes: list[int], min_ratio: float) -> Column:
     return F.when(F.greatest(*rates) >= min_ratio * F.least(*rates), statistic).otherwise(0.0)
 
 
-def _vocabulary(words: DataFrame, pairs: pa.Table, most: int) -> pa.Table:
+def _vocabulary(words: DataFrame, pairs: pa.Table, most: int | None) -> pa.Table:
     """The words of the pairs, and ``most`` more: the distinctive ones, then the most frequent."""
     paired = pa.table({"word": np.unique(_matrix(pairs, "previous", "word"))})
     needed = words.sparkSession.createDataFrame(paired).withColumn("paired", F.lit(True))
     order = [F.desc("paired"), F.desc("distinctive"), F.desc(F.col("ordinary") + F.col("toxic")), "word"]
-    return words.join(F.broadcast(needed), "word", "left").orderBy(*order).limit(len(paired) + most).toArrow()
+    ranked = words.join(F.broadcast(needed), "word", "left").orderBy(*order)
+    return _first(ranked, None if most is None else len(paired) + most)
+
+
+def _first(rows: DataFrame, most: int | None) -> pa.Table:
+    return (rows if most is None else rows.limit(most)).toArrow()
 
 
 def _matrix(table: pa.Table, *names: str) -> np.ndarray:

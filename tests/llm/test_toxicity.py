@@ -6,9 +6,11 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallybarn.llm import toxicity
 from tallybarn.llm.queries import held_out, read_corpus, toxicity_scores
 from tallybarn.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import documents, prose
@@ -86,6 +88,26 @@ def test_edited_copies_of_one_toxic_text_do_not_taint_its_harmless_words(spark):
     assert rows_of(drop_toxic(documents(spark, [(1, "marmalade"), (2, "zorblat")]), tainted), "doc_id") == [(1,)]
 
 
+def test_a_shared_footer_makes_no_example_a_copy(spark):
+    generator = random.Random(3)
+    footer = prose(generator, 100)
+    texts = [" ".join(prose(generator, 40) + footer) for _ in range(400)]
+    examples = spark.createDataFrame([(text, 0) for text in texts], "text string, label int")
+    assert toxicity._without_near_copies(examples).count() == 400
+
+
+def test_a_capped_vocabulary_moves_the_likelihoods_but_not_the_verdicts(spark):
+    generator = random.Random(4)
+    texts = [" ".join([*prose(generator, 40, 900), "zorblat" * (number < 50)]) for number in range(300)]
+    models = [
+        fitted(spark, texts, [int(number < 50) for number in range(300)], training)
+        for training in (Training(max_vocabulary=50), Training(max_vocabulary=None, max_expressions=None))
+    ]
+    capped, whole = (model.log_likelihoods(pa.array(texts)) for model in models)
+    assert len(models[1].language.words) > 850 and (capped > whole).all()
+    assert np.diff(capped) == pytest.approx(np.diff(whole), abs=0.01)
+
+
 @pytest.mark.parametrize("labels", [[], [1, 1, None, 7]])
 def test_without_both_classes_nothing_is_toxic(spark, labels):
     texts = ["a b", None, "c", "d"][: len(labels)]
