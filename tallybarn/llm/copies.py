@@ -3,11 +3,12 @@
 Copies are combined three times, and each time by their whole content, so that no digest is ever trusted:
 
 1. inside each input partition, by the partial half of the first aggregation;
-2. per digest and salt, where a salt stands for ``fan_in`` neighbouring partitions;
+2. per digest and salt, where a salt stands for a run of ``run_rows`` rows in each of ``fan_in`` neighbouring
+   partitions;
 3. globally, among the winners of the salts.
 
-A text with a billion copies thus crosses the network once per partition and once more per salt. The ids of
-its copies stay with their salt, and only the verdict travels back to them.
+A text with a billion copies thus crosses the network once per run and once more per salt. The ids of its copies
+stay with their salt, which cannot have more than ``fan_in * run_rows``, and only the verdict travels back to them.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ def group_exact_copies(
     normalise: Callable[[Column], Column] = without_whitespace,
     digest: Callable[[Column], Column] = sha256,
     fan_in: int = 8,
+    run_rows: int = 16_384,
 ) -> DataFrame:
     """Return ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest`` for every row.
 
@@ -43,12 +45,17 @@ def group_exact_copies(
     written stays, and the smallest id wins a tie. A null text counts as empty. A repeated row counts as one
     more copy, and just one of the repeats can be ``kept``. Rows without an id take no part and are not
     returned. An empty table gives an empty one, and texts are compared whole at any length.
+
+    Salts follow the rows' positions, so a task that is run again must read its rows in the same order, as any scan
+    of files does. Write the result of a shuffle out first.
     """
+    # The low 33 bits of this id count the rows of a partition.
+    run = F.expr(f"(monotonically_increasing_id() & {2**33 - 1}) div {run_rows}").alias("run")
     rows = identified_texts(documents).select(
         "doc_id",
         normalise(F.col("text")).alias("content"),
         F.struct((-F.length("text")).alias("shortness"), "doc_id").alias("merit"),
-        F.floor(F.spark_partition_id() / fan_in).alias("salt"),
+        F.struct(F.floor(F.spark_partition_id() / fan_in).alias("partitions"), run).alias("salt"),
     )
     salted = rows.groupBy(digest(F.col("content")).alias("digest"), "salt", "content").agg(
         F.min("merit").alias("merit"), F.collect_list("doc_id").alias("members")

@@ -1,6 +1,7 @@
 """Exact deduplication."""
 
 import hashlib
+import random
 
 from pyspark.sql import functions as F
 
@@ -66,6 +67,24 @@ def test_a_third_of_the_rows_may_be_one_text(spark):
     assert rows_of(hot.groupBy("keep_id", "group_size").count()) == [(1, 10_000, 10_000)]
 
 
+def test_the_copies_in_neighbouring_partitions_are_spread_over_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    groups = group_exact_copies(spark.range(0, 200_000, 1, 2).selectExpr("id AS doc_id", "'' AS text"), run_rows=1000)
+    per_task = rows_of(groups.groupBy(F.spark_partition_id(), "keep_id", "group_size").count())
+    assert {row[1:3] for row in per_task} == {(0, 200_000)} and max(row[3] for row in per_task) < 50_000
+
+
+def test_random_rows_against_brute_force(spark):
+    generator = random.Random(0)
+    texts = ["".join(generator.choices("aé \n", k=generator.randrange(5))) for _ in range(2000)]
+    rows = [(generator.randrange(900), text) for text in texts]
+    by_content = {}
+    for doc_id, text in sorted(rows, key=lambda row: (-len(row[1]), row[0])):
+        by_content.setdefault("".join(text.split()), []).append(doc_id)
+    expected = [(doc_id, ids[0], len(ids), n == 0) for ids in by_content.values() for n, doc_id in enumerate(ids)]
+    assert rows_of(group_exact_copies(documents(spark, rows), fan_in=3, run_rows=40).drop("digest")) == sorted(expected)
+
+
 def test_the_texts_are_read_once_even_for_just_the_kept_ids(spark):
     groups = group_exact_copies(read_corpus(spark, data_dir("sf0.001"), "documents"))
     assert executed_plan(groups.where("kept").select("doc_id")).count("FileScan") == 1
