@@ -41,29 +41,27 @@ def best_fit_decreasing(histogram: Histogram, capacity: int) -> Iterator[Run]:
                 open_bins.add(room - items * size, number)
 
 
-def tightest_capacity(histogram: Histogram, bins: int, tolerance: float = 1e-5) -> int:
-    """A capacity at which the items fit into ``bins``, searched down to a relative ``tolerance``.
+def even_shares(histogram: Histogram, bins: int) -> Iterator[Run]:
+    """Best-fit-decreasing into a fixed number of bins, each with the capacity of an even share.
 
-    It starts from the even share of what remains after the items that need a bin to themselves.
+    An item that fits nowhere goes to the emptiest bin and closes it, and the others share what is left. Since that
+    lowers their capacity, the tree holds each bin's room less the share.
     """
-    rest, free = sum(size * count for size, count in histogram), bins
+    open_bins, rest = OpenBins(), sum(size * count for size, count in histogram)
+    for number in range(bins):
+        open_bins.add(0, number)
     for size, count in histogram:
-        if size * free <= rest or count >= free:
-            break
-        rest, free = rest - size * count, free - count
-
-    def fits(capacity: int) -> bool:
-        return all(run.bin < bins for run in best_fit_decreasing(histogram, capacity))
-
-    low = max(-(-rest // free), 1) - 1
-    precision = step = max(int(low * tolerance), 1)
-    while not fits(low + step):
-        low, step = low + step, 4 * step
-    high = low + step
-    while high - low > precision:
-        middle = (low + high) // 2
-        low, high = (low, middle) if fits(middle) else (middle, high)
-    return high
+        placed = 0
+        while placed < count:
+            share = rest // bins
+            room, number = open_bins.pop_tightest(size - share) or open_bins.pop_emptiest()
+            items = min(max((share + room) // size, 1), count - placed)
+            yield Run(size, placed, items, number)
+            placed, load = placed + items, items * size - room
+            if load > share:
+                rest, bins = rest - load, bins - 1
+            else:
+                open_bins.add(-load, number)
 
 
 class OpenBins:
@@ -86,6 +84,13 @@ class OpenBins:
         self._root, found = _pop_from(self._root, size)
         return found
 
+    def pop_emptiest(self) -> tuple[int, int]:
+        """Take out the earliest of the bins with the most room."""
+        node = self._root
+        while node.children[1]:
+            node = node.children[1]
+        return self.pop_tightest(node.key[0])
+
 
 @dataclass(slots=True)
 class _Node:

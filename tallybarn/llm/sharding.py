@@ -1,7 +1,7 @@
 """Sharding by best-fit-decreasing bin packing of indivisible groups.
 
-Spark sums the groups and counts them by size. Only that histogram is packed (:mod:`tallybarn.llm.packing`); as
-sizes are rounded up to 16 significant bits, it has at most 32,768 entries for each doubling of the largest group.
+Spark sums the groups and counts them by size. Only that histogram is packed (:mod:`tallybarn.llm.packing`). Its
+sizes are distinct, so it has no more entries than the square root of twice their total: 14 million for 100 TB.
 The plan says which stretch of the equally sized groups goes to which shard, and Spark numbers the groups and
 looks them up in it. No size, group or shard has to fit into one task.
 """
@@ -15,21 +15,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybarn.llm.frames import settle
-from tallybarn.llm.packing import Run, best_fit_decreasing, tightest_capacity
+from tallybarn.llm.packing import Run, best_fit_decreasing, even_shares
 from tallybarn.operators.joins import lookup
 
-_SIZE_BITS = 16
 _GROUPS_PER_PAGE = 4096
 
 
 def pack_shards(
-    rows: DataFrame, group: Column, size: Column, capacity: int | None = None, shards: int | None = None
+    rows: DataFrame,
+    group: Column,
+    size: Column,
+    capacity: int | None = None,
+    shards: int | None = None,
+    size_bits: int | None = None,
 ) -> DataFrame:
     """Return each input row as the struct ``row``, with its ``shard`` and a ``slot`` that is gapless from 0.
 
     Rows with an equal ``group`` stay together. Give either a ``capacity``, to get as few shards of that size as
     the method finds, or a number of ``shards``, to fill them as evenly as it can. A group above the capacity
-    gets a shard to itself, and with fewer groups than shards the last stay empty.
+    gets a shard to itself, and with fewer groups than shards the last stay empty. Sizes are exact, unless
+    ``size_bits`` shortens the histogram by rounding them up to that many significant bits.
 
     A null group is a group like any other, a null or negative size counts 0, and a group takes at least 1.
     Repeated rows each get a slot. Ties are settled by hashes, so reruns agree under any partitioning. An empty
@@ -45,12 +50,13 @@ def pack_shards(
         )
     )
     buckets = math.isqrt(members.count()) + 1
-    groups = members.groupBy("group").agg(_rounded_up(F.greatest(F.sum("size"), F.lit(1))).alias("size"))
+    total = F.greatest(F.sum("size"), F.lit(1))
+    groups = members.groupBy("group").agg((_rounded_up(total, size_bits) if size_bits else total).alias("size"))
     groups = settle(_numbered(groups, "size", "group", buckets))
 
     counts = groups.groupBy("size").count().toArrow().sort_by([("size", "descending")])
     histogram = list(zip(counts["size"].to_pylist(), counts["count"].to_pylist()))
-    runs = list(best_fit_decreasing(histogram, capacity or tightest_capacity(histogram, shards)))
+    runs = list(best_fit_decreasing(histogram, capacity) if capacity else even_shares(histogram, shards))
     plan = pa.table({name: pa.array([getattr(run, name) for run in runs], pa.int64()) for name in Run._fields})
 
     placed = settle(lookup(members, _shard_of_groups(groups, rows.sparkSession.createDataFrame(plan)), ["group"]))
@@ -62,15 +68,16 @@ def write_shards(documents: DataFrame, placed: DataFrame, path: str) -> None:
     """Write one Parquet folder per shard, in slot order; ``placed`` is :func:`pack_shards` of rows with ``doc_id``.
 
     Columns ``shard`` and ``slot`` of the documents are replaced, a repeated id is written once for each of its
-    rows, and an existing ``path`` is refused.
+    rows, and an existing ``path`` is refused. A row without an id cannot be told its place and is not written. An
+    empty table gives a folder without shards.
     """
     places = placed.groupBy("row.doc_id").agg(F.min_by("shard", "slot").alias("shard"), F.min("slot").alias("slot"))
     located = documents.drop("shard", "slot").join(places, "doc_id")
     located.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _rounded_up(size: Column) -> Column:
-    spare_bits = F.greatest(F.length(F.bin(size)) - _SIZE_BITS, F.lit(0))
+def _rounded_up(size: Column, bits: int) -> Column:
+    spare_bits = F.greatest(F.length(F.bin(size)) - bits, F.lit(0))
     return size + F.pmod(-size, F.pow(2, spare_bits).cast("long"))
 
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallybarn.llm.packing import OpenBins, best_fit_decreasing, tightest_capacity
+from tallybarn.llm.packing import OpenBins, best_fit_decreasing, even_shares
 from tallybarn.llm.queries import packed_shards, read_corpus
 from tallybarn.llm.sharding import pack_shards, write_shards
 from tests.llm.support import documents
@@ -50,8 +50,27 @@ def test_the_histogram_is_packed_as_its_items_would_be(sizes, capacity):
 
 @settings(database=None, deadline=None)
 @given(st.lists(st.integers(1, 1000), max_size=60), st.integers(1, 12))
-def test_the_found_capacity_fits(sizes, bins):
-    assert len(item_by_item(sizes, tightest_capacity(histogram(sizes), bins))) <= bins
+def test_even_shares_place_every_item_and_pass_the_share_by_less_than_one(sizes, bins):
+    loads = [0] * bins
+    for run in even_shares(histogram(sizes), bins):
+        loads[run.bin] += run.size * run.items
+        assert loads[run.bin] - run.size <= sum(sizes) / bins
+    assert sum(loads) == sum(sizes)
+
+
+@pytest.mark.parametrize("count", [39, 100, 1001])
+def test_equal_items_fill_all_bins_within_one_of_each_other(count):
+    items = [0] * 40
+    for run in even_shares([(100, count)], 40):
+        items[run.bin] += run.items
+    assert sum(items) == count and max(items) - min(items) == 1
+
+
+def test_large_sizes_are_packed_exactly_unless_rounding_is_asked_for(spark):
+    sizes = [65_537, 65_535] * 10
+    table = spark.createDataFrame(enumerate(sizes), "doc_id long, bytes long")
+    exact, rounded = (pack_shards(table, table.doc_id, table.bytes, 131_072, size_bits=bits) for bits in (None, 16))
+    assert len(shards_of(exact)) == len(item_by_item(sizes, 131_072)) == 10 < len(shards_of(rounded))
 
 
 def test_the_tree_stays_balanced():
@@ -89,8 +108,10 @@ def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
     assert rows_of(written, "doc_id", "shard") == rows_of(placed.where("row.doc_id > 0"), "row.doc_id", "shard")
 
 
-def test_an_empty_table_and_wrong_settings(spark):
-    assert pack_shards(documents(spark, []), F.col("text"), F.lit(1), shards=4).count() == 0
+def test_an_empty_table_and_wrong_settings(spark, tmp_path):
+    placed = pack_shards(documents(spark, []), F.col("text"), F.lit(1), shards=4)
+    write_shards(documents(spark, []), placed, str(tmp_path / "shards"))
+    assert placed.count() == 0 and not list(tmp_path.glob("shards/shard=*"))
     with pytest.raises(ValueError):
         pack_shards(documents(spark, []), F.col("text"), F.lit(1), capacity=5, shards=4)
 
