@@ -61,6 +61,7 @@ def format_chats(
     Returns a row per ``conv_id`` and ``part`` of up to ``turns_per_part`` turns; the parts' ``text``, from
     part 0 on, is the whole conversation. ``roles`` are the messages that open in the part, and ``loss_spans``
     the code point ranges of what the trained role really said, with its endings. Edits are counted and priced.
+    ``n_parts`` tells a whole conversation, where it is 1, from a fragment.
 
     No turn is dropped, and texts of any length are kept whole. Roles are trimmed and lower-cased; a null or
     unknown one gets the cheapest. A null text is empty, and a null ``conv_id`` is one conversation. Turns without
@@ -75,11 +76,12 @@ def format_chats(
     ).replace(dict(aliases), subset="role")
     long = settle(turns.groupBy("conversation").count().where(F.col("count") > turns_per_part))
     if long.isEmpty():
-        parts = _parts(turns.withColumn("part", F.lit(0))).withColumn("border", F.lit(None).cast(_BORDER))
+        parts = _parts(turns.withColumn("part", F.lit(0)))
+        parts = parts.withColumns({"border": F.lit(None).cast(_BORDER), "count": F.lit(1)})
     else:
         short, cut = (lookup(turns, long, ["conversation"], how) for how in ("left_anti", "left_semi"))
         cut = settle(_parts(_with_part(cut, turns_per_part)))
-        cut = cut.join(_borders(cut, rules), ["conversation", "part"])
+        cut = lookup(cut.join(_borders(cut, rules), ["conversation", "part"]), long, ["conversation"])
         parts = cut.unionByName(_parts(short.withColumn("part", F.lit(0))), allowMissingColumns=True)
 
     def render(roles: list, texts: list, border: dict | None) -> dict:
@@ -87,7 +89,8 @@ def format_chats(
         return _render(rules, template, roles, texts, start, end)
 
     rendered = parts.withColumn("rendered", _each_row(render, _RENDERED, "turns.role", "turns.text", "border"))
-    return rendered.select("conversation.conv_id", F.col("part").cast("long"), "rendered.*")
+    n_parts = F.expr(f"(coalesce(count, 1) - 1) div {turns_per_part} + 1 AS n_parts")
+    return rendered.select("conversation.conv_id", F.col("part").cast("long"), "rendered.*", n_parts)
 
 
 def _parts(turns: DataFrame) -> DataFrame:

@@ -73,6 +73,7 @@ def test_parts_stay_small_when_most_rows_are_one_repeated_turn(spark, configure)
     parts = format_chats(table, turns_per_part=100)
     expected = [*[(None, part, 100) for part in range(9)], (None, 9, 50), (1, 0, 1)]
     assert rows_of(parts, "conv_id", "part", "n_turns") == expected
+    assert set(rows_of(parts, "conv_id", "n_parts")) == {(None, 10), (1, 1)}
 
 
 def test_odd_rows(spark):
