@@ -1,8 +1,9 @@
 """Exact top-k inner products, by norm order and Cauchy-Schwarz bounds (Li, Chan, Yiu and Mamoulis, SIGMOD 2017).
 
 Vectors are rotated onto the candidates' singular vectors, which keeps every inner product and moves most of it
-into the leading components, the *head*. Queries and candidates are dealt into blocks, and each pair of blocks is
-one group of bounded size. In it the candidates are visited longest first:
+into the leading components, the *head*. The candidates are sorted by length and cut into blocks. Every query first
+meets the longest block, which gives it a score to beat, and is then sent only to the blocks that are long enough to
+beat it. Each meeting of two blocks, a *tile*, has a bounded size. In it the candidates are visited longest first:
 
 * a query is finished once ``|q| |c|`` falls below its k-th best score;
 * a candidate is skipped when ``head(q) . head(c) + |tail(q)| |tail(c)|`` does.
@@ -18,14 +19,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallybarn.llm.batches import flattened
+from tallybarn.llm.frames import settle
+from tallybarn.operators.dedupe import keep_last
+from tallybarn.operators.joins import lookup
 
 # Bounds are widened by this share of |q| |c|, far more than rounding can take from them.
 _SLACK = 1e-9
+# No integer, and no floating-point score, can overflow while |q| |c| is below these.
+_SAFE_REACH = {"i": 9e18, "f": 1e308}
 _CANDIDATES_PER_STEP = 256
 _PAIRS_PER_STEP = 8192
 
@@ -38,15 +44,17 @@ def top_inner_products(
     head_energy: float = 0.8,
     query_block: int = 4096,
     block_components: int = 1 << 21,
+    max_width: int = 4096,
 ) -> DataFrame:
     """Return ``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best candidates.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Integer vectors give exact integer
     scores, and others doubles. Ties go to the smaller ``vec_id``, and ``exclude_self`` skips the query's own id.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if its squared
-    length overflows the score's type. Shorter vectors are padded with zeros. Repeated rows count once. An empty
-    table on either side gives an empty result.
+    A row takes no part if its id or vector is null, or if a component is null or not finite. Shorter vectors are
+    padded with zeros. Of rows with one id the longest counts, once. An empty table on either side gives an empty
+    result. The job fails if a score that it has to compute overflows its type. A vector of more than ``max_width``
+    components is refused, because every task holds a rotation of that width squared.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -57,19 +65,70 @@ def top_inner_products(
         rows.agg(F.count("*"), F.max(F.size("embedding"))).first() for rows in (queries, candidates)
     )
     width = max(query_width or 1, candidate_width or 1)
+    if width > max_width:
+        raise ValueError(f"a vector has {width} components; leave it out, or raise max_width from {max_width}")
     padded = F.concat("embedding", F.array_repeat(F.lit(0).cast(kind), width - F.size("embedding")))
     queries, candidates = queries.withColumn("embedding", padded), candidates.withColumn("embedding", padded)
 
     search = BlockSearch(*_principal_axes(candidates, width, head_energy), k, exclude_self)
-    rows = max(math.ceil(n_queries / query_block), 1)
     cores = candidates.sparkSession.sparkContext.defaultParallelism
-    columns = max(math.ceil(n_candidates * width / block_components), math.ceil(cores / rows))
-    tiles = _tiled(queries, _one_of(rows), _each_of(columns)).groupBy("row", "column")
-    tiles = tiles.cogroup(_tiled(candidates, _each_of(rows), _one_of(columns)).groupBy("row", "column"))
-    schema = f"query_id long, vec_id long, score {kind}"
-    found = tiles.applyInArrow(lambda asking, offered: search.best(asking, offered), schema)
+    block_rows = max(min(block_components // width, math.ceil(n_candidates / cores)), 1)
+    offered = _Blocks.of(candidates, "-norm", block_rows)
+
+    def best_of(asking: DataFrame, met: DataFrame) -> DataFrame:
+        tiles = asking.groupBy("row", "column").cogroup(met.groupBy("row", "column"))
+        schema = f"query_id long, vec_id long, score {kind}"
+        return tiles.applyInArrow(lambda query_rows, candidate_rows: search.best(query_rows, candidate_rows), schema)
+
+    rows = max(math.ceil(n_queries / query_block), 1)
+    dealt = queries.withColumns({"row": F.pmod(F.xxhash64("vec_id"), F.lit(rows)), "column": F.lit(0).cast("long")})
+    seeds = settle(best_of(dealt, offered.tiled("column", "row", rows * (np.arange(len(offered.least)) == 0))))
+
+    scores_to_beat = seeds.groupBy(F.col("query_id").alias("vec_id")).agg(
+        F.when(F.count("*") == k, F.min("score").cast("double")).alias("to_beat")
+    )
+    needed_norm = F.when(F.col("to_beat") > 0, F.try_divide("to_beat", "norm") * (1 - _SLACK)).otherwise(0)
+    seeded = queries.join(scores_to_beat, "vec_id", "left").withColumn("needed_norm", needed_norm)
+    asking = _Blocks.of(seeded, "needed_norm", query_block)
+    per_row, per_column = tiles_needed(asking.least, -offered.least)
+    found = best_of(
+        asking.tiled("row", "column", per_row).where("column > 0"),
+        offered.tiled("column", "row", per_column).where("column > 0"),
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return seeds.union(found).select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def tiles_needed(needed_norms: np.ndarray, longest_norms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many of the other side's first blocks each block of queries, and each block of candidates, has to meet.
+
+    The least norms that the blocks of queries need ascend, and the greatest that those of candidates have descend.
+    """
+    per_row = np.searchsorted(-longest_norms, -needed_norms, "right")
+    return per_row, np.searchsorted(needed_norms, longest_norms, "right")
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """Rows that are sorted and cut into blocks, with each block's label and least value in that order."""
+
+    rows: DataFrame
+    labels: np.ndarray
+    least: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, order: str, size: int) -> _Blocks:
+        label = F.expr(f"monotonically_increasing_id() div {size}")
+        rows = settle(rows.orderBy(F.expr(order), "vec_id").withColumn("block", label))
+        blocks = rows.groupBy("block").agg(F.expr(f"min({order}) AS least")).toArrow().sort_by("block")
+        return cls(rows, blocks["block"].to_numpy(), blocks["least"].to_numpy())
+
+    def tiled(self, own: str, other: str, meetings: np.ndarray) -> DataFrame:
+        """Each row with its block's position as ``own``, once for each of the first ``other`` blocks that it meets."""
+        plan = pa.table({"block": self.labels, own: np.arange(len(self.labels)), "meetings": meetings})
+        placed = lookup(self.rows, settle(self.rows.sparkSession.createDataFrame(plan)), ["block"], "inner")
+        copies = placed.where("meetings > 0").withColumn(other, F.expr("explode(sequence(0L, meetings - 1))"))
+        return copies.drop("block", "meetings")
 
 
 @dataclass(frozen=True)
@@ -82,36 +141,49 @@ class BlockSearch:
     exclude_self: bool
 
     def best(self, query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
-        """Each query's best ``k`` candidates within the block."""
+        """Each query's best ``k`` within the block, as far as they reach its ``to_beat``, if it comes with one.
+
+        Comparisons are so written that a bound which has overflowed prunes nothing.
+        """
+        with np.errstate(over="ignore", invalid="ignore"):
+            return self._scan(query_rows, candidate_rows)
+
+    def _scan(self, query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
         query_ids, queries, query_norms, query_bounds = self._prepared(query_rows)
-        ids, candidates, norms, bounds = self._prepared(candidate_rows)
+        prepared = self._prepared(candidate_rows)
+        longest_first = np.argsort(-prepared[2])
+        ids, candidates, norms, bounds = (each[longest_first] for each in prepared)
         leaders = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, candidates.dtype))
         to_beat = np.full(len(queries), -np.inf)
+        if "to_beat" in query_rows.column_names:
+            to_beat[:] = query_rows["to_beat"].fill_null(-np.inf).to_numpy()
         start, step = 0, self.k + 1
         while start < len(ids):
             reach = query_norms * norms[start]
             floor = to_beat - _SLACK * reach
-            active = np.flatnonzero(reach >= floor)
+            active = np.flatnonzero(~(reach < floor))
             if not len(active):
                 break
-            who, whom = np.nonzero(query_bounds[active] @ bounds[start : start + step].T >= floor[active, None])
+            pruned = query_bounds[active] @ bounds[start : start + step].T < floor[active, None]
+            if self.exclude_self:
+                pruned |= query_ids[active, None] == ids[start : start + step]
+            who, whom = np.nonzero(~pruned)
             who, whom = active[who], whom + start
             scores = _scores(queries, who, candidates, whom)
-            wanted = (scores >= floor[who]) & ~(self.exclude_self & (query_ids[who] == ids[whom]))
+            for pair in np.flatnonzero(~(reach[who] < _SAFE_REACH[scores.dtype.kind])):
+                _check_score(queries[who[pair]], candidates[whom[pair]], scores[pair].item())
+            wanted = ~(scores < floor[who])
             entrants = (who[wanted], ids[whom[wanted]], scores[wanted])
             leaders = self._keep_best(*map(np.concatenate, zip(leaders, entrants)), to_beat)
             start, step = start + step, min(2 * step, _CANDIDATES_PER_STEP)
         return pa.table({"query_id": query_ids[leaders[0]], "vec_id": leaders[1], "score": leaders[2]})
 
     def _prepared(self, rows: pa.Table) -> tuple[np.ndarray, ...]:
-        """Distinct ids, vectors and norms, longest first, and each rotated head followed by its tail's norm."""
-        ids, vectors = rows["vec_id"].to_numpy(), flattened(rows, "embedding").reshape(-1, len(self.rotation))
-        norms = np.linalg.norm(vectors, axis=1)
-        order = np.argsort(-norms)
-        order = order[np.sort(np.unique(ids[order], return_index=True)[1])]
-        rotated = vectors[order] @ self.rotation
-        bounds = np.column_stack([rotated[:, : self.head], np.linalg.norm(rotated[:, self.head :], axis=1)])
-        return ids[order], vectors[order], norms[order], bounds
+        """Ids, vectors and norms, and each rotated head followed by its tail's norm."""
+        vectors = flattened(rows, "embedding").reshape(-1, len(self.rotation))
+        rotated = vectors @ self.rotation
+        bounds = np.column_stack([rotated[:, : self.head], _norms(rotated[:, self.head :])])
+        return rows["vec_id"].to_numpy(), vectors, _norms(vectors), bounds
 
     def _keep_best(
         self, who: np.ndarray, ids: np.ndarray, scores: np.ndarray, to_beat: np.ndarray
@@ -132,11 +204,23 @@ def _scores(queries: np.ndarray, who: np.ndarray, candidates: np.ndarray, whom:
     return scores
 
 
+def _check_score(query: np.ndarray, candidate: np.ndarray, score: float) -> None:
+    has_wrapped = isinstance(score, int) and score != query.astype(object) @ candidate.astype(object)
+    if has_wrapped or not math.isfinite(score):
+        raise OverflowError("an inner product does not fit the type of the scores")
+
+
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    """Lengths, without the squares that could overflow."""
+    return np.hypot.reduce(vectors, axis=1, dtype=float)
+
+
 def _usable(rows: DataFrame, kind: str) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(f"array<{kind}>"))
     # Null if a component is, and Spark orders NaN above every number.
-    squared_length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return rows.where(F.col("vec_id").isNotNull() & (squared_length < (9.2e18 if kind == "long" else 1e308)))
+    finite = rows.where(F.isnotnull("vec_id") & F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf))
+    measured = finite.withColumn("norm", F.aggregate("embedding", F.lit(0.0), lambda norm, x: F.hypot(norm, x)))
+    return settle(keep_last(measured, ["vec_id"], ["norm", "embedding"]))
 
 
 def _principal_axes(candidates: DataFrame, width: int, head_energy: float) -> tuple[np.ndarray, int]:
@@ -156,16 +240,3 @@ def _principal_axes(candidates: DataFrame, width: int, head_energy: float) -> tu
     gram[sums["cell"].to_numpy()] = np.nan_to_num(sums["value"].to_numpy())
     axes, energies, _ = np.linalg.svd(gram.reshape(width, width) / (np.abs(gram).max() or 1))
     return axes, int(np.searchsorted(np.cumsum(energies), head_energy * energies.sum())) + 1
-
-
-def _one_of(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-
-
-def _each_of(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-
-def _tiled(rows: DataFrame, row: Column, column: Column) -> DataFrame:
-    # New aliases keep the two sides of the cogroup apart when both come from one table.
-    return rows.select(row.alias("row"), column.alias("column"), *(F.col(name).alias(name) for name in rows.columns))

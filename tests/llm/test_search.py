@@ -32,7 +32,7 @@ def test_uneven_lengths_and_ties_against_brute_force(spark, kind):
 
 def test_odd_vectors(spark):
     rows = [(1, [1.0, 2.0]), (2, [-3.0]), (2, [-3.0]), (3, []), (4, None), (None, [9.0, 9.0])]
-    rows += [(5, [1.0, None]), (6, [math.nan, 1.0]), (7, [1.0, -math.inf]), (8, [1e200, 0.0])]
+    rows += [(5, [1.0, None]), (6, [math.nan, 1.0]), (7, [1.0, -math.inf])]
     table = documents(spark, rows, "vec_id long, embedding array<double>")
     assert rows_of(top_inner_products(table, table, 5)) == [
         *[(1, 1, 3, 0), (1, 2, 2, -3), (2, 1, 3, 0), (2, 2, 1, -3), (3, 1, 1, 0), (3, 2, 2, 0)]
@@ -41,6 +41,30 @@ def test_odd_vectors(spark):
     assert top_inner_products(table, table.limit(0), 5).count() == 0
 
 
+@pytest.mark.parametrize(("kind", "long"), [("long", 5_120_000_000), ("double", 1e200)])
+def test_a_very_long_vector_ranks_first_and_only_an_overflowing_score_is_an_error(spark, kind, long):
+    one, schema = type(long)(1), f"vec_id long, embedding array<{kind}>"
+    table = documents(spark, [(0, [2 * one]), (1, [long]), (2, [one, one])], schema)
+    assert rows_of(top_inner_products(table, table, 1)) == [(0, 1, 1, 2 * long), (1, 1, 0, 2 * long), (2, 1, 1, long)]
+    itself = pa.table({"vec_id": [1], "embedding": [[long]]})
+    with pytest.raises(OverflowError):
+        BlockSearch(np.eye(1), head=1, k=1, exclude_self=False).best(itself, itself)
+    with pytest.raises(ValueError, match="2 components"):
+        top_inner_products(table, table, 1, max_width=1)
+
+
+def test_with_uneven_lengths_most_tiles_are_never_formed(spark, monkeypatch):
+    generator = np.random.default_rng(2)
+    vectors = generator.normal(size=(3000, 4)) * generator.lognormal(size=(3000, 1))
+    table = documents(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<double>")
+    planned, plan = [], search.tiles_needed
+    monkeypatch.setattr(search, "tiles_needed", lambda *norms: planned.extend(plan(*norms)) or planned)
+    found = top_inner_products(table.where("vec_id % 20 = 0"), table, 3, query_block=30, block_components=400)
+    assert_same_rows(rows_of(found), brute_force(vectors, range(0, 3000, 20), 3))
+    per_row, per_column = planned
+    assert sum(per_row) == sum(per_column) < 0.2 * len(per_row) * len(per_column)
+
+
 def test_the_bounds_spare_most_scores(monkeypatch):
     generator = np.random.default_rng(1)
     vectors = generator.normal(size=(20_000, 32)) / np.arange(1, 33)
