@@ -131,6 +131,7 @@ def decode(encoded: DataFrame, codec: PieceCodec, threads: int = 2) -> DataFrame
     """Return ``doc_id`` and the ``text`` that each row's ``token_ids`` stand for.
 
     Control ids, null ids and ids outside the vocabulary are skipped, and a null list gives an empty text.
+    Rows are independent, so a repeated row is decoded again, and an empty table gives an empty one.
     """
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

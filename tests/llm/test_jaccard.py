@@ -69,6 +69,12 @@ def test_the_join_lists_every_link_between_different_wordings(spark):
     assert rows_of(links) == list(all_links(shingle_sets([rows[n] for n in sorted(first.values())], 3), 0.6))
 
 
+def test_texts_without_words_and_an_empty_table_have_no_links(spark):
+    for rows in ([(1, None), (2, None), (3, " ")], []):
+        links, members = similar_pairs(documents(spark, rows))
+        assert (rows_of(links), rows_of(members)) == ([], [(doc_id, doc_id) for doc_id, _ in rows])
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long = prose(random.Random(0), 300_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Few  Words"), (5, "few\twords"), (6, "É"), (7, "é"), (None, "é")]

@@ -34,6 +34,15 @@ def test_planted_cases_go_stage_by_stage(spark, tmp_path):
     assert encoded == mixed and docs.where("NOT round_trip").isEmpty()
 
 
+def test_a_very_long_text_and_its_copies_end_as_one_whole_row(spark, tmp_path):
+    text = " ".join(prose(random.Random(1), 200_000))
+    rows = [(1, text, "en", "a"), (2, text, "en", "a"), (3, f"{text} the end", "en", "a")]
+    documents(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    [row] = corpus_pipeline.run(spark, str(tmp_path)).drop("token_ids").collect()
+    assert row.doc_id == 1 and row.round_trip and row.n_tokens > 200_000
+
+
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")

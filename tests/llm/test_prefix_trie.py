@@ -4,7 +4,6 @@ import hashlib
 import random
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tallybarn.llm.id_digests import digest_ids
