@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybarn.llm.frames import settle
-from tallybarn.llm.phrase_counts import Routing, count_phrases
+from tallybarn.llm.phrase_counts import MAX_WORDS, Routing, count_phrases
 from tallybarn.operators.joins import lookup
 
 UNDETERMINED = "und"
@@ -24,7 +24,7 @@ _FAN_IN = 16
 
 
 def frequent_phrases(
-    documents: DataFrame, min_count: int = 30, max_words: int = 4, bucket_bytes: int = 4 << 20
+    documents: DataFrame, min_count: int = 30, max_words: int = 4, bucket_bytes: int = 2 << 20
 ) -> DataFrame:
     """Return ``lang``, ``phrase``, ``n_words`` and ``count`` of the phrases that a language has ``min_count`` times.
 
@@ -44,7 +44,7 @@ def mine_collocations(
     max_words: int = 4,
     absorbed_at: float = 0.8,
     top: int = 2000,
-    bucket_bytes: int = 4 << 20,
+    bucket_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Each language's ``top`` collocations among its :func:`frequent_phrases` of two or more words.
 
@@ -64,11 +64,11 @@ def mine_collocations(
 
 
 def _counted(documents: DataFrame, min_count: int, max_words: int, bucket_bytes: int) -> tuple[DataFrame, Routing]:
-    if min(min_count, max_words, bucket_bytes) < 1:
-        raise ValueError("min_count, max_words and bucket_bytes must be positive")
+    if min(min_count, max_words, bucket_bytes) < 1 or max_words > MAX_WORDS:
+        raise ValueError(f"min_count, max_words and bucket_bytes must be positive, and max_words at most {MAX_WORDS}")
     texts = documents.select(
         F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"),
-        F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
+        F.coalesce("text", F.lit("")).cast("binary").alias("text"),
     )
     routing = Routing.sized_for(texts, max_words, bucket_bytes)
     return settle(count_phrases(texts, min_count, max_words, routing)), routing

@@ -15,7 +15,6 @@ import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybarn.llm.batches import as_bytes, flattened, list_array, offsets_of, run_starts, text_chunks
+from tallybarn.llm.batches import as_bytes, list_array, offsets_of, run_starts, text_chunks
 from tallybarn.llm.suffix_sort import END, frequent_prefixes
 from tallybarn.llm.words import chain, hash_words, without_blanks
 
@@ -33,7 +32,7 @@ BREAKS = ".,;:!?\n\x0b\x0c\r"
 _NORMALISED = bytes.maketrans(
     f"{string.ascii_uppercase}\t{BREAKS}".encode(), f"{string.ascii_lowercase} ".encode() + b"\n" * len(BREAKS)
 )
-_ROUTED = "bucket int, lang string, suffixes binary, weights array<int>, scattered array<smallint>"
+_ROUTED = "bucket int, lang string, suffixes binary"
 _COUNTED = "lang string, phrase binary, n_words int, count long"
 _BYTES_PER_WORD = 6
 # A phrase is crowded when it starts this share of an average bucket's suffixes.
@@ -42,8 +41,11 @@ _CROWDED_SHARE = 1 / 8
 _SAMPLED_OCCURRENCES = 256
 # The most crowded phrases that tasks are told of, at 8 bytes each.
 _MAX_CROWDED = 1 << 22
-_CHUNK_BYTES = 2 << 20
-_ORDER_BITS = 20
+_CHUNK_BYTES = 1 << 20
+_ORDER_BITS, _DEPTH_BITS = 20, 8
+# A suffix is closed by a word that no text can have: this sign, and a number that holds its weight and scattered words.
+_CLOSING = b"\n"
+MAX_WORDS = (1 << _DEPTH_BITS) - 1
 
 
 @dataclass(frozen=True)
@@ -107,8 +109,8 @@ class _Suffixes:
     """A batch's suffixes, one per column: row *d* has the code of word *d*, and the hash of the phrase up to it."""
 
     def __init__(self, texts: pa.RecordBatch, max_words: int) -> None:
-        normalised = pa.array([text.translate(_NORMALISED) for text in as_bytes(texts["text"])], pa.large_binary())
-        pieces = pc.split_pattern(normalised, b"\n")
+        readable = (text.decode(errors="replace").encode() for text in as_bytes(texts["text"]))
+        pieces = pc.split_pattern(pa.array([text.translate(_NORMALISED) for text in readable], pa.binary()), b"\n")
         words, offsets = without_blanks(pc.split_pattern(pieces.flatten(), b" "))
         coded, langs = words.dictionary_encode(), texts["lang"].dictionary_encode()
         self.spellings, self.lang_names = coded.dictionary, langs.dictionary
@@ -126,7 +128,7 @@ class _Suffixes:
     def routed(self, routing: Routing, salt: int) -> pa.RecordBatch:
         """A row per bucket and language. Equal suffixes are sent once, with their number as weight.
 
-        ``scattered`` is the number of a suffix's leading words that are crowded. If all are, it goes by ``salt``.
+        A suffix's leading words are *scattered* as far as they are crowded. If all are, it goes by ``salt``.
         """
         route, scattered = self.hashes[0].copy(), np.zeros(len(self.langs), np.int16)
         crowded = np.arange(len(route))
@@ -139,57 +141,61 @@ class _Suffixes:
 
         row = buckets * len(self.lang_names) + self.langs
         order = np.argsort(row << _ORDER_BITS | self.hashes[-1].view(np.int64) & (1 << _ORDER_BITS) - 1)
-        distinct = run_starts(row[order], *self.words[:, order])
-        weights, sent = np.diff(distinct, append=len(order)).astype(np.int32), order[distinct]
+        distinct = run_starts(row[order], *self.words.take(order, axis=1))
+        weights, sent = np.diff(distinct, append=len(order)), order[distinct]
         bounds = np.append(run_starts(row[sent]), len(sent))
         firsts = sent[bounds[:-1]]
         return pa.record_batch(
             {
                 "bucket": buckets[firsts].astype(np.int32),
                 "lang": self.lang_names.take(self.langs[firsts]),
-                "suffixes": self._spelled(sent, bounds),
-                "weights": list_array(bounds, weights),
-                "scattered": list_array(bounds, scattered[sent]),
+                "suffixes": self._spelled(sent, weights << _DEPTH_BITS | scattered[sent], bounds),
             }
         )
 
-    def _spelled(self, suffixes: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        """Each run of suffixes as words between spaces, with an empty word after every suffix."""
-        words = np.vstack([self.words[:, suffixes], np.full(len(suffixes), END, np.int32)]).T
-        lengths = (words != END).sum(axis=1) + 1
-        codes = words[np.arange(words.shape[1]) < lengths[:, None]]
-        spellings = pa.concat_arrays([pa.array([b""], self.spellings.type), self.spellings])
-        return _joined(spellings.take(codes - END), offsets_of(lengths)[bounds])
+    def _spelled(self, suffixes: np.ndarray, closings: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """Each run of suffixes as one text, which costs the shuffle far less than lists do."""
+        closings = pa.array(closings).dictionary_encode()
+        closing_words = pa.array([b"%s%d" % (_CLOSING, each) for each in closings.dictionary.to_pylist()], pa.binary())
+        codes = np.column_stack([*self.words.take(suffixes, axis=1), closings.indices.to_numpy() + len(self.spellings)])
+        codes = codes[codes != END]
+        ends = np.append(0, np.flatnonzero(codes >= len(self.spellings)) + 1)
+        return _joined(pa.concat_arrays([self.spellings, closing_words]).take(codes), ends[bounds])
 
 
 def _joined(words: pa.Array, offsets: np.ndarray) -> pa.Array:
-    return pc.binary_join(list_array(offsets, words), pa.scalar(b" ", words.type)).cast(pa.binary())
+    return pc.binary_join(list_array(offsets, words), b" ")
 
 
 def _count_bucket(bucket: pa.Table, min_count: int) -> pa.Table:
     """The bucket's frequent and scattered phrases, and per language the empty one."""
     bucket = bucket.sort_by("lang")
     langs = bucket["lang"].combine_chunks().dictionary_encode()
-    spelled = pc.split_pattern(bucket["suffixes"].cast(pa.large_binary()).combine_chunks(), b" ").flatten()
-    is_end = pc.binary_length(spelled).to_numpy() == 0
-    words = np.where(is_end, END, spelled.dictionary_encode().indices.to_numpy())
-
-    spans = np.diff(np.flatnonzero(is_end), prepend=-1)
-    pointers, weights = offsets_of(spans)[:-1], flattened(bucket, "weights")
-    along_suffix = partial(np.repeat, repeats=spans)
-    scattered = np.arange(len(words)) < along_suffix(pointers + flattened(bucket, "scattered"))
-    sizes = np.bincount(langs.indices.to_numpy(), pc.list_value_length(bucket["weights"]).to_numpy()).astype(np.int64)
-    starts, lengths, counts = frequent_prefixes(words, along_suffix(weights), scattered, pointers, sizes, min_count)
-
-    firsts = offsets_of(sizes)[:-1]
+    rows = pc.split_pattern(bucket["suffixes"].cast(pa.binary()).combine_chunks(), b" ")
+    coded = rows.flatten().dictionary_encode()
+    is_closing = pc.starts_with(coded.dictionary, _CLOSING)
+    numbers = pc.binary_slice(pc.if_else(is_closing, coded.dictionary, _CLOSING + b"0"), len(_CLOSING), 32)
+
+    words = coded.indices.to_numpy().copy()
+    ends = np.flatnonzero(is_closing.to_numpy(zero_copy_only=False)[words])
+    weights, scattered = np.divmod(numbers.cast(pa.int64()).to_numpy()[words[ends]], 1 << _DEPTH_BITS)
+    words[ends] = END
+    pointers, spans = np.append(0, ends[:-1] + 1), np.diff(ends, prepend=-1)
+    wanted = np.zeros(len(words), bool)
+    for depth in range(scattered.max()):
+        wanted[pointers[np.minimum(scattered, spans) > depth] + depth] = True
+
+    firsts = np.searchsorted(pointers, rows.offsets.to_numpy()[run_starts(langs.indices.to_numpy())])
+    sizes, along_words = np.diff(firsts, append=len(ends)), np.repeat(weights.astype(np.int32), spans)
+    starts, lengths, counts = frequent_prefixes(words, along_words, wanted, pointers, sizes, min_count)
     starts, lengths = np.append(starts, pointers[firsts]), np.append(lengths, np.zeros_like(firsts))
     offsets = offsets_of(lengths)
     positions = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
     return pa.table(
         {
             "lang": langs.dictionary.take(np.searchsorted(pointers[firsts], starts, "right") - 1),
-            "phrase": _joined(spelled.take(positions), offsets),
+            "phrase": _joined(coded.dictionary.take(words[positions]), offsets),
             "n_words": lengths.astype(np.int32),
-            "count": np.append(counts, np.add.reduceat(weights, firsts, dtype=np.int64)),
+            "count": np.append(counts, np.add.reduceat(weights, firsts)),
         }
     )

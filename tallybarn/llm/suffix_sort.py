@@ -12,7 +12,8 @@ import numpy as np
 
 # The code that follows the last word of every suffix.
 END = -1
-_LESSER, _EQUAL, _GREATER = range(3)
+# The row of the equal parts, between the lesser and the greater ones.
+_EQUAL = 1
 
 
 def frequent_prefixes(
@@ -36,20 +37,27 @@ def frequent_prefixes(
     cursors, depths = pointers, np.zeros_like(sizes)
     found = [np.empty((3, 0), np.int64)]
     while len(sizes):
-        partition = np.repeat(np.arange(len(sizes)), sizes)
-        pivots = cursors[np.cumsum(sizes) - 1 - random.integers(sizes)]
-        side = np.sign(words[cursors] - words[pivots][partition]) + _EQUAL
-        part = side * len(sizes) + partition
-
-        counts = np.bincount(part, weights[cursors], 3 * len(sizes)).astype(np.int64).reshape(3, -1)
-        is_open = counts >= min_count
-        is_open.flat[part[wanted[cursors]]] = True
+        starts = np.cumsum(sizes) - sizes
+        pivots = cursors[starts + random.integers(sizes)]
+        keys, pivot_keys = words.take(cursors), np.repeat(words[pivots], sizes)
+        sides = keys < pivot_keys, keys == pivot_keys, keys > pivot_keys
+        parts = [cursors.compress(side) for side in sides]
+        sizes = np.stack([np.add.reduceat(side, starts, dtype=np.int32) for side in sides])
+
+        counts = np.stack([_per_run(np.add, weights.take(part), runs, np.int64) for part, runs in zip(parts, sizes)])
+        is_open = np.stack([_per_run(np.logical_or, wanted.take(part), runs, bool) for part, runs in zip(parts, sizes)])
+        is_open |= counts >= min_count
         is_open[_EQUAL] &= words[pivots] != END
         found.append(np.stack([pivots - depths, depths + 1, counts[_EQUAL]])[:, is_open[_EQUAL]])
 
-        stays = is_open.ravel()[part]
-        lesser, equal, greater = (cursors.compress(stays & (side == each)) for each in (_LESSER, _EQUAL, _GREATER))
-        cursors = np.concatenate([lesser, equal + 1, greater])
-        depths = np.stack([depths, depths + 1, depths])[is_open]
-        sizes = np.bincount(part, minlength=is_open.size)[is_open.ravel()]
+        parts[_EQUAL] += 1
+        cursors = np.concatenate(parts)[np.repeat(is_open.ravel(), sizes.ravel())]
+        sizes, depths = sizes[is_open], np.stack([depths, depths + 1, depths])[is_open]
     return tuple(np.concatenate(found, axis=1))
+
+
+def _per_run(combine: np.ufunc, values: np.ndarray, runs: np.ndarray, dtype: type) -> np.ndarray:
+    """Combine the values of consecutive runs of the given lengths; an empty run gives zero."""
+    combined, filled = np.zeros(len(runs), dtype), runs > 0
+    combined[filled] = combine.reduceat(values, (np.cumsum(runs) - runs)[filled], dtype=dtype)
+    return combined

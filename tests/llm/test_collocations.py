@@ -112,7 +112,8 @@ def test_a_pair_that_starts_a_third_of_the_suffixes_crowds_no_bucket(spark):
     rows = [("en", " of the ".join(prose(generator, 100))) for _ in range(300)]
     routing = phrase_counts.Routing.sized_for(spark.createDataFrame(rows, SCHEMA), 4, bucket_bytes=10_000)
     batch = pa.record_batch(list(map(list, zip(*rows))), ["lang", "text"])
-    sizes = [len(weights) for weights in phrase_counts._Suffixes(batch, 4).routed(routing, salt=0)["weights"]]
+    routed = phrase_counts._Suffixes(batch, 4).routed(routing, salt=0)
+    sizes = [suffixes.count(b"\n") for suffixes in routed["suffixes"].to_pylist()]
     assert max(sizes) < 2 * sum(sizes) / routing.buckets
 
 
