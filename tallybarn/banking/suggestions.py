@@ -2,8 +2,9 @@
 
 Postings are never compared with documents in pairs, and no document is too old or too new. Both sides are
 numbered in date order within each matching key, and an as-of join on those numbers gives every posting a
-document of its own. Sets of documents are found on running totals per party and day, and a document that is
-large enough for a part payment on the largest open amount per party and day.
+document of its own. Unbroken runs of documents are found on running totals per party and day, sets with gaps by a
+subset-sum search (:mod:`tallybarn.banking.subsets`), and a document that is large enough for a part payment on the
+largest open amount per party and day.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 from tallybarn.accounting.accounts import bank_accounts, flag_accounts
 from tallybarn.accounting.documents import newest_copies, of_kind, real_line_total
 from tallybarn.accounting.settlements import SETTLED_ENTITIES, payment_ids
+from tallybarn.banking.subsets import PARTY, scattered_sets
 from tallybarn.functions.keys import document_number, prefixed
 from tallybarn.functions.money import MONEY, negate_if
+from tallybarn.operators.concurrency import concurrently
 from tallybarn.operators.dedupe import keep_last
 from tallybarn.operators.joins import lookup
 from tallybarn.operators.lineage import materialize
@@ -37,9 +40,10 @@ SINGLE_METHODS = {
     "part_payment": (("party_id",), 0.2),
 }
 STATEMENT_TRUST = 0.8
+# The trust in a set with gaps that cannot be a coincidence. It halves where one in four would be.
+SET_TRUST = 0.75
 # A score falls with the days between posting and document: by an eighth at this many, and never by a quarter.
 TYPICAL_DELAY = 60
-_PARTY = ("tenant", "is_outgoing", "party_id")
 _POSTING = ("row_id", "tenant", "txn_date", "txn_type", "txn_id", "party_id", "amount")
 _DOCUMENT = ("entity", "doc_txn_id", "doc_date", "open_amount")
 
@@ -100,8 +104,8 @@ def suggest_matches(postings: DataFrame, documents: DataFrame, doc_numbers: Colu
     """Ranked suggestions per posting, one row per suggested document; a posting without any has one null row.
 
     ``doc_numbers`` lists the numbers that a posting names. ``score`` is the trust in the ``method``, lowered a
-    little by the delay. The documents of a ``statement`` add up to the posting and share a ``suggestion_rank``,
-    as do documents that are found by several of its numbers.
+    little by the delay. The documents of a ``statement`` or a ``scattered_set`` add up to the posting and share a
+    ``suggestion_rank``, as do documents that are found by several of its numbers.
     """
     seeking = postings.where("amount <> 0").select(
         "row_id",
@@ -115,26 +119,29 @@ def suggest_matches(postings: DataFrame, documents: DataFrame, doc_numbers: Colu
     documents = materialize(documents)
     singles = materialize(_single_documents(seeking, documents))
     inexact = lookup(seeking, singles.where(F.col("trust") > STATEMENT_TRUST), ["row_id"], "left_anti")
+    statements, sets = concurrently(
+        postings.sparkSession, lambda: materialize(_statements(inexact, documents)), lambda: _sets(inexact, documents)
+    )
     delay = F.abs(F.datediff("txn_date", "last_date"))
     score = F.round(F.col("trust") * (1 - delay / (4 * (delay + TYPICAL_DELAY))), 4)
 
-    # These windows hold one posting's suggestions: one for each method and named number.
+    # These windows hold one posting's suggestions: a few for each method and named number.
     best_first = Window.partitionBy("row_id").orderBy(F.col("method") == "on_account", F.desc("score"), "method")
     ranked = materialize(
-        stack([singles, _statements(inexact, documents)])
+        stack([singles, statements, lookup(sets, statements, ["row_id"], "left_anti")])
         .withColumn("score", F.max(score).over(Window.partitionBy("row_id", "method")))
         .withColumn("suggestion_rank", F.dense_rank().over(best_first))
         .where("method <> 'on_account' OR suggestion_rank = 1")
     )
     suggestion = ["row_id", "suggestion_rank", "method", "score"]
     statement_days = ranked.where("method = 'statement'").select(
-        *suggestion, *_PARTY, F.explode(F.sequence("first_date", "last_date")).alias("doc_date")
+        *suggestion, *PARTY, F.explode(F.sequence("first_date", "last_date")).alias("doc_date")
     )
     listed = stack(
         rows.select(*suggestion, *_DOCUMENT)
         for rows in (
             ranked.where("method <> 'statement'"),
-            statement_days.join(_payable_later(documents), [*_PARTY, "doc_date"]),
+            statement_days.join(_payable_later(documents), [*PARTY, "doc_date"]),
         )
     )
     shown = [name for name in _POSTING if name in postings.columns]
@@ -208,6 +215,18 @@ def _large_enough(asking: DataFrame, offered: DataFrame, keys: list[str]) -> Dat
     return lookup(placed, offered, [*day, "place"], "inner").drop("place")
 
 
+def _sets(seeking: DataFrame, documents: DataFrame) -> DataFrame:
+    """Per posting the documents of a set that adds up to it although it skips others."""
+    return scattered_sets(seeking, _payable_later(documents).select(*PARTY, *_DOCUMENT)).select(
+        "row_id",
+        "txn_date",
+        F.lit("scattered_set").alias("method"),
+        (SET_TRUST / (1 + 4 * F.col("coincidences"))).alias("trust"),
+        *_DOCUMENT,
+        F.col("doc_date").alias("last_date"),
+    )
+
+
 def _statements(seeking: DataFrame, documents: DataFrame) -> DataFrame:
     """Per posting a span of days over which all the party's open bills or invoices add up to it.
 
@@ -218,23 +237,23 @@ def _statements(seeking: DataFrame, documents: DataFrame) -> DataFrame:
     days = materialize(
         _payable_later(documents)
         .where("party_id IS NOT NULL")
-        .groupBy(*_PARTY, "doc_date")
+        .groupBy(*PARTY, "doc_date")
         .agg(F.sum("open_amount").alias("day_total"), F.count("*").alias("day_documents"))
-        .withColumn("through", F.sum("day_total").over(Window.partitionBy(*_PARTY).orderBy("doc_date")))
+        .withColumn("through", F.sum("day_total").over(Window.partitionBy(*PARTY).orderBy("doc_date")))
     )
-    starts = days.selectExpr(*_PARTY, "through - day_total AS before", "doc_date AS first_date")
+    starts = days.selectExpr(*PARTY, "through - day_total AS before", "doc_date AS first_date")
     spans = (
-        lookup(seeking.select(*_PARTY, "size").distinct(), days, _PARTY, "inner")
+        lookup(seeking.select(*PARTY, "size").distinct(), days, PARTY, "inner")
         .where("size BETWEEN day_total AND through")
         .withColumn("before", F.expr("through - size"))
-        .join(starts, [*_PARTY, "before"])
+        .join(starts, [*PARTY, "before"])
         .where("first_date < doc_date OR (first_date = doc_date AND day_documents > 1)")
-        .selectExpr(*_PARTY, "size", "first_date", "doc_date AS last_date")
+        .selectExpr(*PARTY, "size", "first_date", "doc_date AS last_date")
     )
     # A posting without a date counts as the latest.
     asked_on = F.coalesce("txn_date", F.expr("DATE '9999-12-31'"))
     asking = seeking.where("party_id IS NOT NULL").drop("doc_numbers").withColumn("asked_on", asked_on)
-    keys = [*_PARTY, "size"]
+    keys = [*PARTY, "size"]
     dealt = pair_as_of(asking, _apart(spans, asking, keys), keys, ("asked_on", "row_id"), ("last_date", "first_date"))
     return dealt.drop("asked_on").withColumns({"method": F.lit("statement"), "trust": F.lit(STATEMENT_TRUST)})
 

@@ -1,7 +1,10 @@
 """Explaining bank postings, and suggesting documents for those that nothing explains."""
 
+import random
 from collections import defaultdict
+from itertools import combinations
 
+from tallybarn.banking.subsets import scattered_sets
 from tallybarn.plans import banking, quality
 from tests.support import (
     account,
@@ -190,6 +193,44 @@ def test_statements_that_share_no_bills_are_dealt_first(spark, tmp_path):
     ]
 
 
+def test_a_set_is_found_past_a_disputed_bill(spark, tmp_path):
+    bills = [("first", "a", "01-05", 100), ("disputed", "a", "01-06", 37), ("last", "a", "01-07", 200)]
+    best = feed_suggestions(spark, tmp_path, bills, [("a", "02-01", 300)])
+    assert rows_of(best, "suggestion_rank", "method", "doc_txn_id") == [
+        (1, "scattered_set", "Tfirst"),
+        (1, "scattered_set", "Tlast"),
+    ]
+
+
+def test_the_subset_search_finds_a_set_exactly_where_brute_force_does(spark):
+    generator, reach = random.Random(0), 7
+    bills = {str(party): [generator.randrange(1, 300) for _ in range(party)] for party in (1, 2, 6, 7, 25)}
+    payments = [(party, generator.randrange(28), generator.randrange(2, 700)) for party in bills for _ in range(80)]
+    payments += [("2", 0, sum(bills["2"])), ("1", 0, 2 * bills["1"][0])]
+
+    def table(rows, amount, date):
+        frame = spark.createDataFrame(rows, "row_id long, party_id string, day int, amount int")
+        named = [f"date_add('2025-01-01', day) AS {date}", f"CAST(amount AS DECIMAL(18, 2)) AS {amount}"]
+        usual = ["'T' AS tenant", "true AS is_outgoing", "'Bill' AS entity"]
+        return frame.selectExpr("row_id", "party_id", *usual, *named)
+
+    def fits(party, on, size):
+        last = max(min(on + 1, len(bills[party])), reach)
+        near, far = bills[party][last - reach : last], bills[party][: last - reach] + bills[party][last:]
+        sums = {sum(chosen) for n in range(2, reach + 1) for chosen in combinations(near, n)}
+        return size in sums | {one + other for one in near for other in far}
+
+    one_a_day = [(n, party, n, size) for party in bills for n, size in enumerate(bills[party])]
+    documents = table(one_a_day, "open_amount", "doc_date")
+    asking = table([(n, *payment) for n, payment in enumerate(payments)], "size", "txn_date")
+    found = defaultdict(dict)
+    for row in scattered_sets(asking, documents.withColumnRenamed("row_id", "doc_txn_id"), reach).collect():
+        found[row.row_id][row.doc_txn_id] = row.open_amount
+    assert {n: sum(each.values()) for n, each in found.items()} == {
+        n: payment[-1] for n, payment in enumerate(payments) if fits(*payment)
+    }
+
+
 def test_suggestions_recover_links_that_were_held_out(spark, tmp_path):
     documents, truth = supplied("txn_documents", "sf0.1").to_pylist(), defaultdict(set)
     for landed in documents:
