@@ -18,6 +18,7 @@ from tallybarn.functions.dates import week_of
 from tallybarn.functions.keys import prefixed
 from tallybarn.functions.money import MONEY_TOTAL, total
 from tallybarn.functions.text import mentions
+from tallybarn.operators.bloom import probably_among
 from tallybarn.operators.dedupe import keep_first
 from tallybarn.operators.joins import lookup
 from tallybarn.operators.merge import stack
@@ -50,13 +51,21 @@ SALES_TAX_VALUES = {
 
 
 def explaining_accounts(
-    documents: DataFrame, item_accounts: DataFrame, chart: DataFrame, rules: Rules, keys: Sequence[str] = ("txn_id",)
+    documents: DataFrame,
+    item_accounts: DataFrame,
+    chart: DataFrame,
+    rules: Rules,
+    keys: Sequence[str] = ("txn_id",),
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """For each transaction that can reach a bank account, the one account that explains it.
 
     Only a document's first line can win, so the others are dropped before any join and links are not
     multiplied by lines. Journals keep all lines until their bank legs are taken out. With ``txn_type``
     among the ``keys``, a transaction that documents know under several types gets an account for each.
+
+    Given the ``wanted`` values of ``txn_id``, nearly all other transactions are dropped before anything is shuffled.
+    A document's date plays no part in that, since a payment can be years late.
     """
     is_journal = F.col("entity") == "JournalEntry"
     ranked = documents.withColumns(
@@ -66,23 +75,22 @@ def explaining_accounts(
         }
     )
     lines = document_lines(ranked, SOURCES).where(is_journal | (F.col("line_pos") == F.col("first_line_pos")))
-    lines = _without_bank_legs(lines, chart, rules)
-
     own_type = _ledger_type()
     itself = F.array(F.struct(F.col("doc_id").alias("txn_id"), own_type.alias("txn_type")))
     explained = F.when(own_type.isNull(), F.col("linked_txn")).otherwise(itself)
     order = ["source_rank", "doc_seq", "line_pos", "link_pos"]
     candidates = (
-        with_item_accounts(lines, item_accounts)
-        .select("*", F.posexplode(explained).alias("link_pos", "link"))
-        .select(prefixed("link.txn_id").alias("txn_id"), "link.txn_type", "acc_id", *order)
+        lines.select("*", F.posexplode(explained).alias("link_pos", "link"))
+        .withColumn("txn_id", prefixed("link.txn_id"))
+        .select("txn_id", "link.txn_type", "tenant", "entity", "item_id", "acc_id", *order)
         .where("txn_id IS NOT NULL")
     )
-    return keep_first(candidates, keys, order).drop("link_pos")
+    booked = with_item_accounts(_without_bank_legs(_only(candidates, wanted), chart, rules), item_accounts)
+    return keep_first(booked.select("txn_id", "txn_type", "acc_id", *order), keys, order).drop("link_pos")
 
 
 def explaining_accounts_of_facts(
-    links: DataFrame, facts: Sequence[DataFrame], chart: DataFrame, rules: Rules
+    links: DataFrame, facts: Sequence[DataFrame], chart: DataFrame, rules: Rules, wanted: DataFrame | None = None
 ) -> DataFrame:
     """:func:`explaining_accounts`, from the conformed links and the sales, cash and journal lines."""
     shared = ["entity", "doc_seq", "line_pos", "acc_id"]
@@ -94,8 +102,12 @@ def explaining_accounts_of_facts(
         ]
     )
     order = ["source_rank", "doc_seq", "line_pos"]
-    best = keep_first(candidates.withColumn("source_rank", _source_rank()), ["txn_id"], [*order, "link_pos"])
-    return best.select("txn_id", "txn_type", "acc_id", *order)
+    ranked = _only(candidates, wanted).withColumn("source_rank", _source_rank())
+    return keep_first(ranked, ["txn_id"], [*order, "link_pos"]).select("txn_id", "txn_type", "acc_id", *order)
+
+
+def _only(candidates: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    return candidates if wanted is None else probably_among(candidates, wanted, ["txn_id"])
 
 
 def _source_rank() -> Column:

@@ -224,12 +224,22 @@ class Books:
 
     # Banking
 
+    def explaining_accounts(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The account that explains each transaction, or at least each of the ``wanted`` ones."""
+        documents = self.landed("txn_documents")
+        return activity.explaining_accounts(documents, self.item_accounts, self.chart, self.rules, wanted=wanted)
+
     @shared_property
     def activity_account_map(self) -> DataFrame:
-        return activity.explaining_accounts(self.landed("txn_documents"), self.item_accounts, self.chart, self.rules)
+        return self.explaining_accounts()
+
+    @shared_property
+    def recent_account_map(self) -> DataFrame:
+        postings = activity.bank_postings(self.stored_postings, self.chart)
+        return self.explaining_accounts(postings.where(postings.txn_date >= self.settings.trailing_year_start))
 
     @shared_property
     def bank_activity(self) -> DataFrame:
-        explaining, described = self.tables("activity_account_map", "dim_account")
+        explaining, described = self.tables("recent_account_map", "dim_account")
         postings = activity.bank_postings(self.stored_postings, described)
         return activity.explain_postings(postings, explaining, described, self.rules, self.settings.trailing_year_start)

@@ -50,6 +50,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(tuple(row) for row in selected.collect())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, with the details of each node."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted by their exact values first and their floats last, so rounding cannot reorder them."""
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybarn.accounting.documents import with_item_accounts
 from tallybarn.accounting.ledgers import report_rows, typed_leaves
+from tallybarn.operators.bloom import probably_among
 from tallybarn.operators.dedupe import keep_last
 from tallybarn.operators.joins import lookup
 from tallybarn.operators.lineage import materialize
@@ -17,7 +18,7 @@ from tallybarn.plans.quality import dangling_references, document_ledger_reconci
 from tallybarn.sources.reports import unreadable_files
 from tallybarn.workforce.periods import unify_fiscal_years
 from tallybarn.workforce.timesheets import surviving
-from tests.support import data_dir
+from tests.support import data_dir, plan_of
 
 SPLIT_SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -28,10 +29,6 @@ SPLIT_SMALL_PARTITIONS = {
 }
 
 
-def plan_of(frame):
-    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
-
-
 def hot_rows(spark):
     """Rows of which a third share one key."""
     return spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 997) AS key", "sha1(string(id)) AS value")
@@ -105,3 +102,23 @@ def test_lines_without_an_item_form_no_hot_key(spark, configure):
     items = spark.sql("SELECT 'T' AS tenant, 'T2' AS item_id, 'T3' AS income_acc_id, 'T4' AS expense_acc_id")
     per_task = with_item_accounts(lines, items).groupBy(F.spark_partition_id()).agg(F.count("acc_id")).collect()
     assert sum(count for _, count in per_task) == 8000 and max(count for _, count in per_task) < 1200
+
+
+@pytest.mark.parametrize(("max_bytes", "most_others"), [(1 << 20, 900), (8192, 9000), (512, 0)])
+def test_a_bloom_filter_loses_no_key_and_gives_way_to_a_join_when_it_is_too_small(spark, max_bytes, most_others):
+    rows = spark.range(100_000).selectExpr("concat('T', id) AS key", "id % 10 = 0 AS is_wanted")
+    kept = probably_among(rows, rows.where("is_wanted"), ["key"], max_bytes)
+    passed = dict(kept.groupBy("is_wanted").count().collect())
+    assert passed[True] == 10_000 and passed.get(False, 0) <= most_others
+
+
+def test_documents_that_no_recent_posting_needs_are_dropped_before_they_are_shuffled(spark):
+    books = Books(spark, data_dir("sf0.01"))
+    assert books.recent_account_map.count() < books.activity_account_map.count() / 3
+    ancestors, depth = [], None
+    for node in reversed(books.recent_account_map._jdf.queryExecution().executedPlan().toString().splitlines()):
+        indent = len(node) - len(node.lstrip(" :+-"))
+        if "FileScan" in node and "doc_lines" in node if depth is None else indent < depth:
+            ancestors.append(node)
+            depth = indent
+    assert "_words" in "".join(ancestors).partition("Exchange")[0]
