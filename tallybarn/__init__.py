@@ -3,4 +3,4 @@
 from tallybarn.settings import Settings
 
 __all__ = ["Settings"]
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -36,24 +36,24 @@ def gold_ledger(
     Publishes it with all stored columns, along with the account table, the monthly actuals and an extract
     per segment family. Reports mixed exchange rates, and locations that no rule knows.
     """
-    run = Run(spark, source_dir, output_dir, settings, write)
-    run.books.keep_all_stored_columns()
-    stored, rules = run.books.stored_postings, run.books.rules
+    with Run(spark, source_dir, output_dir, settings, write) as run:
+        run.books.keep_all_stored_columns()
+        stored, rules = run.books.stored_postings, run.books.rules
+
+        def publish() -> None:
+            run.publish("gold_ledger")
+            run.side_by_side(
+                lambda: run.export("gold_ledger"),
+                lambda: run.publish("monthly_actuals"),
+                lambda: run.publish("gold_accounts"),
+            )
 
-    def publish() -> None:
-        run.publish("gold_ledger")
         run.side_by_side(
-            lambda: run.export("gold_ledger"),
-            lambda: run.publish("monthly_actuals"),
-            lambda: run.publish("gold_accounts"),
+            publish,
+            lambda: run.report("mixed_fx_rates", fx.rates_in_use(stored.where("ledger = 'PL'")).where("NOT is_single")),
+            lambda: run.report("unknown_locations", ledger.unknown_locations(stored, rules)),
         )
-
-    run.side_by_side(
-        publish,
-        lambda: run.report("mixed_fx_rates", fx.rates_in_use(stored.where("ledger = 'PL'")).where("NOT is_single")),
-        lambda: run.report("unknown_locations", ledger.unknown_locations(stored, rules)),
-    )
-    return run.books.gold_ledger.select(*ledger.REPORTED_COLUMNS)
+        return run.books.gold_ledger.select(*ledger.REPORTED_COLUMNS)
 
 
 def gold_accounts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,11 +101,11 @@ def allocated_ledger(
     Publishes the shares used and the allocated ledger. Reports any site whose businesses did not receive
     its total, or that did not end at zero.
     """
-    run = Run(spark, source_dir, output_dir, settings, write)
-    shares, _ = run.side_by_side(lambda: _publish_shares(run), lambda: run.books.gold_ledger)
-    allocated = run.publish("allocated_ledger")
-    run.report("allocation_failures", allocation.conservation(allocated, shares).where("NOT passed"))
-    return allocated.select(*allocation.REPORTED_COLUMNS)
+    with Run(spark, source_dir, output_dir, settings, write) as run:
+        shares, _ = run.side_by_side(lambda: _publish_shares(run), lambda: run.books.gold_ledger)
+        allocated = run.publish("allocated_ledger")
+        run.report("allocation_failures", allocation.conservation(allocated, shares).where("NOT passed"))
+        return allocated.select(*allocation.REPORTED_COLUMNS)
 
 
 def budget_vs_actual(
@@ -119,15 +119,15 @@ def budget_vs_actual(
 
     Reports budgeted money without an account, and locations that only one side has.
     """
-    run = Run(spark, source_dir, output_dir, settings, write)
-    combined = run.publish("budget_vs_actual")
-    lines, actuals = (combined.where(F.col("data_type") == side) for side in ("Budget", "Actual"))
-    run.side_by_side(
-        lambda: run.export("budget_vs_actual"),
-        lambda: run.report("unmapped_budget", budget.unmapped_lines(lines)),
-        lambda: run.report("budget_location_gaps", coverage.budget_gaps(lines, actuals)),
-    )
-    return combined
+    with Run(spark, source_dir, output_dir, settings, write) as run:
+        combined = run.publish("budget_vs_actual")
+        lines, actuals = (combined.where(F.col("data_type") == side) for side in ("Budget", "Actual"))
+        run.side_by_side(
+            lambda: run.export("budget_vs_actual"),
+            lambda: run.report("unmapped_budget", budget.unmapped_lines(lines)),
+            lambda: run.report("budget_location_gaps", coverage.budget_gaps(lines, actuals)),
+        )
+        return combined
 
 
 def income_statement(
@@ -141,13 +141,13 @@ def income_statement(
 
     Also publishes an extract per segment family, and reports any location that has several pillars.
     """
-    run = Run(spark, source_dir, output_dir, settings, write)
-    lines = run.publish("income_statement")
-    run.side_by_side(
-        lambda: run.export("income_statement"),
-        lambda: run.report("locations_with_several_pillars", split_keys(lines, ["location_name"], ["pillar"])),
-    )
-    return lines
+    with Run(spark, source_dir, output_dir, settings, write) as run:
+        lines = run.publish("income_statement")
+        run.side_by_side(
+            lambda: run.export("income_statement"),
+            lambda: run.report("locations_with_several_pillars", split_keys(lines, ["location_name"], ["pillar"])),
+        )
+        return lines
 
 
 def segment_exports(
@@ -157,13 +157,13 @@ def segment_exports(
 
     Returns the rows and total of each extract, as read back.
     """
-    run = Run(spark, source_dir, output_dir, settings)
-    run.books.budget_vs_actual = materialize(run.books.budget_vs_actual)
-    extracts = run.side_by_side(*[partial(run.export, table) for table in EXPORTED_AMOUNTS])
-    return stack(
-        segments.family_totals(rows, amount).select(F.lit(table).alias("dataset"), "*")
-        for (table, amount), rows in zip(EXPORTED_AMOUNTS.items(), extracts)
-    )
+    with Run(spark, source_dir, output_dir, settings) as run:
+        run.books.budget_vs_actual = materialize(run.books.budget_vs_actual)
+        extracts = run.side_by_side(*[partial(run.export, table) for table in EXPORTED_AMOUNTS])
+        return stack(
+            segments.family_totals(rows, amount).select(F.lit(table).alias("dataset"), "*")
+            for (table, amount), rows in zip(EXPORTED_AMOUNTS.items(), extracts)
+        )
 
 
 def ledger_revalue(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

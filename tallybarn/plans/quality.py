@@ -9,10 +9,13 @@ from tallybarn.accounting import controls, fx, loads
 from tallybarn.banking import activity
 from tallybarn.finance import allocation, budget, coverage, ledger
 from tallybarn.finance.statement import STATEMENT_KEY
+from tallybarn.operators.concurrency import concurrently
 from tallybarn.operators.grain import grain_summary
+from tallybarn.operators.lineage import materialize
 from tallybarn.operators.merge import stack
 from tallybarn.plans.books import Books
 from tallybarn.settings import DEFAULTS, Settings
+from tallybarn.sources import fields
 from tallybarn.sources.tables import read_table
 from tallybarn.sources.warehouse import Warehouse, log_findings
 from tallybarn.workforce import staff, timesheets
@@ -28,6 +31,23 @@ def load_audit(spark: SparkSession, source_dir: str, output_dir: str | None = No
     return audit
 
 
+def undeclared_fields(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List every field and type in the landed pages and reports, and keep the values that the declared schemas drop.
+
+    Those go to ``findings/undeclared_values``, and bodies that cannot be read to ``findings/unreadable_bodies``.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    pages, reports = (read_table(spark, source_dir, name) for name in ("entity_pages", "report_files"))
+    found = materialize(fields.fields_per_body(pages, reports))
+    with warehouse.together():
+        return concurrently(
+            spark,
+            lambda: warehouse.replace("undeclared_fields", fields.field_report(found)),
+            lambda: warehouse.report("undeclared_values", fields.undeclared_values(found)),
+            lambda: warehouse.report("unreadable_bodies", fields.unreadable_bodies(found)),
+        )[0]
+
+
 def refresh_windows(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Plan the quarterly report slices to pull, and show edits that a light load can no longer pick up."""
     books = Books(spark, source_dir, settings)

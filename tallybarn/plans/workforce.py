@@ -27,13 +27,13 @@ def payroll_cost(
     Also publishes the pay period table and the summaries by period, location and pillar. Reports
     overlapping pay periods, and summaries whose grain is off.
     """
-    run = Run(spark, source_dir, output_dir, settings, write)
-    detail, _ = run.side_by_side(
-        lambda: run.publish("payroll_cost"),
-        lambda: run.report("overlapping_pay_periods", periods.contested_days(run.books.pay_calendar)),
-    )
-    run.side_by_side(lambda: _publish_summaries(run, PAYROLL), lambda: run.publish("pay_period_dimension"))
-    return detail
+    with Run(spark, source_dir, output_dir, settings, write) as run:
+        detail, _ = run.side_by_side(
+            lambda: run.publish("payroll_cost"),
+            lambda: run.report("overlapping_pay_periods", periods.contested_days(run.books.pay_calendar)),
+        )
+        run.side_by_side(lambda: _publish_summaries(run, PAYROLL), lambda: run.publish("pay_period_dimension"))
+        return detail
 
 
 def labour_hours(
@@ -48,14 +48,14 @@ def labour_hours(
     Also publishes the summaries by period, location and pillar. Reports entries that a lookup multiplied,
     groups without a location, and summaries whose grain is off.
     """
-    run = Run(spark, source_dir, output_dir, settings, write)
-    detail = run.publish("labour_hours")
-    run.side_by_side(
-        lambda: _publish_summaries(run, HOURS),
-        lambda: run.report("multiplied_timesheets", labour.multiplied_entries(detail)),
-        lambda: run.report("unmapped_groups", staff.unlocated_groups(run.books.group_locations, detail)),
-    )
-    return detail
+    with Run(spark, source_dir, output_dir, settings, write) as run:
+        detail = run.publish("labour_hours")
+        run.side_by_side(
+            lambda: _publish_summaries(run, HOURS),
+            lambda: run.report("multiplied_timesheets", labour.multiplied_entries(detail)),
+            lambda: run.report("unmapped_groups", staff.unlocated_groups(run.books.group_locations, detail)),
+        )
+        return detail
 
 
 def _publish_summaries(run: Run, measure: Measure) -> None:
@@ -112,9 +112,9 @@ def workforce_summary(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish payroll and hours together by period, location and business segment, a folder per level."""
-    run = Run(spark, source_dir, output_dir, settings)
-    run.side_by_side(lambda: run.publish("payroll_period_summary"), lambda: run.publish("hours_period_summary"))
-    return run.publish("workforce_summary")
+    with Run(spark, source_dir, output_dir, settings) as run:
+        run.side_by_side(lambda: run.publish("payroll_period_summary"), lambda: run.publish("hours_period_summary"))
+        return run.publish("workforce_summary")
 
 
 def labour_cost_per_hour(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

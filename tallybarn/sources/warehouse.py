@@ -1,30 +1,32 @@
-"""The output folder: Parquet tables that are published whole or not at all.
+"""The output folder: Parquet tables that are published whole or not at all, alone or several together.
 
 Overwriting a Parquet folder in place exposes half a table while it runs and loses the old one if it
 fails. So every write goes to a new folder, and a small version file then says which folders make up
-the table::
+the table. A version that belongs to a release counts only once that release's file names the table::
 
     <root>/<table>/data/write=<id>/[<column>=<value>/]part-*.parquet
     <root>/<table>/versions/00000007.json
+    <root>/releases/<id>.json
 
-A run that stops before the version file leaves the previous version in force, and a job can read the
-table it is replacing. Nothing is ever deleted here; :meth:`Warehouse.superseded` lists what a retention
-job may remove. A table has one writer at a time.
+A run that stops before its last file leaves the previous versions in force, and a job can read the
+table it is replacing. Nothing is ever deleted here; :meth:`Warehouse.superseded` lists what may be
+removed. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybarn.operators.joins import lookup
 from tallybarn.operators.lineage import materialize, scratch_dir
 from tallybarn.storage import Storage
 
@@ -33,59 +35,108 @@ log = logging.getLogger(__name__)
 LOGGED_FINDINGS = 5
 # The columns in which a check says that a row is in order.
 VERDICT_COLUMNS = ("passed", "is_single")
-_BUCKET = "key_bucket"
 
 
 @dataclass(frozen=True)
 class _Version:
-    number: int
-    schema: dict
-    folders: dict[str, str]
-    stamp: str | None
-    buckets: int | None = None
+    stamp: str | None = None
+    view: str | None = None
+    folders: dict[str, str] = field(default_factory=dict)
+    lineage: dict[str, str] = field(default_factory=dict)
+    schema: dict | None = None
+    release: str | None = None
+    number: int = 0
+
+    def keeping(self, is_kept: Callable[[str], bool], **changes: object) -> _Version:
+        folders, lineage = ({key: each[key] for key in filter(is_kept, each)} for each in (self.folders, self.lineage))
+        return dataclasses.replace(self, folders=folders, lineage=lineage, **changes)
 
 
 class Warehouse:
-    """Tables below ``root``, on any Hadoop file system; below a new scratch folder if there is no root."""
+    """Tables below ``root``, on any Hadoop file system; below a new scratch folder if there is no root.
+
+    A writer can leave two notes with a version. The ``stamp`` says what it was made from. The ``view`` is a query
+    over ``{stored}`` through which readers see the stored rows. A partition is named by its folder, like ``year=7/``.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/") if root else scratch_dir(spark)
         self._storage = Storage(spark, self.root)
+        self._release: str | None = None
+        self._drafted: set[str] = set()
+
+    # Reading
 
     def exists(self, name: str) -> bool:
         """Whether the table has been published."""
-        return self._current(name) is not None
+        return self.version(name) > 0
 
     def stamp(self, name: str) -> str | None:
         """The note that the table's writer left about its inputs, if any."""
-        version = self._current(name)
-        return version.stamp if version else None
+        return self._current(name).stamp
 
     def version(self, name: str) -> int:
-        """How often the table has been published."""
-        version = self._current(name)
-        return version.number if version else 0
+        """A number that grows whenever the table is published."""
+        return self._current(name).number
 
     def read(self, name: str) -> DataFrame:
         """The table's current version."""
+        return self._shown(name, self._current(name))
+
+    def read_together(self, *names: str) -> list[DataFrame]:
+        """Several tables as they stood at one moment, even if a release goes live meanwhile."""
+        earlier = None
+        while (versions := [self._current(name) for name in names]) != earlier:
+            earlier = versions
+        return list(map(self._shown, names, versions))
+
+    def read_stored(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows behind the table's view, of all partitions or of the named ones."""
+        return self._scan(name, self._current(name).keeping(lambda each: partitions is None or each in partitions))
+
+    def lineage(self, name: str) -> dict[str, str]:
+        """For each partition, a token that changes whenever its rows may have."""
         version = self._current(name)
-        if version is None:
-            raise FileNotFoundError(f"no table {name} has been published in {self.root}")
-        return self._scan(name, version)
+        return version.folders | version.lineage
+
+    def sizes(self, name: str) -> dict[str, tuple[int, int]]:
+        """The files and the bytes of each partition."""
+        folders = self._current(name).folders.items()
+        return {each: self._storage.usage(f"{self.root}/{name}/data/{write}/{each}") for each, write in folders}
+
+    def tables(self) -> list[str]:
+        """The published tables directly below the root, so without findings, logs and extracts."""
+        return [name for name in self._storage.list(self.root) if self.exists(name)]
+
+    def superseded(self, name: str) -> list[str]:
+        """The table's folders that neither its current version nor a stopped run's later one uses."""
+        current, in_use = self._current(name).number, set()
+        for version in self._newest_first(name):
+            if version.number < current:
+                break
+            in_use.update(f"{write}/{partition}" for partition, write in version.folders.items())
+        above = {folder[: end + 1] for folder in in_use for end, sign in enumerate(folder) if sign == "/"}
+
+        def unused(parent: str) -> Iterator[str]:
+            for child in self._storage.list(f"{self.root}/{name}/data/{parent}"):
+                if "=" in child and (folder := f"{parent}{child}/") not in in_use:
+                    yield from unused(folder) if folder in above else [f"{self.root}/{name}/data/{parent}{child}"]
+
+        return list(unused(""))
+
+    # Writing
 
     def replace(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), stamp: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        stamp: str | None = None,
+        view: str | None = None,
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return it as read back."""
-        return self._publish(name, rows, partition_by, {}, stamp)
-
-    def stage(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), stamp: str | None = None
-    ) -> tuple[DataFrame, Callable[[], DataFrame]]:
-        """Write a new version that readers do not see yet; return its rows, and the call that makes it current."""
-        version = self._write(name, rows, partition_by, {}, stamp)
-        return self._scan(name, version), lambda: self._go_live(name, version)
+        return self._publish(name, rows, partition_by, _Version(stamp, view), {})
 
     def replace_partitions(
         self,
@@ -94,81 +145,99 @@ class Warehouse:
         partition_by: Sequence[str],
         cleared: Iterable[object] = (),
         stamp: str | None = None,
+        view: str | None = None,
     ) -> DataFrame:
         """Replace the partitions that ``rows`` fill, keep the others, and return the whole table.
 
         ``cleared`` names partitions that go even if no row has them: values of the first partition column,
         or tuples for the first few. They are dates, numbers or plain words.
         """
-        version = self._current(name)
-        gone = tuple(_folder_of(partition_by, values) for values in cleared)
-        stored = version.folders if version else {}
-        kept = {partition: write for partition, write in stored.items() if not partition.startswith(gone)}
-        return self._publish(name, rows, partition_by, kept, stamp)
+        gone = tuple(partition_name(partition_by, values) for values in cleared)
+        kept = self._current(name).keeping(lambda each: not each.startswith(gone), stamp=stamp, view=view)
+        return self._publish(name, rows, partition_by, kept, {})
 
     def replace_snapshots(self, name: str, rows: DataFrame, landed: DataFrame) -> DataFrame:
         """Replace the snapshots that have landed, even by nothing, and keep all others.
 
-        ``landed`` holds just the partition columns, for each file that ``rows`` were read from.
+        ``landed`` holds just the partition columns, for each file that ``rows`` were read from. A snapshot gets as
+        many files as its size needs, however many tasks have rows of it.
         """
         cleared = landed.distinct().collect() if self.exists(name) else ()
-        return self.replace_partitions(name, rows, landed.columns, cleared)
+        return self.replace_partitions(name, rows.hint("rebalance", *landed.columns), landed.columns, cleared)
 
-    def merge(
+    def refresh_partitions(
         self,
         name: str,
-        batch: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        partition_by: str | None = None,
+        build: Callable[[list], DataFrame],
+        partition_by: Sequence[str],
+        sources: Mapping[object, str],
+        stamp: str | None = None,
+        view: str | None = None,
+    ) -> DataFrame:
+        """Make the table follow ``sources``: a token of all that each partition, by its values, is made from.
+
+        ``build`` is asked only for the partitions that were made from something else. Those without a source go.
+        """
+        tokens = {partition_name(partition_by, values): token for values, token in sources.items()}
+        unchanged = dict(tokens.items() & self.lineage(name).items())
+        stale = [values for values, each in zip(sources, tokens) if each not in unchanged]
+        log.info("%s: rebuilding %s, keeping %d partitions", name, stale, len(unchanged))
+        rows = self.read_stored(name, ()) if unchanged and not stale else build(stale)
+        kept = self._current(name).keeping(unchanged.__contains__, stamp=stamp, view=view)
+        return self._publish(name, rows, partition_by, kept, tokens)
+
+    def rewrite(self, name: str, rows: DataFrame, without: Collection[str] = ()) -> DataFrame:
+        """Store some partitions' unchanged ``rows`` in new files and leave others out; notes and lineage stay."""
+        version = self._current(name)
+        partition_by = list(partition_columns(next(iter(version.folders))))
+        kept = version.keeping(lambda each: each not in without)
+        return self._publish(name, rows, partition_by, kept, kept.folders | kept.lineage)
+
+    def merge(
+        self, name: str, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], partition_by: str
     ) -> DataFrame:
         """Publish ``combine(stored, batch)``, or just the batch if there is no table yet.
 
-        With ``partition_by``, a calendar column that no update changes, only the partitions that the batch
-        reaches are rewritten.
+        ``partition_by`` is a calendar column that no update changes. Only the batch's partitions are rewritten.
         """
         if not self.exists(name):
-            return self.replace(name, batch, [partition_by] if partition_by else [])
-        stored = self.read(name)
+            return self.replace(name, batch, [partition_by])
         batch = materialize(batch, self.spark)
-        if not partition_by:
-            return self.replace(name, combine(stored, batch))
         touched = partition_values(batch, partition_by)
-        merged = combine(stored.where(F.col(partition_by).isin(touched)), batch)
+        merged = combine(self.read(name).where(F.col(partition_by).isin(touched)), batch)
         return self.replace_partitions(name, merged, [partition_by], cleared=touched)
 
-    def merge_by_key(
-        self,
-        name: str,
-        batch: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        keys: Sequence[str],
-        buckets: int,
-        partition_by: Sequence[str] = (),
-        stamp: str | None = None,
-    ) -> DataFrame:
-        """:meth:`merge` for a table that is kept in hash buckets of ``keys``, so that a batch reads only its own.
+    # Releases
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Let all that this object publishes in the block go live at its end, by one file; nothing does if it raises.
 
-        The first write fixes the number of ``buckets``. Within them, only the calendar partitions that the
-        batch's keys enter or leave are rewritten.
+        Until then only this object sees the new versions. A block inside another one is part of it.
         """
-        version = self._current(name)
-        buckets, layout = version.buckets if version else buckets, [_BUCKET, *partition_by]
-        bucket, kept = _bucket_of(keys, buckets), {}
-        if version:
-            batch = materialize(batch, self.spark)
-            concerned = batch.unionByName(self.read_keys(name, batch, keys)).select(bucket, *partition_by)
-            touched = {_folder_of(layout, values) for values in concerned.distinct().collect()}
-            kept = {partition: write for partition, write in version.folders.items() if partition not in touched}
-            batch = combine(self._scan(name, version, tuple(touched)), batch)
-        rows = batch.withColumn(_BUCKET, bucket).hint("rebalance", *layout)
-        return self._publish(name, rows, layout, kept, stamp, buckets)
-
-    def read_keys(self, name: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows of a :meth:`merge_by_key` table that have one of the ``wanted`` keys, from their buckets only."""
-        version = self._current(name)
-        buckets = wanted.select(_bucket_of(keys, version.buckets)).distinct().collect()
-        stored = self._scan(name, version, tuple(_folder_of([_BUCKET], bucket) for bucket in buckets))
-        return lookup(stored, wanted, keys, "left_semi")
+        if self._release:
+            yield
+            return
+        self._release = uuid.uuid4().hex
+        try:
+            yield
+            if self._drafted:
+                self._storage.create_text(self._release_file(self._release), json.dumps(sorted(self._drafted)))
+        finally:
+            self._release, self._drafted = None, set()
+
+    def hold_back(self, name: str) -> None:
+        """Take a table out of the release in progress, so that it keeps its earlier version."""
+        self._drafted.discard(name)
+
+    def resume(self, name: str, stamp: str) -> DataFrame | None:
+        """The table, if it carries ``stamp`` or a stopped run has written it with that stamp, which is taken over."""
+        if (current := self._current(name)).stamp == stamp:
+            return self._shown(name, current)
+        written = next(self._newest_first(name), current)
+        return self._add_version(name, written) if written.stamp == stamp else None
+
+    # Findings
 
     def report(self, name: str, findings: DataFrame) -> DataFrame:
         """Publish all of ``findings`` as table ``findings/<name>``, and log the first few."""
@@ -181,26 +250,9 @@ class Warehouse:
             findings = findings.where(~F.col(verdict))
         return not findings.isEmpty()
 
-    def superseded(self, name: str) -> list[str]:
-        """The table's write folders that its current version does not use."""
-        version = self._current(name)
-        in_use = set(version.folders.values()) if version else set()
-        data = f"{self.root}/{name}/data"
-        return [f"{data}/{write}" for write in self._storage.list(data) if write not in in_use]
-
-    def _publish(self, name: str, rows: DataFrame, *layout: object) -> DataFrame:
-        return self._go_live(name, self._write(name, rows, *layout))
-
-    def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: Sequence[str],
-        kept: dict[str, str],
-        stamp: str | None,
-        buckets: int | None = None,
-    ) -> _Version:
-        previous = self._current(name)
+    def _publish(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], kept: _Version, tokens: dict[str, str]
+    ) -> DataFrame:
         write = f"write=w{uuid.uuid4().hex}"
         folder = f"{self.root}/{name}/data/{write}"
         rows.write.partitionBy(*partition_by).parquet(folder)
@@ -212,38 +264,75 @@ class Warehouse:
                 for child in self._storage.list(f"{folder}/{parent}")
                 if child.startswith(f"{key}=")
             ]
-        folders = {**kept, **dict.fromkeys(partitions, write)}
-        return _Version(previous.number + 1 if previous else 1, rows.schema.jsonValue(), folders, stamp, buckets)
-
-    def _go_live(self, name: str, version: _Version) -> DataFrame:
-        self._storage.create_text(f"{self.root}/{name}/versions/{version.number:08d}.json", json.dumps(asdict(version)))
-        log.info("published version %d of %s", version.number, name)
-        return self._scan(name, version)
-
-    def _scan(self, name: str, version: _Version, within: tuple[str, ...] = ("",)) -> DataFrame:
+        written = dict.fromkeys(partitions, write)
+        kept = kept.keeping(lambda each: each not in written, schema=rows.schema.jsonValue())
+        return self._add_version(
+            name, dataclasses.replace(kept, folders=kept.folders | written, lineage=kept.lineage | tokens)
+        )
+
+    def _add_version(self, name: str, version: _Version) -> DataFrame:
+        number = next(self._newest_first(name), _Version()).number + 1
+        version = dataclasses.replace(version, number=number, release=self._release)
+        self._storage.create_text(f"{self.root}/{name}/versions/{number:08d}.json", json.dumps(asdict(version)))
+        if self._release:
+            self._drafted.add(name)
+        log.info("wrote version %d of %s", number, name)
+        return self._shown(name, version)
+
+    def _scan(self, name: str, version: _Version) -> DataFrame:
+        if version.schema is None:
+            raise FileNotFoundError(f"no table {name} has been published in {self.root}")
         data = f"{self.root}/{name}/data"
         schema = StructType.fromJson(version.schema)
-        folders = [f"{data}/{write}/{part}" for part, write in version.folders.items() if part.startswith(within)]
+        folders = [f"{data}/{write}/{partition}" for partition, write in version.folders.items()]
         scan = self.spark.read.schema(schema).option("basePath", data).parquet(*folders)
-        return scan.selectExpr(*[f"`{column}`" for column in schema.names if column != _BUCKET])
+        return scan.selectExpr(*[f"`{column}`" for column in schema.names])
+
+    def _shown(self, name: str, version: _Version) -> DataFrame:
+        stored = self._scan(name, version)
+        return self.spark.sql(version.view, stored=stored) if version.view else stored
 
-    def _current(self, name: str) -> _Version | None:
+    def _current(self, name: str) -> _Version:
+        return next((version for version in self._newest_first(name) if self._is_live(name, version)), _Version())
+
+    def _newest_first(self, name: str) -> Iterator[_Version]:
         folder = f"{self.root}/{name}/versions"
-        files = [file for file in self._storage.list(folder) if file.endswith(".json")]
-        return _Version(**json.loads(self._storage.read_text(f"{folder}/{files[-1]}"))) if files else None
+        for file in reversed(self._storage.list(folder)):
+            if file.endswith(".json"):
+                yield _Version(**json.loads(self._storage.read_text(f"{folder}/{file}")))
 
+    def _is_live(self, name: str, version: _Version) -> bool:
+        if version.release in (None, self._release):
+            return version.release is None or name in self._drafted
+        file = self._release_file(version.release)
+        return self._storage.exists(file) and name in json.loads(self._storage.read_text(file))
 
-def _bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.hash(*keys), F.lit(buckets))
+    def _release_file(self, release: str) -> str:
+        return f"{self.root}/releases/{release}.json"
 
 
-def _folder_of(partition_by: Sequence[str], values: object) -> str:
+def partition_name(partition_by: Sequence[str], values: object) -> str:
+    """The folder of the partition with one value, or with a tuple of them, in the first of ``partition_by``."""
     leading = values if isinstance(values, tuple) else (values,)
     return "".join(f"{key}={value}/" for key, value in zip(partition_by, leading))
 
 
+def partition_columns(partition: str) -> dict[str, str]:
+    """The value of each partition column, as the partition's folder spells it."""
+    return dict(level.split("=", 1) for level in partition.split("/")[:-1])
+
+
+def in_partitions(partitions: Iterable[str]) -> Column:
+    """Whether a row is in one of the named partitions, as a filter by which a scan skips the others."""
+    columns = list(map(partition_columns, partitions))
+    if not all(columns) or not columns:
+        return F.lit(bool(columns))
+    spelled = F.concat_ws("/", *[F.col(name).cast("string") for name in columns[0]])
+    return spelled.isin(["/".join(each.values()) for each in columns])
+
+
 def partition_values(rows: DataFrame, partition: str) -> list:
-    """The distinct values of a calendar partition column, which are as few as its months or years."""
+    """The distinct values of a calendar partition column, which are as few as its days, months or years."""
     return [row[0] for row in rows.select(partition).distinct().collect()]
 
 

@@ -26,6 +26,11 @@ class Storage:
         """The bytes in a file, or in all files below a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()
 
+    def usage(self, folder: str) -> tuple[int, int]:
+        """The data files below a folder that Spark has written, and their bytes."""
+        summary = self._files.getContentSummary(self._path(folder))
+        return summary.getFileCount() - self.exists(f"{folder}/_SUCCESS"), summary.getLength()
+
     def list(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):

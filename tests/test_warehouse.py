@@ -1,6 +1,6 @@
 """Publishing tables whole or not at all."""
 
-from functools import partial
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,10 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallybarn.operators.lineage import CHECKPOINT_SETTING, discard, materialize, scratch_dir
-from tallybarn.operators.merge import upsert
-from tallybarn.sources.warehouse import Warehouse
+from tallybarn.sources.warehouse import Warehouse, in_partitions
 from tallybarn.storage import Storage
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 @pytest.fixture
@@ -58,26 +57,56 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, warehouse):
         warehouse.read("never_published")
 
 
-UPSERT = partial(upsert, keys=["key"])
-
-
-def test_a_small_batch_reads_and_rewrites_only_its_bucket(spark, warehouse):
-    before = warehouse.merge_by_key("keyed", spark.range(500).selectExpr("id AS key", "0 AS n"), UPSERT, ["key"], 16)
-    batch = spark.sql("SELECT 7L AS key, 1 AS n")
-    assert len(warehouse.read_keys("keyed", batch, ["key"]).inputFiles()) == 1
-    after = warehouse.merge_by_key("keyed", batch, UPSERT, ["key"], buckets=3)
-    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 15
-    assert rows_of(after) == [(key, int(key == 7)) for key in range(500)]
-
-
-def test_a_merge_rewrites_only_the_partitions_that_a_row_leaves_or_enters(spark, warehouse):
-    merge = partial(warehouse.merge_by_key, combine=UPSERT, keys=["key"], buckets=1, partition_by=["year"])
-    before = merge("years", table(spark, "(1, 'stays', 'old'), (2, 'moves', 'old')"))
-    after = merge("years", table(spark, "(3, 'moves', 'new')"))
-    assert rows_of(after) == [(1, "stays", "old"), (3, "moves", "new")]
-    assert [file for file in before.inputFiles() if "year=1" in file] == [
-        file for file in after.inputFiles() if "year=1" in file
-    ]
+def test_tables_go_live_together_or_not_at_all_and_a_restart_takes_over_what_was_written(spark, warehouse):
+    def counts():
+        return [each.count() for each in Warehouse(spark, warehouse.root).read_together("ledger", "statement")]
+
+    for name in ("ledger", "statement"):
+        warehouse.replace(name, spark.range(1))
+    with pytest.raises(ZeroDivisionError), warehouse.together():
+        written = warehouse.replace("ledger", spark.range(2), stamp="new")
+        assert (warehouse.read("ledger").count(), counts()) == (2, [1, 1])
+        warehouse.replace("statement", spark.range(2 // 0))
+    assert counts() == [1, 1] and warehouse.superseded("ledger") == []
+
+    with warehouse.together():
+        assert warehouse.resume("ledger", "other") is None
+        assert warehouse.resume("ledger", "new").inputFiles() == written.inputFiles()
+        with warehouse.together():
+            warehouse.replace("statement", spark.range(2))
+        assert counts() == [1, 1]
+    assert counts() == [2, 2]
+
+    with warehouse.together():
+        for name in ("ledger", "statement"):
+            warehouse.replace(name, spark.range(3))
+        warehouse.hold_back("statement")
+    assert counts() == [3, 2]
+
+
+def test_a_reader_sees_no_half_of_a_release_that_goes_live_while_it_reads(spark, warehouse, monkeypatch):
+    reader, release = Warehouse(spark, warehouse.root), ExitStack()
+    for size in (1, 2):
+        for name in ("ledger", "statement"):
+            warehouse.replace(name, spark.range(size))
+        release.enter_context(warehouse.together())
+    monkeypatch.setattr(reader, "_current", lambda name, find=reader._current: (find(name), release.close())[0])
+    assert [each.count() for each in reader.read_together("ledger", "statement")] == [2, 2]
+
+
+def test_only_partitions_with_another_source_are_built_and_those_without_one_go(spark, warehouse):
+    def refresh(sources):
+        def build(years):
+            built.append(years)
+            return rows.where(rows.year.isin(years))
+
+        return rows_of(warehouse.refresh_partitions("years", build, ["year"], sources), "year")
+
+    rows, built = table(spark, "(1, 'a', 'x'), (2, 'b', 'x'), (3, 'c', 'x')"), []
+    assert refresh({1: "a", 2: "a", 3: "a", 4: "gives no rows"}) == [(1,), (2,), (3,)]
+    assert refresh({1: "a", 2: "b", 4: "gives no rows"}) == refresh({1: "a", 2: "b"}) == [(1,), (2,)]
+    assert built == [[1, 2, 3, 4], [2]]
+    assert "PartitionFilters: [(concat_ws" in plan_of(warehouse.read("years").where(in_partitions(["year=1/"])))
 
 
 def test_findings_are_stored_whole_and_logged_in_part(spark, warehouse, caplog):
