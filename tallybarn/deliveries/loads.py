@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tallybarn.functions.dates import utc_date
 from tallybarn.functions.money import MONEY, MONEY_TOTAL, total
 from tallybarn.functions.text import blank_to_null
-from tallybarn.operators.dedupe import keep_first, keep_last
+from tallybarn.operators.dedupe import keep_last
 from tallybarn.operators.joins import lookup
-from tallybarn.operators.merge import stack
-from tallybarn.sources.sheets import cell_under, csv_lines
+from tallybarn.sources.sheets import cell_under
 
 # Among the lines of one load, the current one is the last in this order.
 EXPORT_ORDER = ("landed_at", "file_name", "line_no")
@@ -20,12 +19,7 @@ _LOAD_TIME_SHAPE = r"(?i)\A\d{1,2}/\d{1,2}/(?!0000)\d{4} (0?[1-9]|1[0-2]):[0-5]?
 _LOAD_TIME_FORMAT = "M/d/yyyy h:m a"
 
 
-def distinct_files(exports: DataFrame) -> DataFrame:
-    """Each export once, as it first landed."""
-    return keep_first(exports, ["file_name"], ["landed_at"])
-
-
-def typed_loads(exports: DataFrame) -> DataFrame:
+def typed_loads(lines: DataFrame) -> DataFrame:
     """One row per line of the exports, with the file's ``landed_at``. Unreadable cells are null.
 
     This is a plain projection, so it serves batches and streams alike.
@@ -34,7 +28,7 @@ def typed_loads(exports: DataFrame) -> DataFrame:
     def cell(name: str) -> Column:
         return blank_to_null(cell_under(name))
 
-    return csv_lines(exports).select(
+    return lines.select(
         "file_name",
         "line_no",
         cell("load_id").try_cast("bigint").alias("load_id"),
@@ -70,15 +64,6 @@ def rows_per_file(exports: DataFrame, loads: DataFrame) -> DataFrame:
     return lookup(landings, loads.groupBy("file_name").agg(F.count("*").alias("loads")), ["file_name"]).fillna(0)
 
 
-def current_loads(*parts: DataFrame) -> DataFrame:
-    """Each load as its last export has it, with the summed ``sightings`` of all its rows."""
-    loads = stack(parts)
-    others = [name for name in loads.columns if name not in ("load_id", "sightings", *EXPORT_ORDER)]
-    last = F.max_by(F.struct(*EXPORT_ORDER[1:], "landed_at", *others), F.struct(*EXPORT_ORDER))
-    per_load = loads.groupBy("load_id").agg(last.alias("last"), F.sum("sightings").alias("sightings"))
-    return per_load.select("load_id", "last.*", "sightings")
-
-
 def crop_totals(loads: DataFrame) -> DataFrame:
     """Loads, amount and amount-weighted moisture per crop year, owner, crop and unit.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybarn.deliveries import loads
-from tallybarn.sources.tables import read_table
+from tallybarn.sources.tables import landed_exports
 from tallybarn.sources.warehouse import Warehouse
 
 
@@ -15,15 +15,15 @@ def delivery_loads_ingest(spark: SparkSession, source_dir: str, output_dir: str
     A rerun replaces the months it has files for and keeps the others. The rows of each file are logged.
     """
     warehouse = Warehouse(spark, output_dir)
-    exports = read_table(spark, source_dir, "load_exports")
-    snapshots = loads.monthly_snapshots(loads.typed_loads(loads.distinct_files(exports)))
-    landed = loads.monthly_snapshots(exports).select("snapshot_month")
-    published = warehouse.replace_snapshots("delivery_loads", snapshots, landed)
-    warehouse.replace("log/delivery_files", loads.rows_per_file(exports, published))
+    landings, lines = landed_exports(spark, source_dir)
+    snapshots = loads.monthly_snapshots(loads.typed_loads(lines))
+    landed = loads.monthly_snapshots(landings).select("snapshot_month")
+    with warehouse.together():
+        published = warehouse.replace_snapshots("delivery_loads", snapshots, landed)
+        warehouse.replace("log/delivery_files", loads.rows_per_file(landings, published))
     return published
 
 
 def delivery_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total delivered grain by crop year, owner, crop and unit, counting a re-exported load once, as corrected."""
-    exports = read_table(spark, source_dir, "load_exports")
-    return loads.crop_totals(loads.typed_loads(loads.distinct_files(exports)))
+    return loads.crop_totals(loads.typed_loads(landed_exports(spark, source_dir).lines))

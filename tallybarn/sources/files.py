@@ -123,22 +123,37 @@ def _file_name() -> Column:
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV files whole, one row each, with the time that they landed."""
-    return _as_exports(spark.read.text(folder, wholetext=True, **_CSV_FILES))
+    """CSV files of up to 2 GB whole, one row each, with the time that they landed."""
+    files = spark.read.text(folder, wholetext=True, **_CSV_FILES)
+    return files.select(_file_name(), _landed_at(), F.col("value").alias("body"))
 
 
-def follow_exports(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """:func:`read_exports` as a stream. A file may arrive however late."""
+def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of CSV files of any size, as ``text``, with their file and the byte at which their split starts."""
+    return _as_export_lines(spark.read.text(folder, lineSep="\n", **_CSV_FILES))
+
+
+def follow_export_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """:func:`read_export_lines` as a stream. A file may arrive however late."""
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_exports(reader.text(folder, wholetext=True, **_CSV_FILES))
+    return _as_export_lines(reader.text(folder, lineSep="\n", **_CSV_FILES))
 
 
-def _as_exports(files: DataFrame) -> DataFrame:
+def _landed_at() -> Column:
     stated = F.timestamp_micros(_folder_value("landed_at").cast("bigint"))
-    landed_at = F.coalesce(stated, "_metadata.file_modification_time")
-    return files.select(_file_name(), landed_at.alias("landed_at"), F.col("value").alias("body"))
+    return F.coalesce(stated, "_metadata.file_modification_time").alias("landed_at")
+
+
+def _as_export_lines(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        "_metadata.file_path",
+        _file_name(),
+        _landed_at(),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.regexp_replace("value", r"\r\z", "").alias("text"),
+    )
 
 
 def read_csv_cells(spark: SparkSession, folder: str, width: int = 64) -> DataFrame:

@@ -32,14 +32,22 @@ def csv_lines(files: DataFrame, keep_spaces: bool = False) -> DataFrame:
     """
     others = [name for name in files.columns if name != "body"]
     lines = F.split(F.substr("body", F.instr("body", "\n")), r"\r?\n")
-    first_line = F.regexp_extract("body", r"\A\ufeff?([^\r\n]*)", 1)
     split = (
         files.where(F.col("body").contains("\n"))
-        .withColumn("header", _csv_cells(first_line, keep_spaces))
-        .select(*others, "header", F.posexplode(F.array_remove(lines, "")).alias("line_no", "cells"))
-        .withColumns({"line_no": F.col("line_no") + 1, "cells": _csv_cells(F.col("cells"), keep_spaces)})
+        .withColumn("header", header_cells("body", keep_spaces))
+        .select(*others, "header", F.posexplode(F.array_remove(lines, "")).alias("line_no", "text"))
     )
-    return compute_once(split, ["cells"])
+    return with_cells(split.withColumn("line_no", F.col("line_no") + 1), keep_spaces)
+
+
+def header_cells(text: str, keep_spaces: bool = False) -> Column:
+    """The cells of the first line in column ``text``."""
+    return _csv_cells(F.regexp_extract(text, r"\A\ufeff?([^\r\n]*)", 1), keep_spaces)
+
+
+def with_cells(lines: DataFrame, keep_spaces: bool = False) -> DataFrame:
+    """Replace each line's ``text`` by its ``cells``."""
+    return compute_once(lines.withColumn("cells", _csv_cells(F.col("text"), keep_spaces)).drop("text"), ["cells"])
 
 
 def _csv_cells(line: Column, keep_spaces: bool) -> Column:

@@ -7,15 +7,18 @@ the raw responses in ``master_responses`` and ``timesheet_pulls``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallybarn.operators.concurrency import concurrently
 from tallybarn.operators.merge import stack
 from tallybarn.operators.schema import require_columns
-from tallybarn.sources.files import read_files, read_pages, read_time_responses
+from tallybarn.sources.exports import Exports, number_lines, split_bodies
+from tallybarn.sources.files import read_export_lines, read_files, read_pages, read_time_responses
 from tallybarn.sources.responses import damaged_time_responses, master_pages, supplement_pages
 from tallybarn.sources.schemas import TABLES
 from tallybarn.storage import Storage
@@ -71,6 +74,14 @@ def damaged_pulls(spark: SparkSession, source_dir: str) -> DataFrame | None:
     return None if path.endswith(".parquet") else damaged_time_responses(read_time_responses(spark, path))
 
 
+def landed_exports(spark: SparkSession, source_dir: str) -> Exports:
+    """The grain-load exports as lines. Raw files are read in splits, so they can have any size."""
+    path = _locate(spark, source_dir, "load_exports")
+    if path.endswith(".parquet"):
+        return split_bodies(read_table(spark, source_dir, "load_exports"))
+    return number_lines(read_export_lines(spark, path), spark)
+
+
 def _spread(rows: DataFrame, path: str, key: str) -> DataFrame:
     """Deal a table's rows out to the cores if it is too small for its scan to occupy them.
 
@@ -112,3 +123,8 @@ def fingerprint(spark: SparkSession, source_dir: str, names: Iterable[str]) -> s
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     listing = files.load([path for name in names for path in _inputs(spark, source_dir, name)])
     return str(listing.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0])
+
+
+def fingerprints(spark: SparkSession, source_dir: str, names: Sequence[str]) -> dict[str, str]:
+    """The :func:`fingerprint` of each table on its own."""
+    return dict(zip(names, concurrently(spark, *[partial(fingerprint, spark, source_dir, [name]) for name in names])))

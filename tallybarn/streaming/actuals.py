@@ -30,7 +30,7 @@ def stream_monthly_actuals(
     """
     books, warehouse = Books(spark, source_dir, settings), Warehouse(spark, output_dir)
 
-    def apply(changed: DataFrame) -> None:
+    def apply(changed: DataFrame, _: int) -> None:
         # There are only as many totals as locations, accounts and months, so a file per year is enough.
         by_year = changed.repartition("fiscal_year")
         warehouse.merge("current_actuals", by_year, partial(upsert, keys=ACTUALS_KEY), "fiscal_year")

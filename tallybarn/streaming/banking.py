@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybarn.banking.activity import cash_candidates, cash_postings
-from tallybarn.operators.dedupe import keep_first
 from tallybarn.operators.joins import lookup
 from tallybarn.operators.lineage import materialize
-from tallybarn.operators.merge import stack, upsert
+from tallybarn.operators.merge import stack
 from tallybarn.plans.books import Books
+from tallybarn.sources.keyed import KeyedTable
 from tallybarn.sources.tables import stream_table
 from tallybarn.sources.warehouse import Warehouse
 from tallybarn.streaming.runner import apply_batches
@@ -21,43 +19,34 @@ MATCH_KEY = ("txn_id", "entity")
 
 
 def stream_bank_matching(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
-    buckets: int = 4,
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Match bank postings to their purchases and deposits as both arrive, whichever comes first.
 
     A stream-to-stream outer join would need a watermark and could not take back a match. Instead both
-    sides are stored: each transaction's best line so far, and every posting, matched or not. A batch
-    matches its own postings, and again the stored ones that its documents concern, reading only the hash
-    ``buckets`` of its transactions.
+    sides are stored: per transaction the first line of the copy that landed first, and every posting, matched
+    or not. A batch appends the matches of its own postings, and of the stored ones that its documents concern.
     """
     warehouse = Warehouse(spark, output_dir)
-    year = F.year("txn_date")
-    ledger = stream_table(spark, source_dir, "ledger_postings", files_per_batch)
-    documents = stream_table(spark, source_dir, "txn_documents", files_per_batch)
-    postings = cash_postings(ledger, Books(spark, source_dir).chart).withColumn("txn_year", year)
-    lines = cash_candidates(documents).withColumn("txn_year", year).drop("txn_date")
+    postings = cash_postings(
+        stream_table(spark, source_dir, "ledger_postings", files_per_batch), Books(spark, source_dir).chart
+    )
+    lines = cash_candidates(stream_table(spark, source_dir, "txn_documents", files_per_batch)).drop("txn_date")
+    candidates = KeyedTable(
+        warehouse, "bank_candidates", MATCH_KEY, ["doc_seq", "line_pos"], lowest_wins=True, found_by=MATCH_KEY
+    )
+    matches = KeyedTable(warehouse, "bank_matches", [*MATCH_KEY, "row_id"], ["batch_no"], found_by=MATCH_KEY)
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, number: int) -> None:
         batch = materialize(batch, spark)
         pending = batch.where("row_id IS NOT NULL").select(*postings.columns)
-        offered = materialize(_best_lines(batch.where("row_id IS NULL").select(*lines.columns)))
-        merge = partial(warehouse.merge_by_key, keys=MATCH_KEY, buckets=buckets, partition_by=["txn_year"])
-        merge("bank_candidates", offered, _best_lines)
-        if warehouse.exists("bank_matches"):
-            concerned = warehouse.read_keys("bank_matches", offered, MATCH_KEY)
-            pending = materialize(pending.unionByName(concerned.select(*postings.columns)))
-        best = warehouse.read_keys("bank_candidates", pending, MATCH_KEY).drop("txn_year", "line_pos")
-        merge("bank_matches", lookup(pending, best, MATCH_KEY), partial(upsert, keys=["row_id"]))
-
-    return apply_batches(stack([postings, lines]), apply, warehouse, "bank_matches").select(
+        offered = batch.where("row_id IS NULL").select(*lines.columns)
+        candidates.append(offered, number)
+        if warehouse.exists(matches.name):
+            pending = materialize(pending.unionByName(matches.read_keys(offered).select(*postings.columns)))
+        matched = lookup(pending, candidates.read_keys(pending).drop("line_pos"), MATCH_KEY, spread="row_id")
+        matches.append(matched.withColumn("batch_no", F.lit(number).cast("long")), number)
+
+    return apply_batches(stack([postings, lines]), apply, warehouse, matches.name).select(
         "row_id", "txn_id", "txn_date", "acc_id", "amount", "doc_seq", "activity_acc_id"
     )
-
-
-def _best_lines(*candidates: DataFrame) -> DataFrame:
-    """Per transaction, the first line of the copy that landed first."""
-    return keep_first(stack(candidates), MATCH_KEY, ["doc_seq", "line_pos"])

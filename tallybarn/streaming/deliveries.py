@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybarn.deliveries.loads import current_loads, typed_loads
+from tallybarn.deliveries.loads import EXPORT_ORDER, typed_loads
+from tallybarn.operators.joins import lookup
 from tallybarn.operators.lineage import materialize
-from tallybarn.operators.schema import empty_table
-from tallybarn.sources.files import follow_exports
+from tallybarn.sources.exports import number_lines
+from tallybarn.sources.files import follow_export_lines
+from tallybarn.sources.keyed import KeyedTable
+from tallybarn.sources.sheets import csv_lines
 from tallybarn.sources.tables import stream_table
 from tallybarn.sources.warehouse import Warehouse
-from tallybarn.streaming.runner import catch_up
+from tallybarn.streaming.runner import apply_batches, catch_up
 
 
 def stream_delivery_loads(
@@ -23,38 +26,38 @@ def stream_delivery_loads(
     """
     warehouse = Warehouse(spark, output_dir)
     exports = stream_table(spark, source_dir, "load_exports", files_per_batch).dropDuplicates(["file_name"])
-    loads = typed_loads(exports).drop("landed_at")
+    loads = typed_loads(csv_lines(exports)).drop("landed_at")
     table = f"{warehouse.root}/streamed_loads"
     catch_up(loads.writeStream.format("parquet").option("path", table), warehouse, "streamed_loads")
     return spark.read.schema(loads.schema).parquet(table)
 
 
 def watch_load_exports(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
-    buckets: int = 4,
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Watch the CSV files in ``load_exports``, and keep each grain load in its latest corrected form.
 
     An export counts once however often it lands, and an older one never replaces a newer. Lines without a load
-    id are set aside. Sightings are added up, so the table is stamped with the last batch in it, and a batch that
-    comes again after a stop is skipped. A batch rewrites only the ``buckets`` of its loads.
+    id are set aside. A batch is appended, so it costs its own size, and one that comes again after a stop is
+    skipped. A file of any size is read by as many tasks as it has splits.
     """
-    warehouse, table = Warehouse(spark, output_dir), "current_loads"
-    exports = follow_exports(spark, f"{source_dir}/load_exports", files_per_batch).dropDuplicates(["file_name"])
+    warehouse = Warehouse(spark, output_dir)
+    current = KeyedTable(warehouse, "current_loads", ["load_id"], EXPORT_ORDER, summed=["sightings"])
+    seen = KeyedTable(warehouse, "log/watched_exports", ["file_name"], ["landed_at"], True, found_by=["file_name"])
 
     def apply(batch: DataFrame, number: int) -> None:
-        lines = materialize(typed_loads(batch), spark)
-        if warehouse.exists(table) and int(warehouse.stamp(table)) >= number:
+        if current.holds(number):
             return
-        nameless = lines.where("load_id IS NULL").withColumn("batch", F.lit(number))
+        landings, lines = number_lines(batch, spark)
+        if warehouse.exists(seen.name):
+            lines = lookup(lines, materialize(seen.read_keys(landings)), ["file_name"], "left_anti")
+        loads = materialize(typed_loads(lines))
+        nameless = loads.where("load_id IS NULL").withColumn("batch", F.lit(number))
+        place = ("load_id", "file_name", "line_no", "landed_at")
+        named = loads.where("load_id IS NOT NULL").selectExpr(*place, *loads.drop(*place).columns, "1L AS sightings")
+        seen.append(landings, number)
         warehouse.replace_partitions("findings/lines_without_load_id", nameless, ["batch"])
-        loads = current_loads(lines.where("load_id IS NOT NULL").withColumn("sightings", F.lit(1)))
-        warehouse.merge_by_key(table, loads, current_loads, ["load_id"], buckets, stamp=str(number))
+        current.append(named, number)
 
-    catch_up(exports.writeStream.foreachBatch(apply), warehouse, table)
-    if not warehouse.exists(table):
-        apply(empty_table(spark, exports.schema), -1)
-    return warehouse.read(table)
+    text = follow_export_lines(spark, f"{source_dir}/load_exports", files_per_batch)
+    return apply_batches(text, apply, warehouse, current.name)

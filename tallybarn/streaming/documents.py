@@ -2,39 +2,25 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallybarn.accounting.documents import COPY_ORDER, DOCUMENT_KEY, real_line_count, real_line_total
 from tallybarn.functions.dates import instant
-from tallybarn.operators.dedupe import keep_last
-from tallybarn.operators.merge import upsert
+from tallybarn.sources.keyed import KeyedTable
 from tallybarn.sources.tables import stream_table
 from tallybarn.sources.warehouse import Warehouse
 from tallybarn.streaming.runner import apply_batches
 
 
 def stream_document_upsert(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
-    buckets: int = 4,
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep a table of current documents while repeated, edited and stale copies arrive out of order.
 
-    A batch reads only the hash ``buckets`` of its documents, and there rewrites only the years that they are
-    dated in, or were before an edit.
+    A batch is appended without reading the stored table, and the newest copy wins on reading.
     """
     warehouse = Warehouse(spark, output_dir)
-    newer_wins = partial(upsert, keys=DOCUMENT_KEY, order=COPY_ORDER)
-
-    def apply(batch: DataFrame) -> None:
-        newest = keep_last(batch, DOCUMENT_KEY, COPY_ORDER)
-        warehouse.merge_by_key("current_documents", newest, newer_wins, DOCUMENT_KEY, buckets, ["txn_year"])
-
+    current = KeyedTable(warehouse, "current_documents", DOCUMENT_KEY, COPY_ORDER)
     copies = stream_table(spark, source_dir, "txn_documents", files_per_batch).select(
         *DOCUMENT_KEY,
         "doc_seq",
@@ -43,6 +29,5 @@ def stream_document_upsert(
         "total_amt",
         real_line_count().alias("line_count"),
         real_line_total().alias("line_total"),
-        F.year("txn_date").alias("txn_year"),
     )
-    return apply_batches(copies, apply, warehouse, "current_documents").drop("txn_year")
+    return apply_batches(copies, current.append, warehouse, current.name)

@@ -21,10 +21,20 @@ def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
         query.stop()
 
 
-def apply_batches(stream: DataFrame, apply: Callable[[DataFrame], None], warehouse: Warehouse, table: str) -> DataFrame:
-    """Pass each batch's new or changed rows to ``apply``, which maintains ``table``; return that table."""
-    catch_up(stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)), warehouse, table)
+def apply_batches(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], warehouse: Warehouse, table: str
+) -> DataFrame:
+    """Pass each batch's new or changed rows and its number to ``apply``, which maintains ``table``; return that.
+
+    All that a batch publishes goes live together.
+    """
+
+    def apply_whole(batch: DataFrame, number: int) -> None:
+        with warehouse.together():
+            apply(batch, number)
+
+    catch_up(stream.writeStream.outputMode("update").foreachBatch(apply_whole), warehouse, table)
     if not warehouse.exists(table):
         # No file has landed yet. An empty batch publishes the table, so that readers find it.
-        apply(empty_table(warehouse.spark, stream.schema))
+        apply_whole(empty_table(warehouse.spark, stream.schema), -1)
     return warehouse.read(table)

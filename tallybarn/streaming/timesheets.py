@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybarn.functions.dates import latest_sunday
 from tallybarn.operators.lineage import materialize
 from tallybarn.operators.merge import upsert
 from tallybarn.sources.tables import stream_table
 from tallybarn.sources.warehouse import Warehouse, partition_values
 from tallybarn.streaming.runner import apply_batches
-from tallybarn.workforce.timesheets import PULL_DAYS, SIGHTING_KEY, sightings, weekly_hours
+from tallybarn.workforce.timesheets import SIGHTING_KEY, covered_weeks, sightings, weekly_hours
 
 _MONTH = "week_month"
 
@@ -26,9 +25,9 @@ def stream_timesheet_weeks(
     """
     warehouse = Warehouse(spark, output_dir)
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         fresh = materialize(_with_month(sightings(batch)), spark)
-        months = partition_values(_with_month(_covered_weeks(fresh)), _MONTH)
+        months = partition_values(_with_month(covered_weeks(fresh.select("pulled_on"))), _MONTH)
         in_months = F.col(_MONTH).isin(months)
 
         def replace_months(table: str, rows: DataFrame) -> DataFrame:
@@ -46,10 +45,3 @@ def stream_timesheet_weeks(
 
 def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_MONTH, F.trunc("week_of", "month"))
-
-
-def _covered_weeks(seen: DataFrame) -> DataFrame:
-    """Every week that the sightings' pulls asked for, since a later page may have emptied one of them."""
-    last_day = latest_sunday("pulled_on")
-    mondays = F.sequence(F.date_sub(last_day, PULL_DAYS - 1), last_day, F.expr("INTERVAL 7 DAYS"))
-    return seen.select("pulled_on").distinct().select(F.explode(mondays).alias("week_of"))

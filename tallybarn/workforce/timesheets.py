@@ -30,6 +30,13 @@ def in_pull_window() -> Column:
     return F.datediff(latest_sunday("pulled_on"), "work_date").between(0, PULL_DAYS - 1)
 
 
+def covered_weeks(pulls: DataFrame) -> DataFrame:
+    """Each row once for every ``week_of`` that its pull asked for, whether or not it had entries there."""
+    last_day = latest_sunday("pulled_on")
+    mondays = F.sequence(F.date_sub(last_day, PULL_DAYS - 1), last_day, F.expr("INTERVAL 7 DAYS"))
+    return pulls.withColumn("week_of", F.explode(mondays))
+
+
 def stray_rows(pulls: DataFrame) -> DataFrame:
     """Rows outside their pull's days. Merging one would replace a whole week by that single entry."""
     return pulls.where(~in_pull_window())

@@ -6,6 +6,7 @@ import random
 from datetime import datetime
 
 from tallybarn.plans import deliveries
+from tallybarn.sources.files import read_export_lines
 from tallybarn.sources.sheets import csv_lines
 from tallybarn.sources.warehouse import Warehouse
 from tests.support import day, export, landing, money, rows_of
@@ -56,3 +57,22 @@ def test_a_load_counts_once_as_last_exported(spark, tmp_path):
     ]
     totals = deliveries.delivery_totals(spark, landing(tmp_path, load_exports=exports))
     assert rows_of(totals, "crop", "loads", "amount", "mean_moisture") == [("Oats", 4, 37, 18.0)]
+
+
+def test_an_export_that_many_tasks_read_gets_the_line_numbers_of_one_read_whole(spark, tmp_path, configure):
+    lines = "".join(f'{n},"Oats, lot {n}"' + ("\r\n", "\n\n", "\n\r\n")[n % 3] for n in range(400))
+    bodies = {
+        "long.csv": f"\ufeffload_id,crop\r\n{lines}400,{'x' * 3000}\n401,Rye",
+        "headless.csv": "\nload_id\n1\n",
+        "header only.csv": "load_id,crop",
+    }
+    for moment, landed in ((1000, bodies), (2000, {"long.csv": "load_id\n9\n"})):
+        (folder := tmp_path / "raw" / "load_exports" / f"landed_at={moment}").mkdir(parents=True)
+        for name, body in landed.items():
+            (folder / name).write_bytes(body.encode())
+    whole = landing(tmp_path, load_exports=[export(name, "1970-01-01", body) for name, body in bodies.items()])
+    expected = rows_of(deliveries.delivery_loads_ingest(spark, whole))
+
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    assert read_export_lines(spark, str(tmp_path / "raw")).select("split_start").distinct().count() > 8
+    assert len(expected) == 404 and rows_of(deliveries.delivery_loads_ingest(spark, str(tmp_path / "raw"))) == expected
