@@ -17,6 +17,7 @@ from tallybarn.sources.pages import RECORD_ORDER, page_records
 # The field that names a member, for each entity whose history is kept.
 HISTORY_NAME_FIELDS = {"Customer": "DisplayName", "Vendor": "DisplayName", "Item": "Name"}
 _SOURCE = ("tenant", "entity")
+HISTORY_PULL = (*_SOURCE, "pulled_on")
 _MEMBER = (*_SOURCE, "member_id")
 _TRACKED = ("member_name", "active", "income_acc_id")
 
@@ -117,45 +118,8 @@ def current_members(records: DataFrame, id_column: str) -> DataFrame:
     return keep_last(latest, ["tenant", id_column], RECORD_ORDER)
 
 
-def pull_digests(pages: DataFrame) -> DataFrame:
-    """For each pull with a history, a ``digest`` of its page ids, which changes when a page is added."""
-    tracked = pages.where(F.col("entity").isin(*HISTORY_NAME_FIELDS))
-    return tracked.groupBy(*_SOURCE, "pulled_on").agg(F.bit_xor(F.xxhash64("page_id")).alias("digest"))
-
-
-def rewind_history(history: DataFrame, changed_pulls: DataFrame) -> DataFrame:
-    """The history as it stood before the earliest of each tenant and entity's changed pulls."""
-    earliest = materialize(changed_pulls.groupBy(*_SOURCE).agg(F.min("pulled_on").alias("since")))
-    return (
-        lookup(history, earliest, _SOURCE)
-        .where("since IS NULL OR valid_from < since")
-        .withColumn("valid_to", F.expr("if(valid_to >= since, NULL, valid_to)"))
-        .drop("since")
-    )
-
-
-def merge_history(pages: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Versions of customers, vendors and items: longest runs of pulls that hold equal tracked values.
-
-    A version is valid from its first pull up to, not including, ``valid_to``. Given a stored ``history``,
-    only the pulls after its last change are parsed, so merging a pull twice changes nothing.
-    """
-    pages = pages.where(F.col("entity").isin(*HISTORY_NAME_FIELDS))
-    if history is None:
-        return _numbered(_runs(_sightings(pages), pages))
-
-    last_change = F.max(F.greatest("valid_from", "valid_to"))
-    merged_through = materialize(history.groupBy(*_SOURCE).agg(last_change.alias("through")))
-    fresh = lookup(pages, merged_through, _SOURCE).where("through IS NULL OR pulled_on > through")
-    last_pulls = merged_through.withColumnRenamed("through", "pulled_on")
-    still_open = lookup(history.where("valid_to IS NULL"), last_pulls, _SOURCE, "inner")
-    sightings = stack([still_open.drop("version_no", "valid_to"), _sightings(fresh)])
-    runs = _runs(sightings, stack([last_pulls, fresh]))
-    return _numbered(stack([history.where("valid_to IS NOT NULL"), runs]))
-
-
-def _sightings(pages: DataFrame) -> DataFrame:
-    """The tracked values of each member in each pull that holds it."""
+def spans_of_pulls(pages: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Each member's tracked values in each pull of ``pages``, valid from that pull to the next of all ``pulls``."""
     records = stack(
         page_records(pages, entity).select(
             *_SOURCE,
@@ -168,31 +132,54 @@ def _sightings(pages: DataFrame) -> DataFrame:
         for entity, name_field in HISTORY_NAME_FIELDS.items()
     )
     last = keep_last(records.where("member_id IS NOT NULL"), [*_MEMBER, "pulled_on"], RECORD_ORDER[1:])
-    return last.select(*_MEMBER, *_TRACKED, "pulled_on", F.col("pulled_on").alias("valid_from"))
+    calendar = pulls.withColumn("valid_to", F.lead("pulled_on").over(Window.partitionBy(*_SOURCE).orderBy("pulled_on")))
+    return lookup(last, calendar, HISTORY_PULL).selectExpr(*_MEMBER, "pulled_on AS valid_from", "valid_to", *_TRACKED)
 
 
-def _runs(sightings: DataFrame, pulls: DataFrame) -> DataFrame:
-    """Condense sightings into runs. A window holds one member's pulls, so at most one row per day."""
-    calendar = pulls.select(*_SOURCE, "pulled_on").distinct().withColumn(
-        "next_pull", F.lead("pulled_on").over(Window.partitionBy(*_SOURCE).orderBy("pulled_on"))
+def spans_around(history: DataFrame, pulls: DataFrame, changed: DataFrame) -> DataFrame:
+    """What stored versions say about the ``pulls`` that are not among the ``changed``, which may include removed ones.
+
+    A version holds for every pull within it, so the pages of those pulls are not needed. It is merely cut where a
+    stretch of unchanged pulls begins or ends.
+    """
+    flagged = stack([pulls.withColumn("in_force", F.lit(True)), changed.withColumn("is_changed", F.lit(True))])
+    timeline = flagged.groupBy(*HISTORY_PULL).agg(*[F.max(flag).alias(flag) for flag in ("in_force", "is_changed")])
+    later = Window.partitionBy(*_SOURCE).orderBy(F.desc("pulled_on")).rowsBetween(Window.unboundedPreceding, -1)
+    next_pull = F.min(F.when(F.col("in_force"), F.col("pulled_on"))).over(later)
+    stretches = (
+        timeline.withColumns({"stretch": F.count("is_changed").over(later), "next_pull": next_pull})
+        .where("is_changed IS NULL")
+        .groupBy(*_SOURCE, "stretch")
+        .agg(
+            F.min("pulled_on").alias("first_pull"),
+            F.max("pulled_on").alias("last_pull"),
+            F.max_by("next_pull", "pulled_on").alias("next_pull"),
+        )
     )
-    in_order = Window.partitionBy(*_MEMBER).orderBy("pulled_on")
-    seen = F.struct(F.col("pulled_on").alias("pull"), *_TRACKED)
-    expected_next = F.struct(F.col("next_pull").alias("pull"), *_TRACKED)
     return (
-        lookup(sightings, calendar, [*_SOURCE, "pulled_on"], "inner")
-        .withColumns(
-            {
-                "starts": ~F.lag(expected_next).over(in_order).eqNullSafe(seen),
-                "ends": ~F.lead(seen).over(in_order).eqNullSafe(expected_next),
-            }
+        lookup(history, materialize(stretches), _SOURCE, "inner")
+        .where("valid_from <= last_pull AND (valid_to IS NULL OR valid_to > first_pull)")
+        .selectExpr(
+            *_MEMBER,
+            "greatest(valid_from, first_pull) AS valid_from",
+            "IF(valid_to <= last_pull, valid_to, next_pull) AS valid_to",
+            *_TRACKED,
         )
-        .withColumn("valid_from", F.max(F.when(F.col("starts"), F.col("valid_from"))).over(in_order))
-        .where("ends")
-        .select(*_MEMBER, "valid_from", F.col("next_pull").alias("valid_to"), *_TRACKED)
     )
 
 
-def _numbered(runs: DataFrame) -> DataFrame:
-    version_no = F.row_number().over(Window.partitionBy(*_MEMBER).orderBy("valid_from"))
-    return runs.select(*_MEMBER, version_no.alias("version_no"), "valid_from", "valid_to", *_TRACKED)
+def versions(spans: DataFrame) -> DataFrame:
+    """Join up each member's adjoining spans of equal tracked values into numbered versions.
+
+    A version is valid from its first pull up to, not including, ``valid_to``. A window holds one member's spans, so
+    at most one row per day.
+    """
+    in_order = Window.partitionBy(*_MEMBER).orderBy("valid_from")
+    left_off, taken_up = (F.struct(F.col(end).alias("pull"), *_TRACKED) for end in ("valid_to", "valid_from"))
+    return (
+        spans.withColumn("starts", ~F.lag(left_off).over(in_order).eqNullSafe(taken_up))
+        .withColumn("version_no", F.count_if("starts").over(in_order).cast("int"))
+        .groupBy(*_MEMBER, "version_no", *_TRACKED)
+        .agg(F.min("valid_from").alias("valid_from"), F.max_by("valid_to", "valid_from").alias("valid_to"))
+        .select(*_MEMBER, "version_no", "valid_from", "valid_to", *_TRACKED)
+    )

@@ -9,9 +9,8 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybarn.accounting.masters import merge_history, pull_digests, rewind_history
-from tallybarn.operators.joins import lookup
 from tallybarn.plans.load import Load
+from tallybarn.plans.merges import merge_history
 from tallybarn.settings import DEFAULTS, Settings
 from tallybarn.sources.tables import read_table
 from tallybarn.sources.warehouse import Warehouse
@@ -28,7 +27,7 @@ def accounting_ingest_run(
     """Refresh all accounting tables, and return their rows and Canadian-dollar totals per tenant.
 
     The as-of day's exchange rate is chosen and stored first, then come the dimensions, then facts and
-    ledgers. What a tenant lacks is reported and skipped. Every table is published atomically, so the run
+    ledgers. What a tenant lacks is reported and skipped. All tables go live together at the end, so the run
     can be stopped anywhere and started again.
 
     Args:
@@ -38,6 +37,11 @@ def accounting_ingest_run(
     if only not in (None, "profit_loss", "payables"):
         raise ValueError(f"unknown part {only!r}")
     load = Load(spark, source_dir, output_dir, settings)
+    with load.warehouse.together():
+        return _ingest(load, light, only)
+
+
+def _ingest(load: Load, light: bool, only: str | None) -> DataFrame:
     load.adopt_spot_rate()
     if only == "profit_loss":
         return load.log_rows({"silver_profit_loss": load.ledger("PL", light)})
@@ -115,20 +119,14 @@ def dim_vendor(spark: SparkSession, source_dir: str, output_dir: str | None = No
     return Load(spark, source_dir, output_dir).vendors()
 
 
-def dimension_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def dimension_history(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Merge new pulls of customers, vendors and items into their history of versions with validity ranges.
 
-    The merged pages are recorded. When a pull gains a page or lands late, the history is rebuilt from that pull
-    on. The record is written last, so a stop before it only repeats the work.
+    A pull that lands late, gains a page or is corrected is spliced in at its place, and no other is parsed again.
     """
-    warehouse, pages = Warehouse(spark, output_dir), read_table(spark, source_dir, "entity_pages")
-    landed, stored = pull_digests(pages), None
-    if warehouse.exists("log/history_pulls"):
-        changed = lookup(landed, warehouse.read("log/history_pulls"), landed.columns, "left_anti")
-        stored = rewind_history(warehouse.read("dimension_history"), changed)
-    history = warehouse.replace("dimension_history", merge_history(pages, stored))
-    warehouse.replace("log/history_pulls", landed)
-    return history
+    return merge_history(Warehouse(spark, output_dir), read_table(spark, source_dir, "entity_pages"), settings)
 
 
 def fact_sales_lines(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,24 +4,20 @@ from __future__ import annotations
 
 import calendar
 import logging
-from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallybarn.operators.concurrency import concurrently
-from tallybarn.operators.joins import lookup
-from tallybarn.operators.lineage import materialize
-from tallybarn.operators.merge import replace_groups, upsert
 from tallybarn.operators.schema import empty_table
 from tallybarn.plans.books import Books
+from tallybarn.plans.merges import WEEK_MONTH, merge_timesheets, upsert_pages
 from tallybarn.settings import DEFAULTS, Settings
 from tallybarn.sources.pages import RECORD_ORDER
 from tallybarn.sources.schemas import TABLES
 from tallybarn.sources.tables import damaged_pulls, read_table
 from tallybarn.sources.warehouse import Warehouse
-from tallybarn.workforce import staff, timesheets
+from tallybarn.workforce import timesheets
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +31,7 @@ def time_ingest_run(
     settings: Settings = DEFAULTS,
     force: bool = True,
 ) -> DataFrame:
-    """Merge new timesheet pulls into history week by week, refresh users, job codes and groups.
+    """Merge new and corrected timesheet pulls into history week by week, refresh users, job codes and groups.
 
     Returns the timesheet table. A daily schedule passes ``force=False``, and the job then does its work
     only when the as-of day is a Sunday, Monday or Wednesday. A pull with a damaged raw response is reported,
@@ -45,18 +41,19 @@ def time_ingest_run(
     if not force and settings.as_of.weekday() not in RUN_DAYS:
         log.info("time tracking is not due on %s", settings.as_of)
         if warehouse.exists("timesheets"):
-            return warehouse.read("timesheets").drop("week_month")
+            return warehouse.read("timesheets").drop(WEEK_MONTH)
         return timesheets.entries(empty_table(spark, TABLES["timesheet_pulls"]))
 
     pulls, pages = books.landed("timesheet_pulls"), books.landed("entity_pages")
+    damaged = damaged_pulls(spark, source_dir)
     refreshes = {
-        "timesheets": lambda: _merge_pulls(warehouse, pulls),
-        "time_users": lambda: _upsert_pages(warehouse, "time_users", pages, staff.users, staff.USER_KEY),
-        "jobcodes": lambda: _upsert_pages(warehouse, "jobcodes", pages, staff.jobcodes, staff.JOBCODE_KEY),
+        "timesheets": lambda: merge_timesheets(warehouse, pulls, settings, damaged).drop(WEEK_MONTH),
+        "time_users": lambda: upsert_pages(warehouse, "time_users", pages, settings),
+        "jobcodes": lambda: upsert_pages(warehouse, "jobcodes", pages, settings),
         "time_groups": lambda: warehouse.replace("time_groups", books.time_groups),
         "stray_timesheets": lambda: warehouse.report("stray_timesheets", timesheets.stray_rows(pulls)),
     }
-    if (damaged := damaged_pulls(spark, source_dir)) is not None:
+    if damaged is not None:
         refreshes["damaged_time_responses"] = lambda: warehouse.report("damaged_time_responses", damaged)
 
     def refresh(table: str) -> DataFrame:
@@ -64,46 +61,24 @@ def time_ingest_run(
         log.info("%s holds %d rows", table, rows.count())
         return rows
 
-    return concurrently(spark, *[partial(refresh, table) for table in refreshes])[0]
+    with warehouse.together():
+        return concurrently(spark, *[partial(refresh, table) for table in refreshes])[0]
 
 
-def _merge_pulls(warehouse: Warehouse, pulls: DataFrame) -> DataFrame:
-    """Apply the pulls that are new or have grown, rewriting only the months of their weeks.
-
-    Pulls are recorded as applied after the timesheets are published. A stop in between merely applies
-    them again, which changes nothing.
-    """
-    landed = pulls.groupBy(*timesheets.PULL_KEY).agg(F.count("*").alias("row_count"))
-    if warehouse.exists("log/applied_pulls"):
-        landed = materialize(lookup(landed, warehouse.read("log/applied_pulls"), landed.columns, "left_anti"))
-        pulls = lookup(pulls, landed, timesheets.PULL_KEY, "left_semi")
-    batch = timesheets.entries(pulls).withColumn("week_month", F.trunc("week_of", "month"))
-    replace_weeks = partial(replace_groups, group=timesheets.WEEK_KEY, version="pulled_on")
-    merged = warehouse.merge("timesheets", batch, replace_weeks, "week_month")
-    warehouse.merge("log/applied_pulls", landed, partial(upsert, keys=timesheets.PULL_KEY))
-    return merged.drop("week_month")
-
-
-def _upsert_pages(
-    warehouse: Warehouse, table: str, pages: DataFrame, conform: Callable[[DataFrame], DataFrame], keys: Sequence[str]
+def time_users_upsert(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Upsert the pages that landed after the last one that left a record in the stored table."""
-    last_page = warehouse.read(table).agg(F.max("page_id")).first()[0] if warehouse.exists(table) else None
-    new_pages = pages if last_page is None else pages.where(F.col("page_id") > last_page)
-    merged = warehouse.merge(table, conform(new_pages), partial(upsert, keys=keys, order=RECORD_ORDER))
-    return merged.drop(*RECORD_ORDER)
-
-
-def time_users_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert time-tracking users: the newest record wins, and users that later pulls lack stay."""
     pages = read_table(spark, source_dir, "entity_pages")
-    return _upsert_pages(Warehouse(spark, output_dir), "time_users", pages, staff.users, staff.USER_KEY)
+    return upsert_pages(Warehouse(spark, output_dir), "time_users", pages, settings).drop(*RECORD_ORDER)
 
 
-def jobcodes_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def jobcodes_upsert(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Upsert job codes: the newest record wins, and codes that later pulls lack stay."""
     pages = read_table(spark, source_dir, "entity_pages")
-    return _upsert_pages(Warehouse(spark, output_dir), "jobcodes", pages, staff.jobcodes, staff.JOBCODE_KEY)
+    return upsert_pages(Warehouse(spark, output_dir), "jobcodes", pages, settings).drop(*RECORD_ORDER)
 
 
 def time_groups_replace(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

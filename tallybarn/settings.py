@@ -18,6 +18,8 @@ class Settings:
         first_fiscal_year: The first fiscal year that is reported against budgets.
         allocate_cattle: Whether monthly actuals, and the statements built on them, show mixed cattle
             sites separated into cow-calf and feedlot.
+        withdraw_missing: Whether a pull that has left the landing folder also leaves the tables that are built up
+            pull by pull. Otherwise it counts as archived.
         payroll_start: The first day of the pay calendar; earlier payroll and hours are left out.
         default_pay_shift: Days from the work to its booking, where no ``pay_shift`` rule fits.
         history_start: The first quarter that a full pull asks the accounting system for.
@@ -30,6 +32,7 @@ class Settings:
     fx_rate: Decimal = Decimal("1.3567")
     first_fiscal_year: int = 2021
     allocate_cattle: bool = False
+    withdraw_missing: bool = False
     payroll_start: date = date(2021, 12, 20)
     default_pay_shift: int = 5
     history_start: date = date(2018, 10, 1)
