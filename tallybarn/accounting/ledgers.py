@@ -14,7 +14,7 @@ from tallybarn.accounting.accounts import expense_accounts, flag_accounts
 from tallybarn.functions import ColumnOrName, column
 from tallybarn.functions.dates import iso_date
 from tallybarn.functions.keys import prefixed
-from tallybarn.functions.money import CONVERTED, MONEY, negate_if, or_zero, rate, to_cad
+from tallybarn.functions.money import CONVERTED, MONEY, negate_if, or_zero, rate, rate_sql, to_cad
 from tallybarn.functions.text import blank_to_null
 from tallybarn.operators.joins import lookup
 from tallybarn.operators.merge import stack
@@ -140,18 +140,24 @@ def postings_per_file(files: DataFrame, ledger: str, rows: DataFrame) -> DataFra
     return lookup(listed, counts, ["file_id"]).fillna(0)
 
 
+def signed(ledger: DataFrame, chart: DataFrame) -> DataFrame:
+    """Set ``amount_adj``: the amount, with expenses negative."""
+    flagged = flag_accounts(ledger, expense_accounts(chart), "is_expense")
+    return flagged.withColumn("amount_adj", negate_if(or_zero("amount"), F.col("is_expense"))).drop("is_expense")
+
+
 def revalue(ledger: DataFrame, chart: DataFrame, fx_rate: Decimal) -> DataFrame:
-    """Set ``amount_adj`` (the amount, with expenses negative), ``amount_cad`` and the ``fx_rate`` used.
+    """Set the :func:`signed` amount, ``amount_cad`` and the ``fx_rate`` used.
 
     One spot rate converts all dates, so that years compare without currency noise.
     """
-    amount_adj = negate_if(or_zero("amount"), F.col("is_expense"))
-    converted = {
-        "amount_adj": amount_adj,
-        "amount_cad": to_cad(amount_adj, tenants.books_in_usd(), rate(fx_rate)),
-        "fx_rate": rate(fx_rate),
-    }
-    return flag_accounts(ledger, expense_accounts(chart), "is_expense").withColumns(converted).drop("is_expense")
+    converted = {"amount_cad": to_cad("amount_adj", tenants.books_in_usd(), rate(fx_rate)), "fx_rate": rate(fx_rate)}
+    return signed(ledger, chart).withColumns(converted)
+
+
+def converted_sql(amount: str, fx_rate: Decimal) -> str:
+    """The conversion of :func:`revalue` in SQL, for the view of a table that is stored unconverted."""
+    return f"CAST(IF(country = '{tenants.DOLLAR_COUNTRY}', {amount} * {rate_sql(fx_rate)}, {amount}) AS {CONVERTED})"
 
 
 def revaluation(stored: DataFrame, chart: DataFrame, fx_rate: Decimal) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The statements lie in the ``sql`` folder beside the jobs. They are written for clarity and not for scale,
 and read the landed tables as views. A line ``-- uses: a, b`` lets a statement read other statements
-like tables.
+like tables. ``{{a}}`` stands for a statement as a subquery, which reads whatever tables are in scope there.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from functools import cache
 from importlib.resources import files
 
 _PACKAGES = ("tallybarn.plans", "tallybarn.streaming")
+_EMBEDDED = re.compile(r"\{\{(\w+)\}\}")
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
@@ -31,7 +32,7 @@ def duckdb_sql(name: str) -> str:
         for line in _USES.findall(text):
             for used in line.split(", "):
                 include(used)
-        needed.setdefault(statement, text)
+        needed.setdefault(statement, _EMBEDDED.sub(lambda match: f"({duckdb_sql(match[1])})", text))
 
     include(name)
     tables = ",\n".join(f"{statement} AS (\n{text})" for statement, text in needed.items())

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tallybarn.accounting.accounts import by_account_id, flag_accounts
 from tallybarn.accounting.ledgers import revalue
+from tallybarn.accounting.tenants import books_in_usd
 from tallybarn.finance.segments import MISSING, UNCLASSIFIED
 from tallybarn.functions.dates import FIRST_FISCAL_MONTH, fiscal_year, month_name
-from tallybarn.functions.money import negate_if, total
+from tallybarn.functions.money import MONEY_TOTAL, negate_if, total
 from tallybarn.functions.text import trim_white_space
 from tallybarn.operators.joins import lookup
 from tallybarn.operators.rules import Rules
@@ -59,10 +60,12 @@ def _routed(located: DataFrame, rules: Rules) -> DataFrame:
     return rules["reroute_id"].assign(overridden, "acc_id", "acc_id", F.col("acc_id"))
 
 
-def sign_for_display(classified: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add ``amount_display``, in which costs are positive, by the profit type of the rerouted account."""
+def sign_for_display(
+    classified: DataFrame, accounts: DataFrame, amount: str = "amount_cad", name: str = "amount_display"
+) -> DataFrame:
+    """Add column ``name``: the ``amount`` with costs positive, by the profit type of the rerouted account."""
     costs = accounts.where(F.col("profit_type").isin(*COST_PROFIT_TYPES))
-    shown = {"amount_display": negate_if("amount_cad", F.col("is_cost")), "record_type": F.lit(ORIGINAL)}
+    shown = {name: negate_if(amount, F.col("is_cost")), "record_type": F.lit(ORIGINAL)}
     return flag_accounts(classified, costs, "is_cost").withColumns(shown).drop("is_cost")
 
 
@@ -112,6 +115,16 @@ def actuals(ledger: DataFrame, first_fiscal_year: int) -> DataFrame:
     return totals.select(*ACTUALS_KEY, F.lit("Actual").alias("data_type"), "amount_cad")
 
 
+def totals_by_currency(ledger: DataFrame, amount: str) -> DataFrame:
+    """What :func:`actuals` needs at any rate: per key its ``usd_total``, ``cad_total`` and ``postings``."""
+    in_usd = books_in_usd().eqNullSafe(True)
+    return ledger.dropna(subset=["acc_id", "acc_num"]).groupBy(*ACTUALS_KEY).agg(
+        total(F.when(in_usd, F.col(amount)), MONEY_TOTAL).alias("usd_total"),
+        total(F.when(~in_usd, F.col(amount)), MONEY_TOTAL).alias("cad_total"),
+        F.count("*").alias("postings"),
+    )
+
+
 def roll_up(ledger: DataFrame, accounts: DataFrame, classes: DataFrame, paths: DataFrame) -> DataFrame:
     """Yearly totals at every node of the account hierarchy, costs negative.
 

@@ -25,6 +25,11 @@ def rate(value: Decimal) -> Column:
     return F.lit(value).cast(RATE)
 
 
+def rate_sql(value: Decimal) -> str:
+    """An exchange rate as a literal in SQL."""
+    return f"CAST('{Decimal(value)}' AS {RATE})"
+
+
 def to_cad(amount: ColumnOrName, is_usd: Column, fx_rate: ColumnOrName) -> Column:
     """The amount times the rate where it is in US dollars, else unchanged."""
     amount = column(amount)

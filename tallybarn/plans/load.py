@@ -11,20 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybarn.accounting import accounts, aging, documents, fx, hierarchy, ledgers, loads, masters
-from tallybarn.operators.concurrency import concurrently, shared_property
+from tallybarn.operators.concurrency import concurrently
 from tallybarn.operators.lineage import materialize
 from tallybarn.operators.merge import replace_from_date, stack
 from tallybarn.operators.schema import require_same_columns
 from tallybarn.plans.books import Books
+from tallybarn.plans.stored_ledger import StoredLedger
 from tallybarn.settings import DEFAULTS, Settings
 from tallybarn.sources.pages import parsed_pages, unreadable_pages
 from tallybarn.sources.reports import unreadable_files
-from tallybarn.sources.warehouse import Warehouse, partition_values
+from tallybarn.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 LEDGER_TABLES = {"PL": "silver_profit_loss", "GL": "silver_general_ledger"}
-_YEAR = "txn_year"
+MERGED = "merged_ledgers"
 _MONTH = "snapshot_month"
 
 
@@ -101,9 +102,10 @@ class Load:
     def _list_dimension(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish a dimension that lands as a current list: the current copy, and the as-of month's snapshot."""
         month = self.books.settings.month_start
-        current = self.warehouse.replace(table, rows, partition_by)
-        snapshot = current.withColumn(_MONTH, F.lit(month))
-        self.warehouse.replace_partitions(f"{table}_snapshots", snapshot, [_MONTH, *partition_by], cleared=[month])
+        with self.warehouse.together():
+            current = self.warehouse.replace(table, rows, partition_by)
+            snapshot = current.withColumn(_MONTH, F.lit(month))
+            self.warehouse.replace_partitions(f"{table}_snapshots", snapshot, [_MONTH, *partition_by], cleared=[month])
         return current
 
     def _page_dimension(
@@ -158,8 +160,9 @@ class Load:
         files = self._recent_reports() if light else self.books.landed("report_files")
         rows = ledgers.report_rows(files, ledger, self.books.rules)
         fresh = ledgers.postings(rows, self.books.chart, self.books.settings.fx_rate)
+        stored = self.stored_ledger(table)
         return self._together(
-            lambda: self._merge_ledger(table, fresh, ["tenant"]) if light else self._replace_ledger(table, fresh),
+            lambda: stored.replace_tail(fresh, ["tenant"]) if light else stored.replace(fresh),
             lambda: self.warehouse.report(f"{table}_malformed", ledgers.malformed_postings(rows)),
             lambda: self.warehouse.report(f"{table}_unreadable", unreadable_files(rows)),
             lambda: self.warehouse.replace(f"log/{table}_files", ledgers.postings_per_file(files, ledger, rows)),
@@ -167,20 +170,35 @@ class Load:
 
     def merged_ledgers(self) -> DataFrame:
         """Both stored ledgers with the recent reports merged in; the first run starts from the landed ones."""
-        books = self.books
-        books.keep_all_stored_columns()
+        books, stored, scope = self.books, self.stored_ledger(MERGED), ["ledger", "tenant"]
+        landed = self.landed_ledgers()
         read = partial(ledgers.report_rows, self._recent_reports(), rules=books.rules)
         parsed = self.all_of({name: partial(read, name) for name in LEDGER_TABLES})
         rows = ledgers.as_one_ledger(parsed)
         batch = ledgers.postings(rows, books.chart, books.settings.fx_rate)
-        seed = ledgers.as_stored_rows(books.stored_postings)
-        require_same_columns(seed, batch.drop("amount_adj", "amount_cad"))
+        require_same_columns(landed, batch)
+
+        def merge() -> DataFrame:
+            if self.warehouse.exists(MERGED):
+                return stored.replace_tail(batch, scope)
+            return stored.replace(replace_from_date(landed, batch, "txn_date", scope))
+
         return self._together(
-            lambda: self._merge_ledger("merged_ledgers", batch, ["ledger", "tenant"], seed),
-            lambda: self.warehouse.report("merged_ledgers_malformed", ledgers.malformed_postings(rows)),
-            lambda: self.warehouse.report("merged_ledgers_unreadable", stack(map(unreadable_files, parsed.values()))),
+            merge,
+            lambda: self.warehouse.report(f"{MERGED}_malformed", ledgers.malformed_postings(rows)),
+            lambda: self.warehouse.report(f"{MERGED}_unreadable", stack(map(unreadable_files, parsed.values()))),
         )
 
+    def landed_ledgers(self) -> DataFrame:
+        """The landed ledgers with all their columns, in the shape of the merged ones."""
+        self.books.keep_all_stored_columns()
+        landed = ledgers.as_stored_rows(self.books.stored_postings)
+        return ledgers.revalue(landed, self.books.chart, self.books.settings.fx_rate)
+
+    def stored_ledger(self, table: str) -> StoredLedger:
+        """A published ledger, to be updated under this load's accounts and exchange rate."""
+        return StoredLedger(self.warehouse, table, self.books.chart, self.books.settings.fx_rate)
+
     def aging(self, reports: Sequence[str] = aging.AGING_REPORTS) -> DataFrame:
         """One snapshot per report and day; days that the landed files lack are kept."""
         files = self.books.aging_files.where(F.col("report").isin(*reports))
@@ -194,37 +212,7 @@ class Load:
     def _recent_reports(self) -> DataFrame:
         return self.books.landed("report_files").where(ledgers.in_light_load("report_date", self.books.settings.as_of))
 
-    def _merge_ledger(
-        self, table: str, batch: DataFrame, scope: Sequence[str], seed: DataFrame | None = None
-    ) -> DataFrame:
-        """Let ``batch`` replace the tail of a published ledger, or of ``seed`` if there is none yet.
-
-        While the exchange rate and the expense accounts are those that the table was valued by, only the years
-        that the batch reaches are rewritten. A change restates every year, so light and full loads agree.
-        """
-        if self.warehouse.stamp(table) != self._valuation:
-            stored = self.warehouse.read(table).drop(_YEAR) if self.warehouse.exists(table) else seed
-            restated = ledgers.revalue(stored, self.books.chart, self.books.settings.fx_rate)
-            return self._replace_ledger(table, replace_from_date(restated, batch, "txn_date", scope))
-
-        batch = batch.withColumn(_YEAR, F.year("txn_date"))
-        first_year = min(partition_values(batch, _YEAR), default=None)
-        tail = self.warehouse.read(table).where(F.col(_YEAR) >= first_year)
-        merged = replace_from_date(tail, batch, "txn_date", scope)
-        years = partition_values(tail, _YEAR)
-        return self.warehouse.replace_partitions(table, merged, [_YEAR], years, self._valuation).drop(_YEAR)
-
-    def _replace_ledger(self, table: str, postings: DataFrame) -> DataFrame:
-        by_year = postings.withColumn(_YEAR, F.year("txn_date"))
-        return self.warehouse.replace(table, by_year, [_YEAR], self._valuation).drop(_YEAR)
-
-    @shared_property
-    def _valuation(self) -> str:
-        """Everything beside a posting itself that its signed and converted amounts depend on."""
-        expenses = accounts.expense_accounts(self.books.chart)
-        digest = expenses.agg(F.sum(F.xxhash64("acc_id").cast("decimal(38,0)"))).first()[0]
-        return f"fx_rate={self.books.settings.fx_rate.normalize()} expense_accounts={digest}"
-
     def _together(self, main: Callable[[], DataFrame], *others: Callable[[], DataFrame]) -> DataFrame:
-        """Run a write and those that accompany it at once, and return the first one's table."""
-        return concurrently(self.books.spark, main, *others)[0]
+        """Run a write and those that accompany it at once and as one release; return the first one's table."""
+        with self.warehouse.together():
+            return concurrently(self.books.spark, main, *others)[0]

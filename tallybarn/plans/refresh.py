@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import dataclasses
+import logging
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import compress
 
@@ -14,24 +16,40 @@ from tallybarn.accounting.fx import rates_in_use
 from tallybarn.accounting.ledgers import as_landed_rows
 from tallybarn.finance.allocation import conservation
 from tallybarn.functions.money import CONVERTED_TOTAL, rate, total
+from tallybarn.operators.changes import token
 from tallybarn.operators.concurrency import concurrently
 from tallybarn.operators.merge import stack
 from tallybarn.plans import gates
 from tallybarn.plans.accounting import accounting_ingest_run
 from tallybarn.plans.books import Books
-from tallybarn.plans.load import Load
+from tallybarn.plans.load import LEDGER_TABLES, MERGED, Load
 from tallybarn.plans.quality import summary_grains
 from tallybarn.plans.run import Run
 from tallybarn.plans.silver import HAND_KEPT_INPUTS, SILVER_INPUTS, SilverBooks
 from tallybarn.plans.timekeeping import time_ingest_run
+from tallybarn.plans.yearly import YearlyTables, years_of_rows, years_of_table
 from tallybarn.settings import DEFAULTS, Settings
-from tallybarn.sources.tables import fingerprint
+from tallybarn.sources.tables import fingerprints
 from tallybarn.sources.warehouse import Warehouse, log_findings
 
+log = logging.getLogger(__name__)
+
 INPUTS = (
     "ledger_postings", "txn_documents", "entity_pages", "timesheet_pulls", "budget_rows",
     "setup_lists", "account_tree", "business_rules", "input_sheets",
 )
+_OF_ACCOUNTS = ("setup_lists", "account_tree", "dim_account", "business_rules")
+_OF_HOURS = (
+    "timesheet_pulls", "entity_pages", "timesheets", "time_users", "jobcodes", "time_groups",
+    "input_sheets", "business_rules",
+)
+# The tables that follow neither the day, the exchange rate nor the ledgers, and the landed or silver tables they do.
+UNDATED_TABLES = {
+    "unit_table": ("input_sheets", "business_rules"),
+    "gold_accounts": _OF_ACCOUNTS,
+    "labour_hours": _OF_HOURS,
+    "hours_period_summary": _OF_HOURS,
+}
 # The dashboard tables, and the amount that each is totalled by.
 DASHBOARD_TABLES = {
     "gold_accounts": None,
@@ -58,12 +76,13 @@ def gold_refresh_run(
 ) -> DataFrame:
     """Refresh every dashboard table in dependency order, and return each one's rows and total as read back.
 
-    Tables are stamped with the input files and settings they came from. Starting again after a stop
-    skips those that carry this run's stamp, while any change to the inputs rebuilds them. With
-    ``block``, failing tables are held back as in :func:`guarded_publish_run`, and are not listed.
+    All tables go live together. Each is stamped with the input files and settings that it came from, and is built
+    again only when those differ, also after a stop. Of the ledgers and the actuals, only the fiscal years whose
+    postings, rules or accounts differ are. With ``block``, failing tables are held back as in
+    :func:`guarded_publish_run`, and are not listed.
     """
-    run = _run_on_landed(spark, source_dir, output_dir, settings, block)
-    return _totals(run.books, _refresh(run))
+    run = _run_on_landed(spark, source_dir, output_dir, settings)
+    return _totals(run.books, _refresh(run, block))
 
 
 def guarded_publish_run(
@@ -74,7 +93,7 @@ def guarded_publish_run(
     Tables are written first and go live only after every check is judged, so a held table keeps its earlier
     version. The failing values are in ``findings/failed_<check>``. Returns what became of each table.
     """
-    run = _run_on_landed(spark, source_dir, output_dir, settings, block=True)
+    run = _run_on_landed(spark, source_dir, output_dir, settings)
 
     def outcome(table: str, checks: list[str]) -> DataFrame:
         return getattr(run.books, table).agg(
@@ -84,7 +103,7 @@ def guarded_publish_run(
             F.when(F.lit(not checks), F.count("*")).alias("row_count"),
         )
 
-    return stack(outcome(table, checks) for table, checks in _refresh(run).items())
+    return stack(outcome(table, checks) for table, checks in _refresh(run, block=True).items())
 
 
 def daily_close_run(
@@ -97,14 +116,17 @@ def daily_close_run(
     """Choose the day's exchange rate, merge the day's reports into the ledgers, and refresh the dashboards.
 
     Returns what :func:`gold_refresh_run` returns, for the merged ledgers, and resumes and blocks in the same way.
+    A new rate rewrites no posting, and a new report only those of its own fiscal year.
     """
-    inputs = fingerprint(spark, source_dir, [*INPUTS, "report_files"])
+    inputs = fingerprints(spark, source_dir, INPUTS)
     load = Load(spark, source_dir, output_dir, settings)
-    load.adopt_spot_rate()
-    at_spot = load.books.settings
-    run = Run(spark, source_dir, output_dir, at_spot, stamp=f"{__version__} {inputs} {at_spot} merged", hold=block)
-    run.books.stored_postings = as_landed_rows(load.merged_ledgers())
-    return _totals(run.books, _refresh(run))
+    with load.warehouse.together():
+        load.adopt_spot_rate()
+        load.merged_ledgers()
+    run = Run(spark, source_dir, load.warehouse.root, load.books.settings)
+    run.books.stored_postings = as_landed_rows(run.warehouse.read(MERGED))
+    _track(run, inputs | _lineages(run.warehouse, [MERGED]), years_of_table(run.warehouse, MERGED))
+    return _totals(run.books, _refresh(run, block))
 
 
 def full_reload_run(
@@ -129,40 +151,59 @@ def full_reload_run(
         loads = (accounting_ingest_run, time_ingest_run)
         concurrently(spark, *[partial(load, spark, source_dir, warehouse.root, settings) for load in loads])
     at_spot = dataclasses.replace(settings, fx_rate=warehouse.read("fx_spot").first().rate)
-    versions = [warehouse.version(table) for table in SILVER_INPUTS]
-    stamp = f"{__version__} {fingerprint(spark, source_dir, HAND_KEPT_INPUTS)} {versions} {at_spot}"
-    run = Run(spark, source_dir, warehouse.root, at_spot, stamp=stamp, hold=block)
+    run = Run(spark, source_dir, warehouse.root, at_spot)
     run.books = SilverBooks(warehouse, source_dir, at_spot)
+    inputs = fingerprints(spark, source_dir, HAND_KEPT_INPUTS) | _lineages(warehouse, SILVER_INPUTS)
+    _track(run, inputs, years_of_table(warehouse, LEDGER_TABLES["PL"]))
 
     def per_year(table: str) -> DataFrame:
         rows = getattr(run.books, table)
         year = F.col("fiscal_year") if "fiscal_year" in rows.columns else F.lit(None).cast("int")
         return rows.groupBy(F.lit(table).alias("table_name"), year.alias("fiscal_year")).agg(*_measures(table))
 
-    published = [table for table, checks in _refresh(run).items() if not checks]
+    published = [table for table, checks in _refresh(run, block).items() if not checks]
     return stack(map(per_year, published)).withColumn("fx_rate", rate(at_spot.fx_rate))
 
 
-def _run_on_landed(
-    spark: SparkSession, source_dir: str, output_dir: str | None, settings: Settings, block: bool
-) -> Run:
-    stamp = f"{__version__} {fingerprint(spark, source_dir, INPUTS)} {settings}"
-    run = Run(spark, source_dir, output_dir, settings, stamp=stamp, hold=block)
+def _run_on_landed(spark: SparkSession, source_dir: str, output_dir: str | None, settings: Settings) -> Run:
+    run = Run(spark, source_dir, output_dir, settings)
+    inputs = fingerprints(spark, source_dir, INPUTS)
     run.books.keep_all_stored_columns()
+    _track(run, inputs, years_of_rows(run.books.stored_postings))
     return run
 
 
-def _refresh(run: Run) -> dict[str, list[str]]:
-    """Build the dashboard tables, and return the checks for which each was held back."""
-    _build(run)
-    checks = gates.failing_values(run.books) if run.hold else {}
+def _lineages(warehouse: Warehouse, tables: Sequence[str]) -> dict[str, str]:
+    return {table: str(sorted(warehouse.lineage(table).items())) for table in tables}
+
+
+def _track(run: Run, inputs: Mapping[str, str], years: Mapping[int, str]) -> None:
+    """Have the run build only what the states of its ``inputs`` and of the postings' ``years`` have made stale."""
+    settings = run.books.settings
+    undated = dataclasses.replace(settings, as_of=None, fx_rate=None)
+
+    def stamp_of(table: str) -> str:
+        if table in UNDATED_TABLES:
+            return token(__version__, [inputs.get(name) for name in UNDATED_TABLES[table]], undated)
+        return token(__version__, inputs, settings)
+
+    run.stamp_of, run.yearly = stamp_of, YearlyTables(run.warehouse, run.books, years)
+
+
+def _refresh(run: Run, block: bool) -> dict[str, list[str]]:
+    """Publish the dashboard tables as one release, and return the checks for which each was held back."""
+    with run:
+        _build(run)
+        checks = gates.failing_values(run.books) if block else {}
 
-    def fails(check: str) -> bool:
-        return not run.report(f"failed_{check}", checks[check]).isEmpty()
+        def fails(check: str) -> bool:
+            return not run.report(f"failed_{check}", checks[check]).isEmpty()
 
-    failed = list(compress(checks, run.side_by_side(*[partial(fails, check) for check in checks])))
-    blocking = partial(gates.blocking, failed=failed, settings=run.books.settings)
-    run.release(lambda table: not blocking(table))
+        failed = list(compress(checks, run.side_by_side(*[partial(fails, check) for check in checks])))
+        blocking = partial(gates.blocking, failed=failed, settings=run.books.settings)
+        for table in filter(blocking, run.published):
+            log.warning("%s is held back", table)
+            run.warehouse.hold_back(table)
     return {table: sorted(blocking(table)) for table in DASHBOARD_TABLES}
 
 

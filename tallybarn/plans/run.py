@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybarn.finance.segments import by_family
 from tallybarn.operators.concurrency import concurrently
 from tallybarn.plans.books import Books
+from tallybarn.plans.yearly import YearlyTables
 from tallybarn.settings import Settings
 from tallybarn.sources.warehouse import Warehouse, log_findings
 
@@ -23,46 +25,42 @@ PARTITIONS = {
 }
 
 
-class Run:
-    """One run of a dashboard job.
+class Run(ExitStack):
+    """One run of a dashboard job. What it publishes inside a ``with`` block goes live together at its end.
 
-    Args:
-        write: If false, nothing is published: tables stay plans and findings are only logged.
-        stamp: Identifies the run's inputs. Tables that already carry it are finished, and are read
-            instead of being built again.
-        hold: If true, the tables of the books are written but go live only through :meth:`release`.
+    If ``write`` is false, nothing is published: tables stay plans and findings are only logged.
+
+    Attributes:
+        stamp_of: Identifies the inputs of each table. One that was already written from them is not built again.
+        yearly: Keeps the ledgers and their totals up by fiscal year, instead of their being built whole.
+        published: The tables of the books that the run has published so far.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        source_dir: str,
-        output_dir: str | None,
-        settings: Settings,
-        write: bool = True,
-        stamp: str | None = None,
-        hold: bool = False,
+        self, spark: SparkSession, source_dir: str, output_dir: str | None, settings: Settings, write: bool = True
     ) -> None:
+        super().__init__()
         self.books = Books(spark, source_dir, settings)
-        self._warehouse = Warehouse(spark, output_dir) if write else None
-        self._stamp = stamp
-        self.hold = hold
-        self._held: dict[str, Callable[[], DataFrame]] = {}
+        self.warehouse = Warehouse(spark, output_dir) if write else None
+        self.stamp_of: Callable[[str], str] | None = None
+        self.yearly: YearlyTables | None = None
+        self.published: list[str] = []
+
+    def __enter__(self) -> Run:
+        if self.warehouse:
+            self.enter_context(self.warehouse.together())
+        return self
 
     def publish(self, table: str) -> DataFrame:
         """Publish a table of the books; the tables after it will read the published rows."""
-        rows = self._store(table, lambda: getattr(self.books, table), PARTITIONS.get(table, ()), self.hold)
+        if self.yearly and self.yearly.keeps(table):
+            rows = self._unless_finished(table, getattr(self.yearly, table))
+        else:
+            rows = self._store(table, lambda: getattr(self.books, table), PARTITIONS.get(table, ()))
         setattr(self.books, table, rows)
+        self.published.append(table)
         return rows
 
-    def release(self, is_clear: Callable[[str], bool]) -> None:
-        """Let the held tables that are clear go live, in the order in which they were built."""
-        for table, go_live in self._held.items():
-            if is_clear(table):
-                go_live()
-            else:
-                log.warning("%s is held back", table)
-
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish any other rows as table ``name``."""
         return self._store(name, lambda: rows, partition_by)
@@ -79,15 +77,14 @@ class Run:
         """Run steps that do not depend on each other at once."""
         return concurrently(self.books.spark, *steps)
 
-    def _store(
-        self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str], hold: bool = False
-    ) -> DataFrame:
-        if self._warehouse is None:
+    def _store(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str]) -> DataFrame:
+        if self.warehouse is None:
             return build()
-        if self._stamp is not None and self._warehouse.stamp(name) == self._stamp:
+        return self._unless_finished(name, lambda stamp: self.warehouse.replace(name, build(), partition_by, stamp))
+
+    def _unless_finished(self, name: str, write: Callable[[str | None], DataFrame]) -> DataFrame:
+        stamp = self.stamp_of and self.stamp_of(name)
+        if stamp and (finished := self.warehouse.resume(name, stamp)) is not None:
             log.info("%s is already finished", name)
-            return self._warehouse.read(name)
-        if hold:
-            rows, self._held[name] = self._warehouse.stage(name, build(), partition_by, self._stamp)
-            return rows
-        return self._warehouse.replace(name, build(), partition_by, self._stamp)
+            return finished
+        return write(stamp)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from tallybarn.accounting import ledgers
 from tallybarn.banking import activity
-from tallybarn.operators.concurrency import shared_property
 from tallybarn.plans.books import Books
 from tallybarn.plans.load import LEDGER_TABLES
 from tallybarn.settings import Settings
@@ -25,14 +24,14 @@ class SilverBooks(Books):
 
     def __init__(self, warehouse: Warehouse, source_dir: str, settings: Settings) -> None:
         super().__init__(warehouse.spark, source_dir, settings)
-        self._silver = {table: warehouse.read(table) for table in SILVER_INPUTS}
+        self._silver = dict(zip(SILVER_INPUTS, warehouse.read_together(*SILVER_INPUTS)))
         for table in _DIMENSIONS:
             setattr(self, table, self._silver[table])
         self.chart = self.dim_account
         both = ledgers.as_one_ledger({name: self._silver[table] for name, table in LEDGER_TABLES.items()})
         self.stored_postings = ledgers.as_landed_rows(both)
 
-    @shared_property
-    def activity_account_map(self) -> DataFrame:
+    def explaining_accounts(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The explaining accounts by the conformed links and lines."""
         links, facts = self._silver["linked_transactions"], [self._silver[table] for table in _LINE_FACTS]
-        return activity.explaining_accounts_of_facts(links, facts, self.chart, self.rules)
+        return activity.explaining_accounts_of_facts(links, facts, self.chart, self.rules, wanted)

@@ -197,11 +197,11 @@ def test_a_light_refresh_replaces_each_tenants_tail_and_nothing_else(spark, tmp_
 
     again = accounting.ledger_light_refresh(spark, source, output)
     assert rows_of(again) == rows_of(first)
-    untouched = set(first.inputFiles()) & set(again.inputFiles())
-    assert untouched and all("txn_year=2023" in file for file in untouched)
+    assert sorted(again.inputFiles()) == sorted(first.inputFiles())
 
     restated = accounting.ledger_light_refresh(spark, source, output, replace(DEFAULTS, fx_rate=Decimal("1.5")))
     assert rows_of(restated.where("memo = 'old'"), "amount_cad", "fx_rate") == [(money("1.5"), money("1.5"))]
+    assert sorted(restated.inputFiles()) == sorted(first.inputFiles())
 
     quiet = replace(DEFAULTS, fx_rate=Decimal("1.5"), as_of=day("2028-01-01"))
     assert rows_of(accounting.ledger_light_refresh(spark, source, output, quiet)) == rows_of(restated)
@@ -224,10 +224,14 @@ def test_a_further_stored_column_is_refused_by_the_merge_and_kept_by_the_curated
 
 
 def test_a_new_expense_account_turns_the_sign_of_kept_postings_too(spark, tmp_path):
-    source, output = landing(tmp_path, ledger_postings=[posting("2023-05-05", "T7", 100)]), str(tmp_path / "out")
-    assert rows_of(accounting.ledger_light_refresh(spark, source, output), "amount_adj") == [(100,)]
+    stored = [posting("2023-05-05", "T7", 100), posting("2024-05-05", "T8", 1)]
+    source, output = landing(tmp_path, ledger_postings=stored), str(tmp_path / "out")
+    before = accounting.ledger_light_refresh(spark, source, output)
+    assert rows_of(before, "amount_adj") == [(1,), (100,)]
     land(tmp_path, "setup_lists", [account("7", "500100", "Expense")])
-    assert rows_of(accounting.ledger_light_refresh(spark, source, output), "amount_adj", "amount_cad") == [(-100, -100)]
+    after = accounting.ledger_light_refresh(spark, source, output)
+    assert rows_of(after, "amount_adj", "amount_cad") == [(-100, -100), (1, 1)]
+    assert ["ledger_year=2024" in file for file in set(before.inputFiles()) & set(after.inputFiles())] == [True]
 
 
 def test_restatements_compare_only_the_quarters_that_were_pulled(spark, tmp_path):

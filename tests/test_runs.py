@@ -10,7 +10,13 @@ from tallybarn.accounting.ledgers import as_landed_rows
 from tallybarn.banking.activity import DETAIL_COLUMNS
 from tallybarn.cli import main
 from tallybarn.plans.accounting import accounting_ingest_run
-from tallybarn.plans.refresh import daily_close_run, full_reload_run, gold_refresh_run, guarded_publish_run
+from tallybarn.plans.refresh import (
+    UNDATED_TABLES,
+    daily_close_run,
+    full_reload_run,
+    gold_refresh_run,
+    guarded_publish_run,
+)
 from tallybarn.plans.silver import HAND_KEPT_INPUTS, SilverBooks
 from tallybarn.settings import DEFAULTS
 from tallybarn.sources.files import read_typed_csv
@@ -66,7 +72,7 @@ def test_the_dashboard_refresh_resumes_without_redoing_finished_tables(spark, tm
     published.failing = {"income_statement"}
     with pytest.raises(RuntimeError, match="on purpose"):
         gold_refresh_run(spark, source, str(tmp_path))
-    assert "gold_ledger" in published and not Warehouse(spark, str(tmp_path)).exists("income_statement")
+    assert "gold_ledger" in published and Warehouse(spark, str(tmp_path)).tables() == []
 
     published.failing = set()
     assert_matches_sql(gold_refresh_run(spark, source, str(tmp_path)), "gold_refresh_run", source)
@@ -74,7 +80,7 @@ def test_the_dashboard_refresh_resumes_without_redoing_finished_tables(spark, tm
     assert {"findings/check_single_fx", "findings/check_grain", "findings/check_allocation"} <= set(published)
 
     gold_refresh_run(spark, source, str(tmp_path), replace(DEFAULTS, fx_rate=Decimal("1.4")))
-    assert len(published) == 2 * len(set(published))
+    assert all(published.count(name) == (1 if name in UNDATED_TABLES else 2) for name in published)
 
 
 def test_a_new_file_changes_the_fingerprint(spark, tmp_path):
