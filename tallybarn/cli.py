@@ -14,12 +14,14 @@ from tallybarn.catalog import jobs
 from tallybarn.session import build_session
 from tallybarn.settings import DEFAULTS
 from tallybarn.sources.files import write_csv
+from tallybarn.sources.upkeep import Retention
 from tallybarn.sources.warehouse import Warehouse
 
-_SETTING_OPTIONS = ("as_of", "fx_rate", "allocate_cattle")
+_SETTING_OPTIONS = ("as_of", "fx_rate", "allocate_cattle", "withdraw_missing")
+_RETENTION_OPTIONS = ("days", "months", "years")
 _JOB_OPTIONS = (
-    "output_dir", "write", "light", "only", "force", "block", "dashboards_only", "files_per_batch", "buckets",
-    "fiscal_year",
+    "output_dir", "write", "light", "only", "force", "block", "dashboards_only", "files_per_batch", "fiscal_year",
+    "quarters", "tenants", "target_bytes",
 )
 
 
@@ -42,19 +44,26 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--block", action="store_true", help="hold back the dashboard tables that fail a check")
     run.add_argument("--dashboards-only", action="store_true", help="build on the silver tables already published")
     run.add_argument("--files-per-batch", type=int, help="bound the batches of a streaming job")
-    run.add_argument("--buckets", type=int, help="the hash buckets of a streaming job's new tables")
+    run.add_argument("--withdraw-missing", action="store_true", help="take out pulls that have left the source folder")
+    run.add_argument("--quarters", nargs="+", type=date.fromisoformat, help="a day of each quarter to restate")
+    run.add_argument("--tenants", nargs="+", help="the tenants to restate")
+    run.add_argument("--keep-days", dest="days", type=int, help="keep all snapshots of this many days")
+    run.add_argument("--keep-months", dest="months", type=int, help="keep the last snapshot of this many months")
+    run.add_argument("--keep-years", dest="years", type=int, help="keep the last snapshot of this many years")
+    run.add_argument("--target-bytes", type=int, help="the size that small files are merged to")
     run.add_argument("--fail-on", nargs="+", metavar="FINDING", help="exit with an error if these found anything")
     run.add_argument("--fiscal-year", type=int, help="the year to forecast")
 
     show = commands.add_parser("show", help="print a published table")
     export = commands.add_parser("export", help="copy a published table to CSV files")
     export.add_argument("--to", required=True, help="a new folder for the files")
-    for command in (show, export):
+    superseded = commands.add_parser("superseded", help="list the folders that a published table no longer uses")
+    for command in (show, export, superseded):
         command.add_argument("table")
         command.add_argument("--output", dest="output_dir", required=True, help="the folder it was published to")
     for command in (run, show):
         command.add_argument("--rows", type=int, default=20, help="how many rows to print")
-    for command in (run, show, export):
+    for command in (run, show, export, superseded):
         command.add_argument("--master", default=None, help="Spark master, unless spark-submit sets it")
     return parser
 
@@ -70,6 +79,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
     elif given["command"] == "run":
         _run(parser, given)
+    elif given["command"] == "superseded":
+        for folder in Warehouse(build_session(given["master"]), given["output_dir"]).superseded(given["table"]):
+            print(folder)
     else:
         table = Warehouse(build_session(given["master"]), given["output_dir"]).read(given["table"])
         if given["command"] == "show":
@@ -84,6 +96,8 @@ def _run(parser: argparse.ArgumentParser, given: dict) -> None:
     options = {name: given[name] for name in _JOB_OPTIONS if name in given}
     if changes := {name: given[name] for name in _SETTING_OPTIONS if name in given}:
         options["settings"] = dataclasses.replace(DEFAULTS, **changes)
+    if kept := {name: given[name] for name in _RETENTION_OPTIONS if name in given}:
+        options["retention"] = Retention(**kept)
     report_dir = None if "output_dir" in accepted else options.pop("output_dir", None)
     if refused := sorted(options.keys() - accepted.keys()):
         parser.error(f"{given['job']} takes no {', '.join(refused)}")
