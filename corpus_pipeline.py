@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before kept, and the corpus folder. All but the last
 return the documents' own columns, whatever they are. Null texts count as empty, rows without a ``doc_id`` go
-with the exact copies, and an empty table stays empty; the operators state the details.
+with the exact copies, and an empty table stays empty. Texts count whole at any length. Of copies that tie the
+smallest ``doc_id`` stays, and a repeated row stays once. The operators state the details.
 """
 
 from __future__ import annotations
