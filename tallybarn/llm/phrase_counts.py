@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybarn.llm.batches import as_bytes, list_array, offsets_of, run_starts, text_chunks
+from tallybarn.llm.parcels import send_in_parcels, unpack
 from tallybarn.llm.suffix_sort import END, frequent_prefixes
 from tallybarn.llm.words import chain, hash_words, without_blanks
 
@@ -32,7 +33,6 @@ BREAKS = ".,;:!?\n\x0b\x0c\r"
 _NORMALISED = bytes.maketrans(
     f"{string.ascii_uppercase}\t{BREAKS}".encode(), f"{string.ascii_lowercase} ".encode() + b"\n" * len(BREAKS)
 )
-_ROUTED = "bucket int, lang string, suffixes binary"
 _COUNTED = "lang string, phrase binary, n_words int, count long"
 _BYTES_PER_WORD = 6
 # A phrase is crowded when it starts this share of an average bucket's suffixes.
@@ -92,12 +92,12 @@ def count_phrases(texts: DataFrame, min_count: int, max_words: int, routing: Rou
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             yield _Suffixes(chunk, max_words).routed(routing, salt=TaskContext.get().partitionId())
 
-    def count(bucket: pa.Table) -> pa.Table:
-        return _count_bucket(bucket, min_count)
+    def count(parcels: pa.Table) -> pa.Table:
+        return _count_bucket(pa.Table.from_batches(map(unpack, parcels.to_batches())), min_count)
 
     return (
-        texts.mapInArrow(route, _ROUTED)
-        .groupBy("bucket")
+        send_in_parcels(texts, route, routing.buckets)
+        .groupBy("address")
         .applyInArrow(count, _COUNTED)
         .groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "n_words")
         .agg(F.sum("count").alias("count"))
@@ -126,7 +126,7 @@ class _Suffixes:
             so_far = self.hashes[depth] = chain(so_far, word_hashes[row])
 
     def routed(self, routing: Routing, salt: int) -> pa.RecordBatch:
-        """A row per bucket and language. Equal suffixes are sent once, with their number as weight.
+        """A piece per bucket and language. Equal suffixes are sent once, with their number as weight.
 
         A suffix's leading words are *scattered* as far as they are crowded. If all are, it goes by ``salt``.
         """
@@ -148,8 +148,8 @@ class _Suffixes:
         return pa.record_batch(
             {
                 "bucket": buckets[firsts].astype(np.int32),
-                "lang": self.lang_names.take(self.langs[firsts]),
-                "suffixes": self._spelled(sent, weights << _DEPTH_BITS | scattered[sent], bounds),
+                "label": self.lang_names.take(self.langs[firsts]),
+                "words": self._spelled(sent, weights << _DEPTH_BITS | scattered[sent], bounds),
             }
         )
 
@@ -169,9 +169,9 @@ def _joined(words: pa.Array, offsets: np.ndarray) -> pa.Array:
 
 def _count_bucket(bucket: pa.Table, min_count: int) -> pa.Table:
     """The bucket's frequent and scattered phrases, and per language the empty one."""
-    bucket = bucket.sort_by("lang")
-    langs = bucket["lang"].combine_chunks().dictionary_encode()
-    rows = pc.split_pattern(bucket["suffixes"].cast(pa.binary()).combine_chunks(), b" ")
+    bucket = bucket.sort_by("label")
+    langs = bucket["label"].combine_chunks().dictionary_encode()
+    rows = pc.split_pattern(bucket["words"].cast(pa.binary()).combine_chunks(), b" ")
     coded = rows.flatten().dictionary_encode()
     is_closing = pc.starts_with(coded.dictionary, _CLOSING)
     numbers = pc.binary_slice(pc.if_else(is_closing, coded.dictionary, _CLOSING + b"0"), len(_CLOSING), 32)

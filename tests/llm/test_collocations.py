@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 
 from tallybarn.llm import collocations, phrase_counts
 from tallybarn.llm.collocations import frequent_phrases, mine_collocations
+from tallybarn.llm.parcels import send_in_parcels
 from tallybarn.llm.queries import phrase_collocations
 from tallybarn.llm.suffix_sort import END, frequent_prefixes
 from tests.llm.support import assert_matches_statement, documents, prose
@@ -80,7 +82,8 @@ def test_equal_partitions_are_the_counts_of_the_frequent_prefixes(suffixes, min_
 
 
 @pytest.mark.parametrize(("min_count", "max_words", "bucket_bytes"), [(1, 1, 1 << 20), (9, 4, 1 << 20), (3, 6, 50)])
-def test_counts_are_exact_however_the_suffixes_are_routed(spark, min_count, max_words, bucket_bytes):
+def test_counts_are_exact_however_the_suffixes_are_routed(spark, monkeypatch, min_count, max_words, bucket_bytes):
+    monkeypatch.setattr(phrase_counts, "send_in_parcels", partial(send_in_parcels, fan_out=10))
     rows = odd_corpus(max_words)
     assert rows_of(frequent_phrases(documents(spark, rows, SCHEMA), min_count, max_words, bucket_bytes)) == sorted(
         (lang, " ".join(words), len(words), n)
@@ -113,7 +116,7 @@ def test_a_pair_that_starts_a_third_of_the_suffixes_crowds_no_bucket(spark):
     routing = phrase_counts.Routing.sized_for(spark.createDataFrame(rows, SCHEMA), 4, bucket_bytes=10_000)
     batch = pa.record_batch(list(map(list, zip(*rows))), ["lang", "text"])
     routed = phrase_counts._Suffixes(batch, 4).routed(routing, salt=0)
-    sizes = [suffixes.count(b"\n") for suffixes in routed["suffixes"].to_pylist()]
+    sizes = [suffixes.count(b"\n") for suffixes in routed["words"].to_pylist()]
     assert max(sizes) < 2 * sum(sizes) / routing.buckets
 
 
