@@ -78,18 +78,20 @@ def _subsets(near: DataFrame, reach: int) -> DataFrame:
     """
 
     def sums_of(amounts: str) -> Column:
-        doubled = "(sums, amount) -> concat(sums, transform(sums, each -> CAST(each + amount AS DECIMAL(20, 2))))"
-        return F.expr(f"aggregate({amounts}, CAST(array(0) AS ARRAY<DECIMAL(20, 2)>), {doubled})")
+        # Sums stop just above the payment, so they cannot overflow.
+        doubled = "(sums, amount) -> concat(sums, transform(sums, each -> least(each + amount, cents + 1)))"
+        return F.expr(f"aggregate({amounts}, array(0L), {doubled})")
 
-    in_order = F.sort_array(F.collect_list(F.struct("number", "open_amount")))["open_amount"]
+    in_order = F.expr("sort_array(collect_list(struct(number, bigint(open_amount * 100) AS cents))).cents")
     ways = F.lit([float(math.comb(n, k)) for n in range(reach + 1) for k in range(reach + 1)])
-    chosen = "array_position(earlier, size - rest) - 1 + shiftleft(array_position(later, rest) - 1, half)"
+    chosen = "array_position(earlier, cents - rest) - 1 + shiftleft(array_position(later, rest) - 1, half)"
     told_by = "int(least(size(numbers), array_max(numbers) - array_min(numbers) + 3 - size(numbers), half))"
     return (
         near.groupBy(*_PAYMENT, "first")
         .agg(in_order.alias("amounts"), F.expr("int(count(*)) AS n"), F.expr("int(count(*) div 2) AS half"))
+        .withColumn("cents", F.expr("bigint(size * 100)"))
         .withColumns({"earlier": sums_of("slice(amounts, 1, half)"), "later": sums_of("slice(amounts, half + 1, n)")})
-        .withColumn("left_open", F.expr("transform(earlier, each -> CAST(size - each AS DECIMAL(20, 2)))"))
+        .withColumn("left_open", F.expr("transform(earlier, each -> cents - each)"))
         .withColumn("chosen", F.expr(f"explode(transform(array_intersect(left_open, later), rest -> {chosen}))"))
         .where("bit_count(chosen) > 1")
         .withColumn("numbers", F.expr("filter(sequence(first, first + n - 1), (_, bit) -> getbit(chosen, bit) = 1)"))

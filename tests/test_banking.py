@@ -248,3 +248,6 @@ def test_suggestions_recover_links_that_were_held_out(spark, tmp_path):
     asked = best.keys() & truth.keys()
     assert len(asked) > 250
     assert sum(best[txn_id] == truth[txn_id] for txn_id in asked) > 0.8 * len(asked)
+    with_gaps = rows_of(suggestions.where("suggestion_rank = 1 AND method = 'scattered_set'"), "txn_id")
+    is_right = [best[txn_id] == truth[txn_id] for txn_id in asked if (txn_id,) in with_gaps]
+    assert sum(is_right) > max(4, 0.8 * len(is_right))
