@@ -16,7 +16,7 @@ from tallybarn.operators.merge import stack
 from tallybarn.plans import merges
 from tallybarn.settings import DEFAULTS, Settings
 from tallybarn.sources.pages import RECORD_ORDER
-from tallybarn.sources.tables import damaged_pulls, read_table
+from tallybarn.sources.tables import answered_pulls, read_table
 from tallybarn.sources.warehouse import Warehouse, in_partitions
 
 CHANGE_COLUMNS = (
@@ -54,7 +54,7 @@ def apply_corrections(
         merge = partial(merges.upsert_pages, warehouse, table, pages, settings)
         return corrected(job, table, merge, merges.UPSERTED[table][-1], RECORD_ORDER)
 
-    hours = partial(merges.merge_timesheets, warehouse, pulls, settings, damaged_pulls(spark, source_dir))
+    hours = partial(merges.merge_timesheets, warehouse, pulls, settings, answered_pulls(spark, source_dir))
     history = partial(merges.merge_history, warehouse, pages, settings)
     entry_key, version_key = ("tenant", "week_of", "timesheet_id"), ("tenant", "entity", "version_no", "member_id")
     with warehouse.together():

@@ -33,15 +33,15 @@ _PAGE_KEY = (*PULL_KEY, "page_id")
 
 
 def merge_timesheets(
-    warehouse: Warehouse, pulls: DataFrame, settings: Settings, damaged: DataFrame | None = None
+    warehouse: Warehouse, pulls: DataFrame, settings: Settings, answered: DataFrame | None = None
 ) -> DataFrame:
     """Decide anew the weeks that changed pulls asked for, and rewrite only their months.
 
-    A week that a corrected pull no longer has goes back to the latest other pull that has it. So does one whose pull
-    is among the ``damaged``, which ``pulls`` lacks.
+    A week that a corrected pull no longer has goes back to the latest other pull that has it. A pull without rows in
+    ``pulls`` counts as archived, unless it is among the ``answered``: then it has landed again empty or damaged.
     """
     with warehouse.together():
-        complete_for = settings.withdraw_missing or (damaged is not None and damaged.select(*PULL_KEY))
+        complete_for = settings.withdraw_missing or (answered is not None and answered)
         in_force, changed = log_arrivals(warehouse, "timesheets", pulls, PULL_KEY, complete_for)
         if changed is None:
             return warehouse.replace("timesheets", _by_month(timesheets.entries(pulls)), [WEEK_MONTH])

@@ -15,7 +15,7 @@ from tallybarn.plans.merges import WEEK_MONTH, merge_timesheets, upsert_pages
 from tallybarn.settings import DEFAULTS, Settings
 from tallybarn.sources.pages import RECORD_ORDER
 from tallybarn.sources.schemas import TABLES
-from tallybarn.sources.tables import damaged_pulls, read_table
+from tallybarn.sources.tables import answered_pulls, damaged_pulls, read_table
 from tallybarn.sources.warehouse import Warehouse
 from tallybarn.workforce import timesheets
 
@@ -45,15 +45,15 @@ def time_ingest_run(
         return timesheets.entries(empty_table(spark, TABLES["timesheet_pulls"]))
 
     pulls, pages = books.landed("timesheet_pulls"), books.landed("entity_pages")
-    damaged = damaged_pulls(spark, source_dir)
+    answered = answered_pulls(spark, source_dir)
     refreshes = {
-        "timesheets": lambda: merge_timesheets(warehouse, pulls, settings, damaged).drop(WEEK_MONTH),
+        "timesheets": lambda: merge_timesheets(warehouse, pulls, settings, answered).drop(WEEK_MONTH),
         "time_users": lambda: upsert_pages(warehouse, "time_users", pages, settings),
         "jobcodes": lambda: upsert_pages(warehouse, "jobcodes", pages, settings),
         "time_groups": lambda: warehouse.replace("time_groups", books.time_groups),
         "stray_timesheets": lambda: warehouse.report("stray_timesheets", timesheets.stray_rows(pulls)),
     }
-    if damaged is not None:
+    if (damaged := damaged_pulls(spark, source_dir)) is not None:
         refreshes["damaged_time_responses"] = lambda: warehouse.report("damaged_time_responses", damaged)
 
     def refresh(table: str) -> DataFrame:

@@ -74,6 +74,12 @@ def damaged_pulls(spark: SparkSession, source_dir: str) -> DataFrame | None:
     return None if path.endswith(".parquet") else damaged_time_responses(read_time_responses(spark, path))
 
 
+def answered_pulls(spark: SparkSession, source_dir: str) -> DataFrame | None:
+    """The timesheet pulls that have a response, even one without rows or a damaged one; none unless those are raw."""
+    path = _locate(spark, source_dir, "timesheet_pulls")
+    return None if path.endswith(".parquet") else read_time_responses(spark, path).select("tenant", "pulled_on")
+
+
 def landed_exports(spark: SparkSession, source_dir: str) -> Exports:
     """The grain-load exports as lines. Raw files are read in splits, so they can have any size."""
     path = _locate(spark, source_dir, "load_exports")

@@ -14,7 +14,7 @@ from tallybarn.operators.changes import compare_rows, table_digest
 from tallybarn.plans import merges
 from tallybarn.plans.accounting import dimension_history
 from tallybarn.plans.corrections import apply_corrections
-from tallybarn.plans.timekeeping import time_users_upsert
+from tallybarn.plans.timekeeping import time_ingest_run, time_users_upsert
 from tallybarn.settings import DEFAULTS
 from tallybarn.sources.pages import RECORD_ORDER
 from tallybarn.sources.tables import read_table
@@ -131,14 +131,36 @@ def test_a_mended_pull_is_spliced_into_history_without_the_other_pulls(spark, re
 
 
 def test_a_week_goes_back_to_the_older_pull_but_never_past_an_archived_newer_one(spark, reland, output):
-    def ids_after(*rows, damaged=None):
+    def ids_after(*rows, answered=None):
         pulls = read_table(spark, reland(timesheet_pulls=rows), "timesheet_pulls")
-        return [each for (each,) in rows_of(merges.merge_timesheets(output, pulls, DEFAULTS, damaged), "timesheet_id")]
+        return [row.timesheet_id for row in merges.merge_timesheets(output, pulls, DEFAULTS, answered).collect()]
 
     older, newer = timesheet("old", "2025-03-17", "2025-03-10"), timesheet("new", "2025-03-24", "2025-03-11")
     assert ids_after(older, newer) == ["HRnew"]
     assert ids_after(older | {"duration": 1}) == ["HRnew"]
-    assert ids_after(older, damaged=spark.sql("SELECT 'HighRange' tenant, DATE '2025-03-24' pulled_on")) == ["HRold"]
+    assert ids_after(older, answered=spark.sql("SELECT 'HighRange' tenant, DATE '2025-03-24' pulled_on")) == ["HRold"]
+
+
+def test_raw_responses_that_land_again_mended_edited_or_empty_give_what_a_first_run_would(spark, tmp_path, output):
+    def respond(pulled_on, page_id, seconds, cut=None):
+        entry = {"id": page_id, "user_id": page_id, "date": "2026-02-24", "duration": seconds}
+        sections = {"results": {"timesheets": {page_id: entry} if seconds else []}}
+        body = json.dumps(sections | {"supplemental_data": {"users": {page_id: {"id": page_id}}}})
+        (folder := tmp_path / f"timesheet_pulls/tenant=T/pulled_on={pulled_on}").mkdir(parents=True, exist_ok=True)
+        (folder / f"{page_id}.json").write_text(body[:cut])
+
+    def ingested():
+        hours = rows_of(time_ingest_run(spark, str(tmp_path), output.root), "timesheet_id", "hours")
+        return hours, rows_of(output.read("time_users"), "user_id")
+
+    respond("2026-03-02", 1, 3600, cut=-9)
+    respond("2026-03-02", 2, 3600)
+    respond("2026-03-09", 3, 3600)
+    assert ingested() == ([("T3", 1.0)], [("T2",), ("T3",)])
+    respond("2026-03-02", 1, 3600)
+    respond("2026-03-02", 2, 7200)
+    respond("2026-03-09", 3, None)
+    assert ingested() == ([("T1", 1.0), ("T2", 2.0)], [("T1",), ("T2",), ("T3",)])
 
 
 def test_a_digest_ignores_order_but_nothing_else(spark):
