@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tallybarn.accounting import accounts, aging, documents, fx, hierarchy, ledgers, loads, masters
 from tallybarn.operators.concurrency import concurrently
+from tallybarn.operators.joins import lookup
 from tallybarn.operators.lineage import materialize
 from tallybarn.operators.merge import replace_from_date, stack
 from tallybarn.operators.schema import require_same_columns
 from tallybarn.plans.books import Books
 from tallybarn.plans.stored_ledger import StoredLedger
 from tallybarn.settings import DEFAULTS, Settings
-from tallybarn.sources.pages import parsed_pages, unreadable_pages
+from tallybarn.sources.pages import unreadable_pages
 from tallybarn.sources.reports import unreadable_files
 from tallybarn.sources.warehouse import Warehouse
 
@@ -111,20 +112,26 @@ class Load:
     def _page_dimension(
         self, table: str, entity: str, conform: Callable[[DataFrame], DataFrame], id_column: str
     ) -> DataFrame:
-        """Publish a dimension that lands as monthly pulls: its snapshots, a current copy, its unreadable pages."""
-        pages = materialize(parsed_pages(self.books.landed("entity_pages"), entity))
-        month = F.trunc("pulled_on", "month").alias(_MONTH)
+        """Publish a dimension that lands as monthly pulls: its snapshots, a current copy, its unreadable pages.
 
-        def publish() -> DataFrame:
-            records = conform(pages).select("*", month)
-            landed = pages.select(month)
-            snapshots = self.warehouse.replace_snapshots(f"{table}_snapshots", records, landed).drop(_MONTH)
-            self.warehouse.replace(table, masters.current_members(snapshots, id_column))
-            return snapshots
+        Only the few pages that gave no record are parsed again, to tell the unreadable from the empty.
+        """
+        pages = self.books.landed("entity_pages").where(F.col("entity") == entity)
+        month, page = F.trunc("pulled_on", "month").alias(_MONTH), ["tenant", "pulled_on", "page_id"]
 
-        return self._together(
-            publish, lambda: self.warehouse.report(f"{table}_unreadable", unreadable_pages(pages, entity))
-        )
+        def set_aside() -> DataFrame:
+            silent = materialize(lookup(pages.select(*page), snapshots, page, "left_anti"))
+            unreadable = unreadable_pages(lookup(pages, silent, page, "left_semi"), entity)
+            return self.warehouse.report(f"{table}_unreadable", unreadable)
+
+        with self.warehouse.together():
+            records = conform(pages).select("*", month)
+            snapshots = self.warehouse.replace_snapshots(f"{table}_snapshots", records, pages.select(month))
+            snapshots = snapshots.drop(_MONTH)
+            self._together(
+                lambda: self.warehouse.replace(table, masters.current_members(snapshots, id_column)), set_aside
+            )
+        return snapshots
 
     # Facts, each with one folder per kind of document
 

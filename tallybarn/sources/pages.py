@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybarn.functions.json import parse_json
+from tallybarn.operators.pushdown import compute_once
 
 _REF = "struct<value: string>"
 _MASTER = "Id: string, Active: boolean, MetaData: struct<CreateTime: string, LastUpdatedTime: string>"
@@ -64,7 +65,8 @@ def page_records(pages: DataFrame, entity: str) -> DataFrame:
 
 def unreadable_pages(pages: DataFrame, entity: str) -> DataFrame:
     """The entity's pages, whole, that :func:`page_records` cannot read."""
-    return parsed_pages(pages, entity).where("body IS NOT NULL").select(*PAGE_COLUMNS, "body")
+    parsed = parsed_pages(pages, entity).select(*PAGE_COLUMNS, "body")
+    return compute_once(parsed, ["body"]).where("body IS NOT NULL")
 
 
 def latest_pull(pages: DataFrame, entity: str) -> DataFrame:

@@ -49,8 +49,8 @@ def sightings(pulls: DataFrame) -> DataFrame:
 
 
 def surviving(seen: DataFrame) -> DataFrame:
-    """The sightings of the latest pull that has entries in their week."""
-    return newest_groups(materialize(seen), WEEK_KEY, "pulled_on")
+    """The sightings of the latest pull that has entries in their week. Only their keys are read twice."""
+    return newest_groups(seen, WEEK_KEY, "pulled_on")
 
 
 def entries(pulls: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def weekly_hours(seen: DataFrame) -> DataFrame:
     per_pull = seen.groupBy(*WEEK_KEY, "user_id", "pulled_on").agg(
         F.count("*").alias("entries"), (or_zero(F.sum("duration")) / SECONDS_PER_HOUR).alias("hours")
     )
-    return surviving(per_pull)
+    return surviving(materialize(per_pull))
 
 
 def revisions(pulls: DataFrame) -> DataFrame:

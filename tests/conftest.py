@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -14,7 +15,13 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    config = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Without its native library Hadoop starts a process for every local file, and this is the quickest way.
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK" * (sys.platform == "linux"),
+    }
+    session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
