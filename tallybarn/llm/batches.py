@@ -32,7 +32,8 @@ def joined_bytes(values: pa.BinaryArray) -> np.ndarray:
 
 def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The array's bytes as one value per pair of neighbouring offsets, without copying them."""
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (np.int32(offsets), data))])
+    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

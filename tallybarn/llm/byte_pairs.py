@@ -15,9 +15,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tallybarn.llm.batches import as_bytes, cut_bytes, joined_bytes, list_array, offsets_of, run_starts, text_chunks
 from tallybarn.llm.merge_forest import PairRanks, merge_pieces
@@ -44,8 +45,6 @@ class ByteVocabulary:
             raise ValueError(f"the vocabulary has no token for the bytes {missing}")
         if len(set(self.ranks.values())) < len(self.ranks) or min(self.ranks.values()) < 0:
             raise ValueError("ranks must be distinct and not negative")
-        if regex.compile(self.pattern).groups:
-            raise ValueError("the pattern must not have capturing groups")
 
     @classmethod
     def from_bytes(cls, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> ByteVocabulary:
@@ -121,7 +120,9 @@ class _Encoder:
         self._pairs = PairRanks(vocabulary.ranks)
         self._tokens = pa.array(vocabulary.ranks, pa.binary())
         self._token_ids = pa.array([[rank] for rank in vocabulary.ranks.values()], pa.list_(pa.int32()))
-        self._pattern = regex.compile(vocabulary.pattern)
+        self._is_usual = vocabulary.pattern == SPLIT_PATTERN
+        # This engine has the same Unicode tables as tiktoken. Those of the regex package know more letters.
+        self._matches = Split(Regex(vocabulary.pattern), "removed", invert=True).pre_tokenize_str
 
     def encode(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The offsets at which each text's ids begin, and all ids."""
@@ -138,7 +139,7 @@ class _Encoder:
 
     def _words(self, texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
         """The texts cut at places that no piece spans; under another pattern no such place is known."""
-        if self._pattern.pattern != SPLIT_PATTERN:
+        if not self._is_usual:
             return texts, np.arange(len(texts) + 1)
         data, text_starts = joined_bytes(texts), offsets_of(pc.binary_length(texts).to_numpy())
         is_cut = np.append((data[:-1] == ord(" ")) & _STARTS_WORD[data[1:]], [False, False])
@@ -147,8 +148,10 @@ class _Encoder:
         return cut_bytes(data, cuts), np.searchsorted(cuts, text_starts)
 
     def _pieces(self, words: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
+        """The words' pieces. Most words are letters alone, which the usual pattern leaves whole."""
+        are_whole = pc.and_(pc.match_substring_regex(words.view(pa.string()), r"\A ?\pL+\z"), self._is_usual)
         pieces, offsets = [], [0]
-        for word in as_bytes(words):
-            pieces += self._pattern.findall(word.decode(errors="replace"), concurrent=False)
+        for word, is_whole in zip(as_bytes(words), are_whole.to_numpy(zero_copy_only=False)):
+            pieces += [word] if is_whole else [piece for piece, _ in self._matches(word.decode(errors="replace"))]
             offsets.append(len(pieces))
-        return pa.array(pieces, pa.string()).cast(pa.binary()), np.array(offsets)
+        return pa.array(pieces, pa.binary()), np.array(offsets)

@@ -79,12 +79,12 @@ def test_a_piece_that_is_a_token_is_taken_even_if_no_merge_reaches_it():
     assert ids_of(encoder, ["abc", "abcd"]) == [[300], list(b"abcd")]
 
 
-@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"(?s).{1,7}"])
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"[\s\S]{1,7}"])
 def test_cutting_texts_into_words_first_changes_no_id(vocabulary, pattern):
     vocabulary = ByteVocabulary(vocabulary.ranks, pattern)
     encoder = byte_pairs._Encoder(vocabulary)
-    signs = map(chr, [*range(0x530), *range(0x2000, 0x2070), 0x3000])
-    texts = [f"a {sign}b{sign} {sign} 's  {sign}{sign}1" for sign in signs]
+    signs = map(chr, [*range(0x3100), *range(0xE000, 0x34000, 97)])
+    texts = [f"a {sign}b{sign}'s {sign} 's  {sign}{sign}1" for sign in signs]
     assert ids_of(encoder, texts) == list(map(library(vocabulary).encode_ordinary, texts))
     assert ids_of(encoder, ["", ""]) == [[], []]
 
@@ -114,12 +114,10 @@ def test_sequences_that_no_encoder_made_decode_to_null(spark):
     assert rows_of(packed.select("id", decode_bytes("ids", vocabulary))) == [(0, b"a"), (1, None), (2, b"")]
 
 
-@pytest.mark.parametrize(
-    ("ranks", "pattern"), [({b"a": 0}, "."), (SINGLE_BYTES | {b"ab": 7}, "."), (SINGLE_BYTES, "(a)|b")]
-)
-def test_a_vocabulary_that_would_lose_text_is_refused(ranks, pattern):
+@pytest.mark.parametrize("ranks", [{b"a": 0}, SINGLE_BYTES | {b"ab": 7}])
+def test_a_vocabulary_that_would_lose_text_is_refused(ranks):
     with pytest.raises(ValueError):
-        ByteVocabulary(ranks, pattern)
+        ByteVocabulary(ranks)
 
 
 def test_the_query_agrees_with_the_library_on_every_document_without_a_shuffle(spark, vocabulary):
