@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybarn.plans.load import Load
 from tallybarn.plans.merges import merge_history
 from tallybarn.settings import DEFAULTS, Settings
-from tallybarn.sources.tables import read_table
 from tallybarn.sources.warehouse import Warehouse
 
 
@@ -126,7 +125,7 @@ def dimension_history(
 
     A pull that lands late, gains a page or is corrected is spliced in at its place, and no other is parsed again.
     """
-    return merge_history(Warehouse(spark, output_dir), read_table(spark, source_dir, "entity_pages"), settings)
+    return merge_history(Warehouse(spark, output_dir), source_dir, settings)
 
 
 def fact_sales_lines(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

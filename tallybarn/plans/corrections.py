@@ -16,7 +16,6 @@ from tallybarn.operators.merge import stack
 from tallybarn.plans import merges
 from tallybarn.settings import DEFAULTS, Settings
 from tallybarn.sources.pages import RECORD_ORDER
-from tallybarn.sources.tables import answered_pulls, read_table
 from tallybarn.sources.warehouse import Warehouse, in_partitions
 
 CHANGE_COLUMNS = (
@@ -33,7 +32,6 @@ def apply_corrections(
     or the same. All but the same ones are added to ``log/corrections``, which goes live together with the tables.
     """
     warehouse = Warehouse(spark, output_dir)
-    pulls, pages = (read_table(spark, source_dir, name) for name in ("timesheet_pulls", "entity_pages"))
 
     def corrected(
         job: str, table: str, merge: Callable[[], DataFrame], keys: Sequence[str], hidden: Sequence[str] = ()
@@ -51,11 +49,11 @@ def apply_corrections(
         )
 
     def upserted(job: str, table: str) -> tuple[DataFrame, DataFrame]:
-        merge = partial(merges.upsert_pages, warehouse, table, pages, settings)
+        merge = partial(merges.upsert_pages, warehouse, table, source_dir, settings)
         return corrected(job, table, merge, merges.UPSERTED[table][-1], RECORD_ORDER)
 
-    hours = partial(merges.merge_timesheets, warehouse, pulls, settings, answered_pulls(spark, source_dir))
-    history = partial(merges.merge_history, warehouse, pages, settings)
+    hours = partial(merges.merge_timesheets, warehouse, source_dir, settings)
+    history = partial(merges.merge_history, warehouse, source_dir, settings)
     entry_key, version_key = ("tenant", "week_of", "timesheet_id"), ("tenant", "entity", "version_no", "member_id")
     with warehouse.together():
         outcomes = concurrently(

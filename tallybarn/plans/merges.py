@@ -19,6 +19,7 @@ from tallybarn.settings import Settings
 from tallybarn.sources.applied import log_arrivals
 from tallybarn.sources.keyed import KeyedTable
 from tallybarn.sources.pages import RECORD_ORDER, parsed_pages
+from tallybarn.sources.tables import landed_pages, landed_pulls
 from tallybarn.sources.warehouse import Warehouse, partition_values
 from tallybarn.workforce import staff, timesheets
 from tallybarn.workforce.timesheets import PULL_KEY, WEEK_KEY
@@ -32,19 +33,17 @@ UPSERTED = {
 _PAGE_KEY = (*PULL_KEY, "page_id")
 
 
-def merge_timesheets(
-    warehouse: Warehouse, pulls: DataFrame, settings: Settings, answered: DataFrame | None = None
-) -> DataFrame:
+def merge_timesheets(warehouse: Warehouse, source_dir: str, settings: Settings) -> DataFrame:
     """Decide anew the weeks that changed pulls asked for, and rewrite only their months.
 
-    A week that a corrected pull no longer has goes back to the latest other pull that has it. A pull without rows in
-    ``pulls`` counts as archived, unless it is among the ``answered``: then it has landed again empty or damaged.
+    A week that a corrected pull no longer has goes back to the latest other pull that has it. So do the weeks of a
+    pull whose responses have landed again empty or damaged.
     """
+    pulls, unpack = landed_pulls(warehouse.spark, source_dir)
     with warehouse.together():
-        complete_for = settings.withdraw_missing or (answered is not None and answered)
-        in_force, changed = log_arrivals(warehouse, "timesheets", pulls, PULL_KEY, complete_for)
+        in_force, changed = log_arrivals(warehouse, "timesheets", pulls, PULL_KEY, settings.withdraw_missing)
         if changed is None:
-            return warehouse.replace("timesheets", _by_month(timesheets.entries(pulls)), [WEEK_MONTH])
+            return warehouse.replace("timesheets", _by_month(timesheets.entries(unpack(pulls))), [WEEK_MONTH])
         if changed.isEmpty():
             return warehouse.read("timesheets")
 
@@ -52,7 +51,7 @@ def merge_timesheets(
         months = partition_values(_by_month(weeks), WEEK_MONTH)
         rivals = materialize(lookup(timesheets.covered_weeks(in_force), weeks, WEEK_KEY, "left_semi"))
         on_their_days = pulls.where(F.col("pulled_on").isin(partition_values(rivals, "pulled_on")))
-        entries = timesheets.entries(lookup(on_their_days, rivals, PULL_KEY, "left_semi"))
+        entries = timesheets.entries(unpack(lookup(on_their_days, rivals, PULL_KEY, "left_semi")))
         decided = _by_month(lookup(entries, weeks, WEEK_KEY, "left_semi"))
 
         stored = warehouse.read("timesheets").where(F.col(WEEK_MONTH).isin(months))
@@ -60,56 +59,60 @@ def merge_timesheets(
         return warehouse.replace_partitions("timesheets", merged.select(*stored.columns), [WEEK_MONTH], months)
 
 
-def upsert_pages(warehouse: Warehouse, table: str, pages: DataFrame, settings: Settings) -> DataFrame:
+def upsert_pages(warehouse: Warehouse, table: str, source_dir: str, settings: Settings) -> DataFrame:
     """Upsert the records of the pages that are new or different into ``time_users`` or ``jobcodes``.
 
     No page is parsed twice: its records are kept in ``parsed/<table>``. Those are read again only for an id whose
     winning record a correction has taken away. A page that a pull no longer has is withdrawn.
     """
     entity, conform, keys = UPSERTED[table]
-    pages = pages.where(F.col("entity") == entity)
+    pages, unpack = landed_pages(warehouse.spark, source_dir, [entity])
     parsed = KeyedTable(warehouse, f"parsed/{table}", _PAGE_KEY, ["run_no"])
+    run_no = warehouse.version(parsed.name) + 1
 
-    def keep_parsed(rows: DataFrame) -> None:
-        run_no = warehouse.version(parsed.name) + 1
-        parsed.append(rows.withColumn("run_no", F.lit(run_no)), run_no)
+    def parse(raw: DataFrame) -> DataFrame:
+        # A response for timesheets and one for the entity itself can have the same page number.
+        same_number = parsed_pages(unpack(raw), entity).groupBy(*_PAGE_KEY)
+        return same_number.agg(F.collect_list("records").alias("bodies"))
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return conform(rows.select(*_PAGE_KEY, F.lit(entity).alias("entity"), F.explode("bodies").alias("records")))
 
     with warehouse.together():
         complete_for = settings.withdraw_missing or pages.select(*PULL_KEY)
         changed = log_arrivals(warehouse, table, pages, _PAGE_KEY, complete_for).changed
         if changed is None:
-            keep_parsed(parsed_pages(pages, entity))
-            return warehouse.replace(table, conform(parsed.read()))
+            parsed.append(parse(pages).withColumn("run_no", F.lit(run_no)), run_no)
+            return warehouse.replace(table, newest(parsed.read()))
         stored = warehouse.read(table)
         if changed.isEmpty():
             return stored
 
-        # A withdrawn page is kept as one without a body.
-        landed = lookup(changed, lookup(pages, changed, _PAGE_KEY, "left_semi"), _PAGE_KEY)
-        fresh = materialize(parsed_pages(landed.withColumn("entity", F.lit(entity)), entity))
-        keep_parsed(fresh)
-        batch = materialize(conform(fresh))
+        # A withdrawn page is kept as one without bodies.
+        fresh = materialize(lookup(changed, parse(lookup(pages, changed, _PAGE_KEY, "left_semi")), _PAGE_KEY))
+        parsed.append(fresh.withColumn("run_no", F.lit(run_no)), run_no)
+        batch = materialize(newest(fresh))
         lost = lookup(lookup(stored, changed, _PAGE_KEY, "left_semi"), batch, [keys[-1], *_PAGE_KEY], "left_anti")
         if not (lost := materialize(lost.select(*keys))).isEmpty():
-            batch = batch.unionByName(lookup(conform(parsed.read()), lost, keys, "left_semi"))
+            batch = batch.unionByName(lookup(newest(parsed.read()), lost, keys, "left_semi"))
         merged = upsert(lookup(stored, changed, _PAGE_KEY, "left_anti"), batch, keys, RECORD_ORDER)
         return warehouse.replace(table, merged.select(*stored.columns))
 
 
-def merge_history(warehouse: Warehouse, pages: DataFrame, settings: Settings) -> DataFrame:
+def merge_history(warehouse: Warehouse, source_dir: str, settings: Settings) -> DataFrame:
     """Splice the pulls that are new or different into ``dimension_history``, parsing no other, however old they are."""
     table, pull = "dimension_history", masters.HISTORY_PULL
-    pages = pages.where(F.col("entity").isin(*masters.HISTORY_NAME_FIELDS))
+    pages, unpack = landed_pages(warehouse.spark, source_dir, masters.HISTORY_NAME_FIELDS)
     with warehouse.together():
         in_force, changed = log_arrivals(warehouse, table, pages, pull, settings.withdraw_missing)
         if changed is None:
-            return warehouse.replace(table, masters.versions(masters.spans_of_pulls(pages, in_force)))
+            return warehouse.replace(table, masters.versions(masters.spans_of_pulls(unpack(pages), in_force)))
         stored = warehouse.read(table)
         if changed.isEmpty():
             return stored
 
         concerned, others = (lookup(stored, changed, pull[:-1], how) for how in ("left_semi", "left_anti"))
-        fresh = masters.spans_of_pulls(lookup(pages, changed, pull, "left_semi"), in_force)
+        fresh = masters.spans_of_pulls(unpack(lookup(pages, changed, pull, "left_semi")), in_force)
         spliced = masters.versions(stack([masters.spans_around(concerned, in_force, changed), fresh]))
         return warehouse.replace(table, stack([spliced, others]))
 

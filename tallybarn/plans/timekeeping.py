@@ -15,7 +15,7 @@ from tallybarn.plans.merges import WEEK_MONTH, merge_timesheets, upsert_pages
 from tallybarn.settings import DEFAULTS, Settings
 from tallybarn.sources.pages import RECORD_ORDER
 from tallybarn.sources.schemas import TABLES
-from tallybarn.sources.tables import answered_pulls, damaged_pulls, read_table
+from tallybarn.sources.tables import damaged_pulls, read_table
 from tallybarn.sources.warehouse import Warehouse
 from tallybarn.workforce import timesheets
 
@@ -44,12 +44,11 @@ def time_ingest_run(
             return warehouse.read("timesheets").drop(WEEK_MONTH)
         return timesheets.entries(empty_table(spark, TABLES["timesheet_pulls"]))
 
-    pulls, pages = books.landed("timesheet_pulls"), books.landed("entity_pages")
-    answered = answered_pulls(spark, source_dir)
+    pulls = books.landed("timesheet_pulls")
     refreshes = {
-        "timesheets": lambda: merge_timesheets(warehouse, pulls, settings, answered).drop(WEEK_MONTH),
-        "time_users": lambda: upsert_pages(warehouse, "time_users", pages, settings),
-        "jobcodes": lambda: upsert_pages(warehouse, "jobcodes", pages, settings),
+        "timesheets": lambda: merge_timesheets(warehouse, source_dir, settings).drop(WEEK_MONTH),
+        "time_users": lambda: upsert_pages(warehouse, "time_users", source_dir, settings),
+        "jobcodes": lambda: upsert_pages(warehouse, "jobcodes", source_dir, settings),
         "time_groups": lambda: warehouse.replace("time_groups", books.time_groups),
         "stray_timesheets": lambda: warehouse.report("stray_timesheets", timesheets.stray_rows(pulls)),
     }
@@ -69,16 +68,14 @@ def time_users_upsert(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Upsert time-tracking users: the newest record wins, and users that later pulls lack stay."""
-    pages = read_table(spark, source_dir, "entity_pages")
-    return upsert_pages(Warehouse(spark, output_dir), "time_users", pages, settings).drop(*RECORD_ORDER)
+    return upsert_pages(Warehouse(spark, output_dir), "time_users", source_dir, settings).drop(*RECORD_ORDER)
 
 
 def jobcodes_upsert(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Upsert job codes: the newest record wins, and codes that later pulls lack stay."""
-    pages = read_table(spark, source_dir, "entity_pages")
-    return upsert_pages(Warehouse(spark, output_dir), "jobcodes", pages, settings).drop(*RECORD_ORDER)
+    return upsert_pages(Warehouse(spark, output_dir), "jobcodes", source_dir, settings).drop(*RECORD_ORDER)
 
 
 def time_groups_replace(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -91,11 +91,15 @@ def read_time_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_timesheet_pulls(spark: SparkSession, folder: str) -> DataFrame:
+    """The :func:`sound_pulls` of all responses."""
+    return sound_pulls(read_time_responses(spark, folder))
+
+
+def sound_pulls(responses: DataFrame) -> DataFrame:
     """The timesheet entries of the pulls whose responses are all sound.
 
     A pull replaces whole weeks, so one that lacks a page would delete that page's hours.
     """
-    responses = read_time_responses(spark, folder)
     damaged = materialize(damaged_time_responses(responses).select("tenant", "pulled_on"))
     return timesheet_rows(lookup(responses, damaged, damaged.columns, "left_anti"))
 

@@ -7,8 +7,9 @@ the raw responses in ``master_responses`` and ``timesheet_pulls``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from tallybarn.operators.concurrency import concurrently
 from tallybarn.operators.merge import stack
 from tallybarn.operators.schema import require_columns
 from tallybarn.sources.exports import Exports, number_lines, split_bodies
-from tallybarn.sources.files import read_export_lines, read_files, read_pages, read_time_responses
-from tallybarn.sources.responses import damaged_time_responses, master_pages, supplement_pages
+from tallybarn.sources.files import read_export_lines, read_files, read_pages, read_time_responses, sound_pulls
+from tallybarn.sources.responses import SUPPLEMENTS, damaged_time_responses, master_pages, supplement_pages
 from tallybarn.sources.schemas import TABLES
 from tallybarn.storage import Storage
 
@@ -29,6 +30,16 @@ _BYTES_PER_PARSE_TASK = 1 << 20
 _BYTES_PER_SPLIT = 64 << 20
 
 
+class Landing(NamedTuple):
+    """Rows as they landed, and the step that makes any of their pages or pulls rows of a landed table.
+
+    A job that picks from ``raw`` first parses no response that it does not need.
+    """
+
+    raw: DataFrame
+    unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
 def _locate(spark: SparkSession, source_dir: str, name: str) -> str:
     storage, raw = Storage(spark, source_dir), f"{source_dir}/{name}"
     return raw if storage.exists(raw) and not storage.exists(f"{raw}.parquet") else f"{raw}.parquet"
@@ -40,7 +51,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     if not path.endswith(".parquet"):
         return read_files(spark, path, name)
     if _inputs(spark, source_dir, name) != [path]:
-        return stack(_response_pages(spark, source_dir))
+        return _response_pages(_responses(spark, source_dir))
     rows = spark.read.schema(TABLES[name]).parquet(path)
     return _spread(rows, path, _PARSED_TABLES[name]) if name in _PARSED_TABLES else rows
 
@@ -58,26 +69,42 @@ def _response_folders(spark: SparkSession, source_dir: str) -> dict[str, str]:
     return {name: folder for name, folder in folders.items() if Storage(spark, folder).exists(folder)}
 
 
-def _response_pages(spark: SparkSession, source_dir: str) -> list[DataFrame]:
-    """The pages of master records that the raw responses hold."""
-    return [
-        master_pages(read_pages(spark, folder))
+def _responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw responses that hold master records. Those for timesheets have no ``entity``."""
+    return stack(
+        read_pages(spark, folder)
         if name == "master_responses"
-        else supplement_pages(read_time_responses(spark, folder))
+        else read_time_responses(spark, folder).withColumn("entity", F.lit(None).cast("string"))
         for name, folder in _response_folders(spark, source_dir).items()
-    ]
+    )
 
 
-def damaged_pulls(spark: SparkSession, source_dir: str) -> DataFrame | None:
-    """The damaged responses for which :func:`read_table` withholds a timesheet pull; none unless those are raw."""
+def _response_pages(responses: DataFrame) -> DataFrame:
+    return stack([master_pages(responses), supplement_pages(responses.where("entity IS NULL"))])
+
+
+def landed_pages(spark: SparkSession, source_dir: str, entities: Collection[str]) -> Landing:
+    """What has landed of the entities' rows of ``entity_pages``."""
+    is_wanted = F.col("entity").isin(*entities)
+    if _inputs(spark, source_dir, "entity_pages") == [_locate(spark, source_dir, "entity_pages")]:
+        return Landing(read_table(spark, source_dir, "entity_pages").where(is_wanted))
+    may_hold_them = F.coalesce(is_wanted, F.lit(any(entity in SUPPLEMENTS for entity in entities)))
+    responses = _responses(spark, source_dir).where(may_hold_them)
+    return Landing(responses, lambda raw: _response_pages(raw).where(is_wanted))
+
+
+def landed_pulls(spark: SparkSession, source_dir: str) -> Landing:
+    """What has landed of ``timesheet_pulls``."""
     path = _locate(spark, source_dir, "timesheet_pulls")
-    return None if path.endswith(".parquet") else damaged_time_responses(read_time_responses(spark, path))
+    if path.endswith(".parquet"):
+        return Landing(read_table(spark, source_dir, "timesheet_pulls"))
+    return Landing(read_time_responses(spark, path), sound_pulls)
 
 
-def answered_pulls(spark: SparkSession, source_dir: str) -> DataFrame | None:
-    """The timesheet pulls that have a response, even one without rows or a damaged one; none unless those are raw."""
+def damaged_pulls(spark: SparkSession, source_dir: str) -> DataFrame | None:
+    """The damaged responses for which :func:`read_table` withholds a timesheet pull; none unless those are raw."""
     path = _locate(spark, source_dir, "timesheet_pulls")
-    return None if path.endswith(".parquet") else read_time_responses(spark, path).select("tenant", "pulled_on")
+    return None if path.endswith(".parquet") else damaged_time_responses(read_time_responses(spark, path))
 
 
 def landed_exports(spark: SparkSession, source_dir: str) -> Exports:

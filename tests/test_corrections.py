@@ -17,7 +17,6 @@ from tallybarn.plans.corrections import apply_corrections
 from tallybarn.plans.timekeeping import time_ingest_run, time_users_upsert
 from tallybarn.settings import DEFAULTS
 from tallybarn.sources.pages import RECORD_ORDER
-from tallybarn.sources.tables import read_table
 from tallybarn.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, day, landing, page, rows_of, timesheet
 
@@ -130,15 +129,15 @@ def test_a_mended_pull_is_spliced_into_history_without_the_other_pulls(spark, re
     assert [rows_of(pages, "page_id") for pages in parsed] == [[(pulls[1]["page_id"],)]]
 
 
-def test_a_week_goes_back_to_the_older_pull_but_never_past_an_archived_newer_one(spark, reland, output):
-    def ids_after(*rows, answered=None):
-        pulls = read_table(spark, reland(timesheet_pulls=rows), "timesheet_pulls")
-        return [row.timesheet_id for row in merges.merge_timesheets(output, pulls, DEFAULTS, answered).collect()]
+def test_a_week_goes_back_to_the_older_pull_but_never_past_an_archived_newer_one(reland, output):
+    def ids_after(*rows, settings=DEFAULTS):
+        merged = merges.merge_timesheets(output, reland(timesheet_pulls=rows), settings)
+        return [row.timesheet_id for row in merged.collect()]
 
     older, newer = timesheet("old", "2025-03-17", "2025-03-10"), timesheet("new", "2025-03-24", "2025-03-11")
     assert ids_after(older, newer) == ["HRnew"]
     assert ids_after(older | {"duration": 1}) == ["HRnew"]
-    assert ids_after(older, answered=spark.sql("SELECT 'HighRange' tenant, DATE '2025-03-24' pulled_on")) == ["HRold"]
+    assert ids_after(older, settings=MIRRORED) == ["HRold"]
 
 
 def test_raw_responses_that_land_again_mended_edited_or_empty_give_what_a_first_run_would(spark, tmp_path, output):
@@ -153,14 +152,16 @@ def test_raw_responses_that_land_again_mended_edited_or_empty_give_what_a_first_
         hours = rows_of(time_ingest_run(spark, str(tmp_path), output.root), "timesheet_id", "hours")
         return hours, rows_of(output.read("time_users"), "user_id")
 
+    (same_number := tmp_path / "master_responses/tenant=T/entity=users/pulled_on=2026-03-02").mkdir(parents=True)
+    (same_number / "2.json").write_text(json.dumps({"supplemental_data": {"users": {"9": {"id": 9}}}}))
     respond("2026-03-02", 1, 3600, cut=-9)
     respond("2026-03-02", 2, 3600)
     respond("2026-03-09", 3, 3600)
-    assert ingested() == ([("T3", 1.0)], [("T2",), ("T3",)])
+    assert ingested() == ([("T3", 1.0)], [("T2",), ("T3",), ("T9",)])
     respond("2026-03-02", 1, 3600)
     respond("2026-03-02", 2, 7200)
     respond("2026-03-09", 3, None)
-    assert ingested() == ([("T1", 1.0), ("T2", 2.0)], [("T1",), ("T2",), ("T3",)])
+    assert ingested() == ([("T1", 1.0), ("T2", 2.0)], [("T1",), ("T2",), ("T3",), ("T9",)])
 
 
 def test_a_digest_ignores_order_but_nothing_else(spark):
