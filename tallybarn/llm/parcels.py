@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame
 from tallybarn.llm.batches import list_array, run_starts
 
 FAN_OUT = 1 << 16
-_PARCELS = "address int, pieces array<struct<bucket: int, label: string, words: binary>>"
+_PARCELS = "address int, pieces array<struct<bucket: int, label: string, size: int, words: binary>>"
 _BUFFER_BYTES = 32 << 20
+# Words in no order shrink about twice as far under this codec as under that of the shuffle.
+_CODEC = "zstd"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -42,7 +44,10 @@ def send_in_parcels(
 
 def unpack(parcels: pa.RecordBatch) -> pa.RecordBatch:
     """The pieces of all the parcels."""
-    return pa.RecordBatch.from_struct_array(parcels["pieces"].flatten())
+    pieces, codec = pa.RecordBatch.from_struct_array(parcels["pieces"].flatten()), pa.Codec(_CODEC)
+    sizes = pieces["size"].to_pylist()
+    words = [codec.decompress(each.as_buffer(), size, asbytes=True) for each, size in zip(pieces["words"], sizes)]
+    return pieces.drop_columns(["size", "words"]).append_column("words", pa.array(words, pa.binary()))
 
 
 def _packed(pieces: Iterable[pa.RecordBatch], span: int) -> Batches:
@@ -60,7 +65,10 @@ def _parcels(buffer: list[pa.RecordBatch], span: int) -> pa.RecordBatch:
     pieces = pa.concat_batches(buffer).sort_by([("bucket", "ascending"), ("label", "ascending")])
     starts = run_starts(pieces["bucket"].to_numpy(), pieces["label"].dictionary_encode().indices.to_numpy())
     words = pc.binary_join(list_array(np.append(starts, len(pieces)), pieces["words"].cast(pa.binary())), b" ")
-    joined = pieces.drop_columns("words").take(starts).append_column("words", words)
+    codec = pa.Codec(_CODEC)
+    compressed = pa.array([codec.compress(each.as_buffer(), asbytes=True) for each in words], pa.binary())
+    joined = pieces.drop_columns("words").take(starts)
+    joined = joined.append_column("size", pc.binary_length(words)).append_column("words", compressed)
     addresses = joined["bucket"].to_numpy() // span
     firsts = run_starts(addresses)
     contents = list_array(np.append(firsts, len(joined)), joined.to_struct_array())
