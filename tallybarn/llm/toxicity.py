@@ -172,8 +172,8 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     signatures = F.arrow_udf(_min_hashes, "array<long>")("text")
     examples = settle(examples.withColumns({"order": F.xxhash64("text"), "signatures": signatures}))
     signed = examples.select("label", "order", F.explode("signatures").alias("signature"))
-    leaders = signed.groupBy("label", "signature").agg(F.min("order").alias("earliest"))
-    pairs = signed.join(F.broadcast(leaders), ["label", "signature"]).where("earliest < order")
+    leaders = signed.groupBy("label", "signature").agg(F.min("order").alias("earliest"), F.count("*").alias("sharing"))
+    pairs = signed.join(F.broadcast(leaders.where("sharing > 1")), ["label", "signature"]).where("earliest < order")
     pairs = F.broadcast(settle(pairs.select("order", "earliest").distinct()))
     originals = examples.selectExpr("order AS earliest", "text AS original").join(pairs, "earliest")
     compared = examples.join(pairs, "order").join(originals.hint("merge"), ["order", "earliest"])
