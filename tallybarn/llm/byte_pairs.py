@@ -11,6 +11,7 @@ import base64
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _ID = np.dtype("<u4")
 # The bytes with which no white space begins. The usual pattern always starts a piece at a space before one of them.
 _STARTS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
-_ENCODE_BATCH_BYTES = 12 << 20
-_DECODE_BATCH_IDS = 1 << 20
+# It also ends one at every letter that a punctuation mark follows.
+_IS_LETTER, _IS_MARK = (np.isin(range(256), list(signs.encode())) for signs in (ascii_letters, punctuation))
+_ENCODE_BATCH_BYTES = 4 << 20
+_DECODE_BATCH_SIZE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -96,12 +99,14 @@ def decode_bytes(token_ids: Column | str, vocabulary: ByteVocabulary) -> Column:
         by_id = {rank: token for token, rank in vocabulary.ranks.items()}
         tokens = pa.array([by_id.get(number) for number in range(max(by_id) + 1)], pa.binary())
         for batch in batches:
-            lists = batch if pa.types.is_nested(batch.type) else _as_lists(batch)
-            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            for start, end in pairwise([*run_starts(np.cumsum(lengths) // _DECODE_BATCH_IDS), len(lists)]):
-                ids = lists[start:end].flatten().fill_null(-1).to_numpy()
+            is_packed = not pa.types.is_nested(batch.type)
+            sizes = (pc.binary_length if is_packed else pc.list_value_length)(batch).fill_null(0).to_numpy()
+            for start, end in pairwise([*run_starts(np.cumsum(sizes) // _DECODE_BATCH_SIZE), len(batch)]):
+                lists = _as_lists(batch[start:end]) if is_packed else batch[start:end]
+                ids = lists.flatten().fill_null(-1).to_numpy()
                 spelled = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-                yield pc.binary_join(list_array(offsets_of(lengths[start:end]), spelled), b"")
+                offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+                yield pc.binary_join(list_array(offsets, spelled), b"")
 
     return decode_batches(token_ids)
 
@@ -143,6 +148,7 @@ class _Encoder:
             return texts, np.arange(len(texts) + 1)
         data, text_starts = joined_bytes(texts), offsets_of(pc.binary_length(texts).to_numpy())
         is_cut = np.append((data[:-1] == ord(" ")) & _STARTS_WORD[data[1:]], [False, False])
+        is_cut[1 : len(data)] |= _IS_LETTER[data[:-1]] & _IS_MARK[data[1:]]
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         return cut_bytes(data, cuts), np.searchsorted(cuts, text_starts)
