@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tallybarn.llm.batches import flattened
+from tallybarn.llm.batches import flattened, offsets_of
 from tallybarn.llm.frames import settle
 from tallybarn.operators.dedupe import keep_last
 from tallybarn.operators.joins import lookup
@@ -110,25 +110,31 @@ def tiles_needed(needed_norms: np.ndarray, longest_norms: np.ndarray) -> tuple[n
 
 @dataclass(frozen=True)
 class _Blocks:
-    """Rows that are sorted and cut into blocks, with each block's label and least value in that order."""
+    """Sorted rows in labelled runs, the block of each run, and each block's least value in that order.
+
+    A run ends where a task of the sort does. Short runs share a block, so blocks do not multiply with the tasks.
+    """
 
     rows: DataFrame
-    labels: np.ndarray
+    runs: np.ndarray
+    block_of_run: np.ndarray
     least: np.ndarray
 
     @classmethod
     def of(cls, rows: DataFrame, order: str, size: int) -> _Blocks:
         label = F.expr(f"monotonically_increasing_id() div {size}")
-        rows = settle(rows.orderBy(F.expr(order), "vec_id").withColumn("block", label))
-        blocks = rows.groupBy("block").agg(F.expr(f"min({order}) AS least")).toArrow().sort_by("block")
-        return cls(rows, blocks["block"].to_numpy(), blocks["least"].to_numpy())
+        rows = settle(rows.orderBy(F.expr(order), "vec_id").withColumn("run", label))
+        runs = rows.groupBy("run").agg(F.expr(f"min({order}) AS least"), F.count("*").alias("rows"))
+        runs = runs.toArrow().sort_by("run")
+        _, firsts, blocks = np.unique(offsets_of(runs["rows"].to_numpy())[:-1] // size, True, True)
+        return cls(rows, runs["run"].to_numpy(), blocks, runs["least"].to_numpy()[firsts])
 
     def tiled(self, own: str, other: str, meetings: np.ndarray) -> DataFrame:
         """Each row with its block's position as ``own``, once for each of the first ``other`` blocks that it meets."""
-        plan = pa.table({"block": self.labels, own: np.arange(len(self.labels)), "meetings": meetings})
-        placed = lookup(self.rows, settle(self.rows.sparkSession.createDataFrame(plan)), ["block"], "inner")
+        plan = pa.table({"run": self.runs, own: self.block_of_run, "meetings": meetings[self.block_of_run]})
+        placed = lookup(self.rows, settle(self.rows.sparkSession.createDataFrame(plan)), ["run"], "inner")
         copies = placed.where("meetings > 0").withColumn(other, F.expr("explode(sequence(0L, meetings - 1))"))
-        return copies.drop("block", "meetings")
+        return copies.drop("run", "meetings")
 
 
 @dataclass(frozen=True)
