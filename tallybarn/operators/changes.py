@@ -40,14 +40,19 @@ def compare_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Da
 
     Keys must be unique. Values compare exactly, null equal to null; column names are sorted and joined by commas.
     """
+    pairs, old, new = pair_states(before, after, keys), F.col("old"), F.col("new")
+    compared = pairs.schema["old"].dataType.names
+    differing = F.concat_ws(",", *[F.when(~old[name].eqNullSafe(new[name]), name) for name in compared])
+    kind = F.when(old.isNull(), ADDED).when(new.isNull(), REMOVED).when(differing != "", CHANGED).otherwise(SAME)
+    return pairs.select("key.*", kind.alias("change_kind"), F.when(kind == CHANGED, differing).alias("changed_columns"))
+
+
+def pair_states(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``key`` of either state, the other columns as structs ``old`` and ``new``; null where a state lacks it."""
     require_same_columns(before, after)
-    compared = sorted(set(before.columns) - set(keys))
+    others = sorted(set(before.columns) - set(keys))
     old, new = (
-        rows.select(F.struct(*keys).alias("key"), F.struct(*compared).alias(name))
+        rows.select(F.struct(*keys).alias("key"), F.struct(*others).alias(name))
         for rows, name in ((before, "old"), (after, "new"))
     )
-    differing = F.concat_ws(",", *[F.when(~old.old[name].eqNullSafe(new.new[name]), name) for name in compared])
-    kind = F.when(F.isnull("old"), ADDED).when(F.isnull("new"), REMOVED).when(differing != "", CHANGED).otherwise(SAME)
-    return old.join(new, "key", "full").select(
-        "key.*", kind.alias("change_kind"), F.when(kind == CHANGED, differing).alias("changed_columns")
-    )
+    return old.join(new, "key", "full")

@@ -15,6 +15,7 @@ from tallybarn.operators.lineage import materialize
 from tallybarn.operators.merge import stack
 from tallybarn.plans import merges
 from tallybarn.settings import DEFAULTS, Settings
+from tallybarn.sources.keyed import PatchedTable
 from tallybarn.sources.pages import RECORD_ORDER
 from tallybarn.sources.warehouse import Warehouse, in_partitions
 
@@ -39,8 +40,14 @@ def apply_corrections(
         """The table's changes and its untouched keys, the last of which is the record's id."""
         before, lineage = warehouse.read(table) if warehouse.exists(table) else None, warehouse.lineage(table)
         after = merge()
-        rewritten = in_partitions(dict(lineage.items() ^ warehouse.lineage(table).items()))
-        states = [rows.where(rewritten).drop(*hidden) for rows in (after.limit(0) if before is None else before, after)]
+        rewritten = dict(lineage.items() ^ warehouse.lineage(table).items())
+
+        def touched(rows: DataFrame) -> DataFrame:
+            if table == "timesheets" or not rewritten:
+                return rows.where(in_partitions(rewritten))
+            return lookup(rows, PatchedTable(warehouse, table, keys).last_patched_keys(), keys, "left_semi")
+
+        states = [touched(rows).drop(*hidden) for rows in (after.limit(0) if before is None else before, after)]
         changes = materialize(compare_rows(*states, keys).where(F.col("change_kind") != SAME))
         same = lookup(after.select(*keys), changes, keys, "left_anti").withColumn("change_kind", F.lit(SAME))
         return tuple(
@@ -54,14 +61,14 @@ def apply_corrections(
 
     hours = partial(merges.merge_timesheets, warehouse, source_dir, settings)
     history = partial(merges.merge_history, warehouse, source_dir, settings)
-    entry_key, version_key = ("tenant", "week_of", "timesheet_id"), ("tenant", "entity", "version_no", "member_id")
+    entry_key = ("tenant", "week_of", "timesheet_id")
     with warehouse.together():
         outcomes = concurrently(
             spark,
             partial(corrected, "time_ingest_run", "timesheets", hours, entry_key, [merges.WEEK_MONTH]),
             partial(upserted, "time_users_upsert", "time_users"),
             partial(upserted, "jobcodes_upsert", "jobcodes"),
-            partial(corrected, "dimension_history", "dimension_history", history, version_key),
+            partial(corrected, "dimension_history", "dimension_history", history, merges.VERSION_KEY),
         )
         changes, same = map(stack, zip(*outcomes))
         if not changes.isEmpty():

@@ -17,7 +17,7 @@ from tallybarn.operators.lineage import materialize
 from tallybarn.operators.merge import replace_groups, stack, upsert
 from tallybarn.settings import Settings
 from tallybarn.sources.applied import log_arrivals
-from tallybarn.sources.keyed import KeyedTable
+from tallybarn.sources.keyed import KeyedTable, PatchedTable
 from tallybarn.sources.pages import RECORD_ORDER, parsed_pages
 from tallybarn.sources.tables import landed_pages, landed_pulls
 from tallybarn.sources.warehouse import Warehouse, partition_values
@@ -30,6 +30,7 @@ UPSERTED = {
     "time_users": ("users", staff.users, staff.USER_KEY),
     "jobcodes": ("jobcodes", staff.jobcodes, staff.JOBCODE_KEY),
 }
+VERSION_KEY = ("tenant", "entity", "version_no", "member_id")
 _PAGE_KEY = (*PULL_KEY, "page_id")
 
 
@@ -63,12 +64,13 @@ def upsert_pages(warehouse: Warehouse, table: str, source_dir: str, settings: Se
     """Upsert the records of the pages that are new or different into ``time_users`` or ``jobcodes``.
 
     No page is parsed twice: its records are kept in ``parsed/<table>``. Those are read again only for an id whose
-    winning record a correction has taken away. A page that a pull no longer has is withdrawn.
+    winning record a correction has taken away. A page that a pull no longer has is withdrawn. Of the stored table,
+    only the ids on those pages are shuffled and written.
     """
     entity, conform, keys = UPSERTED[table]
     pages, unpack = landed_pages(warehouse.spark, source_dir, [entity])
     parsed = KeyedTable(warehouse, f"parsed/{table}", _PAGE_KEY, ["run_no"])
-    run_no = warehouse.version(parsed.name) + 1
+    dimension, run_no = PatchedTable(warehouse, table, keys), warehouse.version(parsed.name) + 1
 
     def parse(raw: DataFrame) -> DataFrame:
         # A response for timesheets and one for the entity itself can have the same page number.
@@ -83,38 +85,42 @@ def upsert_pages(warehouse: Warehouse, table: str, source_dir: str, settings: Se
         changed = log_arrivals(warehouse, table, pages, _PAGE_KEY, complete_for).changed
         if changed is None:
             parsed.append(parse(pages).withColumn("run_no", F.lit(run_no)), run_no)
-            return warehouse.replace(table, newest(parsed.read()))
-        stored = warehouse.read(table)
+            return dimension.replace(newest(parsed.read()))
+        stored = dimension.read()
         if changed.isEmpty():
             return stored
 
         # A withdrawn page is kept as one without bodies.
         fresh = materialize(lookup(changed, parse(lookup(pages, changed, _PAGE_KEY, "left_semi")), _PAGE_KEY))
         parsed.append(fresh.withColumn("run_no", F.lit(run_no)), run_no)
-        batch = materialize(newest(fresh))
+        batch = offered = materialize(newest(fresh))
         lost = lookup(lookup(stored, changed, _PAGE_KEY, "left_semi"), batch, [keys[-1], *_PAGE_KEY], "left_anti")
         if not (lost := materialize(lost.select(*keys))).isEmpty():
             batch = batch.unionByName(lookup(newest(parsed.read()), lost, keys, "left_semi"))
-        merged = upsert(lookup(stored, changed, _PAGE_KEY, "left_anti"), batch, keys, RECORD_ORDER)
-        return warehouse.replace(table, merged.select(*stored.columns))
+        concerned = materialize(lookup(stored, stack([offered, lost]), keys, "left_semi"))
+        merged = upsert(lookup(concerned, changed, _PAGE_KEY, "left_anti"), batch, keys, RECORD_ORDER)
+        return dimension.patch(concerned, merged)
 
 
 def merge_history(warehouse: Warehouse, source_dir: str, settings: Settings) -> DataFrame:
-    """Splice the pulls that are new or different into ``dimension_history``, parsing no other, however old they are."""
-    table, pull = "dimension_history", masters.HISTORY_PULL
+    """Splice the pulls that are new or different into ``dimension_history``, parsing no other, however old they are.
+
+    Only the versions that come out different are written, so a full pull in which little has changed adds little.
+    """
+    history, pull = PatchedTable(warehouse, "dimension_history", VERSION_KEY), masters.HISTORY_PULL
     pages, unpack = landed_pages(warehouse.spark, source_dir, masters.HISTORY_NAME_FIELDS)
     with warehouse.together():
-        in_force, changed = log_arrivals(warehouse, table, pages, pull, settings.withdraw_missing)
+        in_force, changed = log_arrivals(warehouse, history.name, pages, pull, settings.withdraw_missing)
         if changed is None:
-            return warehouse.replace(table, masters.versions(masters.spans_of_pulls(unpack(pages), in_force)))
-        stored = warehouse.read(table)
+            return history.replace(masters.versions(masters.spans_of_pulls(unpack(pages), in_force)))
+        stored = history.read()
         if changed.isEmpty():
             return stored
 
-        concerned, others = (lookup(stored, changed, pull[:-1], how) for how in ("left_semi", "left_anti"))
+        concerned = lookup(stored, changed, pull[:-1], "left_semi")
         fresh = masters.spans_of_pulls(unpack(lookup(pages, changed, pull, "left_semi")), in_force)
         spliced = masters.versions(stack([masters.spans_around(concerned, in_force, changed), fresh]))
-        return warehouse.replace(table, stack([spliced, others]))
+        return history.patch(concerned, spliced)
 
 
 def _by_month(weeks: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybarn.operators.changes import pair_states
 from tallybarn.operators.joins import lookup
+from tallybarn.operators.lineage import discard, materialize
 from tallybarn.operators.schema import require_same_columns
 from tallybarn.sources.warehouse import Warehouse, partition_columns
 
@@ -23,6 +25,7 @@ MIN_MERGED = 4
 # Up to this many keys are handed to the scan, which then skips the files and pages that lack them.
 MAX_LISTED_KEYS = 1000
 _SEGMENT, _HASH = "segment", "key_hash"
+_PATCH, _REMOVED = "patch_no", "is_removed"
 
 
 @dataclass(frozen=True)
@@ -113,6 +116,53 @@ class KeyedTable:
         )
 
 
+@dataclass(frozen=True)
+class PatchedTable(KeyedTable):
+    """A keyed table whose writer decides what each key holds: rows can also go, or go back to older values.
+
+    A removed key is stored as a marker, which readers do not see and which goes once nothing older is left to hide.
+    """
+
+    order: Sequence[str] = (_PATCH,)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows``, whose keys are unique, the whole table, and return it."""
+        patch_no = self.last_patch() + 1
+        marked = rows.withColumns({_REMOVED: F.lit(False), _PATCH: F.lit(patch_no)})
+        self._write(marked, patch_no, list(self._segment_sizes()))
+        return self.read()
+
+    def patch(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """Put ``after`` in place of the current rows ``before``, and return the table. Only differences are written.
+
+        ``before`` must include the current row of every key of ``after``.
+        """
+        patch_no, columns = self.last_patch() + 1, self.read().columns
+        differing = pair_states(before, after, self.keys).where("NOT old <=> new")
+        changes = materialize(differing.select("key.*", "new.*", F.isnull("new").alias(_REMOVED)))
+        if not changes.isEmpty():
+            self.append(changes.select(*columns, _REMOVED, F.lit(patch_no).alias(_PATCH)), patch_no)
+        discard(changes)
+        return self.read()
+
+    def last_patch(self) -> int:
+        """The number of the latest write, or 0."""
+        return int(self.warehouse.stamp(self.name) or 0)
+
+    def last_patched_keys(self) -> DataFrame:
+        """The keys that the latest write added, changed or removed."""
+        patch_no = self.last_patch()
+        return self._stored().where(f"{_SEGMENT} = {patch_no} AND {_PATCH} = {patch_no}").select(*self.keys)
+
+    def _write(self, rows: DataFrame, segment: int, replaced: Sequence[int] = ()) -> None:
+        if set(self._segment_sizes()) <= set(replaced):
+            rows = rows.where(f"NOT {_REMOVED} OR {_PATCH} = {segment}")
+        super()._write(rows, segment, replaced)
+
+    def _view(self, columns: Sequence[str], oldest: int | None) -> str:
+        return f"SELECT * EXCEPT ({_REMOVED}, {_PATCH}) FROM ({super()._view(columns, oldest)}) WHERE NOT {_REMOVED}"
+
+
 def merge_from(sizes: Sequence[int]) -> int:
     """The position of the first segment that is due to be merged with all later ones; their number if none is."""
     due = (first for first in range(len(sizes) - MIN_MERGED + 1) if sizes[first] <= sum(sizes[first + 1 :]))
