@@ -14,7 +14,7 @@ from tallybarn.operators.lineage import materialize
 from tallybarn.operators.rules import Rules
 from tallybarn.settings import DEFAULTS, Settings
 from tallybarn.sources.sheets import sheet_lines
-from tallybarn.sources.tables import read_table, read_whole_table
+from tallybarn.sources.tables import landed_pages, read_table, read_whole_table
 from tallybarn.workforce import labour, periods, staff, timesheets
 
 
@@ -198,7 +198,8 @@ class Books:
 
     @shared_property
     def time_groups(self) -> DataFrame:
-        return staff.active_groups(self.landed("entity_pages"))
+        pages, unpack = landed_pages(self.spark, self.source_dir, ["groups"])
+        return staff.active_groups(unpack(pages))
 
     @shared_property
     def group_locations(self) -> DataFrame:

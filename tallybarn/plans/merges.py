@@ -8,19 +8,24 @@ nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybarn.accounting import masters
+from tallybarn.operators.concurrency import concurrently
 from tallybarn.operators.joins import lookup
 from tallybarn.operators.lineage import materialize
 from tallybarn.operators.merge import replace_groups, stack, upsert
 from tallybarn.settings import Settings
-from tallybarn.sources.applied import log_arrivals
+from tallybarn.sources.applied import Arrivals, log_arrivals
 from tallybarn.sources.keyed import KeyedTable, PatchedTable
 from tallybarn.sources.pages import RECORD_ORDER, parsed_pages
-from tallybarn.sources.tables import landed_pages, landed_pulls
-from tallybarn.sources.warehouse import Warehouse, partition_values
+from tallybarn.sources.responses import damaged_time_responses
+from tallybarn.sources.tables import Landing, landed_pages, landed_pulls
+from tallybarn.sources.warehouse import Warehouse, log_findings, partition_values
 from tallybarn.workforce import staff, timesheets
 from tallybarn.workforce.timesheets import PULL_KEY, WEEK_KEY
 
@@ -38,26 +43,57 @@ def merge_timesheets(warehouse: Warehouse, source_dir: str, settings: Settings)
     """Decide anew the weeks that changed pulls asked for, and rewrite only their months.
 
     A week that a corrected pull no longer has goes back to the latest other pull that has it. So do the weeks of a
-    pull whose responses have landed again empty or damaged.
+    pull whose responses have landed again empty or damaged. Stray rows and damaged responses are reported pull by
+    pull as well: only a changed one is checked, and the findings of the others stay.
     """
-    pulls, unpack = landed_pulls(warehouse.spark, source_dir)
+    landing = landed_pulls(warehouse.spark, source_dir)
+    checks = {"stray_timesheets": lambda raw: timesheets.stray_rows(landing.unpack(raw))}
+    if "body" in landing.raw.columns:
+        checks["damaged_time_responses"] = damaged_time_responses
     with warehouse.together():
-        in_force, changed = log_arrivals(warehouse, "timesheets", pulls, PULL_KEY, settings.withdraw_missing)
-        if changed is None:
-            return warehouse.replace("timesheets", _by_month(timesheets.entries(unpack(pulls))), [WEEK_MONTH])
-        if changed.isEmpty():
-            return warehouse.read("timesheets")
-
-        weeks = timesheets.covered_weeks(changed)
-        months = partition_values(_by_month(weeks), WEEK_MONTH)
-        rivals = materialize(lookup(timesheets.covered_weeks(in_force), weeks, WEEK_KEY, "left_semi"))
-        on_their_days = pulls.where(F.col("pulled_on").isin(partition_values(rivals, "pulled_on")))
-        entries = timesheets.entries(unpack(lookup(on_their_days, rivals, PULL_KEY, "left_semi")))
-        decided = _by_month(lookup(entries, weeks, WEEK_KEY, "left_semi"))
-
-        stored = warehouse.read("timesheets").where(F.col(WEEK_MONTH).isin(months))
-        merged = replace_groups(lookup(stored, changed, PULL_KEY, "left_anti"), decided, WEEK_KEY, "pulled_on")
-        return warehouse.replace_partitions("timesheets", merged.select(*stored.columns), [WEEK_MONTH], months)
+        arrivals = log_arrivals(warehouse, "timesheets", landing.raw, PULL_KEY, settings.withdraw_missing)
+        reports = [partial(_report_pulls, warehouse, *check, landing.raw, arrivals.changed) for check in checks.items()]
+        return concurrently(warehouse.spark, partial(_decide_weeks, warehouse, landing, arrivals), *reports)[0]
+
+
+def _decide_weeks(warehouse: Warehouse, landing: Landing, arrivals: Arrivals) -> DataFrame:
+    (pulls, unpack), (in_force, changed) = landing, arrivals
+    if changed is None:
+        return warehouse.replace("timesheets", _by_month(timesheets.entries(unpack(pulls))), [WEEK_MONTH])
+    if changed.isEmpty():
+        return warehouse.read("timesheets")
+
+    weeks = timesheets.covered_weeks(changed)
+    months = partition_values(_by_month(weeks), WEEK_MONTH)
+    rivals = materialize(lookup(timesheets.covered_weeks(in_force), weeks, WEEK_KEY, "left_semi"))
+    entries = timesheets.entries(unpack(_rows_of_pulls(pulls, rivals)))
+    decided = _by_month(lookup(entries, weeks, WEEK_KEY, "left_semi"))
+
+    stored = warehouse.read("timesheets").where(F.col(WEEK_MONTH).isin(months))
+    merged = replace_groups(lookup(stored, changed, PULL_KEY, "left_anti"), decided, WEEK_KEY, "pulled_on")
+    return warehouse.replace_partitions("timesheets", merged.select(*stored.columns), [WEEK_MONTH], months)
+
+
+def _report_pulls(
+    warehouse: Warehouse,
+    name: str,
+    check: Callable[[DataFrame], DataFrame],
+    pulls: DataFrame,
+    changed: DataFrame | None,
+) -> DataFrame:
+    if changed is None or not warehouse.exists(f"findings/{name}"):
+        return warehouse.report(name, check(pulls))
+    earlier = warehouse.read(f"findings/{name}")
+    if changed.isEmpty():
+        return log_findings(name, earlier)
+    findings = stack([lookup(earlier, changed, PULL_KEY, "left_anti"), check(_rows_of_pulls(pulls, changed))])
+    return warehouse.report(name, findings.select(*earlier.columns))
+
+
+def _rows_of_pulls(rows: DataFrame, pulls: DataFrame) -> DataFrame:
+    """The filter on their days lets the scan skip the folders of other pulls."""
+    on_their_days = rows.where(F.col("pulled_on").isin(partition_values(pulls, "pulled_on")))
+    return lookup(on_their_days, pulls, PULL_KEY, "left_semi")
 
 
 def upsert_pages(warehouse: Warehouse, table: str, source_dir: str, settings: Settings) -> DataFrame:

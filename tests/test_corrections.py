@@ -16,6 +16,7 @@ from tallybarn.plans.accounting import dimension_history
 from tallybarn.plans.corrections import apply_corrections
 from tallybarn.plans.timekeeping import time_ingest_run, time_users_upsert
 from tallybarn.settings import DEFAULTS
+from tallybarn.sources import tables
 from tallybarn.sources.pages import RECORD_ORDER
 from tallybarn.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, day, landing, page, rows_of, timesheet
@@ -164,6 +165,45 @@ def test_raw_responses_that_land_again_mended_edited_or_empty_give_what_a_first_
     assert ingested() == ([("T1", 1.0), ("T2", 2.0)], [("T1",), ("T2",), ("T3",), ("T9",)])
 
 
+def test_a_pull_writes_only_the_users_and_versions_that_it_changes(spark, reland, output):
+    def vendors(pulled_on, renamed):
+        return page("Vendor", pulled_on, [{"Id": n, "DisplayName": "AB"[n == renamed]} for n in range(300)])
+
+    first = [users("2025-03-17", **{f"u{n}": "old" for n in range(300)}), vendors("2025-03-17", None)]
+    apply_corrections(spark, reland(entity_pages=first), output.root)
+    before = {table: set(output.read(table).inputFiles()) for table in ("time_users", "dimension_history")}
+    source = reland(entity_pages=[*first, users("2025-03-24", u1="new", z="new"), vendors("2025-03-24", 7)])
+    apply_corrections(spark, source, output.root)
+    for table, files in before.items():
+        assert files < set(output.read(table).inputFiles())
+        assert rows_of(output.read_stored(table).groupBy("segment").count()) == [(1, 300), (2, 2)]
+    assert_matches_sql(output.read("time_users").drop(*RECORD_ORDER), "time_users_upsert", source)
+    assert_matches_sql(output.read("dimension_history"), "dimension_history", source)
+
+
+def test_findings_follow_a_mended_pull_and_no_other_pull_is_parsed(spark, tmp_path, output, monkeypatch):
+    def respond(pulled_on, entry_id, cut=None):
+        body = json.dumps({"results": {"timesheets": {entry_id: {"id": entry_id, "date": "2020-01-01"}}}})
+        (folder := tmp_path / f"timesheet_pulls/tenant=T/pulled_on={pulled_on}").mkdir(parents=True, exist_ok=True)
+        (folder / "1.json").write_text(body[:cut])
+
+    def findings():
+        time_ingest_run(spark, str(tmp_path), output.root)
+        stray, damaged = (output.read(f"findings/{name}") for name in ("stray_timesheets", "damaged_time_responses"))
+        return rows_of(stray, "timesheet_id"), rows_of(damaged, "pulled_on")
+
+    respond("2026-01-05", "old")
+    respond("2026-03-02", "new", cut=-3)
+    assert findings() == ([("old",)], [(day("2026-03-02"),)])
+
+    parsed = []
+    for module, name in ((tables, "sound_pulls"), (merges, "damaged_time_responses")):
+        monkeypatch.setattr(module, name, lambda raw, parse=getattr(module, name): parsed.append(raw) or parse(raw))
+    respond("2026-03-02", "new")
+    assert findings() == ([("new",), ("old",)], [])
+    assert {row for raw in parsed for row in rows_of(raw, "pulled_on")} == {(day("2026-03-02"),)}
+
+
 def test_a_digest_ignores_order_but_nothing_else(spark):
     def digest(values):
         return table_digest(spark.sql(f"SELECT string(a), string(b) FROM VALUES {values} AS t (a, b)"))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tallybarn.operators.schema import SchemaError
 from tallybarn.sources import keyed
-from tallybarn.sources.keyed import MIN_MERGED, KeyedTable, merge_from
+from tallybarn.sources.keyed import MIN_MERGED, KeyedTable, PatchedTable, merge_from
 from tallybarn.sources.warehouse import Warehouse
 from tests.support import in_order, plan_of, rows_of
 
@@ -79,3 +79,25 @@ def test_a_few_keys_are_handed_to_the_scan_of_sorted_files_and_many_are_joined(s
         assert rows_of(table.read_keys(wanted), "key", "at") == [(1, 3), (70, 5)]
     with pytest.raises(SchemaError, match="value"):
         table.append(numbers(spark, 1, 0).drop("value"), 2)
+
+
+def test_patches_that_add_revert_and_remove_equal_a_dictionary_through_merges(spark, tmp_path):
+    def state(values):
+        pairs = ", ".join(f"(int({key}), int({value}))" for key, value in [*values.items(), (-1, -1)])
+        return spark.sql(f"VALUES {pairs.replace('None', 'NULL')} AS t (key, value)").where("NOT key <=> -1")
+
+    generator, held = random.Random(1), {99: 1}
+    table = PatchedTable(Warehouse(spark, str(tmp_path)), "t", ["key"])
+    table.replace(state(held))
+    for size in (4, 5, 0, 3, 6):
+        wanted = {key: generator.choice([None, 1]) for key in generator.sample([None, *range(6)], size)}
+        assert rows_of(table.patch(table.read(), state(wanted))) == in_order(wanted.items())
+        assert rows_of(table.last_patched_keys()) == in_order({(key,) for key, _ in held.items() ^ wanted.items()})
+        held = wanted
+    assert table.warehouse.read_stored("t").where("key = 99").isEmpty()
+
+    version = table.warehouse.version("t")
+    table.patch(table.read(), state(held))
+    assert table.warehouse.version("t") == version
+    assert rows_of(table.replace(state({}))) == []
+    assert rows_of(table.patch(table.read(), state({7: 7}))) == [(7, 7)]
