@@ -14,6 +14,7 @@ from tallybarn.operators.lineage import materialize
 from tallybarn.operators.merge import stack
 from tallybarn.plans.books import Books
 from tallybarn.plans.run import Run
+from tallybarn.plans.yearly import YearlyTables
 from tallybarn.settings import DEFAULTS, Settings
 
 # The tables that segment managers receive, and the amount that each is totalled by.
@@ -34,10 +35,14 @@ def gold_ledger(
     """Curate the profit-and-loss ledger: fiscal calendar, locations, segments, reroutes and display signs.
 
     Publishes it with all stored columns, along with the account table, the monthly actuals and an extract
-    per segment family. Reports mixed exchange rates, and locations that no rule knows.
+    per segment family. Reports mixed exchange rates, and locations that no rule knows. Of the ledger and the
+    actuals in an output folder, only the fiscal years whose postings, rules or accounts differ are rebuilt.
     """
     with Run(spark, source_dir, output_dir, settings, write) as run:
-        run.books.keep_all_stored_columns()
+        if output_dir and write:
+            run.yearly = YearlyTables.of_landed(run.warehouse, run.books)
+        else:
+            run.books.keep_all_stored_columns()
         stored, rules = run.books.stored_postings, run.books.rules
 
         def publish() -> None:
@@ -64,8 +69,15 @@ def gold_accounts(spark: SparkSession, source_dir: str, output_dir: str | None =
 def monthly_actuals(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish the curated ledger's totals by location, account and fiscal month, for comparison with budgets."""
-    return Run(spark, source_dir, output_dir, settings).publish("monthly_actuals")
+    """Publish the curated ledger's totals by location, account and fiscal month, for comparison with budgets.
+
+    A rerun into the same output folder totals only the fiscal years whose postings, rules or accounts differ, and
+    opens only the files that hold them. A new exchange rate reads no posting.
+    """
+    with Run(spark, source_dir, output_dir, settings) as run:
+        if output_dir and not settings.allocate_cattle:
+            run.yearly = YearlyTables.of_landed(run.warehouse, run.books)
+        return run.publish("monthly_actuals")
 
 
 def unit_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ from tallybarn.plans.quality import summary_grains
 from tallybarn.plans.run import Run
 from tallybarn.plans.silver import HAND_KEPT_INPUTS, SILVER_INPUTS, SilverBooks
 from tallybarn.plans.timekeeping import time_ingest_run
-from tallybarn.plans.yearly import YearlyTables, years_of_rows, years_of_table
+from tallybarn.plans.yearly import YearlyTables, years_of_table
 from tallybarn.settings import DEFAULTS, Settings
 from tallybarn.sources.tables import fingerprints
 from tallybarn.sources.warehouse import Warehouse, log_findings
@@ -125,7 +125,8 @@ def daily_close_run(
         load.merged_ledgers()
     run = Run(spark, source_dir, load.warehouse.root, load.books.settings)
     run.books.stored_postings = as_landed_rows(run.warehouse.read(MERGED))
-    _track(run, inputs | _lineages(run.warehouse, [MERGED]), years_of_table(run.warehouse, MERGED))
+    run.yearly = YearlyTables(run.warehouse, run.books, years_of_table(run.warehouse, MERGED))
+    _track(run, inputs | _lineages(run.warehouse, [MERGED]))
     return _totals(run.books, _refresh(run, block))
 
 
@@ -154,7 +155,8 @@ def full_reload_run(
     run = Run(spark, source_dir, warehouse.root, at_spot)
     run.books = SilverBooks(warehouse, source_dir, at_spot)
     inputs = fingerprints(spark, source_dir, HAND_KEPT_INPUTS) | _lineages(warehouse, SILVER_INPUTS)
-    _track(run, inputs, years_of_table(warehouse, LEDGER_TABLES["PL"]))
+    run.yearly = YearlyTables(run.warehouse, run.books, years_of_table(warehouse, LEDGER_TABLES["PL"]))
+    _track(run, inputs)
 
     def per_year(table: str) -> DataFrame:
         rows = getattr(run.books, table)
@@ -168,8 +170,8 @@ def full_reload_run(
 def _run_on_landed(spark: SparkSession, source_dir: str, output_dir: str | None, settings: Settings) -> Run:
     run = Run(spark, source_dir, output_dir, settings)
     inputs = fingerprints(spark, source_dir, INPUTS)
-    run.books.keep_all_stored_columns()
-    _track(run, inputs, years_of_rows(run.books.stored_postings))
+    run.yearly = YearlyTables.of_landed(run.warehouse, run.books)
+    _track(run, inputs)
     return run
 
 
@@ -177,8 +179,8 @@ def _lineages(warehouse: Warehouse, tables: Sequence[str]) -> dict[str, str]:
     return {table: str(sorted(warehouse.lineage(table).items())) for table in tables}
 
 
-def _track(run: Run, inputs: Mapping[str, str], years: Mapping[int, str]) -> None:
-    """Have the run build only what the states of its ``inputs`` and of the postings' ``years`` have made stale."""
+def _track(run: Run, inputs: Mapping[str, str]) -> None:
+    """Have the run build only the tables that the states of its ``inputs`` have made stale."""
     settings = run.books.settings
     undated = dataclasses.replace(settings, as_of=None, fx_rate=None)
 
@@ -187,7 +189,7 @@ def _track(run: Run, inputs: Mapping[str, str], years: Mapping[int, str]) -> Non
             return token(__version__, [inputs.get(name) for name in UNDATED_TABLES[table]], undated)
         return token(__version__, inputs, settings)
 
-    run.stamp_of, run.yearly = stamp_of, YearlyTables(run.warehouse, run.books, years)
+    run.stamp_of = stamp_of
 
 
 def _refresh(run: Run, block: bool) -> dict[str, list[str]]:

@@ -5,6 +5,9 @@ rebuilds the years for which any of these differs, and leaves the files of the o
 not among them. Amounts are stored in their own currency and converted by the tables' views, which is exact for
 totals too because conversion never rounds. Only the legs that the allocation adds are rounded after conversion, so
 they alone follow the rate.
+
+Nor are the other years' postings read: a published ledger has a folder per year, and landed Parquet files are found
+through :mod:`tallybarn.sources.file_index`.
 """
 
 from __future__ import annotations
@@ -20,8 +23,11 @@ from tallybarn.finance import allocation, ledger
 from tallybarn.functions.dates import fiscal_year
 from tallybarn.functions.money import CONVERTED_TOTAL, rate_sql
 from tallybarn.operators.changes import digests, table_digest, token
+from tallybarn.operators.concurrency import shared_property
 from tallybarn.plans.books import Books
 from tallybarn.plans.stored_ledger import YEAR
+from tallybarn.sources.file_index import FileIndex
+from tallybarn.sources.tables import parquet_files
 from tallybarn.sources.warehouse import Warehouse, in_partitions, partition_columns, partition_name
 
 _BY_YEAR, _BY_YEAR_AND_LEGS = ["fiscal_year"], ["fiscal_year", "legs"]
@@ -33,17 +39,24 @@ def years_of_table(warehouse: Warehouse, table: str) -> dict[int, str]:
     return {int([*columns.values()][-1]): state for columns, state in folders if columns.get("ledger", "PL") == "PL"}
 
 
-def years_of_rows(postings: DataFrame) -> dict[int, str]:
-    """A digest of each fiscal year's profit-and-loss postings, for a ledger that records no lineage."""
-    dated = postings.where("ledger = 'PL'").withColumn(YEAR, fiscal_year("txn_date"))
-    return {row[YEAR]: str(row.digest) for row in digests(dated.drop("fx_rate"), [YEAR]).collect()}
-
-
 class YearlyTables:
     """Publishes the three tables of ``books``, whose stored postings have the lineage ``years``."""
 
-    def __init__(self, warehouse: Warehouse, books: Books, years: Mapping[int, str]) -> None:
-        self._warehouse, self._books, self._years = warehouse, books, years
+    def __init__(
+        self, warehouse: Warehouse, books: Books, years: Mapping[int, str], index: FileIndex | None = None
+    ) -> None:
+        self._warehouse, self._books, self._years, self._index = warehouse, books, years, index
+
+    @classmethod
+    def of_landed(cls, warehouse: Warehouse, books: Books) -> YearlyTables:
+        """The tables of the landed postings with all their columns; a year's lineage is the digest of its rows."""
+        files = parquet_files(books.spark, books.source_dir, "ledger_postings")
+        books.keep_all_stored_columns()
+        dated = books.stored_postings.where("ledger = 'PL'").withColumn(YEAR, fiscal_year("txn_date")).drop("fx_rate")
+        if files is None:
+            return cls(warehouse, books, {row[YEAR]: str(row.digest) for row in digests(dated, [YEAR]).collect()})
+        index = FileIndex(warehouse, "ledger_postings", YEAR)
+        return cls(warehouse, books, index.update(files, dated), index)
 
     def keeps(self, table: str) -> bool:
         """Whether the table can be kept up by year. Totals of allocated, and so rounded, amounts cannot."""
@@ -52,31 +65,19 @@ class YearlyTables:
 
     def gold_ledger(self, stamp: str | None = None) -> DataFrame:
         """The curated ledger."""
-        books, stored = self._books, self._books.stored_postings
-        rules, accounts = books.tables("rules", "dim_account")
-
-        def build(years: list[int]) -> DataFrame:
-            year = F.col(YEAR) if YEAR in stored.columns else fiscal_year("txn_date")
-            postings = stored.where(year.isin(years)).drop(YEAR)
-            classified = ledger.classify_postings(postings, books.chart, rules, books.settings.fx_rate)
-            shown = ledger.sign_for_display(classified, accounts, "amount_adj", "amount_shown")
-            return shown.drop("amount_cad", "fx_rate")
-
-        signs = table_digest(accounts.select("acc_id", "account_type", "profit_type"))
-        shared = (__version__, stored.dtypes, [rules[name].lines for name in ledger.RULE_SETS], signs)
-        sources = {year: token(postings, shared) for year, postings in self._years.items()}
         view = f"SELECT * EXCEPT (amount_shown) FROM ({self._converted()})"
-        return self._warehouse.refresh_partitions("gold_ledger", build, _BY_YEAR, sources, stamp, view)
+        return self._warehouse.refresh_partitions("gold_ledger", self._curate, _BY_YEAR, self._sources, stamp, view)
 
     def monthly_actuals(self, stamp: str | None = None) -> DataFrame:
-        """The totals of the curated ledger that :meth:`gold_ledger` has published."""
-        first_year = self._books.settings.first_fiscal_year
+        """The totals of the curated ledger: of the published one if that is up to date, else of the postings."""
+        first_year, published = self._books.settings.first_fiscal_year, self._curated_years()
+        sources = {year: curated for year, curated in self._sources.items() if year >= first_year}
 
         def build(years: list[int]) -> DataFrame:
-            curated = self._warehouse.read_stored("gold_ledger")
+            up_to_date = published and all(published.get(year) == sources[year] for year in years)
+            curated = self._warehouse.read_stored("gold_ledger") if up_to_date else self._curate(years)
             return ledger.totals_by_currency(curated.where(F.col("fiscal_year").isin(years)), "amount_shown")
 
-        sources = {year: curated for year, curated in self._curated_years().items() if year >= first_year}
         view = f"SELECT * EXCEPT (postings) FROM ({counted_actuals_sql(rate_sql(self._books.settings.fx_rate))})"
         return self._warehouse.refresh_partitions("monthly_actuals", build, _BY_YEAR, sources, stamp, view)
 
@@ -107,6 +108,25 @@ class YearlyTables:
             FROM ({self._converted()})"""
         return self._warehouse.refresh_partitions("allocated_ledger", build, _BY_YEAR_AND_LEGS, sources, stamp, view)
 
+    @shared_property
+    def _sources(self) -> dict[int, str]:
+        """For each year, a token of all that its curated postings are made from."""
+        rules, accounts = self._books.tables("rules", "dim_account")
+        signs = table_digest(accounts.select("acc_id", "account_type", "profit_type"))
+        rule_lines = [rules[name].lines for name in ledger.RULE_SETS]
+        shared = (__version__, self._books.stored_postings.dtypes, rule_lines, signs)
+        return {year: token(postings, shared) for year, postings in self._years.items()}
+
+    def _curate(self, years: list[int]) -> DataFrame:
+        books, stored = self._books, self._books.stored_postings
+        if self._index:
+            stored = stored.where(self._index.holding(years))
+        year = F.col(YEAR) if YEAR in stored.columns else fiscal_year("txn_date")
+        postings = stored.where(year.isin(years)).drop(YEAR)
+        classified = ledger.classify_postings(postings, books.chart, books.rules, books.settings.fx_rate)
+        shown = ledger.sign_for_display(classified, books.dim_account, "amount_adj", "amount_shown")
+        return shown.drop("amount_cad", "fx_rate")
+
     def _curated_years(self) -> dict[int, str]:
         return years_of_table(self._warehouse, "gold_ledger")
 

@@ -20,7 +20,7 @@ from tallybarn.operators.merge import stack
 from tallybarn.operators.schema import require_columns
 from tallybarn.sources.exports import Exports, number_lines, split_bodies
 from tallybarn.sources.files import read_export_lines, read_files, read_pages, read_time_responses, sound_pulls
-from tallybarn.sources.responses import SUPPLEMENTS, damaged_time_responses, master_pages, supplement_pages
+from tallybarn.sources.responses import SUPPLEMENTS, master_pages, supplement_pages
 from tallybarn.sources.schemas import TABLES
 from tallybarn.storage import Storage
 
@@ -101,12 +101,6 @@ def landed_pulls(spark: SparkSession, source_dir: str) -> Landing:
     return Landing(read_time_responses(spark, path), sound_pulls)
 
 
-def damaged_pulls(spark: SparkSession, source_dir: str) -> DataFrame | None:
-    """The damaged responses for which :func:`read_table` withholds a timesheet pull; none unless those are raw."""
-    path = _locate(spark, source_dir, "timesheet_pulls")
-    return None if path.endswith(".parquet") else damaged_time_responses(read_time_responses(spark, path))
-
-
 def landed_exports(spark: SparkSession, source_dir: str) -> Exports:
     """The grain-load exports as lines. Raw files are read in splits, so they can have any size."""
     path = _locate(spark, source_dir, "load_exports")
@@ -151,10 +145,19 @@ def read_whole_table(spark: SparkSession, source_dir: str, name: str) -> DataFra
     return spark.read.schema(StructType([*declared, *others])).parquet(path)
 
 
+def parquet_files(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
+    """A row per file of a landed table; none if it is read from raw files."""
+    path = _locate(spark, source_dir, name)
+    return _listing(spark, [path]) if path.endswith(".parquet") else None
+
+
+def _listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+
+
 def fingerprint(spark: SparkSession, source_dir: str, names: Iterable[str]) -> str:
     """A digest of the tables' file names, sizes and times, which changes whenever their files do."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listing = files.load([path for name in names for path in _inputs(spark, source_dir, name)])
+    listing = _listing(spark, [path for name in names for path in _inputs(spark, source_dir, name)])
     return str(listing.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0])
 
 
