@@ -70,7 +70,7 @@ def encode_bytes(documents: DataFrame, vocabulary: ByteVocabulary, packed: bool
 
     Null and empty texts have no tokens, bytes that are not UTF-8 are read as U+FFFD, and texts and pieces are
     encoded whole at any length. Rows are independent, so repeated rows and null ids pass through like any other,
-    and an empty table gives an empty one.
+    and an empty table gives an empty one. Columns other than ``doc_id`` and ``text`` are ignored whatever their names.
     """
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

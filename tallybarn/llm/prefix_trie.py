@@ -55,7 +55,8 @@ def build_prefix_trie(
 
     Turns go by ``turn``, nulls first; those that tie go in a fixed order of their content, and a repeated row is one
     more turn. Null roles and texts are empty ones, and rows without a ``conv_id`` take no part. Texts count whole, by
-    128-bit digests, and are never shuffled. Without any conversation there is no node, not even the root.
+    128-bit digests, and are never shuffled. Without any conversation there is no node, not even the root. Other
+    columns are ignored whatever their names, unless ``tokens`` reads them.
 
     Args:
         conversations: Further ``conv_id`` values. Those that have no turn are members of the root alone.

@@ -99,6 +99,12 @@ def test_null_repeated_broken_and_very_long_rows(spark, vocabulary):
     ]
 
 
+def test_columns_named_like_the_results_are_ignored(spark, vocabulary):
+    rows = spark.sql("SELECT 1L AS doc_id, 'hay bale' AS text, array(-1) AS token_ids, 'many' AS n_tokens")
+    ids = library(vocabulary).encode_ordinary("hay bale")
+    assert rows_of(encode_bytes(rows, vocabulary)) == [(1, ids, len(ids))]
+
+
 def test_an_empty_table_stays_empty(spark, vocabulary):
     assert encode_bytes(documents(spark, []), vocabulary).select(decode_bytes("token_ids", vocabulary)).collect() == []
 

@@ -99,6 +99,15 @@ def test_collocations_equal_brute_force(spark, min_count, max_words, top):
     assert rows_of(result) == by_brute_force(rows, min_count, max_words, top)
 
 
+def test_the_default_thresholds_hold_exactly_beside_columns_named_like_the_results(spark):
+    repeats = {"a b c": 32, "a b": 8, "d e f": 32, "d e": 9, "g h": 30, "i j": 29}
+    rows = [("en", f"{phrase}. " * times) for phrase, times in repeats.items()]
+    clashing = [f"0 AS {name}" for name in ("phrase", "count", "rank", "words", "n_words", "total_words")]
+    found = rows_of(mine_collocations(documents(spark, rows, SCHEMA).coalesce(2).selectExpr("*", *clashing)))
+    assert sorted(row[2] for row in found) == ["a b c", "d e", "d e f", "g h"]
+    assert found == by_brute_force(rows, 30, 4, 2000)
+
+
 def test_overlaps_count_in_a_very_long_text(spark):
     assert rows_of(mine_collocations(documents(spark, [("en", "ha " * 1_000_000)], SCHEMA))) == [
         ("en", 1, "ha ha ha ha", 999_997, 1_000_000, 999_998, 1_000_000, 999_997)
