@@ -80,7 +80,8 @@ def test_the_dashboard_refresh_resumes_without_redoing_finished_tables(spark, tm
     assert {"findings/check_single_fx", "findings/check_grain", "findings/check_allocation"} <= set(published)
 
     gold_refresh_run(spark, source, str(tmp_path), replace(DEFAULTS, fx_rate=Decimal("1.4")))
-    assert all(published.count(name) == (1 if name in UNDATED_TABLES else 2) for name in published)
+    free_of_the_rate = {*UNDATED_TABLES, "log/files_ledger_postings"}
+    assert all(published.count(name) == (1 if name in free_of_the_rate else 2) for name in published)
 
 
 def test_a_new_file_changes_the_fingerprint(spark, tmp_path):
