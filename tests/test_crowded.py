@@ -6,6 +6,7 @@ import pytest
 
 from tallybarn.accounting.ledgers import in_light_load
 from tallybarn.sources import crowded, files
+from tallybarn.sources.exports import number_lines
 from tests.support import day, rows_of
 
 
@@ -71,3 +72,25 @@ def test_compressed_files_are_still_unpacked(spark, tmp_path, crowd):
     crowd()
     write(tmp_path, {"tenant=T/report=PL/report_date=2026-01-01/file_id=1/part-0.txt.gz": gzip.compress(b"{}")})
     assert rows_of(files.read_reports(spark, str(tmp_path)), "file_id", "body") == [(1, "{}")]
+
+
+@pytest.mark.parametrize("split_bytes", [1, 7, 1 << 20])
+def test_exports_keep_their_line_numbers_wherever_tasks_split_them(spark, tmp_path, crowd, monkeypatch, split_bytes):
+    lines = "".join(f"{n},Blé {'x' * n}" + ("\r\n", "\n\n", "\n\r\n")[n % 3] for n in range(20))
+    bodies = {
+        "landed_at=1000/long.csv": f"\ufeffload_id,crop\r\n{lines}20,Rye",
+        "landed_at=2000/long.csv": "load_id\n9\n",
+        "landed_at=3000/file_name=a%2Fb/part-0.txt": "\nload_id\n1\n",
+        "loads 1+2 (100%).csv": "load_id\n5\n\n",
+        "empty.csv": "",
+        "notes.txt": "load_id\n6",
+    }
+    folder = write(tmp_path, bodies)
+    expected = [rows_of(each) for each in number_lines(files.read_export_lines(spark, folder), spark)]
+    whole = rows_of(files.read_exports(spark, folder))
+    crowd()
+    monkeypatch.setattr(crowded, "SPLIT_BYTES", split_bytes)
+    text = files.read_export_lines(spark, folder)
+    assert not listed_on_the_driver(text, tmp_path)
+    assert [rows_of(each) for each in number_lines(text, spark)] == expected and list(map(len, expected)) == [4, 24]
+    assert rows_of(files.read_exports(spark, folder)) == whole
