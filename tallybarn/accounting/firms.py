@@ -33,6 +33,15 @@ STREET_ABBREVIATIONS = {"road": "rd", "street": "st", "avenue": "ave", "drive":
 CONTACT_FIELDS = ("street", "phone", "postal_code")
 
 
+def _shuffled_lookup(rows: DataFrame, others: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """A :func:`lookup` that broadcasts neither side, as both grow with the vendors.
+
+    Spark judges a scratch table by its compressed size and before any ``explode``, so it would take all spellings
+    of all names for a small table and send them through the driver.
+    """
+    return lookup(rows, others.hint("merge"), keys, how)
+
+
 def _squeezed(text: Column) -> Column:
     return blank_to_null(F.regexp_replace(text, r"[^\p{L}\p{N}]+", ""))
 
@@ -60,7 +69,8 @@ def _contact_edges(nodes: DataFrame) -> DataFrame:
     """
     details = F.create_map(*[part for field in CONTACT_FIELDS for part in (F.lit(field), field)])
     shown = nodes.select("node", "name_key", F.explode(details).alias("field", "detail")).dropna()
-    shared = lookup(shown, _first_of_several(shown, ["field", "detail"]), ["field", "detail"], "left_semi")
+    contact = ["field", "detail"]
+    shared = _shuffled_lookup(shown, _first_of_several(shown, contact).select(*contact), contact, "inner")
     past_end = F.length("name_key") + 1
     left_out = F.sequence(F.when(F.col("field") == "postal_code", past_end).otherwise(1), past_end)
     spelled = (
@@ -69,7 +79,8 @@ def _contact_edges(nodes: DataFrame) -> DataFrame:
         .withColumn("spelling", F.xxhash64(F.overlay("name_key", F.lit(""), "at", 1)))
     )
     keys = ["spelling", "field", "detail"]
-    return lookup(spelled, _first_of_several(spelled, keys), keys, "inner").selectExpr("node AS a", "first AS b")
+    tied = _shuffled_lookup(spelled, _first_of_several(spelled, keys), keys, "inner")
+    return tied.selectExpr("node AS a", "first AS b")
 
 
 def _first_of_several(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -86,9 +97,9 @@ def resolve_firms(vendors: DataFrame) -> DataFrame:
     contradicted = F.greatest(*[F.min(field) != F.max(field) for field in CONTACT_FIELDS], F.lit(False))
     names = records.groupBy("name_key").agg(F.min("record_no").alias("first_no"), contradicted.alias("has_namesakes"))
     node = F.when(~F.col("has_namesakes"), F.col("first_no")).otherwise(F.col("record_no"))
-    nodes = materialize(lookup(records, names, ["name_key"]).withColumn("node", node))
+    nodes = materialize(_shuffled_lookup(records, names, ["name_key"]).withColumn("node", node))
     components = connected_components(_contact_edges(nodes))
-    return lookup(nodes, components, ["node"]).selectExpr(
+    return _shuffled_lookup(nodes, components, ["node"]).selectExpr(
         "tenant", "vendor_id", "vendor_name", "coalesce(has_namesakes, false) AS has_namesakes",
         "coalesce(component, node) AS firm",
     )
@@ -113,7 +124,7 @@ def spend_by_firm(resolved: DataFrame, spend: DataFrame) -> DataFrame:
 
     A firm's id is its lowest vendor id, and its name the shortest spelling.
     """
-    members = materialize(lookup(resolved, spend, ["tenant", "vendor_id"]))
+    members = materialize(_shuffled_lookup(resolved, spend, ["tenant", "vendor_id"]))
     plainest = F.struct(
         F.isnull("vendor_name"), F.length("vendor_name"), F.upper("vendor_name") == F.col("vendor_name"), "vendor_name"
     )
@@ -124,7 +135,7 @@ def spend_by_firm(resolved: DataFrame, spend: DataFrame) -> DataFrame:
         F.count_distinct("tenant").alias("firm_tenants"),
         total("spend_cad").alias("firm_spend_cad"),
     )
-    return lookup(members, firms, ["firm"], "inner").select(
+    return _shuffled_lookup(members, firms, ["firm"], "inner").select(
         "tenant", "vendor_id", "vendor_name", "has_namesakes", or_zero("spend_cad").alias("spend_cad"),
         *firms.columns[1:],
     )

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallybarn.accounting import firms
 from tallybarn.accounting.documents import with_item_accounts
 from tallybarn.accounting.ledgers import report_rows, typed_leaves
 from tallybarn.operators.bloom import probably_among
@@ -12,13 +13,14 @@ from tallybarn.operators.dedupe import keep_last
 from tallybarn.operators.joins import lookup
 from tallybarn.operators.lineage import materialize
 from tallybarn.operators.merge import replace_from_date
+from tallybarn.plans.analysis import vendor_resolution
 from tallybarn.plans.banking import activity_account_map
 from tallybarn.plans.books import Books
 from tallybarn.plans.quality import dangling_references, document_ledger_reconciliation
 from tallybarn.sources.reports import unreadable_files
 from tallybarn.workforce.periods import unify_fiscal_years
 from tallybarn.workforce.timesheets import surviving
-from tests.support import data_dir, plan_of
+from tests.support import data_dir, landing, page, plan_of, rows_of
 
 SPLIT_SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -122,3 +124,17 @@ def test_documents_that_no_recent_posting_needs_are_dropped_before_they_are_shuf
             ancestors.append(node)
             depth = indent
     assert "_words" in "".join(ancestors).partition("Exchange")[0]
+
+
+def test_neither_vendors_nor_their_spellings_are_broadcast(spark, tmp_path, monkeypatch):
+    def noting_plans(step):
+        return lambda rows: plans.append(plan_of(rows)) or step(rows)
+
+    plans = []
+    for name in ("materialize", "connected_components"):
+        monkeypatch.setattr(firms, name, noting_plans(getattr(firms, name)))
+    names = {"1": "Alder Feed", "2": "Aldr Feed"}
+    vendors = [{"Id": key, "DisplayName": name, "BillAddr": {"Line1": "1 Mill Road"}} for key, name in names.items()]
+    resolved = vendor_resolution(spark, landing(tmp_path, entity_pages=[page("Vendor", "2026-03-01", vendors)]))
+    assert rows_of(resolved, "vendor_id", "firm_id") == [("T1", "T1"), ("T2", "T1")]
+    assert plans and not [plan for plan in (*plans, plan_of(resolved)) if "BroadcastExchange" in plan]
