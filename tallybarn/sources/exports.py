@@ -41,11 +41,14 @@ def number_lines(text: DataFrame, spark: SparkSession) -> Exports:
 
     A task numbers the lines of its splits consecutively, and writing them fixes those numbers. The lines that a
     file has before each split follow from one count per split, so the lines themselves are never sorted.
+    The files are read once.
     """
-    numbered = F.monotonically_increasing_id().alias("number")
-    first_splits = text.where("split_start = 0").select("*", numbered).groupBy("file_path", *_LANDING)
-    landings = materialize(first_splits.agg(F.min_by("text", "number").alias("first_line")), spark)
-    lines = materialize(text.where("text <> ''").select(*_SPLIT, "text", numbered), spark)
+    # A counter moves on only where it is evaluated, so ``number`` passes over empty lines and ``position`` does not.
+    number = F.when(F.col("text") != "", F.monotonically_increasing_id())
+    numbered = materialize(text.withColumns({"position": F.monotonically_increasing_id(), "number": number}), spark)
+    first_splits = numbered.where("split_start = 0").groupBy("file_path", *_LANDING)
+    landings = materialize(first_splits.agg(F.min_by("text", "position").alias("first_line")))
+    lines = numbered.where("number IS NOT NULL").select(*_SPLIT, "text", "number")
 
     splits = lines.groupBy(*_SPLIT).agg(F.min("number").alias("first"), F.count("*").alias("lines"))
     before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("lines")

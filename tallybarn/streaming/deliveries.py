@@ -14,7 +14,7 @@ from tallybarn.sources.keyed import KeyedTable
 from tallybarn.sources.sheets import csv_lines
 from tallybarn.sources.tables import stream_table
 from tallybarn.sources.warehouse import Warehouse
-from tallybarn.streaming.runner import apply_batches, catch_up
+from tallybarn.streaming.runner import apply_batches, catch_up, many_small_files
 
 
 def stream_delivery_loads(
@@ -59,5 +59,6 @@ def watch_load_exports(
         warehouse.replace_partitions("findings/lines_without_load_id", nameless, ["batch"])
         current.append(named, number)
 
-    text = follow_export_lines(spark, f"{source_dir}/load_exports", files_per_batch)
-    return apply_batches(text, apply, warehouse, current.name)
+    with many_small_files(spark):
+        text = follow_export_lines(spark, f"{source_dir}/load_exports", files_per_batch)
+        return apply_batches(text, apply, warehouse, current.name)

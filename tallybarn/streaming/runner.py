@@ -2,15 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallybarn.operators.schema import empty_table
 from tallybarn.sources.warehouse import Warehouse
 
 
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Let the streams that start inside the block list and read many files a task.
+
+    By default every listing takes a task per path, up to 10,000, and a scan gives a task 32 files at most. Spark has
+    these options only for a whole session. Those that the session sets itself are left alone.
+    """
+    options = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 4 * spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 64 << 10,
+    }
+    unset = [name for name in options if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, options[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
     """Resume from the progress saved under ``name``, and return when the landed files are done."""
     progress = f"{warehouse.root}/progress/{name}"

@@ -4,9 +4,12 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallybarn.catalog import jobs
+from tallybarn.sources.exports import number_lines
 from tallybarn.sources.warehouse import Warehouse
+from tallybarn.streaming import deliveries
 from tallybarn.streaming.banking import stream_bank_matching
 from tallybarn.streaming.deliveries import watch_load_exports
 from tallybarn.streaming.documents import stream_document_upsert
@@ -134,3 +137,25 @@ def test_watched_exports_count_once_through_late_files_repeats_and_a_stop(spark,
     arrive("landed_at=3000", "empty.csv", "")
     assert loads() == [(1, None, 3), (2, "Flax", 1)]
     assert rows_of(output.read("findings/lines_without_load_id"), "crop") == [("Rye",)]
+
+
+def test_many_small_exports_share_tasks_and_are_read_once(spark, tmp_path, monkeypatch):
+    cores, lines_read, tasks = spark.sparkContext.defaultParallelism, spark.sparkContext.accumulator(0), []
+
+    def count(text):
+        lines_read.add(1)
+        return text
+
+    def watched(batch, session):
+        tasks.append(batch.rdd.getNumPartitions())
+        return number_lines(batch.withColumn("text", F.udf(count).asNondeterministic()("text")), session)
+
+    (tmp_path / "load_exports").mkdir()
+    for n in range(100 * cores):
+        (tmp_path / "load_exports" / f"landed_at={-n},loads {n}.csv").write_text("load_id\n\n1\n")
+    monkeypatch.setattr(deliveries, "number_lines", watched)
+    options = spark.conf.getAll
+    loads = watch_load_exports(spark, str(tmp_path)).withColumn("landed_at", F.unix_micros("landed_at"))
+    assert rows_of(loads, "file_name", "landed_at", "line_no", "sightings") == [("loads 0.csv", 0, 1, 100 * cores)]
+    assert lines_read.value == 300 * cores and max(tasks) <= 2 * cores
+    assert spark.conf.getAll == options
