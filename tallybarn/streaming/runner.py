@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallybarn.operators.schema import empty_table
+from tallybarn.sources.crowded import packing_options
 from tallybarn.sources.warehouse import Warehouse
 
 
@@ -19,10 +20,7 @@ def many_small_files(spark: SparkSession) -> Iterator[None]:
     By default every listing takes a task per path, up to 10,000, and a scan gives a task 32 files at most. Spark has
     these options only for a whole session. Those that the session sets itself are left alone.
     """
-    options = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 4 * spark.sparkContext.defaultParallelism,
-        "spark.sql.files.openCostInBytes": 64 << 10,
-    }
+    options = packing_options(spark)
     unset = [name for name in options if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, options[name])

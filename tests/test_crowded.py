@@ -7,6 +7,7 @@ import pytest
 from tallybarn.accounting.ledgers import in_light_load
 from tallybarn.sources import crowded, files
 from tallybarn.sources.exports import number_lines
+from tallybarn.storage import Storage
 from tests.support import day, rows_of
 
 
@@ -27,6 +28,42 @@ def crowd(monkeypatch):
     return lambda: monkeypatch.setattr(crowded, "MAX_DRIVER_LISTING", 0)
 
 
+@pytest.fixture
+def remote(monkeypatch):
+    """Every folder counts as one that only Hadoop reaches."""
+    monkeypatch.setattr(Storage, "mounted_path", lambda self, path: None)
+
+
+def test_pages_in_a_remote_store_are_listed_and_read_many_to_a_task(spark, tmp_path, remote):
+    context, options = spark.sparkContext, spark.conf.getAll
+    cores, tracker = context.defaultParallelism, context.statusTracker()
+    numbers = range(100 * cores)
+    write(tmp_path, {f"tenant=T/entity=Item/pulled_on=2026-03-09/page_id={n}/part-0.txt": f"[{n}]" for n in numbers})
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        pages = files.read_pages(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows_of(pages, "page_id", "body") == [(n, f"[{n}]") for n in numbers]
+    listings = [stage for job in tracker.getJobIdsForGroup(str(tmp_path)) for stage in tracker.getJobInfo(job).stageIds]
+    assert [tracker.getStageInfo(stage).numTasks for stage in listings] == [4 * cores]
+    assert pages.rdd.getNumPartitions() <= cores + 1
+    assert spark.conf.getAll == options
+
+
+def test_a_remote_read_follows_the_callers_options_and_skips_folders(spark, tmp_path, remote):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "128m")
+    write(tmp_path, {f"tenant=T/entity=Item/pulled_on=2026-03-09/{n}.json": "[]" for n in range(40)})
+    write(tmp_path, {(other := "tenant=U/entity=Item/pulled_on=2026-03-09/40.json"): "[]"})
+    pages = files.read_pages(session, str(tmp_path)).where("tenant = 'T'")
+    (tmp_path / other).unlink()
+    assert rows_of(pages, "page_id") == [(n,) for n in range(40)]
+    assert pages.rdd.getNumPartitions() == 40
+    pages.createTempView("pages")
+    assert session.catalog.tableExists("pages")
+
+
 def test_thousands_of_reports_take_few_tasks_and_no_listing_on_the_driver(spark, tmp_path):
     write(tmp_path, {f"tenant=T/report=PL/report_date=2026-01-01/{n}.json": f"[{n}]" for n in range(2500)})
     reports = files.read_reports(spark, str(tmp_path))
